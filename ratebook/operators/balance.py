@@ -1,0 +1,32 @@
+"""Ways to keep tasks evenly loaded."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of heavy work on each row.
+
+    Text compresses so well that a few megabytes of Parquet, which one task would read, hold many
+    seconds of parsing. Larger inputs already have enough splits and are not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate with one row per key, where one key may hold most of the rows.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from a
+    shuffle. An aggregate is already partitioned by its keys and would skip that shuffle, leaving a
+    hot key in one task, so its partitioning is discarded first.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
