@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.periods import month_index
+from ratebook.models.linear import linear_score
 from ratebook.operators.history import SERIES, is_plausible_rate
 from ratebook.scratch import materialize
 
@@ -47,13 +48,12 @@ def backtest_forecast(segments: DataFrame, first_test_period: int) -> DataFrame:
     With nothing to learn from, the forecast is the previous month's rate.
     """
     steps = materialize(_with_recent_changes(segments))
-    steps = steps.withColumn("features", array_to_vector("recent"))
     is_test = F.col("periodo") >= first_test_period
-    training, test = steps.where(~is_test), steps.where(is_test)
-    if training.where(F.col("change") != 0).isEmpty():
-        test = test.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(labelCol="change", fitIntercept=False, solver="normal")
-        test = regression.fit(training).transform(test)
-    predicted = F.col("previous") + F.col("prediction")
-    return test.select(*SERIES, "periodo", "actual", "previous", predicted.alias("predicted"))
+    training = steps.where(~is_test).withColumn("features", array_to_vector("recent"))
+    predicted = F.col("previous")
+    if not training.where(F.col("change") != 0).isEmpty():
+        model = LinearRegression(labelCol="change", fitIntercept=False, solver="normal").fit(training)
+        predicted += linear_score(model, F.col("recent"))
+    return steps.where(is_test).select(
+        *SERIES, "periodo", "actual", "previous", predicted.alias("predicted")
+    )

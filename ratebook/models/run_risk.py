@@ -7,10 +7,11 @@ the outcome of the source's latest run and its failure rate so far.
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.models.linear import linear_score
 from ratebook.operators.ordered import with_earlier
 from ratebook.scratch import materialize
 
@@ -54,10 +55,8 @@ def predict_failures(outcomes: DataFrame, train_before: datetime) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .withColumn("features", array_to_vector("history"))
     )
-    later = runs.where(~is_training).withColumn("features", array_to_vector("history"))
-    if cases.select("label").distinct().count() < 2:
-        scored = later.withColumn("risk", F.col("history")[1])
-    else:
+    risk = F.col("history")[1]
+    if cases.select("label").distinct().count() == 2:
         model = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(cases)
-        scored = model.transform(later).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select("run_id", "source_id", "failed", "risk")
+        risk = 1 / (1 + F.exp(-linear_score(model, F.col("history"))))
+    return runs.where(~is_training).select("run_id", "source_id", "failed", risk.alias("risk"))

@@ -12,12 +12,14 @@ rename folders atomically, as Structured Streaming's checkpoints also require.
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.operators.balance import join_summary
 from ratebook.sources.table import ConcurrentWriteError, Schema, no_rows
+from ratebook.together import run_together
 
 ROWS = "rows"
 ROWS_SINCE = "rows-since-"
@@ -106,20 +108,19 @@ class ParquetTable:
 
     def _commit(self, name: str, rows: DataFrame, receipt: DataFrame | None) -> int:
         pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
+        parts = {name: rows} if receipt is None else {name: rows, RECEIPT: receipt}
         try:
-            written = Observation()
-            rows.observe(written, F.count("*").alias("n_rows")).write.parquet(f"{pending}/{name}")
-            n_rows = written.get["n_rows"]
+            writes = [partial(part.write.parquet, f"{pending}/{to}") for to, part in parts.items()]
+            run_together(self._spark, writes)
+            n_rows = self._read([f"{pending}/{name}"], rows.schema).count()
             if n_rows == 0 and name == ROWS and self.exists():
                 return 0
-            if receipt is not None:
-                receipt.write.parquet(f"{pending}/{RECEIPT}")
             self._publish(pending)
         finally:
             self._files.delete(self._hadoop_path(pending), True)
-        self._note(self.version + 1, name)
-        if receipt is not None:
-            self._note(self.version, RECEIPT)
+        number = self.version + 1
+        for written in parts:
+            self._note(number, written)
         return n_rows
 
     def _publish(self, pending: str) -> None:
