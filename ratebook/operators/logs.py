@@ -63,6 +63,16 @@ def status_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def crashed_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The shell runs without a summary line, with their times and ``last_words``."""
+    return (
+        runs.where(F.col("launcher") == "shell")
+        .join(last_summary_lines(lines), "run_id", "left_anti")
+        .join(last_words(lines), "run_id", "left")
+        .select("run_id", "source_id", "started_at", "ended_at", "last_words")
+    )
+
+
 def log_entries(lines: DataFrame) -> DataFrame:
     """Parse lines into entries. Call traces and printed tables join the entry before them."""
     text, parts, is_head = F.col("text"), F.col("parts"), F.col("is_head")

@@ -10,7 +10,9 @@ from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.balance import join_summary
 from ratebook.operators.bulletins import (
     group_segments,
+    is_pair_token,
     one_page_per_month,
+    pair_records,
     read_rates,
     target_rows,
     with_valid_period,
@@ -60,6 +62,36 @@ def unmatched_segments(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Da
     )
 
 
+def token_roles(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """What pairing makes of each token in the two records of pairs, on rejected pages too.
+
+    The ``role`` is ``label`` or ``value``, ``unpaired`` for an odd last token, or ``ignored`` for
+    text without the keyword. A value without a ``num`` is what rejects a page as ``bad_pair``.
+    """
+    records = [
+        F.struct(
+            F.lit(category).alias("categoria"), F.lit(keyword).alias("keyword"), tokens.alias("tokens")
+        )
+        for tokens, keyword, category in pair_records(F.col("records"), layout)
+    ]
+    record = Window.partitionBy("page_id", "categoria")
+    place = F.count_if("kept").over(record.orderBy("token_idx"))
+    role = (
+        F.when(~F.col("kept"), "ignored")
+        .when(place % 2 == 0, "value")
+        .when(place < F.count_if("kept").over(record), "label")
+        .otherwise("unpaired")
+    )
+    found = find_records(pages.select("page_id", "html"), layout)
+    return (
+        once_per_page(found, F.array(*records).alias("both"))
+        .select("page_id", F.inline("both"))
+        .select("*", F.posexplode("tokens").alias("token_idx", "token"))
+        .withColumn("kept", is_pair_token(F.col("token"), F.col("keyword")))
+        .select("page_id", "categoria", "token_idx", "token.*", role.alias("role"))
+    )
+
+
 def _greatest_per_segment(extracted: DataFrame) -> DataFrame:
     """One ``maxima`` and ``referencial`` for each page and segment, however often it is listed."""
     page = ["page_id", "source_id", "periodo", F.col("fecha_carga").alias("fetched_at")]

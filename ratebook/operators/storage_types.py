@@ -57,6 +57,12 @@ def create_table_statement(schema: Column, table: Column, columns: Column) -> Co
     )
 
 
+def infer_ddl(rows: DataFrame, schema: str, table: str) -> DataFrame:
+    """One row with the ``ddl`` that creates a table for these rows."""
+    statement = create_table_statement(F.lit(schema), F.lit(table), typed_columns())
+    return infer_column_types(rows).agg(statement.alias("ddl"))
+
+
 def type_parts(declared: str) -> tuple[str, list[int]]:
     """Split a SQL type into its name and sizes: ``DECIMAL(10,2)`` is ``("DECIMAL", [10, 2])``."""
     name, _, sizes = declared.upper().partition("(")

@@ -112,6 +112,11 @@ def gate_new_periods(
     return gate.gate_pages(inputs.extracted(spark, data_dir), marks, base_period)
 
 
+def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each source offered each target per calendar month, and their newest period."""
+    return gate.batch_stats(inputs.extracted(spark, data_dir))
+
+
 def gate_whole_batches(
     spark: SparkSession, data_dir: str, base_period: int = DEFAULT_BASE_PERIOD
 ) -> DataFrame:

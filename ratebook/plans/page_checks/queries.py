@@ -15,6 +15,11 @@ def unmatched_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_checks.unmatched_segments(inputs.pages(spark, data_dir))
 
 
+def pair_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token of the label and value pairs, and whether pairing used, ignored or dropped it."""
+    return page_checks.token_roles(inputs.pages(spark, data_dir))
+
+
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each source's headers and pair records have sat over time."""
     return drift.layout_stretches(inputs.pages(spark, data_dir))

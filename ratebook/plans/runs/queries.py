@@ -17,6 +17,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_log_lines")
 
 
+def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that each run loaded, and its rows processed, loaded and discarded."""
+    return runs.load_metrics(read_table(spark, data_dir, "run_loads"))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audited run's status, tables, row counts, duration, errors and summary line."""
     return runs.run_summaries(*_audit_tables(spark, data_dir))
@@ -46,6 +51,11 @@ def run_status_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return written
 
 
+def crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shell runs that never reported, with when they started and the last thing they printed."""
+    return logs.crashed_runs(read_table(spark, data_dir, "scrape_runs"), _lines(spark, data_dir))
+
+
 def parse_log_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all run output as structured entries, with call traces attached to their entry."""
     entries = logs.log_entries(_lines(spark, data_dir))

@@ -58,6 +58,13 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_types.infer_column_types(_loans(spark, data_dir))
 
 
+def infer_table_schema(
+    spark: SparkSession, data_dir: str, schema: str = "dbo", table: str = "loans"
+) -> DataFrame:
+    """The ``CREATE TABLE`` statement for the staged loans, to review before the first load."""
+    return storage_types.infer_ddl(_loans(spark, data_dir), schema, table)
+
+
 def create_and_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the staged loans to ``loans``, creating it with inferred types, and read it back."""
     table = Warehouse.at(spark, output_dir).table("loans")
