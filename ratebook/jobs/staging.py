@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.storage_types import conform, infer_storage_schema, storage_schema
+from ratebook.operators.storage_types import conform, infer_sql_types, storage_schema
 from ratebook.sources.table import Table
 
 # The receipt of one load.
@@ -21,6 +21,6 @@ def create_and_load(rows: DataFrame, table: Table, sql_types: Mapping[str, str]
     if table.exists():
         schema = table.read().schema
     else:
-        schema = storage_schema(sql_types) if sql_types else infer_storage_schema(rows)
+        schema = storage_schema(sql_types or infer_sql_types(rows))
     receipt = rows.agg(F.count("*").alias("processed"), F.count("*").alias("loaded"))
     return table.append(conform(rows, schema), receipt)

@@ -22,8 +22,9 @@ def fit_shapes(points: DataFrame, k: int, starts: int) -> list[tuple[float, floa
         .agg(F.count("*").alias("weight"))
         .select(array_to_vector("point").alias("features"), "weight")
     )
-    if distinct.isEmpty():
-        return [(0.0, 0.0)]
+    few = distinct.take(k + 1)
+    if len(few) <= k:
+        return sorted(tuple(point.features.toArray().tolist()) for point in few) or [(0.0, 0.0)]
     estimators = [KMeans(k=k, seed=seed, maxIter=200, weightCol="weight") for seed in range(starts)]
     fits = run_together(points.sparkSession, [partial(one.fit, distinct) for one in estimators])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

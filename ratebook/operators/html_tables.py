@@ -1,18 +1,20 @@
-"""Finding the table cells in HTML: the one step of extraction that runs in Python.
+"""Finding the table cells in HTML: the one step of extraction that runs outside the JVM.
 
-Pages are scanned where they are read, a batch at a time. Everything that gives the cells a meaning
-happens afterwards in Spark expressions.
+Pages are scanned where they are read, a batch at a time, with Arrow and NumPy kernels. Everything
+that gives the cells a meaning happens afterwards in Spark expressions.
 """
 
 import re
 import sys
 from collections.abc import Iterator
 from html import unescape
-from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ratebook.operators.balance import spread
@@ -23,86 +25,127 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL = StructType([StructField("colspan", StringType()), StructField("text", StringType())])
 TABLES = StructField("tables", ArrayType(ArrayType(CELL)))
 
-# Small batches bound the memory in use and let the JVM work on one while Python scans the next.
-PAGES_PER_BATCH = 128
+# Small batches bound the memory in use and let the JVM work on one while the next is scanned.
+PAGES_PER_BATCH = 512
 
-# The elements that have no content, and so no end tag.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
+# The elements that never stay open: those without content, and those whose content is skipped.
+NEVER_OPEN = frozenset(
+    "area base br col embed hr img input link meta param source track wbr script style".split()
 )
 
-_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
-_MARKUP = re.compile(
-    rf"""(<(?:
-        (?i:script)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</(?i:script)\s*>|\Z)
-      | (?i:style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</(?i:style)\s*>|\Z)
-      | /?[a-zA-Z]{_TAG_BODY}>?
-      | !--.*?(?:-->|\Z)
-      | [!?/][^>]*+>?
-    ))""",
-    re.DOTALL | re.VERBOSE,
+# One piece of markup: a script or style with its content, a tag, a comment or a declaration.
+_IN_TAG = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*"""
+_MARKUP = (
+    rf"(?is:<(?:(?:script|style)(?:\s{_IN_TAG})?/>"
+    rf"|script(?:\s{_IN_TAG})?>.*?(?:</script\s*>|$)|style(?:\s{_IN_TAG})?>.*?(?:</style\s*>|$)"
+    rf"|[a-z]{_IN_TAG}>?|!--.*?(?:-->|$)|[/!?][^>]*>?))"
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# A byte that UTF-8 never uses, to cut pages with.
+_CUT = b"\xff"
 
-class _Tags(dict):
-    """Maps markup to ``(name, opens, closes, colspan)``. Pages repeat a few tags many times."""
-
-    def __missing__(self, markup: str) -> tuple[str, bool, bool, str | None]:
-        tag = _TAG.fullmatch(markup)
-        name = tag[2].lower() if tag else ""
-        if name in ("", "script", "style") or name in VOID_ELEMENTS:
-            meaning = name, False, False, None
-        elif tag[1]:
-            meaning = name, False, True, None
-        else:
-            values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(tag[3])}
-            colspan = unescape(values["colspan"]) if "colspan" in values else None
-            meaning = name, True, _ATTRIBUTE.sub(" ", tag[3]).endswith("/"), colspan
-        self[markup] = meaning
-        return meaning
-
-
-def _scan_page(html: str, tags: _Tags) -> list[list[list]]:
-    tables, open_tables, open_cells, open_names = [], [], [], [None]
-    parts = _MARKUP.split(html)
-    for markup, text in zip(parts[1::2], parts[2::2]):
-        name, opens, closes, colspan = tags[markup]
-        if opens:
-            open_names.append(name)
-            if name == "td":
-                open_cells.append([colspan, ""])
-                for table in open_tables:
-                    table.append(open_cells[-1])
-            elif name == "table":
-                tables.append([])
-                open_tables.append(tables[-1])
-        if closes and (name == open_names[-1] or name in open_names):
-            closed = None
-            while closed != name:
-                closed = open_names.pop()
-                if closed == "td":
-                    open_cells.pop()
-                elif closed == "table":
-                    open_tables.pop()
-        if text and open_cells and (text := unescape(text).strip()):
-            for cell in open_cells:
-                cell[1] += text
-    return tables
-
-
-def _scan_pages(html: pa.Array, tags: _Tags) -> pa.Array:
-    def nest(groups: list[list], items: pa.Array, missing: pa.Array | None = None) -> pa.Array:
-        offsets = pa.array(accumulate(map(len, groups), initial=0), pa.int32())
-        return pa.ListArray.from_arrays(offsets, items, mask=missing)
-
-    pages = [_scan_page(page or "", tags) for page in html.to_pylist()]
-    tables = list(chain.from_iterable(pages))
-    fields = list(chain.from_iterable(chain.from_iterable(tables)))
-    colspans, texts = pa.array(fields[0::2], pa.string()), pa.array(fields[1::2], pa.string())
-    cells = pa.StructArray.from_arrays([colspans, texts], CELL.names)
-    return nest(pages, nest(tables, cells), html.is_null())
+# A boundary is the start or the end of an element. Pages count as the outermost elements.
+_KINDS = {"": 0, "table": 1, "td": 2}
+_BOUNDARY = pa.struct({"kind": pa.int8(), "depth": pa.int32(), "colspan": pa.string()})
+
+
+class _Nesting(dict):
+    """The elements open at some point, as a mapping from a run of markup to the step it makes.
+
+    A step is a position in ``steps``, which holds the nesting that follows and the boundaries that
+    are crossed. Pages repeat the same few runs between their texts, so each is worked out once.
+    """
+
+    def __init__(self, steps: list, name: str = "", outer: "_Nesting | None" = None) -> None:
+        self.steps, self.name, self.outer, self.inner = steps, name, outer, {}
+        self.depth, self.names = (0, {name}) if outer is None else (outer.depth + 1, outer.names)
+        if name not in self.names:
+            self.names = self.names | {name}
+
+    def __missing__(self, run: str) -> int:
+        nesting, crossed = self, []
+        for tag in filter(None, map(_TAG.fullmatch, re.findall(_MARKUP, run, re.ASCII))):
+            is_end, name, attributes = tag[1], tag[2].lower(), tag[3]
+            if not is_end and name not in NEVER_OPEN:
+                nesting = nesting._enter(name, attributes, crossed)
+            if is_end or _ATTRIBUTE.sub(" ", attributes).endswith("/"):
+                nesting = nesting._leave(name, crossed)
+        if not run:
+            nesting = nesting._leave("", crossed)
+        self[run] = len(self.steps)
+        self.steps.append((nesting, crossed))
+        return self[run]
+
+    def _enter(self, name: str, attributes: str, crossed: list) -> "_Nesting":
+        if name in _KINDS:
+            found = _ATTRIBUTE.findall(attributes)
+            values = {key.lower(): unescape("".join(value)) for key, *value in found}
+            crossed.append((_KINDS[name], self.depth + 1, values.get("colspan")))
+        if name not in self.inner:
+            self.inner[name] = _Nesting(self.steps, name, self)
+        return self.inner[name]
+
+    def _leave(self, name: str, crossed: list) -> "_Nesting":
+        nesting, is_open = self, name in self.names
+        while is_open:
+            if nesting.name in _KINDS:
+                crossed.append((_KINDS[nesting.name], nesting.depth, None))
+            is_open = nesting.name != name
+            nesting = nesting if nesting.outer is None else nesting.outer
+        return nesting
+
+
+def _tokenize(html: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Cut pages into stripped texts and the run of markup after each. An empty run ends a page."""
+    run = rf"{_MARKUP}(?:\s*{_MARKUP})*"
+    pages = html.cast(pa.binary()).fill_null(b"")
+    marked = pc.replace_substring_regex(pages, run, _CUT + rb"\0" + _CUT)
+    parts = pc.split_pattern(pc.binary_join_element_wise(marked, b"", _CUT), _CUT).values
+    texts, runs = (parts.take(np.arange(at, len(parts), 2)).view(pa.string()) for at in (0, 1))
+    is_escaped = pc.match_substring(texts, "&")
+    escaped = texts.filter(is_escaped).dictionary_encode()
+    resolved = pa.array(map(unescape, escaped.dictionary.to_pylist()), pa.string())
+    texts = pc.replace_with_mask(texts, is_escaped, resolved.take(escaped.indices))
+    return pc.utf8_trim_whitespace(texts), runs
+
+
+def _boundaries(runs: pa.Array, steps: list) -> pa.ListArray:
+    """The boundaries that each run of markup crosses."""
+    step = 0
+    shared = runs.dictionary_encode().to_numpy(zero_copy_only=False).tolist()
+    taken = pa.array([step := steps[step][0][run] for run in shared], pa.int32()).dictionary_encode()
+    crossed = [steps[number][1] for number in taken.dictionary.to_pylist()]
+    return pa.array(crossed, pa.list_(_BOUNDARY)).take(taken.indices)
+
+
+def _slices(values: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum(ends - starts))
+    positions = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.ListArray.from_arrays(offsets, values.take(positions))
+
+
+def _scan_pages(html: pa.Array, steps: list) -> pa.Array:
+    """Whatever an element contains lies between its start and its end, so all results are slices."""
+    texts, runs = _tokenize(html)
+    boundaries = _boundaries(runs, steps)
+    next_text = boundaries.value_parent_indices().to_numpy() + 1
+    kinds, depths, colspans = boundaries.flatten().flatten()
+
+    def extents(name: str) -> np.ndarray:
+        own = np.flatnonzero(kinds.to_numpy() == _KINDS[name])
+        # At any one depth, starts and ends alternate.
+        pairs = own[np.argsort(depths.to_numpy()[own], kind="stable")].reshape(-1, 2)
+        return pairs[np.argsort(pairs[:, 0], kind="stable")].T
+
+    cell_extents, table_extents = extents("td"), extents("table")
+    cell_texts = pc.binary_join(_slices(texts, *next_text[cell_extents]), "")
+    cells = pa.StructArray.from_arrays([colspans.take(cell_extents[0]), cell_texts], CELL.names)
+    tables = _slices(cells, *np.searchsorted(cell_extents[0], table_extents))
+    page_ends = np.flatnonzero(kinds.to_numpy() == _KINDS[""])
+    offsets = np.append(0, np.searchsorted(table_extents[0], page_ends))
+    return pa.ListArray.from_arrays(offsets, tables, mask=html.is_null())
 
 
 def find_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
@@ -121,10 +164,12 @@ def find_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tags = _Tags()
+            steps = []
+            steps.append((_Nesting(steps), []))
             for start in range(0, batch.num_rows, PAGES_PER_BATCH):
                 part = batch.slice(start, PAGES_PER_BATCH)
-                tables = _scan_pages(part["html"], tags)
+                tables = _scan_pages(part["html"], steps)
                 yield part.select(kept_names).append_column(TABLES.name, tables)
 
-    return spread(pages).mapInArrow(scan, StructType([*kept, TABLES]))
+    well_formed = spread(pages).withColumn("html", F.make_valid_utf8("html"))
+    return well_formed.mapInArrow(scan, StructType([*kept, TABLES]))

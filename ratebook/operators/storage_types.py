@@ -88,10 +88,15 @@ def storage_schema(sql_types: Mapping[str, str]) -> T.StructType:
     )
 
 
-def infer_storage_schema(rows: DataFrame) -> T.StructType:
-    """Profile rows and return the schema to store them in. One row per column is collected."""
+def sql_types_of(schema: T.StructType) -> dict[str, str]:
+    """The SQL types that a schema's columns carry."""
+    return {field.name: field.metadata[SQL_TYPE] for field in schema if SQL_TYPE in field.metadata}
+
+
+def infer_sql_types(rows: DataFrame) -> dict[str, str]:
+    """Profile rows and return each column's SQL type, in order. One row per column is collected."""
     inferred = {row.column_name: row.sql_type for row in infer_column_types(rows).collect()}
-    return storage_schema({name: inferred[name] for name in rows.columns})
+    return {name: inferred[name] for name in rows.columns}
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from ratebook.operators.columns import column
-from ratebook.operators.storage_types import SQL_TYPE, conform, infer_storage_schema, type_parts
+from ratebook.operators.storage_types import (
+    MAX_PRECISION,
+    conform,
+    infer_sql_types,
+    sql_types_of,
+    storage_schema,
+    type_parts,
+)
 from ratebook.scratch import materialize
 from ratebook.sources.table import ConcurrentWriteError, no_rows
 
@@ -23,11 +30,11 @@ BATCH_SIZE = 10_000
 STAGING_ATTEMPTS = 3
 
 # Storage types are named as in SQL Server. These are other databases' nearest equivalents.
-NEAREST_TYPES = {
+TYPE_NAMES = {
     "derby": {"TINYINT": "SMALLINT", "DATETIME": "TIMESTAMP", "VARCHAR(MAX)": "CLOB"},
     "postgresql": {"TINYINT": "SMALLINT", "DATETIME": "TIMESTAMP", "VARCHAR(MAX)": "TEXT"},
 }
-MAX_DECIMAL_DIGITS = {"derby": 31, "sqlserver": 38}
+DERBY_MAX_PRECISION = 31
 
 # The SQLSTATE with which Derby confirms that a database is dropped.
 DATABASE_DROPPED = "08006"
@@ -65,17 +72,37 @@ class Database:
         """A table's name as statements write it. All names are kept in upper case."""
         return ".".join(_quoted(part) for part in (self.schema, table) if part)
 
+    @property
+    def product(self) -> str:
+        """The kind of database, as its URL names it."""
+        return self.url.split(":")[1]
+
     def nearest_type(self, declared: str) -> str:
-        """This database's nearest type that holds the values of a storage type."""
-        product, (name, sizes) = self.url.split(":")[1], type_parts(declared)
-        if name == "DECIMAL" and sizes[0] > MAX_DECIMAL_DIGITS.get(product, sizes[0]):
+        """The nearest storage type in which this database can hold the values of another."""
+        (name, sizes), is_derby = type_parts(declared), self.product == "derby"
+        if name == "DECIMAL" and sizes[0] > (DERBY_MAX_PRECISION if is_derby else MAX_PRECISION):
             return "FLOAT"
-        return NEAREST_TYPES.get(product, {}).get(declared.upper(), declared)
+        if name == "VARCHAR" and sizes and is_derby:
+            # Derby counts UTF-16 units, and a character can take two.
+            return f"VARCHAR({2 * sizes[0]})"
+        return declared.upper()
+
+    def definition(self, schema: StructType) -> str:
+        """The column list that creates a table of a storage schema."""
+        names = TYPE_NAMES.get(self.product, {})
+        columns = sql_types_of(schema).items()
+        return ", ".join(f"{_quoted(name)} {names.get(kind, kind)}" for name, kind in columns)
 
     def reader(self) -> DataFrameReader:
         """A reader that still needs its ``dbtable`` or ``query`` option."""
-        options = {**self.properties, "url": self.url, "fetchsize": self.batch_size}
-        return self.spark.read.format("jdbc").options(preferTimestampNTZ=True, **options)
+        return self.spark.read.format("jdbc").options(
+            **self.properties,
+            url=self.url,
+            fetchsize=self.batch_size,
+            preferTimestampNTZ=True,
+            # Derby cannot compare unsized text.
+            pushDownPredicate=self.product != "derby",
+        )
 
     def _connect(self) -> closing:
         properties = self.spark._jvm.java.util.Properties()
@@ -191,22 +218,20 @@ class JdbcTable:
 
     def _commit(self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None) -> int:
         database, table = self._database, self._database.qualified(self._name)
-        exists, is_typed = self.exists(), all(SQL_TYPE in field.metadata for field in rows.schema)
+        exists, carried = self.exists(), sql_types_of(rows.schema)
         rows = materialize(rows)
         n_rows = rows.count()
-        if n_rows == 0 and (exists or not is_typed):
+        if n_rows == 0 and (exists or not carried):
             return 0
 
         statements = self._claim_version()
         if exists:
-            rows = conform(rows, database.reader().option("dbtable", table).load().schema)
+            schema = database.reader().option("dbtable", table).load().schema
         else:
-            rows = rows if is_typed else conform(rows, infer_storage_schema(rows))
-            definitions = ", ".join(
-                f"{_quoted(field.name)} {database.nearest_type(field.metadata[SQL_TYPE])}"
-                for field in rows.schema
-            )
-            statements.append(f"CREATE TABLE {table} ({definitions})")
+            wanted = carried if len(carried) == len(rows.columns) else infer_sql_types(rows)
+            schema = storage_schema({name: database.nearest_type(wanted[name]) for name in wanted})
+            statements.append(f"CREATE TABLE {table} ({database.definition(schema)})")
+        rows = conform(rows, schema)
 
         with ExitStack() as cleanup:
             staged = self._stage(rows, n_rows, cleanup)
