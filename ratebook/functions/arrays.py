@@ -12,7 +12,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     Spark does not share subexpressions inside lambdas, so without this an expensive value is
     computed again for every array element that mentions it.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def skip(items: Column, count: Column | int) -> Column:
@@ -20,17 +20,21 @@ def skip(items: Column, count: Column | int) -> Column:
     return F.slice(items, count + 1, F.array_size(items))
 
 
-def split_before(items: Column, opens: Callable[[Column, Column], Column]) -> Column:
-    """Cut an array into runs, starting a run wherever ``opens(item, index)`` is true.
+def map_runs(
+    items: Column,
+    opens: Callable[[Column, Column], Column],
+    build: Callable[[Column, Column, Column], Column],
+) -> Column:
+    """Cut an array into runs, and give ``build(number, start, length)`` for each, counting from 0.
 
-    Items before the first run are dropped. ``items`` is read many times, so pass a plain column
-    or a value bound by :func:`let`.
+    A run starts wherever ``opens(item, index)`` is true; items before the first are in none.
+    ``items`` is read more than once, so pass a plain column or a value bound by :func:`let`.
     """
 
     def runs(starts: Column) -> Column:
         def run(start: Column, number: Column) -> Column:
             end = F.coalesce(F.get(starts, number + 1), F.array_size(items))
-            return F.slice(items, start + 1, end - start)
+            return build(number, start, end - start)
 
         return F.transform(starts, run)
 

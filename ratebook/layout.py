@@ -13,13 +13,13 @@ class Positions(NamedTuple):
     """The record numbers, from 0, of a page's four landmarks.
 
     The first is in the table of maximum rates and the others in the table of reference rates.
-    A column in place of a number lets the position differ from page to page.
+    A column name in place of a number lets the position differ from page to page.
     """
 
-    maximum_header: int | Column = 3
-    reference_header: int | Column = 4
-    term_pairs: int | Column = 22
-    other_pairs: int | Column = 23
+    maximum_header: int | str = 3
+    reference_header: int | str = 4
+    term_pairs: int | str = 22
+    other_pairs: int | str = 23
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,14 @@ class Layout:
     decimal: str = ","
     months: tuple[str, ...] = SPANISH_MONTHS
 
+    @property
+    def rate_tables(self) -> list[tuple[str, int, int | str]]:
+        """The side, table index and header position of each of the two tables of segment rates."""
+        return [
+            ("maximum", self.maximum_table, self.positions.maximum_header),
+            ("reference", self.reference_table, self.positions.reference_header),
+        ]
+
     def rewrite(self, text: Column) -> Column:
         """A value cell's text with its separators rewritten."""
         return rewrite_separators(text, self.thousands, self.decimal)

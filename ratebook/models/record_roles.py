@@ -16,7 +16,7 @@ from ratebook.functions.arrays import let
 from ratebook.functions.numbers import read_number
 from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.bulletins import read_rates
-from ratebook.operators.records import find_records, first_value, once_per_page
+from ratebook.operators.records import find_rate_records, first_value, once_per_page
 from ratebook.scratch import materialize
 
 DEFAULT_ROLE = "note"
@@ -53,10 +53,10 @@ def _terms(record: Column, opening: Column) -> Column:
 
 
 def _labelled_records(pages: DataFrame, layout: Layout) -> DataFrame:
-    judged = read_rates(find_records(pages.select("page_id", "fetched_at", "html"), layout), layout)
+    judged = read_rates(find_rate_records(pages.select("page_id", "fetched_at", "html"), layout), layout)
     tables = [
-        F.struct(F.lit(index).alias("table_idx"), F.get("records", index).alias("records"))
-        for index in (layout.maximum_table, layout.reference_table)
+        F.struct(F.lit(index).alias("table_idx"), F.col(side).alias("records"))
+        for side, index, _ in layout.rate_tables
     ]
     record, first = F.col("record"), F.col("first")
     opening = (

@@ -5,64 +5,66 @@ arrays. :func:`extract_pages` puts them together and is what the loading jobs bu
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.arrays import let, skip, split_before
+from ratebook.functions.arrays import let, map_runs, skip
 from ratebook.functions.numbers import read_number, round_rate
 from ratebook.functions.periods import is_valid_period, month_to_period
 from ratebook.functions.text import clean_text
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.records import find_records, first_value, once_per_page
+from ratebook.operators.records import find_rate_records, first_value, once_per_page
 from ratebook.targets import OTHER_RATES, SEGMENT_RATES, Target
 
 PAGE_COLUMNS = ("page_id", "source_id", "fetched_at", "html")
+RECORD_COLUMNS = ("readable", "maximum", "reference")
 
 
-def page_heading(records: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
+def page_heading() -> Column:
     """The key of a page's first record, which names its month."""
-    return F.get(F.get(records, layout.maximum_table), 0)["concepto"]
+    return F.get("maximum", 0)["concepto"]
 
 
-def data_records(table: Column, header: Column | int, layout: Layout = STANDARD_LAYOUT) -> Column:
+def data_records(table: Column, header: int | str, layout: Layout = STANDARD_LAYOUT) -> Column:
     """The records of a table that lie under the header at the given position, to the end."""
-    return skip(table, header + layout.header_gap)
+    position = F.col(header) if isinstance(header, str) else header
+    return skip(table, position + layout.header_gap)
 
 
 def keep_numeric(records: Column, side: str, layout: Layout = STANDARD_LAYOUT) -> Column:
     """The records whose first value is a number, as ``struct<segment, side, row_idx, rate>``."""
 
-    def segment_rate(record: Column) -> Column:
-        def with_segment(rate: Column) -> Column:
-            found = F.struct(
-                clean_text(record["concepto"]).alias("segment"),
-                F.lit(side).alias("side"),
-                record["row_idx"].alias("row_idx"),
-                rate.alias("rate"),
-            )
-            return F.when(rate.isNotNull(), found)
-
-        return let(read_number(first_value(record, layout)), with_segment)
+    def segment_rate(record: Column, rate: Column) -> Column:
+        found = F.struct(
+            clean_text(record["concepto"]).alias("segment"),
+            F.lit(side).alias("side"),
+            record["row_idx"].alias("row_idx"),
+            rate.alias("rate"),
+        )
+        return F.when(rate.isNotNull(), found)
 
-    return F.array_compact(F.transform(records, segment_rate))
+    rates = F.transform(records, lambda record: read_number(first_value(record, layout)))
+    return F.array_compact(F.zip_with(records, rates, segment_rate))
 
 
-def group_segments(records: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
+@cache
+def group_segments(layout: Layout = STANDARD_LAYOUT) -> Column:
     """A page's maximum and reference rates, gathered into one array for each cleaned segment."""
-    at = layout.positions
-    maximum = data_records(F.get(records, layout.maximum_table), at.maximum_header, layout)
-    reference = data_records(F.get(records, layout.reference_table), at.reference_header, layout)
-    rates = F.concat(
-        keep_numeric(maximum, "maximum", layout), keep_numeric(reference, "reference", layout)
-    )
+    sides = [
+        keep_numeric(data_records(F.col(side), header, layout), side, layout)
+        for side, _, header in layout.rate_tables
+    ]
 
-    def group(ordered: Column) -> Column:
-        return split_before(
-            ordered, lambda rate, i: ~rate["segment"].eqNullSafe(F.get(ordered, i - 1)["segment"])
+    def group(rates: Column) -> Column:
+        return map_runs(
+            rates,
+            lambda rate, at: ~rate["segment"].eqNullSafe(F.get(rates, at - 1)["segment"]),
+            lambda _, start, length: F.slice(rates, start + 1, length),
         )
 
-    return let(F.sort_array(rates), group)
+    return let(F.sort_array(F.concat(*sides)), group)
 
 
 def join_segments(segments: Column) -> Column:
@@ -118,11 +120,10 @@ def pair_tokens(tokens: Column, keyword: str, category: str) -> Column:
     return let(F.filter(tokens, lambda token: is_pair_token(token, keyword)), pairs)
 
 
-def pair_records(records: Column, layout: Layout) -> list[tuple[Column, str, str]]:
+def pair_records(layout: Layout = STANDARD_LAYOUT) -> list[tuple[Column, str, str]]:
     """The tokens, keyword and category of each of a page's two records of pairs."""
-    table, at = F.get(records, layout.reference_table), layout.positions
-    terms = record_tokens(F.get(table, at.term_pairs), layout)
-    others = record_tokens(F.get(table, at.other_pairs), layout)
+    terms = record_tokens(F.get("reference", layout.positions.term_pairs), layout)
+    others = record_tokens(F.get("reference", layout.positions.other_pairs), layout)
     return [
         (terms, layout.term_keyword, layout.term_category),
         (others, layout.other_keyword, layout.other_category),
@@ -130,19 +131,17 @@ def pair_records(records: Column, layout: Layout) -> list[tuple[Column, str, str
 
 
 def _reject_reason(layout: Layout) -> Column:
-    at = layout.positions
-    maximum = F.get("records", layout.maximum_table)
-    reference = F.get("records", layout.reference_table)
+    at, maximum, reference = layout.positions, F.col("maximum"), F.col("reference")
 
-    def lacks(table: Column, position: Column | int) -> Column:
+    def lacks(table: Column, position: int | str) -> Column:
         return F.get(table, position).isNull()
 
-    def lacks_header(table: Column, position: Column | int) -> Column:
+    def lacks_header(table: Column, position: int | str) -> Column:
         return ~first_value(F.get(table, position), layout).eqNullSafe(layout.rate_header)
 
     faults = {
-        "no_html": F.isnull("tables"),
-        "bad_colspan": F.isnull("records"),
+        "no_html": F.isnull("readable"),
+        "bad_colspan": ~F.col("readable"),
         "missing_table": lacks(maximum, 0) | lacks(reference, 0),
         "missing_header": lacks_header(maximum, at.maximum_header)
         | lacks_header(reference, at.reference_header),
@@ -153,24 +152,30 @@ def _reject_reason(layout: Layout) -> Column:
     return F.coalesce(*(F.when(fault, reason) for reason, fault in faults.items()))
 
 
-def read_rates(found: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Add ``reason``, ``periodo`` and both arrays of rates to pages that have their ``records``.
-
-    A page is judged once for both outputs: if it has a ``reason``, the other three are null.
-    """
-    records = F.col("records")
+@cache
+def _reading_steps(layout: Layout) -> list[dict[str, Column]]:
+    """The columns that :func:`read_rates` adds, step by step. They are slow to build, so are kept."""
     read = {
-        "periodo": month_to_period(page_heading(records, layout), layout.months),
-        "pairs": F.concat(*(pair_tokens(*record) for record in pair_records(records, layout))),
+        "periodo": month_to_period(page_heading(), layout.months),
+        "pairs": F.concat(*(pair_tokens(*record) for record in pair_records(layout))),
     }
     accepted = F.isnull("reason")
     results = {
         "periodo": F.when(accepted, F.col("periodo")),
-        SEGMENT_RATES.name: F.when(accepted, join_segments(group_segments(records, layout))),
+        SEGMENT_RATES.name: F.when(accepted, join_segments(group_segments(layout))),
         OTHER_RATES.name: F.when(accepted, F.col("pairs")),
     }
-    judged = found.withColumns(read).withColumn("reason", _reject_reason(layout))
-    return judged.withColumns(results).drop("pairs")
+    return [read, {"reason": _reject_reason(layout)}, results]
+
+
+def read_rates(found: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Add ``reason``, ``periodo`` and both arrays of rates to the rows of ``find_rate_records``.
+
+    A page is judged once for both outputs: if it has a ``reason``, the other three are null.
+    """
+    for columns in _reading_steps(layout):
+        found = found.withColumns(columns)
+    return found.drop("pairs")
 
 
 def extract_pages(
@@ -182,10 +187,10 @@ def extract_pages(
     unless the page is rejected, ``periodo``, and the arrays ``segment_rates`` and ``other_rates``.
     With ``keep_rejected_html``, rejected pages keep their ``html`` for the quarantine.
     """
-    extracted = read_rates(find_records(pages, layout, keep_rejected_html), layout)
+    extracted = read_rates(find_rate_records(pages, layout, keep_rejected_html), layout)
     if keep_rejected_html:
         extracted = extracted.withColumn("html", F.when(F.isnotnull("reason"), F.col("html")))
-    return extracted.drop("tables", "records").dropDuplicates(["page_id"])
+    return extracted.drop(*RECORD_COLUMNS).dropDuplicates(["page_id"])
 
 
 def rejected_pages(extracted: DataFrame) -> DataFrame:
@@ -222,9 +227,9 @@ def with_valid_period(extracted: DataFrame) -> DataFrame:
 
 def page_periods(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The heading and period of every page that has a heading, rejected or not."""
-    found = find_records(pages.select("page_id", "source_id", "html"), layout)
+    found = find_rate_records(pages.select("page_id", "source_id", "html"), layout)
     return (
-        once_per_page(found, "source_id", page_heading(F.col("records"), layout).alias("heading"))
+        once_per_page(found, "source_id", page_heading().alias("heading"))
         .where(F.isnotnull("heading"))
         .withColumn("periodo", month_to_period(F.col("heading"), layout.months))
     )

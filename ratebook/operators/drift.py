@@ -1,52 +1,58 @@
 """Layout drift: one extra record shifts every fixed position after it and breaks extraction."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.layout import STANDARD_LAYOUT, Layout, Positions
-from ratebook.operators.bulletins import PAGE_COLUMNS, read_rates
+from ratebook.operators.bulletins import PAGE_COLUMNS, RECORD_COLUMNS, read_rates
 from ratebook.operators.ordered import with_earlier
-from ratebook.operators.records import find_records, first_value, once_per_page
+from ratebook.operators.records import find_rate_records, first_value, once_per_page
 
 
-def find_positions(records: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
-    """The four landmarks of :class:`Positions` as an array, found by content; null where absent."""
+def find_positions(layout: Layout = STANDARD_LAYOUT) -> Column:
+    """A page's :class:`Positions` as a struct, found by content. A missing landmark is null."""
 
     def is_header(record: Column) -> Column:
         return first_value(record, layout) == layout.rate_header
 
-    def mentions(keyword: str):
+    def mentions(keyword: str) -> Callable[[Column], Column]:
         return lambda record: F.exists(
             record["texts"], lambda text: layout.rewrite(text).contains(keyword)
         )
 
-    def first(table_idx: int, test) -> Column:
-        return F.get(F.filter(F.get(records, table_idx), test), 0)["row_idx"]
+    def first(side: str, test: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter(side, test), 0)["row_idx"]
 
-    return F.array(
-        first(layout.maximum_table, is_header),
-        first(layout.reference_table, is_header),
-        first(layout.reference_table, mentions(layout.term_keyword)),
-        first(layout.reference_table, mentions(layout.other_keyword)),
-    )
+    found = [
+        first("maximum", is_header),
+        first("reference", is_header),
+        first("reference", mentions(layout.term_keyword)),
+        first("reference", mentions(layout.other_keyword)),
+    ]
+    return F.struct(*(position.alias(name) for name, position in zip(Positions._fields, found)))
+
+
+def _listed(positions: Column) -> Column:
+    return F.array(*(positions[name] for name in Positions._fields))
 
 
 def _all_found(positions: Column) -> Column:
-    return F.forall(positions, F.isnotnull)
+    return F.forall(_listed(positions), F.isnotnull)
 
 
 def _as_expected(positions: Column, layout: Layout) -> Column:
-    return positions == F.array(*map(F.lit, layout.positions))
+    return _listed(positions) == F.lit(list(layout.positions))
 
 
 def layout_stretches(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Each source's stretches of consecutive pages with the same landmark positions."""
-    found = find_records(pages.select(*PAGE_COLUMNS), layout)
+    found = find_rate_records(pages.select(*PAGE_COLUMNS), layout)
     positions = F.col("positions")
     located = once_per_page(
-        found, "source_id", "fetched_at", find_positions(F.col("records"), layout).alias("positions")
+        found, "source_id", "fetched_at", find_positions(layout).alias("positions")
     ).where(_all_found(positions))
 
     keys, order = ["source_id"], ["fetched_at", "page_id"]
@@ -63,7 +69,7 @@ def layout_stretches(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Data
         .select(
             F.col("first.page_id").alias("first_page_id"),
             "source_id",
-            F.concat_ws(",", positions.cast("array<string>")).alias("layout"),
+            F.concat_ws(",", _listed(positions).cast("array<string>")).alias("layout"),
             _as_expected(positions, layout).alias("expected"),
             F.col("first.fetched_at").alias("first_seen"),
             "last_seen",
@@ -78,12 +84,12 @@ def recover_pages(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFra
     The result has the shape that ``extract_pages`` gives, so it can be loaded in the same way.
     """
     moved = F.filter(
-        F.array(find_positions(F.col("records"), layout)),
+        F.array(find_positions(layout)),
         lambda positions: _all_found(positions) & ~_as_expected(positions, layout),
     )
+    found = find_rate_records(pages.select(*PAGE_COLUMNS), layout)
     # A plain filter would be pushed below the assembly of records and repeat it for each mention.
-    found = find_records(pages.select(*PAGE_COLUMNS), layout)
-    drifted = found.withColumn("positions", F.explode(moved))
-    own = Positions(*(F.col("positions")[index] for index in range(len(Positions._fields))))
-    extracted = read_rates(drifted, replace(layout, positions=own))
-    return extracted.drop("tables", "records", "positions").dropDuplicates(["page_id"])
+    drifted = found.select("*", F.inline(moved))
+    own_positions = Positions(*Positions._fields)
+    extracted = read_rates(drifted, replace(layout, positions=own_positions))
+    return extracted.drop(*RECORD_COLUMNS, *own_positions).dropDuplicates(["page_id"])

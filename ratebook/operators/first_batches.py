@@ -92,8 +92,8 @@ def type_fit(stored: DataFrame, target: Target) -> DataFrame:
         .agg(F.count("demand").alias("n"))
     )
     declared = F.col("sql_type")
-    width = F.regexp_extract(declared, r"\(([0-9]+)", 1).try_cast("int")
-    scale = F.zeroifnull(F.regexp_extract(declared, ",([0-9]+)", 1).try_cast("int"))
+    width = F.regexp_substr(declared, F.lit("[0-9]+")).cast("int")
+    scale = F.zeroifnull(F.regexp_substr(declared, F.lit("(?<=,)[0-9]+")).cast("int"))
     size = F.when(declared.isin(*INTEGER_TYPES), _integer_rank(declared)).otherwise(width - scale)
     overflows, is_rounded, n = F.col("size") > size, F.col("scale") > scale, F.col("n")
     return (

@@ -10,23 +10,19 @@ from ratebook.functions.numbers import read_number
 from ratebook.functions.text import column_name
 from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.bulletins import data_records
-from ratebook.operators.records import find_records, first_value, once_per_page
+from ratebook.operators.records import find_rate_records, first_value, once_per_page
 
 
 def _segment_tables(pages: DataFrame, layout: Layout, with_data: bool) -> DataFrame:
     """One row per page and segment table: ``table_idx``, ``header`` and, if asked for, ``data``."""
-    headers = {
-        layout.maximum_table: layout.positions.maximum_header,
-        layout.reference_table: layout.positions.reference_header,
-    }
     tables = []
-    for table_idx, position in headers.items():
-        records = F.get("records", table_idx)
+    for side, table_idx, position in layout.rate_tables:
+        records = F.col(side)
         fields = [F.lit(table_idx).alias("table_idx"), F.get(records, position).alias("header")]
         if with_data:
             fields.append(data_records(records, position, layout).alias("data"))
         tables.append(F.struct(*fields))
-    found = find_records(pages.select("page_id", "html"), layout)
+    found = find_rate_records(pages.select("page_id", "html"), layout)
     return once_per_page(found, F.array(*tables).alias("both")).select("page_id", F.inline("both"))
 
 

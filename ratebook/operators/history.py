@@ -143,11 +143,10 @@ def segment_benchmarks(segments: DataFrame) -> DataFrame:
 
 def term_curves(others: DataFrame) -> DataFrame:
     """Each source's monthly curve of deposit rates by term, if it has at least two terms."""
-    days = F.regexp_extract("label", TERM_LABEL, 1).try_cast("int")
     short, long = F.col("short_rate"), F.col("long_rate")
     return (
-        others.withColumn("days", days)
-        .where(F.isnotnull("days"))
+        others.where(F.col("label").rlike(TERM_LABEL))
+        .withColumn("days", F.regexp_extract("label", TERM_LABEL, 1).cast("int"))
         .groupBy("source_id", "periodo", "days")
         .agg(F.max("tasa_porcentual").alias("rate"))
         .groupBy("source_id", "periodo")

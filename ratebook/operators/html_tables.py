@@ -22,8 +22,8 @@ from ratebook.operators.balance import spread
 # Send this module's code along with each task, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL = StructType([StructField("colspan", StringType()), StructField("text", StringType())])
-TABLES = StructField("tables", ArrayType(ArrayType(CELL)))
+TABLE = StructType([StructField(name, ArrayType(StringType())) for name in ("colspans", "texts")])
+TABLES = StructField("tables", ArrayType(TABLE))
 
 # Small batches bound the memory in use and let the JVM work on one while the next is scanned.
 PAGES_PER_BATCH = 512
@@ -141,18 +141,19 @@ def _scan_pages(html: pa.Array, steps: list) -> pa.Array:
 
     cell_extents, table_extents = extents("td"), extents("table")
     cell_texts = pc.binary_join(_slices(texts, *next_text[cell_extents]), "")
-    cells = pa.StructArray.from_arrays([colspans.take(cell_extents[0]), cell_texts], CELL.names)
-    tables = _slices(cells, *np.searchsorted(cell_extents[0], table_extents))
+    cell_ranges = np.searchsorted(cell_extents[0], table_extents)
+    fields = [_slices(cells, *cell_ranges) for cells in (colspans.take(cell_extents[0]), cell_texts)]
+    tables = pa.StructArray.from_arrays(fields, TABLE.names)
     page_ends = np.flatnonzero(kinds.to_numpy() == _KINDS[""])
     offsets = np.append(0, np.searchsorted(table_extents[0], page_ends))
     return pa.ListArray.from_arrays(offsets, tables, mask=html.is_null())
 
 
 def find_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
-    """Replace ``html`` by ``tables``: for each table in document order, its cells in order.
+    """Replace ``html`` by ``tables``: each table's ``colspans`` and ``texts``, in document order.
 
-    A cell is the ``colspan`` attribute and the text of a ``td`` anywhere inside the table, so the
-    cells of a nested table also appear in the tables around it. Each piece of text is stripped and
+    These two arrays have an entry for each ``td`` anywhere inside the table, so the cells of a
+    nested table also appear in the tables around it. Each piece of a cell's text is stripped and
     the pieces are joined with nothing. An end tag closes the innermost open element of its name,
     with everything inside it, and nothing closes otherwise. Comments, scripts and styles are
     skipped. Null html gives null tables.

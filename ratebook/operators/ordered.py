@@ -6,13 +6,16 @@ one summary row per block carries the earlier blocks forward.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratebook.scratch import materialize
 
 BLOCK = "_block"
+_IS_ROW = "_is_row"
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,9 +40,8 @@ def with_earlier(
     """Add aggregates over the rows that come strictly before each row within its key.
 
     Args:
-        rows: rows whose ``keys`` are never null. If they have a ``BLOCK`` column, it must not
-            decrease along ``order``; otherwise :func:`in_blocks` adds one. It stays in the result,
-            so that a further call can use it.
+        rows: the input. If it has a ``BLOCK`` column, that must not decrease along ``order``;
+            otherwise :func:`in_blocks` adds one. It stays in the result for a further call to use.
         keys: the columns that identify a sequence.
         order: the columns that order it. Ties fall in any order.
         sums: new columns that sum a value over the earlier rows, 0 if there are none.
@@ -50,34 +52,31 @@ def with_earlier(
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     if BLOCK not in rows.columns:
         rows = in_blocks(rows, keys, order)
+    measured = {**sums, **maxima, **totals}
+    rows = rows.withColumns({**measured, _IS_ROW: F.lit(True)})
 
-    all_blocks = Window.partitionBy(*keys)
-    earlier_blocks = all_blocks.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    def before(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.sum(name).over(earlier) for name in sums} | {
+            name: F.max(name).over(earlier) for name in maxima
+        }
+
+    key = Window.partitionBy(*keys)
     carried = (
         rows.groupBy(*keys, BLOCK)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
-            *(F.max(value).alias(name) for name, value in maxima.items()),
-        )
-        .select(
-            *keys,
-            BLOCK,
-            *(F.sum(name).over(earlier_blocks).alias(name) for name in sums),
-            *(F.max(name).over(earlier_blocks).alias(name) for name in maxima),
-            *(F.sum(name).over(all_blocks).alias(name) for name in totals),
-        )
+        .agg(*((F.max if name in maxima else F.sum)(name).alias(name) for name in measured))
+        .withColumns(before(key.orderBy(BLOCK)) | {name: F.sum(name).over(key) for name in totals})
+        .where(reduce(or_, map(F.isnotnull, measured)))
+    )
+    # What a block inherits is one more row, which sorts ahead of the block's own.
+    block = Window.partitionBy(*keys, BLOCK).orderBy(_IS_ROW, *order)
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumns(before(block) | {name: F.first(name).over(block) for name in totals})
+        .where(_IS_ROW)
+        .withColumns({name: F.zeroifnull(name) for name in sums})
+        .drop(_IS_ROW)
     )
-
-    block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    earlier_rows = block.rowsBetween(Window.unboundedPreceding, -1)
-    summed = {
-        name: F.zeroifnull(name) + F.zeroifnull(F.sum(value).over(earlier_rows))
-        for name, value in sums.items()
-    }
-    greatest = {
-        name: F.greatest(name, F.max(value).over(earlier_rows)) for name, value in maxima.items()
-    }
-    return rows.join(carried, [*keys, BLOCK]).withColumns({**summed, **greatest})
 
 
 def as_of_join(
@@ -96,26 +95,17 @@ def as_of_join(
     are formed however long a key's history is.
     """
     fields = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
-
-    def events(side: DataFrame, time: str, goes_first: bool, name: str, row: Column) -> DataFrame:
-        return side.select(
-            F.struct(*keys).alias("key"),
-            F.col(time).alias("time"),
-            F.lit(0 if goes_first else 1).alias("turn"),
-            F.hash(row).alias("tiebreak"),
-            row.alias(name),
-        )
-
-    questions = events(left, left_time, strictly_before, "question", F.struct(*left.columns))
-    usable = right.dropna(subset=[*keys, right_time])
-    answers = events(usable, right_time, not strictly_before, "answer", F.struct(*fields))
-    answered = with_earlier(
-        questions.unionByName(answers, allowMissingColumns=True),
-        ["key"],
-        ["time", "turn", "tiebreak"],
-        maxima={"latest": F.col("answer")},
+    # Left rows that share a key and a time are told apart by a hash, so that blocks can cut them.
+    asking = left.withColumns({"_time": F.col(left_time), "_turn": F.hash(*left.columns)})
+    answering = right.dropna(subset=[*keys, right_time]).select(
+        *keys,
+        F.col(right_time).alias("_time"),
+        F.lit(2**32 if strictly_before else -(2**32)).alias("_turn"),
+        F.struct(*fields).alias("_answer"),
     )
-    return answered.where(F.isnotnull("question")).select("question.*", "latest.*")
+    merged = asking.unionByName(answering, allowMissingColumns=True)
+    answered = with_earlier(merged, keys, ["_time", "_turn"], maxima={"_latest": F.col("_answer")})
+    return answered.where(F.isnull("_answer")).select(*left.columns, "_latest.*")
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ratebook.operators.bulletins import (
     with_valid_period,
 )
 from ratebook.operators.ordered import as_of_join, with_earlier
-from ratebook.operators.records import find_records, once_per_page
+from ratebook.operators.records import find_rate_records, once_per_page
 from ratebook.scratch import materialize
 from ratebook.targets import SEGMENT_RATES
 
@@ -50,8 +50,8 @@ def unmatched_segments(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Da
         lookalikes = Window.partitionBy("page_id", "skeleton")
         return F.min_by("segment", F.when(F.col("side") == side, F.col("row_idx"))).over(lookalikes)
 
-    judged = read_rates(find_records(pages.select("page_id", "source_id", "html"), layout), layout)
-    lonely = F.flatten(F.filter(group_segments(F.col("records"), layout), is_one_sided))
+    judged = read_rates(find_rate_records(pages.select("page_id", "source_id", "html"), layout), layout)
+    lonely = F.flatten(F.filter(group_segments(layout), is_one_sided))
     partner = F.when(F.col("side") == "maximum", first_on("reference")).otherwise(first_on("maximum"))
     return (
         once_per_page(judged, "source_id", F.when(F.isnull("reason"), lonely).alias("lonely"))
@@ -72,7 +72,7 @@ def token_roles(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
         F.struct(
             F.lit(category).alias("categoria"), F.lit(keyword).alias("keyword"), tokens.alias("tokens")
         )
-        for tokens, keyword, category in pair_records(F.col("records"), layout)
+        for tokens, keyword, category in pair_records(layout)
     ]
     record = Window.partitionBy("page_id", "categoria")
     place = F.count_if("kept").over(record.orderBy("token_idx"))
@@ -82,7 +82,7 @@ def token_roles(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
         .when(place < F.count_if("kept").over(record), "label")
         .otherwise("unpaired")
     )
-    found = find_records(pages.select("page_id", "html"), layout)
+    found = find_rate_records(pages.select("page_id", "html"), layout)
     return (
         once_per_page(found, F.array(*records).alias("both"))
         .select("page_id", F.inline("both"))

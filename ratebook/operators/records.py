@@ -5,10 +5,12 @@ array position, and the only shuffle is the one that drops repeated pages. That
 the scan, so it moves what was found in a page and never the markup.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.arrays import let, skip, split_before
+from ratebook.functions.arrays import let, map_runs
 from ratebook.functions.numbers import read_number
 from ratebook.functions.text import WHITE_SPACE, clean_text
 from ratebook.layout import STANDARD_LAYOUT, Layout
@@ -28,29 +30,29 @@ def once_per_page(pages: DataFrame, *columns: Column | str) -> DataFrame:
 
 def has_bad_colspan(tables: Column) -> Column:
     """Whether any cell of a page has a column span that is neither empty nor a whole number."""
-    spans = F.array_distinct(F.flatten(tables)["colspan"])
+    spans = F.array_distinct(F.flatten(tables["colspans"]))
     return F.exists(spans, lambda span: span.isNotNull() & (span != "") & ~span.rlike(WHOLE_NUMBER))
 
 
-def segment_cells(cells: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
+def segment_cells(table: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
     """Group a table's cells into ``array<struct<row_idx, concepto, texts>>``.
 
     Each wide cell opens a record whatever the row boundaries, and cells before the first are
     dropped. ``texts`` are the values as written.
     """
 
-    def is_key(cell: Column, _: Column) -> Column:
-        span = F.regexp_substr(cell["colspan"], F.lit("[+-]?[0-9]+"))
-        return span.cast("double") >= layout.key_colspan
+    def is_key(colspan: Column, _: Column) -> Column:
+        oddly_written = F.regexp_substr(colspan, F.lit("[+-]?[0-9]+")).cast("double")
+        return F.coalesce(colspan.try_cast("int"), oddly_written) >= layout.key_colspan
 
-    def record(run: Column, row_idx: Column) -> Column:
+    def record(row_idx: Column, start: Column, n_cells: Column) -> Column:
         return F.struct(
             row_idx.alias("row_idx"),
-            run[0]["text"].alias("concepto"),
-            skip(run, 1)["text"].alias("texts"),
+            F.get(table["texts"], start).alias("concepto"),
+            F.slice(table["texts"], start + 2, n_cells - 1).alias("texts"),
         )
 
-    return F.transform(split_before(cells, is_key), record)
+    return map_runs(table["colspans"], is_key, record)
 
 
 def first_value(record: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
@@ -58,17 +60,37 @@ def first_value(record: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
     return layout.rewrite(F.get(record["texts"], 0))
 
 
-def find_records(
-    pages: DataFrame, layout: Layout = STANDARD_LAYOUT, keep_html: bool = False
-) -> DataFrame:
+@cache
+def _records_of(layout: Layout, *table_indexes: int) -> Column:
+    """The records of the given tables of a page, or of all. Null if a column span is bad."""
+    chosen = F.array(*(F.get("tables", at) for at in table_indexes)) if table_indexes else "tables"
+    records = F.transform(chosen, lambda table: segment_cells(table, layout))
+    return F.when(~has_bad_colspan(F.col("tables")), records)
+
+
+def find_records(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Add ``tables`` and, table by table, their ``records`` to every page row.
 
     ``records`` is null for a page without html or with a column span that cannot be read.
     """
-    tables = F.col("tables")
-    records = F.transform(tables, lambda cells: segment_cells(cells, layout))
-    return find_tables(pages, keep_html).withColumn(
-        "records", F.when(~has_bad_colspan(tables), records)
+    return find_tables(pages).withColumn("records", _records_of(layout))
+
+
+def find_rate_records(
+    pages: DataFrame, layout: Layout = STANDARD_LAYOUT, keep_html: bool = False
+) -> DataFrame:
+    """Replace each page's markup by the records of its two rate tables alone.
+
+    They are ``maximum`` and ``reference``, each null where the table is missing. Both are null
+    unless the page is ``readable``: that is false with a bad column span and null without html.
+    """
+    both = F.col("both")
+    readable = F.when(F.isnotnull("tables"), both.isNotNull())
+    return (
+        find_tables(pages, keep_html)
+        .withColumn("both", _records_of(layout, layout.maximum_table, layout.reference_table))
+        .withColumns({"readable": readable, "maximum": both[0], "reference": both[1]})
+        .drop("tables", "both")
     )
 
 
@@ -76,11 +98,10 @@ def table_cells(pages: DataFrame) -> DataFrame:
     """One row per table and cell, numbered from 0 in document order."""
     return (
         once_per_page(find_tables(pages.select("page_id", "html")), "tables")
-        .select("page_id", F.posexplode("tables").alias("table_idx", "cells"))
-        .select("page_id", "table_idx", F.posexplode("cells").alias("cell_idx", "cell"))
-        .select(
-            "page_id", "table_idx", "cell_idx", "cell.colspan", F.col("cell.text").alias("cell_text")
-        )
+        .select("page_id", F.posexplode("tables").alias("table_idx", "table"))
+        .select("*", F.posexplode("table.colspans").alias("cell_idx", "colspan"))
+        .withColumn("cell_text", F.get("table.texts", "cell_idx"))
+        .drop("table")
     )
 
 
@@ -103,7 +124,7 @@ def key_value_tables(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Data
     def sizes(records: Column, table_idx: Column) -> Column:
         return F.struct(
             table_idx.alias("table_idx"),
-            F.array_size(F.get("tables", table_idx)).alias("n_cells"),
+            F.array_size(F.get("tables", table_idx)["texts"]).alias("n_cells"),
             F.array_size(records).alias("n_records"),
         )
 

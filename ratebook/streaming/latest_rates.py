@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.periods import is_valid_period
 from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.bulletins import PAGE_COLUMNS, read_rates
-from ratebook.operators.records import find_records
+from ratebook.operators.records import find_rate_records
 from ratebook.streaming.live_table import LiveTable
 from ratebook.targets import SEGMENT_RATES
 
@@ -17,7 +17,7 @@ def latest_rates(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     Taking a maximum is indifferent to order and to repeats, so no page has to be remembered and the
     state is one row per source and segment.
     """
-    extracted = read_rates(find_records(pages.select(*PAGE_COLUMNS), layout), layout)
+    extracted = read_rates(find_rate_records(pages.select(*PAGE_COLUMNS), layout), layout)
     rates = F.when(is_valid_period(F.col("periodo"), F.col("fetched_at")), F.col(SEGMENT_RATES.name))
     stamp = ["periodo", "fetched_at", "page_id"]
     return (

@@ -216,9 +216,11 @@ def test_decode_body_agrees_with_python_on_arbitrary_bytes(spark):
     assert evaluate(spark, charsets.decode_body, payloads, "binary") == list(map(decode, payloads))
 
 
-def test_split_before_drops_what_precedes_the_first_run(spark):
+def test_items_before_the_first_run_are_in_none(spark):
     def at_zeros(items):
-        return arrays.split_before(items, lambda item, _: item == 0)
+        return arrays.map_runs(
+            items, lambda item, _: item == 0, lambda _, start, n: F.slice(items, start + 1, n)
+        )
 
     runs = evaluate(spark, at_zeros, [[7, 0, 1, None, 0, 0, 3], [7], [], None], "array<int>")
     assert runs == [[[0, 1, None], [0], [0, 3]], [], [], None]

@@ -15,7 +15,7 @@ def scan(spark, pages):
     rows = frame(spark, "page_id int, html string", list(enumerate(pages)))
     found = dict(find_tables(rows).collect())
     return [
-        found[page_id] and [[tuple(cell) for cell in table] for table in found[page_id]]
+        found[page_id] and [list(zip(*table)) for table in found[page_id]]
         for page_id in range(len(pages))
     ]
 
@@ -110,4 +110,4 @@ def test_other_columns_pass_through_with_wide_arrow_types(spark):
     rows = frame(spark, "url string, html string", [("u", "<table><td>a")])
     with settings(spark, {"spark.sql.execution.arrow.useLargeVarTypes": "true"}):
         [row] = find_tables(rows, keep_html=True).collect()
-    assert (row.url, row.html, row.tables[0][0].text) == ("u", "<table><td>a", "a")
+    assert (row.url, row.html, row.tables[0].texts) == ("u", "<table><td>a", ["a"])
