@@ -67,13 +67,15 @@ def _log_likelihood(word: str, shares: Mapping[str, float]) -> float:
     return spelling + math.log(ODD_NEIGHBOUR) * sum(clash(*pair) for pair in pairwise(word))
 
 
-def detect_charsets(bodies: DataFrame, charsets: Sequence[str] = CHARSETS) -> DataFrame:
+def detect_charsets(
+    bodies: DataFrame, shares: Mapping[str, float], charsets: Sequence[str] = CHARSETS
+) -> DataFrame:
     """Replace each ``payload`` by its ``charset``, a ``confidence`` and the decoded ``html``.
 
-    The confidence is the probability, among the candidates, that the text is right. Well-formed
-    UTF-8 is taken as certain and never leaves the JVM.
+    ``shares`` are the :func:`character_shares` of these or similar bodies. The confidence is the
+    probability, among the candidates, that the text is right. Well-formed UTF-8 is taken as certain
+    and never leaves the JVM.
     """
-    shares = character_shares(bodies)
 
     @F.arrow_udf("charset string, confidence double, html string")
     def guess_all(payloads: pa.Array) -> pa.Array:

@@ -2,16 +2,23 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The
 number of links never grows, and the number of steps grows with the logarithm of a chain's length.
+Between steps each task also contracts the links it happens to hold, which saves most of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.balance import join_summary
 from ratebook.scratch import materialize
 
+BATCHES_PER_CONTRACTION = 100
+
 
 def link_by_shared_key(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Connect the nodes that share a key, with one link from each to the least of them."""
@@ -27,9 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("low") < F.col("high")).distinct())
+    edges = materialize(_contract(edges.where(F.col("low") < F.col("high")).distinct()))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_contract(_small_star(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -49,6 +56,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    """Replace each bounded stretch of a partition's edges by stars that connect the same nodes."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_PER_CONTRACTION)):
+            ends = pa.chunked_array(batch[end] for end in ("high", "low") for batch in held)
+            nodes = ends.unique().sort()
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                pairs = root[pairs]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+
+    return edges.mapInArrow(stars, edges.schema)
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

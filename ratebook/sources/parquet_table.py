@@ -11,7 +11,8 @@ rename folders atomically, as Structured Streaming's checkpoints also require.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,20 +45,21 @@ class ParquetTable:
         self.version = 0
         self._live: dict[int, str] = {}
         self._receipts: list[str] = []
-        found = self._files.globStatus(self._hadoop_path(f"{path}/[0-9]*/*")) or []
+        self._take_in("[0-9]*")
+
+    def _take_in(self, numbers: str) -> None:
+        """Bring the published changes whose numbers match a pattern into this instance's view."""
+        found = self._files.globStatus(self._hadoop_path(f"{self._path}/{numbers}/*")) or []
         parts = [status.getPath().toString().split("/")[-2:] for status in found]
         for number, name in sorted((int(number), name) for number, name in parts):
-            self._note(number, name)
-
-    def _note(self, number: int, name: str) -> None:
-        self.version, folder = number, f"{self._path}/{number:06d}/{name}"
-        if name.startswith(ROWS_SINCE):
-            since = int(name.removeprefix(ROWS_SINCE))
-            self._live = {kept: rows for kept, rows in self._live.items() if kept < since}
-        if name.startswith(ROWS):
-            self._live[number] = folder
-        elif name == RECEIPT:
-            self._receipts.append(folder)
+            self.version, folder = number, f"{self._path}/{number:06d}/{name}"
+            if name.startswith(ROWS_SINCE):
+                since = int(name.removeprefix(ROWS_SINCE))
+                self._live = {kept: rows for kept, rows in self._live.items() if kept < since}
+            if name.startswith(ROWS):
+                self._live[number] = folder
+            elif name == RECEIPT:
+                self._receipts.append(folder)
 
     @property
     def n_folders(self) -> int:
@@ -85,11 +87,16 @@ class ParquetTable:
         return no_rows(self._spark, schema)
 
     def append(self, rows: DataFrame, receipt: DataFrame | None = None) -> int:
-        return self._commit(ROWS, rows, receipt)
+        with self._staged(ROWS, rows, receipt) as pending:
+            n_rows = self._read([f"{pending}/{ROWS}"], rows.schema).count()
+            if n_rows > 0 or not self.exists():
+                self._publish(pending)
+        return n_rows
 
-    def replace(self, rows: DataFrame, receipt: DataFrame | None = None) -> int:
-        """Make these the table's only rows, and return how many there are."""
-        return self._commit(f"{ROWS_SINCE}{1:06d}", rows, receipt)
+    def replace(self, rows: DataFrame, receipt: DataFrame | None = None, since: int = 1) -> None:
+        """Let these rows stand in for all rows, or for those written from version ``since`` on."""
+        with self._staged(f"{ROWS_SINCE}{since:06d}", rows, receipt) as pending:
+            self._publish(pending)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None) -> None:
         """Replace rows by key, rewriting the table only from the first change that holds one."""
@@ -104,24 +111,19 @@ class ParquetTable:
             return
         tail = self.read(after=since - 1)
         kept = join_summary(tail, replaced, keys, "left_anti")
-        self._commit(f"{ROWS_SINCE}{since:06d}", rows.unionByName(kept), receipt)
+        self.replace(rows.unionByName(kept), receipt, since)
 
-    def _commit(self, name: str, rows: DataFrame, receipt: DataFrame | None) -> int:
+    @contextmanager
+    def _staged(self, name: str, rows: DataFrame, receipt: DataFrame | None) -> Iterator[str]:
+        """Write a change to a new hidden folder, which is removed unless it gets published."""
         pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
         parts = {name: rows} if receipt is None else {name: rows, RECEIPT: receipt}
+        writes = [partial(part.write.parquet, f"{pending}/{to}") for to, part in parts.items()]
         try:
-            writes = [partial(part.write.parquet, f"{pending}/{to}") for to, part in parts.items()]
             run_together(self._spark, writes)
-            n_rows = self._read([f"{pending}/{name}"], rows.schema).count()
-            if n_rows == 0 and name == ROWS and self.exists():
-                return 0
-            self._publish(pending)
+            yield pending
         finally:
             self._files.delete(self._hadoop_path(pending), True)
-        number = self.version + 1
-        for written in parts:
-            self._note(number, written)
-        return n_rows
 
     def _publish(self, pending: str) -> None:
         source = self._hadoop_path(pending)
@@ -130,3 +132,4 @@ class ParquetTable:
         # A rename that loses a race moves the folder inside the winner's, where it is ignored.
         if not renamed or self._files.exists(self._hadoop_path(destination, source.getName())):
             raise ConcurrentWriteError(f"{self._path} has changed since version {self.version}")
+        self._take_in(destination.getName())

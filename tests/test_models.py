@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.models.charsets import detect_charsets
+from ratebook.models.charsets import character_shares, detect_charsets
 from ratebook.models.curve_shapes import cluster_curves
 from ratebook.models.forecast import backtest_forecast
 from ratebook.models.market_index import market_rate_index
@@ -195,7 +195,8 @@ def test_legacy_charsets_decode_to_the_text_that_was_encoded(spark):
     }
     rows = [(known, known.encode()) for known, _ in languages.values()] + [("", b"")]
     rows += [(new, new.encode(charset)) for charsets, (_, new) in languages.items() for charset in charsets]
-    detected = detect_charsets(frame(spark, "text string, payload binary", rows)).collect()
+    bodies = frame(spark, "text string, payload binary", rows)
+    detected = detect_charsets(bodies, character_shares(bodies)).collect()
     assert [row.html for row in detected] == [row.text for row in detected]
     assert all(0.5 < row.confidence <= 1 for row in detected)
 
