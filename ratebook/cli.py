@@ -2,11 +2,16 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from ratebook.plans.catalog import QUERIES
 from ratebook.session import build_session
 
+# The format of log entries, which ``parse_log_entries`` reads back.
+LOG_FORMAT = "%(asctime)s | %(levelname)-8s | %(name)s | %(message)s"
+LOG_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser for ``<query> [options]``."""
@@ -37,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     query, save = QUERIES[options.pop("query")], options.pop("save")
+    logging.basicConfig(format=LOG_FORMAT, datefmt=LOG_TIME_FORMAT)
+    logging.getLogger("ratebook").setLevel(logging.INFO)
     result = query(build_session(), **options)
     if save:
         result.write.parquet(save)

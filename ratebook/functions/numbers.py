@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratebook.functions.arrays import let
+
 # A cast alone would also accept forms such as 30d, 0x1p3 and NaN.
 DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -34,8 +36,10 @@ def parse_locale_number(text: Column, thousands: str = ".", decimal: str = ",")
 
     Separators are taken at their word, so with the defaults ``9.33`` is 933.
     """
-    rewritten = rewrite_separators(text, thousands, decimal)
-    return F.struct(rewritten.alias("text"), read_number(rewritten).alias("num"))
+    return let(
+        rewrite_separators(text, thousands, decimal),
+        lambda rewritten: F.struct(rewritten.alias("text"), read_number(rewritten).alias("num")),
+    )
 
 
 def round_rate(rate: Column) -> Column:

@@ -80,6 +80,20 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A(?!0000){TIME_PATTERN}\z"), text.try_cast("timestamp_ntz"))
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def as_instant(time: Column) -> Column:
+    """Read a zoneless time as UTC, whatever the session's time zone. Watermarks need instants."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), time))
+
+
+def as_clock_time(instant: Column) -> Column:
+    """The inverse of :func:`as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def format_time(time: Column) -> Column:
     """Write a zoneless time as ``YYYY-MM-DD HH:MM:SS``, whatever the session's time zone."""
     return F.substring_index(time.cast("string"), ".", 1)

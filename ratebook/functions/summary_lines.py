@@ -49,6 +49,17 @@ def parse_summary(line: Column) -> dict[str, Column]:
     }
 
 
+def crash_fields(last_words: Column) -> dict[str, Column]:
+    """The ``FIELDS`` of a run that wrote no summary line, given what it last printed, if anything."""
+    return {
+        "status": F.lit(STATUS_CRASHED),
+        "tables_loaded": F.lit(UNKNOWN_TABLES),
+        "metrics": F.lit(UNKNOWN_METRICS),
+        "duration": F.lit(UNKNOWN_DURATION),
+        "detail": F.coalesce(last_words, F.lit(NO_OUTPUT)),
+    }
+
+
 def summary_status(line: Column) -> Column:
     """The status in a run's summary line, or ``STATUS_CRASHED`` if the line is null."""
     return F.when(line.isNull(), STATUS_CRASHED).otherwise(parse_summary(line)["status"])

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # The inside of a regular-expression class: Unicode white space and the separators U+001C-U+001F.
 WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
+# Likewise, the characters that survive cleaning.
+LABEL_CHARACTERS = r"\p{L}\p{N}_ .,%-"
 
 # Characters with a meaning in HTML, and what stands for them. The ampersand must come first.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
@@ -22,7 +24,10 @@ def clean_text(text: Column) -> Column:
     and upper-cased. Accents stay, and so do both spaces around a deleted symbol.
     """
     spaced = F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")
-    return F.upper(F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}_ .,%-]+", "")))
+    rewritten = F.regexp_replace(spaced, f"[^{LABEL_CHARACTERS}]+", "")
+    # Most text needs neither rewrite, and finding that out costs a quarter as much.
+    is_tidy = text.rlike(rf"\A[{LABEL_CHARACTERS}]*+\z") & ~text.contains("  ")
+    return F.upper(F.trim(F.when(is_tidy, text).otherwise(rewritten)))
 
 
 def squeeze(text: Column) -> Column:

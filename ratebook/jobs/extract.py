@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.layout import STANDARD_LAYOUT, Layout
@@ -35,10 +34,7 @@ def ingest_saved_pages(
 ) -> DataFrame:
     """Decode and extract a folder tree of saved raw pages, and report on each file."""
     extracted = write_extracted(read_saved_pages(warehouse.spark, folder), warehouse, layout).pages
-    counts = [
-        F.zeroifnull(F.array_size(target.name)).cast("bigint").alias(target.row_count)
-        for target in TARGETS
-    ]
+    counts = [target.row_count for target in TARGETS]
     return extracted.select(
         "page_id", "source_id", "n_bytes", "charset", "reason", "periodo", *counts
     )

@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from ratebook.jobs.warehouse import OUTBOX, Warehouse
 from ratebook.operators.mail import address_messages
 from ratebook.scratch import materialize
-from ratebook.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -22,9 +22,10 @@ class QueueReport(NamedTuple):
     problem: str | None = None
 
 
-def queue_messages(messages: DataFrame, sources: DataFrame, outbox: Table) -> QueueReport:
+def queue_messages(messages: DataFrame, sources: DataFrame, warehouse: Warehouse) -> QueueReport:
     """Queue each run's message once, if its source wants mail. A missing queue is not created."""
     try:
+        outbox = warehouse.table(OUTBOX)
         if not outbox.exists():
             return _not_queued("the mail queue does not exist")
         unsent = messages.join(outbox.receipts(QUEUED_RUNS), "run_id", "left_anti")

@@ -4,33 +4,33 @@ Each poll is one run. Every step can be repeated without effect, and the outcome
 so after a stop at any point the next call finishes what is left.
 """
 
-from collections.abc import Callable
+import logging
+import time
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.functions import summary_lines
 from ratebook.functions.attempts import DEFAULT_MAX_ATTEMPTS
-from ratebook.functions.charsets import decode_body
 from ratebook.jobs.load import load_extracted
 from ratebook.jobs.outbox import queue_messages
-from ratebook.jobs.warehouse import OUTBOX, Warehouse
+from ratebook.jobs.warehouse import SHARED_TABLES, Warehouse
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.bulletins import extract_pages
+from ratebook.operators import poll_runs
 from ratebook.operators.gate import DEFAULT_BASE_PERIOD
 from ratebook.operators.mail import run_messages
 from ratebook.operators.polls import resolve_polls
 from ratebook.operators.runs import run_summaries
 from ratebook.scratch import materialize
+from ratebook.settings import Settings
+from ratebook.sources.datasets import read_table
 from ratebook.sources.parquet_table import ParquetTable
 from ratebook.sources.table import append_new
-from ratebook.sources.web import FetchPolicy, Transport, fetch_sources
-from ratebook.targets import TARGETS
+from ratebook.sources.web import DEFAULT_POLICY, FetchPolicy, Transport, fetch_sources
 from ratebook.together import run_together
 
-FETCH_FAILED = "fetch_failed"
+logger = logging.getLogger(__name__)
 
 # The receipt of the outcomes says how far the landing table has been worked through.
 PROGRESS = "landed_version int"
@@ -39,13 +39,14 @@ PROGRESS = "landed_version int"
 def download(
     sources: DataFrame,
     warehouse: Warehouse,
-    policy: FetchPolicy = FetchPolicy(),
+    policy: FetchPolicy = DEFAULT_POLICY,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Poll every source now, land the answers in ``fetch_responses``, and return them."""
     responses = warehouse.files("fetch_responses")
     before = responses.version
-    responses.append(fetch_sources(sources, datetime.now(UTC), policy, transport))
+    n_attempts = responses.append(fetch_sources(sources, datetime.now(UTC), policy, transport))
+    logger.info("Landed the answers to %d requests", n_attempts)
     return responses.read(after=before)
 
 
@@ -73,99 +74,41 @@ def run_polls(
     if outcomes.exists():
         done = outcomes.receipts(PROGRESS).agg(F.max("landed_version")).first()[0]
     if done < landed.version:
-        extracted = materialize(_extract_polls(landed.read(after=done), layout))
+        extracted = materialize(poll_runs.extract_polls(landed.read(after=done), layout))
         load_extracted(extracted, sources, warehouse, default_base)
-        polls = materialize(_with_results(extracted, warehouse.changes(), sources))
-        run_together(warehouse.spark, _reports(polls, sources, warehouse))
+        results = materialize(poll_runs.poll_results(extracted, warehouse.changes(), sources))
+        _report(poll_runs.audit_rows(results), sources, warehouse)
         progress = warehouse.spark.range(1).select(F.lit(landed.version).alias("landed_version"))
-        outcomes.append(polls.select(*outcomes.read().columns), progress)
+        outcomes.append(results.select(*outcomes.read().columns), progress)
     return outcomes.read()
 
 
-def _extract_polls(polls: DataFrame, layout: Layout) -> DataFrame:
-    """Extract each poll as a page. A failed fetch is a page rejected as ``FETCH_FAILED``."""
-    took = F.make_dt_interval(secs=F.zeroifnull("elapsed_ms") / 1000)
-    last_error = F.coalesce("error_text", F.format_string("HTTP status %s", "http_status"))
-    pages = polls.select(
-        F.col("poll_id").alias("page_id"),
-        "source_id",
-        "url",
-        F.col("requested_at").alias("fetched_at"),
-        "started_at",
-        (F.col("requested_at") + took).alias("ended_at"),
-        F.when(~F.col("fetched"), last_error).alias("fetch_error"),
-        decode_body(F.col("payload")).alias("html"),
-    )
-    reason = F.when(F.isnotnull("fetch_error"), FETCH_FAILED).otherwise(F.col("reason"))
-    return extract_pages(pages, layout, keep_rejected_html=True).withColumn("reason", reason)
-
-
-def _with_results(extracted: DataFrame, changes: DataFrame, sources: DataFrame) -> DataFrame:
-    """One row per poll with what came of it, as the targets' own receipts tell."""
-
-    def inserted_into(name: str) -> Column:
-        return F.sum(F.when(F.col("target_name") == name, F.col("inserted")))
-
-    appended = (
-        changes.where(F.col("action") == "load")
-        .groupBy("page_id")
-        .agg(*(inserted_into(target.name).alias(target.row_count) for target in TARGETS))
-    )
-    loaded = [F.when(F.col(target.row_count) > 0, target.name) for target in TARGETS]
-    tables, failed = F.nullif(F.concat_ws(", ", *loaded), F.lit("")), F.isnotnull("reason")
-    mail = F.when(failed, "error").when(tables.isNotNull(), "success")
-    return (
-        extracted.join(appended, "page_id", "left")
-        .join(sources.select("source_id", "notificar"), "source_id", "left")
-        .select(
-            F.col("page_id").alias("poll_id"),
-            "source_id",
-            F.when(failed, summary_lines.STATUS_ERROR)
-            .otherwise(summary_lines.STATUS_OK)
-            .alias("status"),
-            F.col("reason").alias("failure"),
-            "periodo",
-            *(F.zeroifnull(target.row_count).alias(target.row_count) for target in TARGETS),
-            F.coalesce(tables, F.lit(summary_lines.NO_TABLES)).alias("tables_loaded"),
-            F.when(F.col("notificar"), mail).alias("mail"),
-            "started_at",
-            "ended_at",
-            "fetch_error",
-        )
-    )
-
-
-def _reports(polls: DataFrame, sources: DataFrame, warehouse: Warehouse) -> list[Callable]:
-    """The steps that write the audit tables and queue the mail."""
-    run_id = F.col("poll_id").alias("run_id")
-    runs = polls.select(
-        run_id, "source_id", F.lit("service").alias("launcher"), "started_at", "ended_at"
-    )
-    appends = [
-        F.struct(
-            F.lit(seq).alias("seq"),
-            F.col("poll_id").alias("page_id"),
-            F.lit(target.name).alias("target_name"),
-            "periodo",
-            F.col(target.row_count).alias("processed"),
-            F.col(target.row_count).alias("loaded"),
-        )
-        for seq, target in enumerate(TARGETS, start=1)
-    ]
-    loads = polls.select(run_id, F.inline(F.array(*appends))).where(F.col("loaded") > 0)
-    errors = polls.where(F.isnotnull("failure")).select(
-        run_id,
-        F.lit(1).alias("seq"),
-        F.col("failure").alias("error_type"),
-        F.coalesce("fetch_error", F.lit("the page is in quarantine")).alias("error_text"),
-    )
-    audit = {
-        "scrape_runs": runs,
-        "run_loads": loads,
-        "run_errors": errors,
-        "run_summaries": run_summaries(runs, loads, errors),
-    }
-    return [
-        *(partial(append_new, warehouse.table(name), rows, ["run_id"]) for name, rows in audit.items()),
-        partial(queue_messages, run_messages(runs, loads, errors), sources, warehouse.table(OUTBOX)),
+def _report(audit: poll_runs.Audit, sources: DataFrame, warehouse: Warehouse) -> None:
+    """Write the audit tables and every run's summary, and queue the mail."""
+    tables = audit._asdict() | {"run_summaries": run_summaries(*audit)}
+    writes = [
+        partial(append_new, warehouse.table(name), rows, ["run_id"])
+        for name, rows in tables.items()
     ]
+    mail = partial(queue_messages, run_messages(*audit), sources, warehouse)
+    run_together(warehouse.spark, [*writes, mail])
+
+
+def run_cycle(
+    spark: SparkSession, settings: Settings, transport: Transport | None = None
+) -> DataFrame:
+    """Poll every source now and load what is new. Returns the outcomes that this call added.
+
+    The last thing logged is one summary line for the whole cycle, for a launcher to read.
+    """
+    began = time.monotonic()
+    warehouse = settings.warehouse(spark).seed(settings.data_dir, SHARED_TABLES)
+    before = warehouse.files("poll_outcomes").version
+    sources = read_table(spark, settings.data_dir, "rate_sources")
+    responses = download(sources, warehouse, settings.fetch, transport)
+    max_attempts = settings.fetch.max_attempts
+    run_polls(responses, sources, warehouse, max_attempts, settings.base_period, settings.layout)
+    outcomes = warehouse.files("poll_outcomes").read(after=before)
+    summary = poll_runs.overall_summary(outcomes, int(time.monotonic() - began))
+    logger.info("%s", summary.first().summary_line)
+    return outcomes

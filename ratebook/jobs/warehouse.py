@@ -48,11 +48,19 @@ CHANGE_RECORD = """
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables. With a ``database``, the rate tables and the mail queue are kept there."""
+    """A folder of tables, some of which may be kept in a SQL database instead.
+
+    Attributes:
+        spark: the session that reads and writes.
+        folder: where the tables lie, on storage that all executors reach.
+        database: where the rate tables and the mail queue are, if not in the folder.
+        mail_database: where the mail queue is, if not with the rate tables.
+    """
 
     spark: SparkSession
     folder: str
     database: Database | None = None
+    mail_database: Database | None = None
 
     @classmethod
     def at(
@@ -65,19 +73,28 @@ class Warehouse:
         """Open a table in the folder."""
         return ParquetTable(self.spark, f"{self.folder}/{name}", TABLES.get(name))
 
+    def _database_of(self, name: str) -> Database | None:
+        if name == OUTBOX:
+            return self.mail_database or self.database
+        return self.database if name in RATE_TABLES else None
+
     def table(self, name: str) -> Table:
         """Open a table, wherever it is kept."""
-        if self.database and name in SHARED_TABLES:
-            return self.database.table(name, TABLES[name])
-        return self.files(name)
+        database = self._database_of(name)
+        return database.table(name, TABLES[name]) if database else self.files(name)
 
     def seed(self, data_dir: str, names: Iterable[str]) -> "Warehouse":
-        """Copy in each named shared table that a data folder has and the warehouse still lacks."""
+        """Copy in each named shared table that a data folder has and this folder still lacks.
+
+        Tables that are kept in a database are left as they are.
+        """
 
         def copy(name: str) -> None:
-            table = self.table(name)
-            if not table.exists() and has_table(self.spark, data_dir, SHARED_TABLES[name]):
-                table.append(read_table(self.spark, data_dir, SHARED_TABLES[name]))
+            table, dataset = self.files(name), SHARED_TABLES[name]
+            if self._database_of(name) or table.exists():
+                return
+            if has_table(self.spark, data_dir, dataset):
+                table.append(read_table(self.spark, data_dir, dataset))
 
         run_together(self.spark, [partial(copy, name) for name in names])
         return self
@@ -116,5 +133,6 @@ class Warehouse:
             yield self.table(target.name)
         except Exception as error:
             failure = datetime.now(UTC).replace(tzinfo=None), type(error).__name__, str(error)
-            self.files(f"failed_{target.name}").append(self.spark.createDataFrame([failure], FAILURE))
+            failures = self.files(f"failed_{target.name}")
+            failures.append(self.spark.createDataFrame([failure], FAILURE))
             raise

@@ -12,9 +12,9 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.arrays import let
 from ratebook.functions.numbers import read_number
 from ratebook.layout import STANDARD_LAYOUT, Layout
+from ratebook.operators.balance import join_summary
 from ratebook.operators.bulletins import read_rates
 from ratebook.operators.records import find_rate_records, first_value, once_per_page
 from ratebook.scratch import materialize
@@ -22,6 +22,9 @@ from ratebook.scratch import materialize
 DEFAULT_ROLE = "note"
 HASHED_FEATURES = 2**15
 
+# All that the model sees of a record: how its values open, its key, and its values, digits masked.
+CONTENT = ["opening", "key", "values"]
+
 
 def _known_role(layout: Layout) -> Column:
     at, row = layout.positions, F.col("record.row_idx")
@@ -37,63 +40,68 @@ def _known_role(layout: Layout) -> Column:
     )
 
 
-def _terms(record: Column, opening: Column) -> Column:
-    """The words of a record's key and values, digits masked, each tagged with how its values open."""
+def _terms() -> Column:
+    """The words of a ``CONTENT``, digits masked, each tagged with how the values open."""
 
-    def tagged(text: Column, part: str) -> Column:
-        masked = F.regexp_replace(F.lower(text), "[0-9]", "9")
+    def tagged(part: str) -> Column:
+        masked = F.regexp_replace(F.lower(part), "[0-9]", "9")
         words = F.regexp_extract_all(masked, F.lit(r"[\p{L}\p{M}]+|9+|%"), 0)
-        return let(
-            F.concat(opening, F.lit(f" {part} ")),
-            lambda tag: F.transform(words, lambda word: F.concat(tag, word)),
-        )
+        return F.transform(words, lambda word: F.concat_ws(" ", "opening", F.lit(part), word))
 
-    values = F.array_join(record["texts"], " ")
-    return F.concat(F.array(opening), tagged(record["concepto"], "key"), tagged(values, "value"))
+    return F.concat(F.array("opening"), tagged("key"), tagged("values"))
 
 
 def _labelled_records(pages: DataFrame, layout: Layout) -> DataFrame:
-    judged = read_rates(find_rate_records(pages.select("page_id", "fetched_at", "html"), layout), layout)
+    found = find_rate_records(pages.select("page_id", "fetched_at", "html"), layout)
     tables = [
         F.struct(F.lit(index).alias("table_idx"), F.col(side).alias("records"))
         for side, index, _ in layout.rate_tables
     ]
-    record, first = F.col("record"), F.col("first")
+    both, record, first = F.array(*tables).alias("both"), F.col("record"), F.col("first")
     opening = (
         F.when(first.isNull(), "none").when(read_number(first).isNull(), "text").otherwise("number")
     )
+    values = F.regexp_replace(F.array_join(record["texts"], " "), "[0-8]", "9")
     return (
-        materialize(once_per_page(judged, "fetched_at", "reason", F.array(*tables).alias("both")))
+        materialize(once_per_page(read_rates(found, layout), "fetched_at", "reason", both))
         .select("page_id", "fetched_at", "reason", F.inline("both"))
         .withColumn("record", F.explode("records"))
         .withColumn("first", first_value(record, layout))
-        .withColumn("opening", opening)
+        .withColumns({"opening": opening, "key": record["concepto"], "values": values})
         .withColumn("known_role", F.when(F.isnull("reason"), _known_role(layout)))
-        .withColumn("terms", _terms(record, F.col("opening")))
-        .select("page_id", "fetched_at", "table_idx", "record.row_idx", "known_role", "terms")
+        .select("page_id", "fetched_at", "table_idx", "record.row_idx", "known_role", *CONTENT)
     )
 
 
+def _predict(training: DataFrame, contents: DataFrame) -> DataFrame:
+    """Fit on contents with a ``known_role`` and a ``count``, and add ``predicted_role`` to others."""
+    if training.isEmpty():
+        return contents.withColumn("predicted_role", F.lit(DEFAULT_ROLE))
+    stages = [
+        StringIndexer(inputCol="known_role", outputCol="label"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
+        NaiveBayes(smoothing=0.001, weightCol="count"),
+    ]
+    roles, hashing, bayes = Pipeline(stages=stages).fit(training.withColumn("terms", _terms())).stages
+    scored = bayes.transform(hashing.transform(contents.withColumn("terms", _terms())))
+    role = F.get(F.lit(list(roles.labels)), F.col("prediction").cast("int"))
+    return scored.select(*CONTENT, role.alias("predicted_role"))
+
+
 def learn_roles(
     pages: DataFrame, train_before: datetime, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
     """Train on the accepted pages fetched before a time, and label the records of all later pages.
 
-    ``known_role`` is null on rejected pages. With nothing to learn from, every record is a note.
+    Pages repeat their records, so the model reads each distinct content once. ``known_role`` is
+    null on rejected pages. With nothing to learn from, every record is a note.
     """
-    records = _labelled_records(pages, layout)
     is_training = F.col("fetched_at") < F.lit(train_before.isoformat()).cast("timestamp_ntz")
-    training = records.where(is_training & F.isnotnull("known_role"))
-    later, predicted = records.where(~is_training), F.lit(DEFAULT_ROLE)
-    if not training.isEmpty():
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
-            StringIndexer(inputCol="known_role", outputCol="label", handleInvalid="keep"),
-            NaiveBayes(smoothing=0.001),
-        ]
-        model = Pipeline(stages=stages).fit(training)
-        later = model.transform(later)
-        predicted = F.get(F.lit(list(model.stages[1].labels)), F.col("prediction").cast("int"))
-    return later.select(
-        "page_id", "table_idx", "row_idx", "known_role", predicted.alias("predicted_role")
+    records = _labelled_records(pages, layout).withColumn("is_training", is_training)
+    counts = materialize(records.groupBy("is_training", "known_role", *CONTENT).count())
+    predictions = _predict(
+        counts.where(F.col("is_training") & F.isnotnull("known_role")),
+        counts.where(~F.col("is_training")).select(*CONTENT).distinct(),
     )
+    labelled = join_summary(records.where(~is_training), predictions, CONTENT, "left")
+    return labelled.select("page_id", "table_idx", "row_idx", "known_role", "predicted_role")

@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+BYTES_PER_TASK = 128 * 1024 * 1024
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for files comes from their sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -13,11 +23,18 @@ def spread(rows: DataFrame) -> DataFrame:
     Text compresses so well that a few megabytes of Parquet, which one task would read, hold many
     seconds of parsing. Larger inputs already have enough splits and are not shuffled.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or _estimated_bytes(rows) >= _cores(rows) * SMALL_BYTES_PER_CORE:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(_cores(rows))
+
+
+def pack_small_files(files: DataFrame) -> DataFrame:
+    """Give each task a full share of bytes, without a shuffle.
+
+    Spark reckons megabytes for opening any file, so a task would get a few dozen pages and spend
+    longer starting than working.
+    """
+    return files.coalesce(max(_cores(files), _estimated_bytes(files) // BYTES_PER_TASK))
 
 
 def join_summary(

@@ -21,6 +21,9 @@ from ratebook.targets import OTHER_RATES, SEGMENT_RATES, Target
 PAGE_COLUMNS = ("page_id", "source_id", "fetched_at", "html")
 RECORD_COLUMNS = ("readable", "maximum", "reference")
 
+# What every rate carries of its page.
+STAMP = ("source_id", "page_id", "periodo", "fetched_at")
+
 
 def page_heading() -> Column:
     """The key of a page's first record, which names its month."""
@@ -45,8 +48,8 @@ def keep_numeric(records: Column, side: str, layout: Layout = STANDARD_LAYOUT) -
         )
         return F.when(rate.isNotNull(), found)
 
-    rates = F.transform(records, lambda record: read_number(first_value(record, layout)))
-    return F.array_compact(F.zip_with(records, rates, segment_rate))
+    values = F.transform(records, lambda record: first_value(record, layout))
+    return F.array_compact(F.zip_with(records, F.transform(values, read_number), segment_rate))
 
 
 @cache
@@ -67,26 +70,39 @@ def group_segments(layout: Layout = STANDARD_LAYOUT) -> Column:
     return let(F.sort_array(F.concat(*sides)), group)
 
 
+def is_on_both_sides(rates: Column) -> Column:
+    """Whether one group of :func:`group_segments` has a maximum and a reference rate."""
+    return F.get(rates, 0)["side"] != F.element_at(rates, -1)["side"]
+
+
 def join_segments(segments: Column) -> Column:
-    """The inner join of a page's two sides: repeated segments multiply and unmatched ones vanish."""
+    """The inner join of a page's two sides: each shared segment, with all its rates on either.
+
+    A repeated segment multiplies, but only when :func:`explode_rates` makes rows of it. An
+    extracted page is thus never larger than the page was.
+    """
 
-    def matches(rates: Column) -> Column:
+    def both_sides(rates: Column) -> Column:
         def on(side: str) -> Column:
-            return F.filter(rates, lambda rate: rate["side"] == side)
-
-        def partners(maximum: Column) -> Column:
-            return F.transform(
-                on("reference"),
-                lambda reference: F.struct(
-                    maximum["segment"].alias("segmento_credito"),
-                    maximum["rate"].alias("tasa_efectiva_maxima"),
-                    reference["rate"].alias("tasa_referencial"),
-                ),
-            )
+            return F.filter(rates, lambda rate: rate["side"] == side)["rate"]
+
+        return F.struct(
+            F.get(rates, 0)["segment"].alias("segmento_credito"),
+            on("maximum").alias("tasa_efectiva_maxima"),
+            on("reference").alias("tasa_referencial"),
+        )
+
+    return F.transform(F.filter(segments, is_on_both_sides), both_sides)
+
 
-        return F.flatten(F.transform(on("maximum"), partners))
+def _joined_size(joined: Column) -> Column:
+    """The number of rows that the result of :func:`join_segments` stands for."""
 
-    return F.flatten(F.transform(segments, matches))
+    def add(total: Column, segment: Column) -> Column:
+        n_maxima, n_references = (F.array_size(segment[rate]) for rate in SEGMENT_RATES.rates)
+        return total + n_maxima.cast("bigint") * n_references
+
+    return F.aggregate(joined, F.lit(0).cast("bigint"), add)
 
 
 def record_tokens(record: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
@@ -101,7 +117,7 @@ def is_pair_token(token: Column, keyword: Column | str) -> Column:
 
 
 def pair_tokens(tokens: Column, keyword: str, category: str) -> Column:
-    """Pair labels with values by position, dropping an odd last token.
+    """Pair labels with values by position, as written, dropping an odd last token.
 
     ``tasa_porcentual`` is null where text stands in a value's place.
     """
@@ -111,8 +127,8 @@ def pair_tokens(tokens: Column, keyword: str, category: str) -> Column:
             return F.struct(
                 F.lit(category).alias("categoria"),
                 pair_idx.alias("pair_idx"),
-                clean_text(F.get(kept, pair_idx * 2)["text"]).alias("nombre_tasa"),
-                round_rate(value["num"]).alias("tasa_porcentual"),
+                F.get(kept, pair_idx * 2)["text"].alias("nombre_tasa"),
+                value["num"].alias("tasa_porcentual"),
             )
 
         return F.transform(F.filter(kept, lambda _, position: position % 2 == 1), pair)
@@ -154,7 +170,7 @@ def _reject_reason(layout: Layout) -> Column:
 
 @cache
 def _reading_steps(layout: Layout) -> list[dict[str, Column]]:
-    """The columns that :func:`read_rates` adds, step by step. They are slow to build, so are kept."""
+    """The columns that :func:`read_rates` adds, in steps. They are slow to build, so are kept."""
     read = {
         "periodo": month_to_period(page_heading(), layout.months),
         "pairs": F.concat(*(pair_tokens(*record) for record in pair_records(layout))),
@@ -165,13 +181,22 @@ def _reading_steps(layout: Layout) -> list[dict[str, Column]]:
         SEGMENT_RATES.name: F.when(accepted, join_segments(group_segments(layout))),
         OTHER_RATES.name: F.when(accepted, F.col("pairs")),
     }
-    return [read, {"reason": _reject_reason(layout)}, results]
+    counts = {
+        SEGMENT_RATES.row_count: F.zeroifnull(_joined_size(F.col(SEGMENT_RATES.name))),
+        OTHER_RATES.row_count: F.zeroifnull(F.array_size(OTHER_RATES.name)).cast("bigint"),
+    }
+    return [read, {"reason": _reject_reason(layout)}, results, counts]
 
 
 def read_rates(found: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """Add ``reason``, ``periodo`` and both arrays of rates to the rows of ``find_rate_records``.
+    """Judge each row of ``find_rate_records`` once for both targets, and read its rates.
+
+    These columns are added:
 
-    A page is judged once for both outputs: if it has a ``reason``, the other three are null.
+    * ``reason``: why the page is rejected, or null if it is accepted;
+    * ``periodo``: the page's month, null if it is rejected;
+    * ``segment_rates`` and ``other_rates``: the rates, packed for :func:`explode_rates`;
+    * ``segment_rows`` and ``other_rows``: how many rows each of those gives, 0 if rejected.
     """
     for columns in _reading_steps(layout):
         found = found.withColumns(columns)
@@ -181,11 +206,10 @@ def read_rates(found: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
 def extract_pages(
     pages: DataFrame, layout: Layout = STANDARD_LAYOUT, keep_rejected_html: bool = False
 ) -> DataFrame:
-    """Extract every page once, as one row.
+    """Extract every page once, as one row with the columns that :func:`read_rates` adds.
 
-    The columns of ``pages`` other than ``html`` pass through. Added are ``reason``, which is null
-    unless the page is rejected, ``periodo``, and the arrays ``segment_rates`` and ``other_rates``.
-    With ``keep_rejected_html``, rejected pages keep their ``html`` for the quarantine.
+    The columns of ``pages`` other than ``html`` pass through. With ``keep_rejected_html``,
+    rejected pages keep their ``html`` for the quarantine.
     """
     extracted = read_rates(find_rate_records(pages, layout, keep_rejected_html), layout)
     if keep_rejected_html:
@@ -199,10 +223,32 @@ def rejected_pages(extracted: DataFrame) -> DataFrame:
     return rejected.select("page_id", "source_id", "url", "fetched_at", "reason", "html")
 
 
+def explode_rates(extracted: DataFrame, target: Target) -> DataFrame:
+    """One row for each rate that a page gives a target, after the page's ``STAMP``."""
+    rates = extracted.select(*STAMP, F.inline(target.name))
+    if target == SEGMENT_RATES:
+        for name in target.rates:
+            rates = rates.withColumn(name, F.explode(name))
+        return rates
+    label, rate = clean_text(F.col("nombre_tasa")), round_rate(F.col("tasa_porcentual"))
+    return rates.withColumns({"nombre_tasa": label, "tasa_porcentual": rate})
+
+
 def target_rows(extracted: DataFrame, target: Target) -> DataFrame:
-    """One target's rates in its stored schema, stamped with their page's period and fetch time."""
-    stamp = ["source_id", "page_id", "periodo", F.col("fetched_at").alias("fecha_carga")]
-    return extracted.select(*stamp, F.inline(target.name)).select(*target.columns)
+    """One target's rates in its stored schema, with their page's fetch time as the load time."""
+    rates = explode_rates(extracted, target).withColumnRenamed("fetched_at", "fecha_carga")
+    return rates.select(*target.columns)
+
+
+def greatest_per_segment(extracted: DataFrame, keep: Column | None = None) -> DataFrame:
+    """One row per page and segment with its greatest rates, however often the page lists it.
+
+    ``keep`` chooses pages. A filter in its place could be pushed into extraction and repeat it.
+    """
+    segments = F.col(SEGMENT_RATES.name)
+    chosen = segments if keep is None else F.when(keep, segments)
+    greatest = {name: F.array_max(name) for name in SEGMENT_RATES.rates}
+    return extracted.select(*STAMP, F.inline(chosen)).withColumns(greatest)
 
 
 def one_page_per_month(
@@ -212,10 +258,11 @@ def one_page_per_month(
 
     ``pick`` is the aggregate that chooses: ``min`` for the first page and ``max`` for the last.
     """
+    page = F.struct("fetched_at", "page_id", target.row_count, target.name)
     return (
-        extracted.where(F.array_size(target.name) > 0)
+        extracted.where(F.col(target.row_count) > 0)
         .groupBy("source_id", "periodo")
-        .agg(pick(F.struct("fetched_at", "page_id", target.name)).alias("page"))
+        .agg(pick(page).alias("page"))
         .select("source_id", "periodo", "page.*")
     )
 

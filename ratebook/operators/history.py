@@ -3,6 +3,8 @@
 ``segments`` and ``others`` are always the two tables as ``compaction.monthly_rates`` gives them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ratebook.functions.periods import month_index, period_at, period_of
 from ratebook.functions.text import clean_text
 from ratebook.operators.balance import join_summary
 from ratebook.operators.compaction import valid_rows
-from ratebook.operators.ordered import as_of_join, rank_values, value_at
+from ratebook.operators.ordered import rank_values, value_at
 from ratebook.scratch import materialize
 from ratebook.targets import OTHER_RATES, SEGMENT_RATES, Target
 
@@ -52,20 +54,31 @@ def separator_slips(
     A page that writes ``9.33`` or ``9.335`` is read as 933 or 9335, so the suggestion is the rate
     over 100 or over 1000, whichever is nearer the median.
     """
-    month = [*SERIES, "periodo"]
-    values = segments.unpivot(month, list(SEGMENT_RATES.rates), "rate_column", "rate").unionByName(
-        others.unpivot(month, list(OTHER_RATES.rates), "rate_column", "rate")
-    )
-    series = Window.partitionBy(*SERIES, "rate_column")
+    series = Window.partitionBy(*SERIES)
+
+    def with_medians(rates: DataFrame, target: Target) -> DataFrame:
+        by_column = [
+            F.struct(
+                F.lit(name).alias("rate_column"),
+                "periodo",
+                F.col(name).alias("rate"),
+                F.median(name).over(series).alias("series_median"),
+            )
+            for name in target.rates
+        ]
+        return (
+            rates.withColumns({"by_column": F.array(*by_column), "n": F.count("*").over(series)})
+            .where(F.col("n") >= min_values)
+            .select(*SERIES, F.inline("by_column"))
+        )
+
     rate, median = F.col("rate"), F.col("series_median")
     two_places, three_places = rate / 100, rate / 1000
     two_is_nearer = F.abs(two_places - median) <= F.abs(three_places - median)
     return (
-        values.withColumns(
-            {"series_median": F.median(rate).over(series), "n_values": F.count("*").over(series)}
-        )
-        .where((F.col("n_values") >= min_values) & (median > 0) & (rate >= median * factor))
-        .select(*SERIES, "rate_column", "periodo", rate, median)
+        with_medians(segments, SEGMENT_RATES)
+        .unionByName(with_medians(others, OTHER_RATES))
+        .where((median > 0) & (rate >= median * factor))
         .withColumn("suggested", F.when(two_is_nearer, two_places).otherwise(three_places))
     )
 
@@ -124,9 +137,10 @@ def segment_benchmarks(segments: DataFrame) -> DataFrame:
     rows = materialize(segments.select("source_id", *peers, rate))
     ranked = rank_values(rows, peers, rate)
     half = F.col("n_all") / 2
+    lower_middle, upper_middle = value_at(rate, F.ceil(half)), value_at(rate, F.floor(half) + 1)
     spread = ranked.groupBy(*peers).agg(
         F.min(rate).alias("peer_min"),
-        ((value_at(rate, F.ceil(half)) + value_at(rate, F.floor(half) + 1)) / 2).alias("peer_median"),
+        ((lower_middle + upper_middle) / 2).alias("peer_median"),
         F.max(rate).alias("peer_max"),
     )
     return rows.join(join_summary(ranked, spread, peers), [*peers, rate]).select(
@@ -169,6 +183,35 @@ def term_curves(others: DataFrame) -> DataFrame:
     )
 
 
+def in_force(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], period: str, since: str
+) -> DataFrame:
+    """Give each row the columns of its key's latest ``history`` row at or before its ``period``.
+
+    ``history`` must have at most one row per key and real month, which is named in ``since``. The
+    calendar then bounds a key's history, so it is laid out as an array with an entry for every
+    month, and a row finds its entry by position. Rows with nothing in force get nulls.
+    """
+    fields = [since, *(name for name in history.columns if name not in (*keys, since))]
+
+    def until_next(entry: Column, at: Column) -> Column:
+        n_months = month_index(F.get("_entries", at + 1)[since]) - month_index(entry[since])
+        return F.array_repeat(entry, F.coalesce(n_months, F.lit(1)))
+
+    calendars = (
+        history.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_entries"))
+        .select(*keys, F.flatten(F.transform("_entries", until_next)).alias("_months"))
+    )
+    elapsed = month_index(F.col(period)) - month_index(F.get("_months", 0)[since])
+    position = F.when(elapsed >= 0, F.least(elapsed, F.array_size("_months") - 1))
+    return (
+        join_summary(rows, calendars, keys, "left")
+        .withColumn("_entry", F.get("_months", position))
+        .select(*rows.columns, "_entry.*")
+    )
+
+
 def lending_margins(segments: DataFrame, curves: DataFrame) -> DataFrame:
     """Each reference rate over the long end of the source's latest curve at or before its month."""
     deposits = curves.select(
@@ -177,7 +220,7 @@ def lending_margins(segments: DataFrame, curves: DataFrame) -> DataFrame:
         F.col("long_rate").alias("deposit_rate"),
     )
     rates = segments.select(*SERIES, "periodo", "tasa_referencial")
-    matched = as_of_join(rates, deposits, ["source_id"], "periodo", "curve_periodo")
+    matched = in_force(rates, deposits, ["source_id"], "periodo", "curve_periodo")
     return matched.withColumn("margin", F.col("tasa_referencial") - F.col("deposit_rate"))
 
 
@@ -208,7 +251,7 @@ def loans_over_cap(loans: DataFrame, segments: DataFrame) -> DataFrame:
         .otherwise("within")
     )
     return (
-        as_of_join(granted, caps, ["source_id", "segment"], "granted_in", "cap_periodo")
+        in_force(granted, caps, ["source_id", "segment"], "granted_in", "cap_periodo")
         .withColumns({"verdict": verdict, "excess": F.when(rate > cap, rate - cap)})
         .drop("granted_in", "rate")
     )

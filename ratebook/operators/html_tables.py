@@ -2,12 +2,18 @@
 
 Pages are scanned where they are read, a batch at a time, with Arrow and NumPy kernels. Everything
 that gives the cells a meaning happens afterwards in Spark expressions.
+
+The scan cuts pages into *pieces*, each one tag or comment with the text that follows it, and finds
+the piece that closes each element. Whatever an element holds is then a stretch of pieces.
 """
 
 import re
+import string
 import sys
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,128 +31,193 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TABLE = StructType([StructField(name, ArrayType(StringType())) for name in ("colspans", "texts")])
 TABLES = StructField("tables", ArrayType(TABLE))
 
-# Small batches bound the memory in use and let the JVM work on one while the next is scanned.
-PAGES_PER_BATCH = 512
+# Small steps bound the memory in use and let the JVM work on one while the next is scanned.
+BYTES_PER_STEP = 4 * 1024 * 1024
 
 # The elements that never stay open: those without content, and those whose content is skipped.
 NEVER_OPEN = frozenset(
     "area base br col embed hr img input link meta param source track wbr script style".split()
 )
 
-# One piece of markup: a script or style with its content, a tag, a comment or a declaration.
-_IN_TAG = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*"""
-_MARKUP = (
-    rf"(?is:<(?:(?:script|style)(?:\s{_IN_TAG})?/>"
-    rf"|script(?:\s{_IN_TAG})?>.*?(?:</script\s*>|$)|style(?:\s{_IN_TAG})?>.*?(?:</style\s*>|$)"
-    rf"|[a-z]{_IN_TAG}>?|!--.*?(?:-->|$)|[/!?][^>]*>?))"
+# Whether a byte that follows "<" makes it the start of markup. Any other "<" is text.
+_STARTS_MARKUP = np.array([chr(byte) in string.ascii_letters + "/!?" for byte in range(256)])
+
+# A script or style with its content, a start tag, a comment, or any other markup up to ">".
+# Each may be cut off by the end of the page.
+_IN_TAG = r"""(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+"""
+_MARKUP = re.compile(
+    rf"""<(?: (script|style) (?:\s{_IN_TAG})? (?<!/)> .*? (?:</\1\s*+>|\Z)
+            | [a-z] {_IN_TAG} >?
+            | !-- .*? (?:-->|\Z)
+            | [^>]*+ >? )""".encode(),
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TAG_TYPE = pa.struct(
+    {"name": pa.string(), "opens": pa.bool_(), "closes": pa.bool_(), "colspan": pa.string()}
+)
 
-# A byte that UTF-8 never uses, to cut pages with.
-_CUT = b"\xff"
 
-# A boundary is the start or the end of an element. Pages count as the outermost elements.
-_KINDS = {"": 0, "table": 1, "td": 2}
-_BOUNDARY = pa.struct({"kind": pa.int8(), "depth": pa.int32(), "colspan": pa.string()})
+class _Pieces(NamedTuple):
+    """The pieces of a batch of pages. Most occur many times, so each is kept and read once.
 
+    Attributes:
+        markups: the markup of each distinct piece, as bytes.
+        texts: the text of each distinct piece, as bytes.
+        ids: all pieces in document order, as positions in those two arrays.
+        page_starts: where in ``ids`` each page starts, and where the last one ends.
+    """
 
-class _Nesting(dict):
-    """The elements open at some point, as a mapping from a run of markup to the step it makes.
+    markups: pa.Array
+    texts: pa.Array
+    ids: np.ndarray
+    page_starts: np.ndarray
 
-    A step is a position in ``steps``, which holds the nesting that follows and the boundaries that
-    are crossed. Pages repeat the same few runs between their texts, so each is worked out once.
-    """
 
-    def __init__(self, steps: list, name: str = "", outer: "_Nesting | None" = None) -> None:
-        self.steps, self.name, self.outer, self.inner = steps, name, outer, {}
-        self.depth, self.names = (0, {name}) if outer is None else (outer.depth + 1, outer.names)
-        if name not in self.names:
-            self.names = self.names | {name}
-
-    def __missing__(self, run: str) -> int:
-        nesting, crossed = self, []
-        for tag in filter(None, map(_TAG.fullmatch, re.findall(_MARKUP, run, re.ASCII))):
-            is_end, name, attributes = tag[1], tag[2].lower(), tag[3]
-            if not is_end and name not in NEVER_OPEN:
-                nesting = nesting._enter(name, attributes, crossed)
-            if is_end or _ATTRIBUTE.sub(" ", attributes).endswith("/"):
-                nesting = nesting._leave(name, crossed)
-        if not run:
-            nesting = nesting._leave("", crossed)
-        self[run] = len(self.steps)
-        self.steps.append((nesting, crossed))
-        return self[run]
-
-    def _enter(self, name: str, attributes: str, crossed: list) -> "_Nesting":
-        if name in _KINDS:
-            found = _ATTRIBUTE.findall(attributes)
-            values = {key.lower(): unescape("".join(value)) for key, *value in found}
-            crossed.append((_KINDS[name], self.depth + 1, values.get("colspan")))
-        if name not in self.inner:
-            self.inner[name] = _Nesting(self.steps, name, self)
-        return self.inner[name]
-
-    def _leave(self, name: str, crossed: list) -> "_Nesting":
-        nesting, is_open = self, name in self.names
-        while is_open:
-            if nesting.name in _KINDS:
-                crossed.append((_KINDS[nesting.name], nesting.depth, None))
-            is_open = nesting.name != name
-            nesting = nesting if nesting.outer is None else nesting.outer
-        return nesting
-
-
-def _tokenize(html: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Cut pages into stripped texts and the run of markup after each. An empty run ends a page."""
-    run = rf"{_MARKUP}(?:\s*{_MARKUP})*"
-    pages = html.cast(pa.binary()).fill_null(b"")
-    marked = pc.replace_substring_regex(pages, run, _CUT + rb"\0" + _CUT)
-    parts = pc.split_pattern(pc.binary_join_element_wise(marked, b"", _CUT), _CUT).values
-    texts, runs = (parts.take(np.arange(at, len(parts), 2)).view(pa.string()) for at in (0, 1))
+def _offsets(lengths: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths, dtype=np.int64))
+
+
+def _cut(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """The bytes between each offset and the next, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), data]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _map_distinct(function: Callable, values: pa.Array, result_type: pa.DataType) -> pa.Array:
+    """Apply a Python function to an array, calling it once for each distinct value."""
+    encoded = values.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(map(function, distinct), result_type).take(encoded.indices)
+
+
+def _is_unfinished(markup: bytes) -> bool:
+    return _MARKUP.match(markup + b" ").end() > len(markup)
+
+
+def _split_pages(html: pa.Array) -> _Pieces:
+    """Cut pages into pieces. Each page is given an empty comment to start with."""
+    pages = pc.binary_join_element_wise("<!>", html.cast(pa.string()).fill_null(""), "")
+    data, page_offsets = pages.buffers()[2], _offsets(pc.binary_length(pages).to_numpy())
+    codes = np.frombuffer(data, np.uint8, count=page_offsets[-1])
+    brackets = np.flatnonzero(codes[:-1] == ord("<"))
+    starts = np.append(brackets[_STARTS_MARKUP[codes[1:][brackets]]], len(codes))
+    pieces = _cut(data, starts).dictionary_encode()
+    parts = pc.extract_regex(pieces.dictionary, "(?s)^(?P<markup>[^>]*>?)(?P<text>.*)")
+    ids = np.array(pieces.indices, np.int64)
+
+    # Scripts, styles, and comments or attributes that hold brackets go on past the first ">".
+    # These few are measured one by one, and swallow the pieces that were cut inside them.
+    is_unfinished = np.array(_map_distinct(_is_unfinished, parts.field("markup"), pa.bool_()))
+    unfinished = np.flatnonzero(is_unfinished[ids])
+    page_ends = page_offsets[page_offsets.searchsorted(starts[unfinished], "right")]
+    measured, blank, following = [(b"", b"")], len(parts), 0
+    for at, page_end in zip(unfinished.tolist(), page_ends.tolist()):
+        if at >= following:
+            markup = _MARKUP.match(data, starts[at], page_end)
+            following = starts.searchsorted(markup.end())
+            ids[at] = len(parts) + len(measured)
+            ids[at + 1 : following] = blank
+            measured.append((markup[0], codes[markup.end() : starts[following]].tobytes()))
+
+    markups, texts = pa.concat_arrays([parts, pa.array(measured, parts.type)]).flatten()
+    return _Pieces(markups, texts, ids, starts.searchsorted(page_offsets))
+
+
+def _read_tag(markup: bytes) -> tuple[str, bool, bool, str | None]:
+    """Markup as a ``_TAG_TYPE``. A self-closed tag opens and closes; a comment does neither."""
+    tag = _TAG.fullmatch(markup.decode())
+    if not tag or tag[2].lower() in NEVER_OPEN:
+        return "", False, False, None
+    is_end, name, attributes = bool(tag[1]), tag[2].lower(), tag[3]
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    colspan = values.get("colspan")
+    closes = is_end or _ATTRIBUTE.sub(" ", attributes).endswith("/")
+    return name, not is_end, closes, colspan and unescape(colspan)
+
+
+def _closing_pieces(tags: np.ndarray, page_starts: np.ndarray) -> np.ndarray:
+    """For each piece that opens an element, the piece that closes it; for any other, itself.
+
+    ``tags`` has a positive number for a start tag, its negative for the end tag of the same name,
+    and 0 for a piece that leaves the nesting as it is.
+    """
+    closing = np.arange(len(tags))
+    tags = np.append(tags, 0)
+    matters = tags != 0
+    matters[page_starts] = True
+    pending = np.flatnonzero(matters)
+
+    # A start tag directly before its end tag is a pair, whatever surrounds it. Taking such pairs
+    # out, level by level, leaves little but the unclosed elements and the stray end tags.
+    while True:
+        left = tags[pending]
+        pairs = np.flatnonzero((left[:-1] > 0) & (left[:-1] == -left[1:]))
+        if len(pairs) * 16 < len(pending):
+            break
+        closing[pending[pairs]] = pending[pairs + 1]
+        pending = np.delete(pending, np.append(pairs, pairs + 1))
+
+    open_elements, n_open = [], Counter()
+    for at, tag in zip(pending.tolist(), left.tolist()):
+        if tag > 0:
+            open_elements.append((tag, at))
+            n_open[tag] += 1
+        elif tag == 0 or n_open[-tag]:
+            closed = None
+            while open_elements and closed != -tag:
+                closed, opened_at = open_elements.pop()
+                closing[opened_at] = at
+                n_open[closed] -= 1
+    return closing
+
+
+def _inner_texts(pieces: _Pieces, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts of each stretch of pieces, with references resolved, stripped and joined."""
+    texts = pieces.texts.cast(pa.large_string())
     is_escaped = pc.match_substring(texts, "&")
-    escaped = texts.filter(is_escaped).dictionary_encode()
-    resolved = pa.array(map(unescape, escaped.dictionary.to_pylist()), pa.string())
-    texts = pc.replace_with_mask(texts, is_escaped, resolved.take(escaped.indices))
-    return pc.utf8_trim_whitespace(texts), runs
-
-
-def _boundaries(runs: pa.Array, steps: list) -> pa.ListArray:
-    """The boundaries that each run of markup crosses."""
-    step = 0
-    shared = runs.dictionary_encode().to_numpy(zero_copy_only=False).tolist()
-    taken = pa.array([step := steps[step][0][run] for run in shared], pa.int32()).dictionary_encode()
-    crossed = [steps[number][1] for number in taken.dictionary.to_pylist()]
-    return pa.array(crossed, pa.list_(_BOUNDARY)).take(taken.indices)
-
-
-def _slices(values: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum(ends - starts))
-    positions = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    return pa.ListArray.from_arrays(offsets, values.take(positions))
-
-
-def _scan_pages(html: pa.Array, steps: list) -> pa.Array:
-    """Whatever an element contains lies between its start and its end, so all results are slices."""
-    texts, runs = _tokenize(html)
-    boundaries = _boundaries(runs, steps)
-    next_text = boundaries.value_parent_indices().to_numpy() + 1
-    kinds, depths, colspans = boundaries.flatten().flatten()
-
-    def extents(name: str) -> np.ndarray:
-        own = np.flatnonzero(kinds.to_numpy() == _KINDS[name])
-        # At any one depth, starts and ends alternate.
-        pairs = own[np.argsort(depths.to_numpy()[own], kind="stable")].reshape(-1, 2)
-        return pairs[np.argsort(pairs[:, 0], kind="stable")].T
-
-    cell_extents, table_extents = extents("td"), extents("table")
-    cell_texts = pc.binary_join(_slices(texts, *next_text[cell_extents]), "")
-    cell_ranges = np.searchsorted(cell_extents[0], table_extents)
-    fields = [_slices(cells, *cell_ranges) for cells in (colspans.take(cell_extents[0]), cell_texts)]
-    tables = pa.StructArray.from_arrays(fields, TABLE.names)
-    page_ends = np.flatnonzero(kinds.to_numpy() == _KINDS[""])
-    offsets = np.append(0, np.searchsorted(table_extents[0], page_ends))
-    return pa.ListArray.from_arrays(offsets, tables, mask=html.is_null())
+    resolved = _map_distinct(unescape, texts.filter(is_escaped), texts.type)
+    plain = pc.utf8_trim_whitespace(pc.replace_with_mask(texts, is_escaped, resolved))
+
+    # Arrow keeps strings end to end, so a stretch of them is already joined.
+    _, offsets, data = plain.take(pieces.ids).buffers()
+    first, last = (np.frombuffer(offsets, np.int64)[bound] for bound in (starts, ends))
+    joined = pa.LargeListViewArray.from_arrays(first, last - first, np.frombuffer(data, np.uint8))
+    return _cut(pa.py_buffer(joined.flatten().to_numpy()), _offsets(last - first)).cast(pa.string())
+
+
+def _scan_pages(html: pa.Array) -> pa.Array:
+    """The ``TABLES`` of each page."""
+    pieces = _split_pages(html)
+    names, opens, closes, colspans = _map_distinct(_read_tag, pieces.markups, _TAG_TYPE).flatten()
+    name_numbers = np.array(names.dictionary_encode().indices) + 1
+    tags = name_numbers * np.subtract(opens, closes, dtype=np.int32)
+    closing = _closing_pieces(tags[pieces.ids], pieces.page_starts)
+
+    def start_tags(name: str) -> np.ndarray:
+        return np.flatnonzero(np.array(pc.and_(opens, pc.equal(names, name)))[pieces.ids])
+
+    tables, tds = start_tags("table"), start_tags("td")
+    first_td = tds.searchsorted(tables)
+    n_cells = tds.searchsorted(closing[tables]) - first_td
+    offsets = _offsets(n_cells)
+    cells = tds[np.arange(offsets[-1]) + np.repeat(first_td - offsets[:-1], n_cells)]
+
+    by_cell = colspans.take(pieces.ids[cells]), _inner_texts(pieces, cells, closing[cells])
+    by_table = [pa.ListArray.from_arrays(offsets, values) for values in by_cell]
+    return pa.ListArray.from_arrays(
+        tables.searchsorted(pieces.page_starts),
+        pa.StructArray.from_arrays(by_table, TABLE.names),
+        mask=html.is_null(),
+    )
+
+
+def _in_steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into stretches of whole pages, of about ``BYTES_PER_STEP`` each."""
+    step = np.cumsum(pc.binary_length(batch["html"]).fill_null(0)) // BYTES_PER_STEP
+    _, starts, lengths = np.unique(step, return_index=True, return_counts=True)
+    return map(batch.slice, starts, lengths)
 
 
 def find_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
@@ -165,12 +236,8 @@ def find_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps = []
-            steps.append((_Nesting(steps), []))
-            for start in range(0, batch.num_rows, PAGES_PER_BATCH):
-                part = batch.slice(start, PAGES_PER_BATCH)
-                tables = _scan_pages(part["html"], steps)
-                yield part.select(kept_names).append_column(TABLES.name, tables)
+            for step in _in_steps(batch):
+                yield step.select(kept_names).append_column(TABLES.name, _scan_pages(step["html"]))
 
     well_formed = spread(pages).withColumn("html", F.make_valid_utf8("html"))
     return well_formed.mapInArrow(scan, StructType([*kept, TABLES]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions import summary_lines
 from ratebook.functions.periods import TIME_PATTERN, parse_time
+from ratebook.operators.balance import join_summary
 from ratebook.operators.ordered import BLOCK, with_earlier
 
 # A log entry begins "time | level | logger | message".
@@ -21,10 +22,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("run_id", "line_no", "line_text").distinct()
 
 
+def _shell_runs(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("launcher") == "shell")
+
+
+def _marked(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_text").contains(summary_lines.MARKER))
+
+
 def last_summary_lines(lines: DataFrame) -> DataFrame:
     """The last line, ``summary``, that holds the summary marker, for each run that has one."""
-    marked = lines.where(F.col("line_text").contains(summary_lines.MARKER))
-    return marked.groupBy("run_id").agg(F.max_by("line_text", "line_no").alias("summary"))
+    return _marked(lines).groupBy("run_id").agg(F.max_by("line_text", "line_no").alias("summary"))
 
 
 def last_words(lines: DataFrame, n_lines: int = CRASH_LINES) -> DataFrame:
@@ -42,35 +50,24 @@ def last_words(lines: DataFrame, n_lines: int = CRASH_LINES) -> DataFrame:
     )
 
 
-def status_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The reported outcome of every shell run. One that never reported is shown as a crash."""
-    crash = {
-        "status": summary_lines.STATUS_CRASHED,
-        "tables_loaded": summary_lines.UNKNOWN_TABLES,
-        "metrics": summary_lines.UNKNOWN_METRICS,
-        "duration": summary_lines.UNKNOWN_DURATION,
-        "detail": F.coalesce("last_words", F.lit(summary_lines.NO_OUTPUT)),
-    }
-    fields = [
-        F.when(F.isnull("summary"), crash[name]).otherwise(reported).alias(name)
-        for name, reported in summary_lines.parse_summary(F.col("summary")).items()
-    ]
-    return (
-        runs.where(F.col("launcher") == "shell")
-        .join(last_summary_lines(lines), "run_id", "left")
-        .join(last_words(lines), "run_id", "left")
-        .select("run_id", "source_id", *fields)
-    )
-
-
 def crashed_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """The shell runs without a summary line, with their times and ``last_words``."""
-    return (
-        runs.where(F.col("launcher") == "shell")
-        .join(last_summary_lines(lines), "run_id", "left_anti")
-        .join(last_words(lines), "run_id", "left")
-        .select("run_id", "source_id", "started_at", "ended_at", "last_words")
+    reporting = _marked(lines).select("run_id").distinct()
+    crashed = _shell_runs(runs).join(reporting, "run_id", "left_anti")
+    endings = last_words(join_summary(lines, crashed.select("run_id"), ["run_id"], "left_semi"))
+    return crashed.join(endings, "run_id", "left").drop("launcher")
+
+
+def status_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The reported outcome of every shell run. One that never reported is shown as a crash."""
+    reported = (
+        _shell_runs(runs)
+        .join(last_summary_lines(lines), "run_id")
+        .withColumns(summary_lines.parse_summary(F.col("summary")))
     )
+    crashed = crashed_runs(runs, lines).withColumns(summary_lines.crash_fields(F.col("last_words")))
+    columns = ["run_id", "source_id", *summary_lines.FIELDS]
+    return reported.select(*columns).unionByName(crashed.select(*columns))
 
 
 def log_entries(lines: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Groups of segment names that are one name misspelt, and of sources that reprint one another.
 
 Both give every item keys that two items share exactly when they are linked. Items are then linked
-through their keys and never compared in pairs.
+through their keys and never compared in pairs. A key is the fingerprint of a set: the exclusive or
+of its members' hashes, which does not depend on their order and can be built up in parts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.text import skeleton
@@ -13,6 +14,9 @@ from ratebook.operators.components import connected_components, link_by_shared_k
 from ratebook.scratch import materialize
 from ratebook.targets import SEGMENT_RATES
 
+# A fingerprint has 128 bits: these two halves, each with the seed of its hash.
+FINGERPRINT = {"upper_bits": 1, "lower_bits": 2}
+
 
 def _with_group(items: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``group_id``: the least node that links lead to, which may be the item's own."""
@@ -22,16 +26,36 @@ def _with_group(items: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 
 def _one_edit_patterns(skeletons: DataFrame) -> DataFrame:
-    """Digests of a skeleton with a wildcard in place of each letter, and in each gap.
+    """Fingerprints of a skeleton with a hole in place of each letter, and before each letter.
 
-    Two skeletons share a pattern exactly when they differ by one inserted or replaced letter.
+    Two skeletons share a pattern exactly when they differ by one inserted or replaced letter. A
+    pattern is a set of letters with their positions, so all of a skeleton's patterns follow from
+    one running fingerprint, in time that is linear in its length.
     """
-    letters, position = F.col("letters"), F.col("position")
-    before = F.left(letters, position)
-    patterns = [F.concat(before, F.lit("?"), F.substr(letters, position + n)) for n in (1, 2)]
-    return skeletons.withColumn(
-        "position", F.explode(F.sequence(F.lit(0), F.length(letters)))
-    ).select("node", F.explode(F.array(*map(F.md5, patterns))).alias("pattern"))
+    whole = Window.partitionBy("node")
+    before = whole.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+
+    def hashed(seed: int, shift: int = 0) -> Column:
+        return F.xxhash64(F.lit(seed), F.col("position") + shift, "letter")
+
+    def replaced(seed: int) -> Column:
+        return F.bit_xor(hashed(seed)).over(whole).bitwiseXOR(hashed(seed))
+
+    def inserted(seed: int) -> Column:
+        all_shifted = F.bit_xor(hashed(seed, 1)).over(whole)
+        shifted_back = F.bit_xor(hashed(seed, 1).bitwiseXOR(hashed(seed))).over(before)
+        return all_shifted.bitwiseXOR(F.zeroifnull(shifted_back))
+
+    patterns = [
+        F.struct(*(pattern(seed).alias(half) for half, seed in FINGERPRINT.items()))
+        for pattern in (replaced, inserted)
+    ]
+    with_end_mark = F.array_append(F.split("letters", ""), "$")
+    return (
+        skeletons.select("node", F.posexplode(with_end_mark).alias("position", "letter"))
+        .select("node", F.array(*patterns).alias("patterns"))
+        .select("node", F.inline("patterns"))
+    )
 
 
 def segment_name_groups(stored: DataFrame, min_letters: int = 5) -> DataFrame:
@@ -50,7 +74,7 @@ def segment_name_groups(stored: DataFrame, min_letters: int = 5) -> DataFrame:
         .withColumn("node", F.md5(identity))
     )
     long_enough = names.where(F.length(letters) >= min_letters).select("node", letters).distinct()
-    links = link_by_shared_key(_one_edit_patterns(long_enough), "node", ["pattern"])
+    links = link_by_shared_key(_one_edit_patterns(long_enough), "node", list(FINGERPRINT))
     members = _with_group(names, "node", links)
     groups = members.groupBy("group_id").agg(
         F.min_by(name, F.struct(-F.col("n_rows"), name)).alias("canonical"),
@@ -63,22 +87,18 @@ def segment_name_groups(stored: DataFrame, min_letters: int = 5) -> DataFrame:
 def mirror_source_groups(segments: DataFrame, min_rows: int = 3) -> DataFrame:
     """Group sources that published the very same table in some month, directly or through others.
 
-    A month's table of at least ``min_rows`` rows is known by a 128-bit fingerprint that does not
-    depend on row order, so it is built by partial aggregation and its rows are never gathered.
+    A month's table of at least ``min_rows`` rows is known by its fingerprint, so its rows are
+    never gathered.
     """
-    row = ["label", *SEGMENT_RATES.rates]
+    fingerprint = [
+        F.bit_xor(F.xxhash64(F.lit(seed), "label", *SEGMENT_RATES.rates)).alias(half)
+        for half, seed in FINGERPRINT.items()
+    ]
     tables = materialize(
-        segments.groupBy("source_id", "periodo").agg(
-            F.count("*").alias("n_rows"),
-            F.bit_xor(F.xxhash64(F.lit(1), *row)).alias("upper_bits"),
-            F.bit_xor(F.xxhash64(F.lit(2), *row)).alias("lower_bits"),
-        )
-    )
-    links = link_by_shared_key(
-        tables.where(F.col("n_rows") >= min_rows),
-        "source_id",
-        ["periodo", "n_rows", "upper_bits", "lower_bits"],
+        segments.groupBy("source_id", "periodo").agg(F.count("*").alias("n_rows"), *fingerprint)
     )
+    large_enough = tables.where(F.col("n_rows") >= min_rows)
+    links = link_by_shared_key(large_enough, "source_id", ["periodo", "n_rows", *FINGERPRINT])
     members = _with_group(tables.select("source_id").distinct(), "source_id", links)
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_summary(members, sizes, ["group_id"]).select("source_id", "group_id", "group_size")

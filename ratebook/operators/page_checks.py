@@ -9,12 +9,13 @@ from ratebook.functions.text import skeleton
 from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.balance import join_summary
 from ratebook.operators.bulletins import (
+    greatest_per_segment,
     group_segments,
+    is_on_both_sides,
     is_pair_token,
     one_page_per_month,
     pair_records,
     read_rates,
-    target_rows,
     with_valid_period,
 )
 from ratebook.operators.ordered import as_of_join, with_earlier
@@ -43,18 +44,17 @@ def unmatched_segments(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> Da
     ``suggestion`` is the first unmatched segment of the other side that has the same letters.
     """
 
-    def is_one_sided(rates: Column) -> Column:
-        return F.array_size(F.array_distinct(rates["side"])) == 1
-
     def first_on(side: str) -> Column:
         lookalikes = Window.partitionBy("page_id", "skeleton")
         return F.min_by("segment", F.when(F.col("side") == side, F.col("row_idx"))).over(lookalikes)
 
-    judged = read_rates(find_rate_records(pages.select("page_id", "source_id", "html"), layout), layout)
-    lonely = F.flatten(F.filter(group_segments(layout), is_one_sided))
-    partner = F.when(F.col("side") == "maximum", first_on("reference")).otherwise(first_on("maximum"))
+    found = find_rate_records(pages.select("page_id", "source_id", "html"), layout)
+    one_sided = F.filter(group_segments(layout), lambda rates: ~is_on_both_sides(rates))
+    lonely = F.when(F.isnull("reason"), F.flatten(one_sided))
+    is_maximum = F.col("side") == "maximum"
+    partner = F.when(is_maximum, first_on("reference")).otherwise(first_on("maximum"))
     return (
-        once_per_page(judged, "source_id", F.when(F.isnull("reason"), lonely).alias("lonely"))
+        once_per_page(read_rates(found, layout), "source_id", lonely.alias("lonely"))
         .select("page_id", "source_id", F.inline("lonely"))
         .withColumn("skeleton", skeleton(F.col("segment")))
         .withColumn("suggestion", F.when(F.col("skeleton") != "", partner))
@@ -92,24 +92,11 @@ def token_roles(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
     )
 
 
-def _greatest_per_segment(extracted: DataFrame) -> DataFrame:
-    """One ``maxima`` and ``referencial`` for each page and segment, however often it is listed."""
-    page = ["page_id", "source_id", "periodo", F.col("fecha_carga").alias("fetched_at")]
-    return (
-        target_rows(extracted, SEGMENT_RATES)
-        .groupBy(*page, "segmento_credito")
-        .agg(
-            F.max("tasa_efectiva_maxima").alias("maxima"),
-            F.max("tasa_referencial").alias("referencial"),
-        )
-    )
-
-
 def rate_revisions(extracted: DataFrame) -> DataFrame:
     """Each time a source showed other rates for a month and segment than on its page before."""
-    order, rates = ["fetched_at", "page_id"], F.struct("maxima", "referencial")
+    order, rates = ["fetched_at", "page_id"], F.struct(*SEGMENT_RATES.rates)
     compared = with_earlier(
-        _greatest_per_segment(extracted),
+        greatest_per_segment(extracted),
         ["source_id", "periodo", "segmento_credito"],
         order,
         maxima={"previous": F.struct(*order, rates.alias("rates"))},
@@ -121,10 +108,10 @@ def rate_revisions(extracted: DataFrame) -> DataFrame:
         "periodo",
         "fetched_at",
         F.col("previous.page_id").alias("previous_page_id"),
-        F.col("previous.rates.maxima").alias("old_maxima"),
-        F.col("maxima").alias("new_maxima"),
-        F.col("previous.rates.referencial").alias("old_referencial"),
-        F.col("referencial").alias("new_referencial"),
+        F.col("previous.rates.tasa_efectiva_maxima").alias("old_maxima"),
+        F.col("tasa_efectiva_maxima").alias("new_maxima"),
+        F.col("previous.rates.tasa_referencial").alias("old_referencial"),
+        F.col("tasa_referencial").alias("new_referencial"),
     )
 
 
@@ -132,11 +119,11 @@ def reconcile_with_store(extracted: DataFrame, segments: DataFrame) -> DataFrame
     """Compare compacted segment rates with the newest page, for the months that both have."""
     month = ["source_id", "periodo"]
     newest = one_page_per_month(extracted, SEGMENT_RATES, F.max)
-    published = _greatest_per_segment(newest).select(
+    published = greatest_per_segment(newest).select(
         *month,
         F.col("segmento_credito").alias("segment"),
-        F.col("maxima").alias("page_maxima"),
-        F.col("referencial").alias("page_referencial"),
+        F.col("tasa_efectiva_maxima").alias("page_maxima"),
+        F.col("tasa_referencial").alias("page_referencial"),
     )
     stored = segments.select(
         *month,

@@ -80,20 +80,19 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 
 def host_attempts(responses: DataFrame, *columns: str) -> DataFrame:
-    """Each attempt once, with its ``host``, whether it ``failed``, its time and ``columns``.
-
-    This also works on a stream, where it drops repeats across batches.
-    """
+    """Each row's ``ATTEMPT``, its ``host``, whether it ``failed``, its time and ``columns``."""
     host, failed = url_host(F.col("url")).alias("host"), (~attempt_succeeded()).alias("failed")
-    return responses.select(*ATTEMPT, host, failed, "requested_at", *columns).dropDuplicates(ATTEMPT)
+    return responses.select(*ATTEMPT, host, failed, "requested_at", *columns)
 
 
 def host_health(responses: DataFrame) -> DataFrame:
     """Each host's daily attempts, failures, retries, volume and exact latency percentiles."""
     day = ["host", "fetch_day"]
     sized = responses.withColumn("n_bytes", F.zeroifnull(F.length("payload")))
-    attempts = host_attempts(sized, "n_bytes", "elapsed_ms").withColumn(
-        "fetch_day", F.col("requested_at").cast("date")
+    attempts = (
+        host_attempts(sized, "n_bytes", "elapsed_ms")
+        .dropDuplicates(ATTEMPT)
+        .withColumn("fetch_day", F.col("requested_at").cast("date"))
     )
     counts = attempts.groupBy(*day).agg(
         F.count("*").alias("n_attempts"),

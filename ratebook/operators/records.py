@@ -43,7 +43,8 @@ def segment_cells(table: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
 
     def is_key(colspan: Column, _: Column) -> Column:
         oddly_written = F.regexp_substr(colspan, F.lit("[+-]?[0-9]+")).cast("double")
-        return F.coalesce(colspan.try_cast("int"), oddly_written) >= layout.key_colspan
+        columns = F.coalesce(colspan.try_cast("int"), oddly_written)
+        return colspan.isNotNull() & (columns >= layout.key_colspan)
 
     def record(row_idx: Column, start: Column, n_cells: Column) -> Column:
         return F.struct(

@@ -1,7 +1,6 @@
 """Queries for each step from a page's markup to its rates."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook.jobs.extract import write_extracted
 from ratebook.jobs.warehouse import Warehouse
@@ -68,8 +67,9 @@ def segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def other_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposit-term rates and other rates, rebuilt from each page's label and value pairs."""
-    extracted = inputs.extracted(spark, data_dir)
-    return extracted.select("source_id", "page_id", F.inline(OTHER_RATES.name), "periodo")
+    return bulletins.explode_rates(inputs.extracted(spark, data_dir), OTHER_RATES).select(
+        "source_id", "page_id", "categoria", "pair_idx", "nombre_tasa", "tasa_porcentual", "periodo"
+    )
 
 
 def page_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,18 +58,32 @@ def stream_run_status(
 
 
 def stream_fetch_windows(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Count each host's attempts and failures in sliding windows over landed fetch results."""
+    """Count each host's attempts and failures in sliding windows over landed fetch results.
+
+    All late attempts count, unless a ``lateness`` such as "7 days" bounds the stream's state.
+    """
     responses = stream_table(spark, landing_dir, "fetch_responses")
-    FETCH_WINDOWS.follow(responses, output_dir, interval).awaitTermination()
+    FETCH_WINDOWS.follow(responses, output_dir, interval, lateness=lateness).awaitTermination()
     return FETCH_WINDOWS.read(spark, output_dir)
 
 
 def stream_outage_sessions(
-    spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Merge the failures among landed fetch results into outages per host."""
+    """Merge the failures among landed fetch results into outages per host.
+
+    All late attempts count, unless a ``lateness`` such as "7 days" bounds the stream's state.
+    """
     responses = stream_table(spark, landing_dir, "fetch_responses")
-    FAILURE_SLOTS.follow(responses, output_dir, interval).awaitTermination()
+    FAILURE_SLOTS.follow(responses, output_dir, interval, lateness=lateness).awaitTermination()
     return outages(FAILURE_SLOTS.read(spark, output_dir))

@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 from ratebook.functions.attempts import DEFAULT_MAX_ATTEMPTS
 from ratebook.jobs import maintenance
 from ratebook.jobs.load import load_extracted, load_pages
-from ratebook.jobs.poll import download, run_polls
+from ratebook.jobs.poll import run_cycle, run_polls
 from ratebook.jobs.warehouse import RATE_TABLES, SHARED_TABLES, Warehouse
 from ratebook.operators import gate, runs
 from ratebook.operators.bulletins import extract_pages
 from ratebook.operators.gate import DEFAULT_BASE_PERIOD
 from ratebook.plans import inputs
 from ratebook.scratch import materialize
+from ratebook.settings import Settings
 from ratebook.sources.datasets import read_table
 from ratebook.sources.jdbc_table import Database, private_database
-from ratebook.sources.web import FetchPolicy
 from ratebook.targets import TARGETS, Target, for_each_target, long_form, read_stored
 
 
+def poll_live(spark: SparkSession, settings_file: str) -> DataFrame:
+    """Poll every source over the network now, load new months, audit and notify.
+
+    This is the job to schedule. Folders, fetch policy, page layout and databases come from a TOML
+    settings file.
+    """
+    return run_cycle(spark, Settings.read(settings_file))
+
+
 def poll_and_load(
     spark: SparkSession,
     data_dir: str,
@@ -32,22 +41,16 @@ def poll_and_load(
     max_attempts: int = DEFAULT_MAX_ATTEMPTS,
     base_period: int = DEFAULT_BASE_PERIOD,
     jdbc_url: str | None = None,
-    live: bool = False,
 ) -> DataFrame:
     """Fetch, decode, extract, load new months, audit and notify, and report on every poll.
 
-    The polls are those recorded in ``fetch_responses`` or, if ``live``, one new poll of every source.
-    With a ``jdbc_url``, the rate tables and the mail queue are those of that database.
+    This is the cycle of ``poll_live`` over the answers recorded in ``fetch_responses``. With a
+    ``jdbc_url``, the rate tables and the mail queue are those of that database.
     """
+    database = Database(spark, jdbc_url) if jdbc_url else None
+    warehouse = Warehouse.at(spark, output_dir, database).seed(data_dir, SHARED_TABLES)
     sources = read_table(spark, data_dir, "rate_sources")
-    if jdbc_url:
-        warehouse = Warehouse.at(spark, output_dir, Database(spark, jdbc_url))
-    else:
-        warehouse = Warehouse.at(spark, output_dir).seed(data_dir, SHARED_TABLES)
-    if live:
-        responses = download(sources, warehouse, FetchPolicy(max_attempts))
-    else:
-        responses = read_table(spark, data_dir, "fetch_responses")
+    responses = read_table(spark, data_dir, "fetch_responses")
     return run_polls(responses, sources, warehouse, max_attempts, base_period)
 
 

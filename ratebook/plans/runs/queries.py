@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.jobs.outbox import queue_messages
 from ratebook.jobs.warehouse import OUTBOX, Warehouse
-from ratebook.operators import errors, logs, mail, runs
+from ratebook.operators import alerts, errors, logs, mail, runs
 from ratebook.plans import inputs
 from ratebook.sources.datasets import read_table
 
@@ -33,10 +33,11 @@ def run_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Queue each run's mail for its source's recipients, in a copy of the queue, and return that."""
-    outbox = Warehouse.at(spark, output_dir).seed(data_dir, [OUTBOX]).table(OUTBOX)
-    queue_messages(run_messages(spark, data_dir), read_table(spark, data_dir, "rate_sources"), outbox)
-    return outbox.read()
+    """Queue each run's mail for its source's recipients in a copy of the queue, and return it."""
+    warehouse = Warehouse.at(spark, output_dir).seed(data_dir, [OUTBOX])
+    sources = read_table(spark, data_dir, "rate_sources")
+    queue_messages(run_messages(spark, data_dir), sources, warehouse)
+    return warehouse.table(OUTBOX).read()
 
 
 def outbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,13 @@ def crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.crashed_runs(read_table(spark, data_dir, "scrape_runs"), _lines(spark, data_dir))
 
 
+def run_alerts(spark: SparkSession, data_dir: str, project: str = "ratebook") -> DataFrame:
+    """The chat message that reports on each shell run, crashed ones included."""
+    launched = read_table(spark, data_dir, "scrape_runs")
+    statuses = logs.status_report(launched, _lines(spark, data_dir))
+    return alerts.run_alerts(statuses, launched, project)
+
+
 def parse_log_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all run output as structured entries, with call traces attached to their entry."""
     entries = logs.log_entries(_lines(spark, data_dir))

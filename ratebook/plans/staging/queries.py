@@ -40,7 +40,7 @@ def strip_accents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged loans with every text column cleaned."""
-    return columns.clean_table(_loans(spark, data_dir))
+    return columns.clean_table(spread(_loans(spark, data_dir)))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ def read_statements(folder: Path = Path(__file__).parent) -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.rglob("*.sql"))}
 
 
+def over_polls(statements: Mapping[str, str]) -> dict[str, str]:
+    """The same statements, reading the fetched polls wherever they read the landed pages."""
+    return {**statements, "bulletin_pages": "SELECT * FROM polled_pages"}
+
+
 def prerequisites(name: str, statements: Mapping[str, str]) -> list[str]:
     """The statements that one reads, directly or not, each after those that it reads."""
     needed = []

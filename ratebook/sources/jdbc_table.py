@@ -53,6 +53,7 @@ class Database:
         url: the JDBC URL.
         schema: the schema that holds the tables, or None for the connection's own.
         properties: connection properties, such as ``user`` and ``password``.
+        table_names: what the database calls tables, where that differs from the jobs' names.
         connections: the most connections that one read or write opens.
         batch_size: the rows sent in one batch of inserts.
     """
@@ -61,12 +62,13 @@ class Database:
     url: str
     schema: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     batch_size: int = BATCH_SIZE
 
     def table(self, name: str, schema: str | None = None) -> "JdbcTable":
         """Open a table. With a Spark ``schema``, rows are read back in its names and types."""
-        return JdbcTable(self, name, schema)
+        return JdbcTable(self, self.table_names.get(name, name), schema)
 
     def qualified(self, table: str) -> str:
         """A table's name as statements write it. All names are kept in upper case."""
@@ -259,7 +261,7 @@ class JdbcTable:
         try:
             self._database.transact(statements)
         except Py4JJavaError as error:
-            if self._database.table(self._name).version != self.version:
+            if JdbcTable(self._database, self._name).version != self.version:
                 message = f"{self._name} has changed since version {self.version}"
                 raise ConcurrentWriteError(message) from error
             raise

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.charsets import body_charset, decode_body
+from ratebook.operators.balance import pack_small_files
 
 FILE_NAME = r"/(-?[0-9]+)/(-?[0-9]+)\.html\z"
 
@@ -16,7 +17,7 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
     path, content = F.col("path"), F.col("content")
-    return files.where(path.rlike(FILE_NAME)).select(
+    return pack_small_files(files.where(path.rlike(FILE_NAME))).select(
         F.regexp_extract(path, FILE_NAME, 2).cast("bigint").alias("page_id"),
         F.regexp_extract(path, FILE_NAME, 1).cast("bigint").alias("source_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),

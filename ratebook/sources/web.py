@@ -19,14 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratebook.functions.attempts import DEFAULT_MAX_ATTEMPTS, FIRST_ERROR_STATUS, WAIT_BASE_S
+from ratebook.functions.attempts import (
+    DEFAULT_MAX_ATTEMPTS,
+    FIRST_ERROR_STATUS,
+    WAIT_BASE_S,
+    url_host,
+)
 from ratebook.sources.datasets import SCHEMAS
 
 # Send this module's code along with each task, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes a URL, a user agent and a timeout in seconds; gives the status, content type and body.
-Transport = Callable[[str, str, float], tuple[int, str | None, bytes]]
+# A status, a content type and a body.
+Answer = tuple[int, str | None, bytes]
+# Asks for a URL, given a user agent and a timeout in seconds.
+Transport = Callable[[str, str, float], Answer]
 
 # The polls that wait together before a retry, and whose bodies a task holds at one time.
 POLLS_PER_WAVE = 1000
@@ -34,11 +41,7 @@ POLLS_PER_WAVE = 1000
 
 @dataclass
 class HttpTransport:
-    """The :data:`Transport` that goes to the network.
-
-    Attributes:
-        verify_tls: whether to check certificates. Turn it off only for hosts known to need that.
-    """
+    """The :data:`Transport` that goes to the network."""
 
     verify_tls: bool = True
 
@@ -49,7 +52,7 @@ class HttpTransport:
             context.check_hostname, context.verify_mode = False, ssl.CERT_NONE
         return context
 
-    def __call__(self, url: str, user_agent: str, timeout_s: float) -> tuple[int, str | None, bytes]:
+    def __call__(self, url: str, user_agent: str, timeout_s: float) -> Answer:
         request = urllib.request.Request(
             urllib.parse.quote(url, safe="%/:?#[]@!$&'()*+,;="), headers={"User-Agent": user_agent}
         )
@@ -71,17 +74,24 @@ class FetchPolicy:
         max_attempts: the most tries for one page. Any failure is retried, error statuses too.
         timeout_s: how long to wait for a host on each try.
         user_agents: the agents to present. Each retry presents the next.
+        verify_tls: whether to check certificates. Turn it off only for hosts known to need that.
         connections_per_task: the requests that one task has in flight.
+        tasks_per_host: the most tasks that ask one host. None spreads a busy host over all tasks.
         sleep: what waits between tries.
     """
 
     max_attempts: int = DEFAULT_MAX_ATTEMPTS
     timeout_s: float = 30
     user_agents: tuple[str, ...] = ("ratebook/0.1", "Mozilla/5.0 (compatible; ratebook/0.1)")
+    verify_tls: bool = True
     connections_per_task: int = 8
+    tasks_per_host: int | None = None
     sleep: Callable[[float], None] = time.sleep
 
 
+DEFAULT_POLICY = FetchPolicy()
+
+
 def _try_once(poll: dict, attempt: int, policy: FetchPolicy, transport: Transport) -> dict:
     user_agent = policy.user_agents[(poll["poll_id"] + attempt) % len(policy.user_agents)]
     requested_at, began = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
@@ -102,10 +112,24 @@ def _try_once(poll: dict, attempt: int, policy: FetchPolicy, transport: Transpor
     }
 
 
+def _has_failed(answer: dict) -> bool:
+    return answer["error_text"] is not None or answer["http_status"] >= FIRST_ERROR_STATUS
+
+
+def _deal_polls(sources: DataFrame, polled_at: datetime, tasks_per_host: int | None) -> DataFrame:
+    """One poll for each source, dealt out to all cores."""
+    poll_id = F.shiftrightunsigned(F.xxhash64("source_id", F.lit(polled_at.isoformat())), 1)
+    polls = sources.select(poll_id.alias("poll_id"), "source_id", "url")
+    cores = sources.sparkSession.sparkContext.defaultParallelism
+    if tasks_per_host is None:
+        return polls.repartition(cores, "poll_id")
+    return polls.repartition(cores, url_host(F.col("url")), F.col("poll_id") % tasks_per_host)
+
+
 def fetch_sources(
     sources: DataFrame,
     polled_at: datetime,
-    policy: FetchPolicy = FetchPolicy(),
+    policy: FetchPolicy = DEFAULT_POLICY,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Poll every source's ``url``, giving one row of ``fetch_responses`` per attempt.
@@ -114,7 +138,7 @@ def fetch_sources(
     those that failed, so waits do not add up. A poll's id follows from its source and ``polled_at``.
     Each use of the result fetches anew: write it out before reading it.
     """
-    send = transport or HttpTransport()
+    send = transport or HttpTransport(policy.verify_tls)
     schema = StructType.fromDDL(SCHEMAS["fetch_responses"])
     arrow_schema = to_arrow_schema(schema)
 
@@ -123,7 +147,7 @@ def fetch_sources(
             tries = [pool.submit(_try_once, poll, attempt, policy, send) for poll in polls]
             answers = [one.result() for one in tries]
             yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-            polls = [a for a in answers if a["error_text"] or a["http_status"] >= FIRST_ERROR_STATUS]
+            polls = list(filter(_has_failed, answers))
             if not polls or attempt == policy.max_attempts:
                 return
             policy.sleep(WAIT_BASE_S**attempt)
@@ -134,7 +158,4 @@ def fetch_sources(
                 for start in range(0, batch.num_rows, POLLS_PER_WAVE):
                     yield from fetch_wave(batch.slice(start, POLLS_PER_WAVE).to_pylist(), pool)
 
-    poll_id = F.shiftrightunsigned(F.xxhash64("source_id", F.lit(polled_at.isoformat())), 1)
-    cores = sources.sparkSession.sparkContext.defaultParallelism
-    polls = sources.select(poll_id.alias("poll_id"), "source_id", "url")
-    return polls.repartition(cores, "poll_id").mapInArrow(fetch, schema)
+    return _deal_polls(sources, polled_at, policy.tasks_per_host).mapInArrow(fetch, schema)

@@ -1,7 +1,8 @@
 """The health of hosts, from a stream of fetch attempts.
 
-Every attempt counts once however late it comes, so these streams set no watermark and their state
-grows with the attempts seen. Use the RocksDB state store for them on a cluster.
+By default every attempt counts once however late it comes, so the state grows with the attempts
+seen; use the RocksDB state store for that on a cluster. A ``lateness`` such as ``"7 days"`` bounds
+the state, at the price of ignoring attempts that arrive more than that far behind the newest.
 """
 
 from datetime import timedelta
@@ -10,41 +11,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.attempts import THROTTLED_STATUS, attempt_succeeded
-from ratebook.operators.polls import host_attempts
+from ratebook.functions.periods import as_clock_time, as_instant
+from ratebook.operators.polls import ATTEMPT, host_attempts
 from ratebook.streaming.live_table import LiveTable
 
 # Failures of a host belong to one outage unless more than this lies between them.
 OUTAGE_GAP_HOURS = 6
 
 
-def fetch_windows(responses: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
+def _once_each(attempts: DataFrame, lateness: str | None) -> DataFrame:
+    """Drop repeated attempts, across batches too, and add ``instant``, the event time."""
+    timed = attempts.withColumn("instant", as_instant(F.col("requested_at")))
+    if lateness:
+        timed = timed.withWatermark("instant", lateness)
+    return timed.dropDuplicates([*ATTEMPT, "instant"])
+
+
+def fetch_windows(
+    responses: DataFrame,
+    lateness: str | None = None,
+    length: str = "24 hours",
+    slide: str = "6 hours",
+) -> DataFrame:
     """Each host's attempts, failures and refusals for too many requests, in sliding windows."""
     return (
-        host_attempts(responses, "http_status")
-        .groupBy("host", F.window("requested_at", length, slide)["start"].alias("window_start"))
+        _once_each(host_attempts(responses, "http_status"), lateness)
+        .groupBy("host", F.window("instant", length, slide))
         .agg(
+            as_clock_time(F.col("window.start")).alias("window_start"),
             F.count("*").alias("n_attempts"),
             F.count_if("failed").alias("n_failed"),
             F.count_if(F.col("http_status") == THROTTLED_STATUS).alias("n_throttled"),
         )
+        .drop("window")
     )
 
 
-def failure_slots(responses: DataFrame) -> DataFrame:
+def failure_slots(responses: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each source's failures on a host, in fixed slots as long as the outage gap.
 
     All failures in a slot belong to one outage, so slots are all that :func:`outages` needs. Unlike
     session state, they spread a busy host over many tasks and never have to be merged or retracted.
     """
-    slot = F.window("requested_at", f"{OUTAGE_GAP_HOURS} hours")["start"]
     return (
-        host_attempts(responses.where(~attempt_succeeded()), "source_id")
-        .groupBy("host", slot.alias("slot"), "source_id")
+        _once_each(host_attempts(responses.where(~attempt_succeeded()), "source_id"), lateness)
+        .groupBy("host", F.window("instant", f"{OUTAGE_GAP_HOURS} hours"), "source_id")
         .agg(
+            as_clock_time(F.col("window.start")).alias("slot"),
             F.min("requested_at").alias("first_failed_at"),
             F.max("requested_at").alias("last_failed_at"),
             F.count("*").alias("n_failed"),
         )
+        .drop("window")
     )
 
 

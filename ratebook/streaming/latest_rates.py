@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.periods import is_valid_period
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.bulletins import PAGE_COLUMNS, read_rates
+from ratebook.operators.bulletins import PAGE_COLUMNS, greatest_per_segment, read_rates
 from ratebook.operators.records import find_rate_records
 from ratebook.streaming.live_table import LiveTable
 from ratebook.targets import SEGMENT_RATES
@@ -18,12 +18,12 @@ def latest_rates(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     state is one row per source and segment.
     """
     extracted = read_rates(find_rate_records(pages.select(*PAGE_COLUMNS), layout), layout)
-    rates = F.when(is_valid_period(F.col("periodo"), F.col("fetched_at")), F.col(SEGMENT_RATES.name))
-    stamp = ["periodo", "fetched_at", "page_id"]
+    is_real_month = is_valid_period(F.col("periodo"), F.col("fetched_at"))
+    version = F.struct("periodo", "fetched_at", "page_id", *SEGMENT_RATES.rates)
     return (
-        extracted.select("source_id", *stamp, F.inline(rates))
+        greatest_per_segment(extracted, keep=is_real_month)
         .groupBy("source_id", SEGMENT_RATES.label)
-        .agg(F.max(F.struct(*stamp, *SEGMENT_RATES.rates)).alias("latest"))
+        .agg(F.max(version).alias("latest"))
         .select("source_id", SEGMENT_RATES.label, "latest.*")
     )
 

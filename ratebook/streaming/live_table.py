@@ -34,13 +34,18 @@ class LiveTable:
         fold_after: the number of batches after which the old versions are dropped.
     """
 
-    aggregate: Callable[[DataFrame], DataFrame]
+    aggregate: Callable[..., DataFrame]
     keys: tuple[str, ...]
     schema: str
     fold_after: int = 30
 
-    def follow(self, stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-        """Keep the table in ``folder`` current from a stream. See :func:`start`."""
+    def follow(
+        self, stream: DataFrame, folder: str, interval: str | None = None, **options: object
+    ) -> StreamingQuery:
+        """Keep the table in ``folder`` current from a stream; see :func:`start`.
+
+        ``options`` go to ``aggregate``, and must stay the same across restarts.
+        """
 
         def upsert(changed: DataFrame, _: int) -> None:
             table = self._open(stream.sparkSession, folder)
@@ -48,8 +53,8 @@ class LiveTable:
             if table.n_folders > self.fold_after:
                 table.replace(self._newest(table.read()))
 
-        writer = self.aggregate(stream).writeStream.outputMode("update").foreachBatch(upsert)
-        return start(writer, f"{folder}/progress", interval)
+        writer = self.aggregate(stream, **options).writeStream.outputMode("update")
+        return start(writer.foreachBatch(upsert), f"{folder}/progress", interval)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table as of the last finished batch."""

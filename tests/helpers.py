@@ -47,6 +47,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def create_mail_queue(database, name):
+    """Create an empty mail queue, as the system that owns it would."""
+    columns = ("NOMBRE_PERSONA", "USUARIO_PERSONA", "ASUNTO_CORREO", "CUERPO_CORREO")
+    texts = ", ".join(f"{column} VARCHAR(4000)" for column in columns)
+    definition = f"{texts}, ENVIADO INT, FECHA_INGRESO_EN_COLA TIMESTAMP"
+    database.transact([f"CREATE TABLE {name} ({definition})"])
+
+
 def evaluate(spark, function, values, data_type="string"):
     """Apply a column function to each value, and return the results in the same order."""
     rows = frame(spark, f"position int, value {data_type}", list(enumerate(values)))
@@ -97,7 +105,7 @@ class SqlResults:
     def __init__(self, data_dir, statements):
         self.statements = statements
         self.connection = duckdb.connect()
-        for name in SCHEMAS:
+        for name in SCHEMAS.keys() - statements.keys():
             self.connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
 
     def __getitem__(self, name):

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from ratebook.layout import STANDARD_LAYOUT, Positions
 from ratebook.operators import drift, page_checks, records
-from ratebook.operators.bulletins import extract_pages, rejected_pages, target_rows
+from ratebook.operators.bulletins import (
+    extract_pages,
+    greatest_per_segment,
+    rejected_pages,
+    target_rows,
+)
 from ratebook.targets import OTHER_RATES, SEGMENT_RATES
 from tests.bulletins import bulletin, page, table
 from tests.helpers import frame, rows_of
@@ -102,6 +107,13 @@ def test_repeated_segments_multiply(spark):
     assert [row[:3] for row in found] == [("", 5, 6), *[("A", 1, 3)] * 2, *[("A", 2, 3)] * 2]
 
 
+def test_a_segment_repeated_very_often_is_counted_without_being_multiplied_out(spark):
+    listed = [("Consumo", f"{n},5") for n in range(50_000)]
+    extracted = extract_pages(pages_of(spark, bulletin(maximum=listed, reference=listed)))
+    assert extracted.first().segment_rows == 50_000**2
+    assert rows_of(greatest_per_segment(extracted), *SEGMENT_RATES.rates) == [(49_999.5, 49_999.5)]
+
+
 def test_a_very_long_page_is_read_to_its_end(spark):
     listed = [(f"Segmento {n}", f"{n},5") for n in range(40_000)]
     extracted = extract_pages(pages_of(spark, bulletin(maximum=listed, reference=listed[::-1])))

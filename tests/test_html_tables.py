@@ -7,7 +7,8 @@ from xml.etree.ElementTree import Element, SubElement
 
 import pytest
 
-from ratebook.operators.html_tables import PAGES_PER_BATCH, find_tables
+from ratebook.operators import html_tables
+from ratebook.operators.html_tables import find_tables
 from tests.helpers import frame, settings
 
 
@@ -78,7 +79,8 @@ def test_worked_examples(spark):
     assert dict(zip(cases, scan(spark, list(cases)))) == cases
 
 
-def test_agrees_with_a_document_tree_on_tag_soup(spark):
+def test_agrees_with_a_document_tree_on_tag_soup(spark, monkeypatch):
+    monkeypatch.setattr(html_tables, "BYTES_PER_STEP", 20_000)
     pieces = [
         *("<table>", "<TABLE border=1>", "</table>", "<table/>", "<tr>", "</tr>", "<th>", "</th>"),
         *("<td>", "<td>", "</td>", "</td>", "</TD >", "<td/>", "<td colspan=3/>", "<td colspan />"),
@@ -89,10 +91,18 @@ def test_agrees_with_a_document_tree_on_tag_soup(spark):
         *("<td>1</td>", "<td> <b> 2 </b> 3 </td>", "<tr><td>4</td></tr>", "<td><i>5</b></td>"),
     ]
     draw = random.Random(0)
-    pages = ["".join(draw.choices(pieces, k=draw.randrange(70))) for _ in range(PAGES_PER_BATCH * 30)]
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(70))) for _ in range(30_000)]
     assert scan(spark, pages) == [Tree(html).tables() for html in pages]
 
 
+@pytest.mark.parametrize("ending", ["<", "<b", "<b x='", "<!--", "<script>", "<table><td>"])
+def test_a_page_that_is_cut_off_does_not_run_into_the_next(spark, ending):
+    cut_off, whole = f"<table><td>a</td></table>{ending}", "td>'--></script><table><td>b"
+    found = scan(spark, [cut_off, whole] * 100)
+    assert all(tables[0] == [(None, "a")] and tables == found[0] for tables in found[::2])
+    assert found[1::2] == [[[(None, "b")]]] * 100
+
+
 def test_agrees_with_a_document_tree_on_the_sample_pages(spark, sample_dir):
     pages = [row.html for row in spark.read.parquet(f"{sample_dir}/bulletin_pages.parquet").collect()]
     assert scan(spark, pages) == [None if html is None else Tree(html).tables() for html in pages]

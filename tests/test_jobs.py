@@ -18,7 +18,7 @@ from ratebook.sources.jdbc_table import private_database
 from ratebook.sources.parquet_table import ParquetTable
 from ratebook.targets import OTHER_RATES, SEGMENT_RATES, long_form
 from tests.bulletins import bulletin, fetched_at, page, response, stored_other, stored_segment
-from tests.helpers import frame, rows_of, write_tables
+from tests.helpers import create_mail_queue, frame, rows_of, write_tables
 
 # The addressees are made up for the tests.
 SOURCES = [
@@ -191,12 +191,11 @@ def test_a_cycle_stopped_anywhere_ends_the_same(spark, warehouse, data_dir, sour
 
 def test_the_cycle_into_a_database(spark, data_dir, tmp_path):
     with private_database(spark) as database:
-        columns = ("NOMBRE_PERSONA", "USUARIO_PERSONA", "ASUNTO_CORREO", "CUERPO_CORREO")
-        texts = ", ".join(f"{name} VARCHAR(4000)" for name in columns)
-        database.transact([f"CREATE TABLE {OUTBOX} ({texts}, ENVIADO INT, FECHA_INGRESO_EN_COLA TIMESTAMP)"])
+        create_mail_queue(database, OUTBOX)
         outcomes = loading.poll_and_load(spark, data_dir, f"{tmp_path}/out", jdbc_url=database.url)
         assert rows_of(outcomes) == OUTCOMES
-        assert [database.numbers(f"SELECT COUNT(*) FROM {name}") for name in SHARED_TABLES] == [[2], [6], [3]]
+        counts = [database.numbers(f"SELECT COUNT(*) FROM {name}") for name in SHARED_TABLES]
+        assert counts == [[2], [6], [3]]
 
 
 def test_mail_is_queued_once_and_trouble_is_only_reported(spark, warehouse, data_dir, sources, monkeypatch):
@@ -205,7 +204,7 @@ def test_mail_is_queued_once_and_trouble_is_only_reported(spark, warehouse, data
     messages = run_messages(runs, frame(spark, "run_loads", []), errors)
 
     def queue():
-        return queue_messages(messages, sources, warehouse.table(OUTBOX))
+        return queue_messages(messages, sources, warehouse)
 
     assert queue() == QueueReport(0, "the mail queue does not exist")
     assert not warehouse.table(OUTBOX).exists()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.operators.components import connected_components
+from ratebook.operators.history import in_force
 from ratebook.operators.ordered import BLOCK, as_of_join, in_blocks, rank_values, with_earlier
 from tests.helpers import assert_same_rows, frame, rows_of
 
@@ -77,6 +78,23 @@ def test_as_of_join(spark, strictly_before):
     assert_same_rows(rows_of(joined), map(expected, left))
 
 
+def test_the_month_in_force_is_the_as_of_join_over_months(spark):
+    draw = random.Random(6)
+    months = [190001, 202311, 202312, 202401, 202407, 202501]
+    history = [
+        (key, month, draw.choice([None, key + month]))
+        for key in range(20)
+        for month in draw.sample(months, key // 4)
+    ]
+    asked = [(key, at) for key in [None, *range(21)] for at in [None, 101, 202403, 999912, *months]]
+    sides = (
+        frame(spark, "key int, month int", asked),
+        frame(spark, "key int, since int, value int", history),
+    )
+    found, expected = (join(*sides, ["key"], "month", "since") for join in (in_force, as_of_join))
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_rank_values(spark):
     rows = [(key, value) for key, _, _, value in skewed_rows(500, 4) if value is not None]
     ranked = rank_values(frame(spark, "key int, value int", rows), ["key"], "value")

@@ -28,7 +28,7 @@ def test_large_inputs_are_scanned_once_and_their_markup_is_never_shuffled(
 
 def test_records_are_assembled_once_and_unused_outputs_are_not_computed(spark, small_dir):
     plan = plan_of(QUERIES["other_rates"](spark, small_dir))
-    assert plan.count("transform(tables") == 1
+    assert len(re.findall(r"transform\(array\(tables#", plan)) == 1
     assert "sort_array" not in plan
 
 

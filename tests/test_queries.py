@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from ratebook.plans.catalog import QUERIES
-from ratebook.plans.statements import prerequisites, read_statements, standalone
+from ratebook.plans.statements import over_polls, prerequisites, read_statements, standalone
 from ratebook.sources.datasets import SCHEMAS
 from tests.helpers import SqlResults, assert_same_rows, rows_of, write_tables
 from tests.odd_tables import OddTables
@@ -13,7 +13,9 @@ from tests.odd_tables import OddTables
 STATEMENTS = read_statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
 OVER_TABLES = [
-    name for name, query in QUERIES.items() if "landing_dir" not in inspect.signature(query).parameters
+    name
+    for name, query in QUERIES.items()
+    if list(inspect.signature(query).parameters)[1] == "data_dir"
 ]
 ROWS_FROM_THE_SCHEMA = {
     "profile_columns": 21,
@@ -57,14 +59,22 @@ def test_matches_sql_on_odd_rows_in_many_partitions(spark, odd_dir, odd_sql, man
     odd_sql.assert_matches(name, QUERIES[name](spark, odd_dir))
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_the_polling_cycle_matches_sql(spark, request, many_partitions, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = SqlResults(data_dir, over_polls(STATEMENTS))
+    expected.assert_matches("poll_outcomes", QUERIES["poll_and_load"](spark, data_dir))
+
+
 @pytest.mark.parametrize("name", OVER_TABLES)
 def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FROM_THE_SCHEMA.get(name, 0)
 
 
 def test_every_statement_serves_a_query():
-    used = {step for name in STATED for step in [*prerequisites(name, STATEMENTS), name]}
-    assert used == set(STATEMENTS)
+    statements, results = over_polls(STATEMENTS), [*STATED, "poll_outcomes"]
+    used = {step for name in results for step in [*prerequisites(name, statements), name]}
+    assert used == set(statements)
 
 
 def test_a_standalone_statement_needs_only_the_input_tables(odd_dir, odd_sql):

@@ -109,6 +109,15 @@ def test_windows_count_late_rows_and_not_repeats(feed):
     ]
 
 
+def test_a_lateness_bound_ignores_only_what_comes_later_than_that(feed):
+    def windows_after(*attempts):
+        return feed(landed.stream_fetch_windows, "fetch_responses", attempts, lateness="2 days")
+
+    windows_after(attempt_at(1, 0), attempt_at(2, 900))
+    windows = windows_after(attempt_at(1, 0), attempt_at(3, 1), attempt_at(4, 860))
+    assert rows_of(windows, "n_attempts") == [(1,)] * 12
+
+
 def test_a_late_failure_joins_two_outages(feed):
     def outages_after(*attempts):
         found = feed(landed.stream_outage_sessions, "fetch_responses", attempts)

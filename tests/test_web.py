@@ -8,6 +8,7 @@ from datetime import datetime
 from email.message import Message
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.jobs.poll import download
 from ratebook.jobs.warehouse import Warehouse
@@ -58,6 +59,16 @@ def test_waits_double_and_none_follows_the_last_attempt(spark, tmp_path):
     assert (tmp_path / "waits").read_text() == "2 4 8 "
 
 
+@pytest.mark.parametrize("tasks_per_host", [None, 1])
+def test_a_host_is_asked_by_all_tasks_unless_it_is_spared(spark, tasks_per_host):
+    sources = sources_at(spark, *(f"https://busy.example/{n}" for n in range(2000)))
+    policy = FetchPolicy(tasks_per_host=tasks_per_host)
+    answers = fetch_sources(sources, datetime(2025, 1, 1), policy, lambda *_: (200, None, b""))
+    per_task = dict(answers.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 2000
+    assert len(per_task) == (tasks_per_host or spark.sparkContext.defaultParallelism)
+
+
 def test_each_download_is_a_new_poll(spark, tmp_path):
     warehouse, sources = Warehouse(spark, str(tmp_path)), sources_at(spark, "200")
     polls = [download(sources, warehouse, transport=scripted_transport()).collect() for _ in range(2)]
