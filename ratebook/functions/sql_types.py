@@ -41,13 +41,17 @@ def identifier_type(longest: Column) -> Column:
 
 def varchar_type(longest: Column) -> Column:
     """Text with room to grow: a fifth more than the longest value, and ten characters."""
-    return _varchar(longest, F.when(longest == 0, EMPTY_WIDTH).otherwise(F.floor(longest * 1.2) + 10))
+    width = F.when(longest == 0, EMPTY_WIDTH).otherwise(F.floor(longest * 1.2) + 10)
+    return _varchar(longest, width)
 
 
 def integer_type(least: Column, greatest: Column) -> Column:
     """The narrowest integer type that holds both bounds."""
-    fits = {name: (least >= low) & (greatest <= high) for name, (low, high) in INTEGER_TYPES.items()}
-    return F.coalesce(*(F.when(holds_both, name) for name, holds_both in fits.items()))
+    fitting = [
+        F.when((least >= low) & (greatest <= high), name)
+        for name, (low, high) in INTEGER_TYPES.items()
+    ]
+    return F.coalesce(*fitting)
 
 
 def magnitude_text(number: Column) -> Column:

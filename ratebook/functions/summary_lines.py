@@ -50,7 +50,7 @@ def parse_summary(line: Column) -> dict[str, Column]:
 
 
 def crash_fields(last_words: Column) -> dict[str, Column]:
-    """The ``FIELDS`` of a run that wrote no summary line, given what it last printed, if anything."""
+    """The ``FIELDS`` of a run that wrote no summary line, given what it last printed or null."""
     return {
         "status": F.lit(STATUS_CRASHED),
         "tables_loaded": F.lit(UNKNOWN_TABLES),

@@ -32,7 +32,8 @@ def backfill(extracted: DataFrame, warehouse: Warehouse) -> None:
 
     def fill(table: Table, target: Target) -> None:
         held = table.read().select(*MONTH).distinct()
-        missing = materialize(one_page_per_month(pages, target, F.min).join(held, MONTH, "left_anti"))
+        firsts = one_page_per_month(pages, target, F.min)
+        missing = materialize(firsts.join(held, MONTH, "left_anti"))
         table.append(target_rows(missing, target), change_records(missing, target, "backfill"))
 
     _change_both(warehouse, fill)

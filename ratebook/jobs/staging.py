@@ -12,7 +12,9 @@ from ratebook.sources.table import Table
 LOAD_RECORD = "processed bigint, loaded bigint"
 
 
-def create_and_load(rows: DataFrame, table: Table, sql_types: Mapping[str, str] | None = None) -> int:
+def create_and_load(
+    rows: DataFrame, table: Table, sql_types: Mapping[str, str] | None = None
+) -> int:
     """Append rows to a table, creating it first if it is missing, and return how many were loaded.
 
     A new table gets ``sql_types``, or types inferred from the rows. An existing table is never

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators.polls import POLL_SCHEMA
 from ratebook.scratch import new_folder
+from ratebook.sources.database import Database
 from ratebook.sources.datasets import SCHEMAS, has_table, read_table
-from ratebook.sources.jdbc_table import Database
+from ratebook.sources.jdbc_table import JdbcTable
 from ratebook.sources.parquet_table import ParquetTable
 from ratebook.sources.table import Table
 from ratebook.targets import TARGETS, RateTables, Target, for_each_target
@@ -81,7 +82,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Open a table, wherever it is kept."""
         database = self._database_of(name)
-        return database.table(name, TABLES[name]) if database else self.files(name)
+        return JdbcTable(database, name, TABLES[name]) if database else self.files(name)
 
     def seed(self, data_dir: str, names: Iterable[str]) -> "Warehouse":
         """Copy in each named shared table that a data folder has and this folder still lacks.
@@ -122,7 +123,7 @@ class Warehouse:
         return {target: self.files(target.name).read(after) for target, after in versions.items()}
 
     def changes(self) -> DataFrame:
-        """The ``CHANGE_RECORD`` of every load, backfill and correction, with its ``target_name``."""
+        """The ``CHANGE_RECORD`` of every load, backfill and correction, by ``target_name``."""
         receipts = {target: self.table(target.name).receipts(CHANGE_RECORD) for target in TARGETS}
         return for_each_target(receipts, lambda rows, _: rows)
 

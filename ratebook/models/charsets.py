@@ -45,13 +45,20 @@ def character_shares(bodies: DataFrame) -> dict[str, float]:
     """Each non-ASCII character's share in the UTF-8 bodies. Unicode bounds the size of this."""
     text = decode_body(F.col("payload"))
     characters = F.regexp_extract_all(F.coalesce(ungarble(text), text), F.lit(r"[^\x00-\x7f]"), 0)
-    counted = bodies.where(is_utf8(F.col("payload"))).select(F.explode(characters).alias("character"))
-    counts = dict(counted.groupBy("character").count().collect())
+    counts = dict(
+        bodies.where(is_utf8(F.col("payload")))
+        .select(F.explode(characters).alias("character"))
+        .groupBy("character")
+        .count()
+        .collect()
+    )
     total = sum(counts.values())
     return {character: count / total for character, count in counts.items()}
 
 
 def _log_likelihood(word: str, shares: Mapping[str, float]) -> float:
+    """How believable a word is, from its characters and from neighbours that seldom meet."""
+
     def chance(character: str) -> float:
         if character == "\N{REPLACEMENT CHARACTER}":
             return UNDECODABLE
@@ -81,6 +88,7 @@ def detect_charsets(
     def guess_all(payloads: pa.Array) -> pa.Array:
         @cache
         def read(word: bytes) -> tuple[np.ndarray, np.ndarray]:
+            """For each charset, the word's score and the first charset that reads it alike."""
             readings = [word.decode(charset, "replace") for charset in charsets]
             scores = [_log_likelihood(reading, shares) for reading in readings]
             return np.array(scores), np.array([readings.index(reading) for reading in readings])

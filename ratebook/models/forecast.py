@@ -52,8 +52,8 @@ def backtest_forecast(segments: DataFrame, first_test_period: int) -> DataFrame:
     training = steps.where(~is_test).withColumn("features", array_to_vector("recent"))
     predicted = F.col("previous")
     if not training.where(F.col("change") != 0).isEmpty():
-        model = LinearRegression(labelCol="change", fitIntercept=False, solver="normal").fit(training)
-        predicted += linear_score(model, F.col("recent"))
+        regression = LinearRegression(labelCol="change", fitIntercept=False, solver="normal")
+        predicted += linear_score(regression.fit(training), F.col("recent"))
     return steps.where(is_test).select(
         *SERIES, "periodo", "actual", "previous", predicted.alias("predicted")
     )

@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Column) -> Column:
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Column
+) -> Column:
     """A model's weighted sum over an array of features, as arithmetic that Spark compiles.
 
     The model itself, which holds on to its training summary, then never travels to the executors.

@@ -18,13 +18,17 @@ from ratebook.operators.history import SERIES, is_plausible_rate
 
 INDEX_SCHEMA = "periodo int, n_series bigint, plain_mean double, rate_index double"
 
-# One cell of the month-by-month equations. The last three fields are filled on the diagonal only.
+# One cell of the month-by-month equations. ``shared`` sums 1 / length over the series that have
+# both months. On the diagonal only, ``n`` counts the month's rates, ``total`` sums them, and
+# ``deviation`` sums their distances from their series' means.
 CELL_SCHEMA = "periodo int, other int, shared double, n bigint, total double, deviation double"
 
 SERIES_PER_STEP = 2048
 
 
 def _normal_equations(segments: DataFrame) -> DataFrame:
+    """The ``CELL_SCHEMA`` rows, summed over all series. The calendar bounds a series' length."""
+
     def partial_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SERIES_PER_STEP):
@@ -63,6 +67,7 @@ def _normal_equations(segments: DataFrame) -> DataFrame:
 
 
 def _solve(cells: pd.DataFrame) -> list[tuple]:
+    """Solve ``(diag(n) - shared) @ effects = deviation``, with the anchor's effect held at 0."""
     months = cells[cells.periodo == cells.other].sort_values("periodo")
     shared = cells.pivot(index="periodo", columns="other", values="shared").fillna(0).to_numpy()
     counts, means = months.n.to_numpy(), (months.total / months.n).to_numpy()

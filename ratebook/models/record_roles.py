@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.numbers import read_number
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.balance import join_summary
 from ratebook.operators.bulletins import read_rates
 from ratebook.operators.records import find_rate_records, first_value, once_per_page
 from ratebook.scratch import materialize
@@ -73,19 +72,21 @@ def _labelled_records(pages: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _predict(training: DataFrame, contents: DataFrame) -> DataFrame:
-    """Fit on contents with a ``known_role`` and a ``count``, and add ``predicted_role`` to others."""
-    if training.isEmpty():
-        return contents.withColumn("predicted_role", F.lit(DEFAULT_ROLE))
-    stages = [
-        StringIndexer(inputCol="known_role", outputCol="label"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
-        NaiveBayes(smoothing=0.001, weightCol="count"),
-    ]
-    roles, hashing, bayes = Pipeline(stages=stages).fit(training.withColumn("terms", _terms())).stages
-    scored = bayes.transform(hashing.transform(contents.withColumn("terms", _terms())))
+def _predict(cases: DataFrame, records: DataFrame) -> DataFrame:
+    """Fit on contents with a ``known_role`` and a ``count``; give records a ``predicted_role``."""
+    if cases.isEmpty():
+        return records.withColumn("predicted_role", F.lit(DEFAULT_ROLE))
+    pipeline = Pipeline(
+        stages=[
+            StringIndexer(inputCol="known_role", outputCol="label"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
+            NaiveBayes(smoothing=0.001, weightCol="count", rawPredictionCol="", probabilityCol=""),
+        ]
+    )
+    roles, hashing, bayes = pipeline.fit(cases.withColumn("terms", _terms())).stages
+    scored = bayes.transform(hashing.transform(records.withColumn("terms", _terms())))
     role = F.get(F.lit(list(roles.labels)), F.col("prediction").cast("int"))
-    return scored.select(*CONTENT, role.alias("predicted_role"))
+    return scored.withColumn("predicted_role", role)
 
 
 def learn_roles(
@@ -93,15 +94,12 @@ def learn_roles(
 ) -> DataFrame:
     """Train on the accepted pages fetched before a time, and label the records of all later pages.
 
-    Pages repeat their records, so the model reads each distinct content once. ``known_role`` is
-    null on rejected pages. With nothing to learn from, every record is a note.
+    Pages repeat their records, so training reads each distinct content once, with its count.
+    ``known_role`` is null on rejected pages. With nothing to learn from, every record is a note.
     """
+    records = _labelled_records(pages, layout)
     is_training = F.col("fetched_at") < F.lit(train_before.isoformat()).cast("timestamp_ntz")
-    records = _labelled_records(pages, layout).withColumn("is_training", is_training)
-    counts = materialize(records.groupBy("is_training", "known_role", *CONTENT).count())
-    predictions = _predict(
-        counts.where(F.col("is_training") & F.isnotnull("known_role")),
-        counts.where(~F.col("is_training")).select(*CONTENT).distinct(),
-    )
-    labelled = join_summary(records.where(~is_training), predictions, CONTENT, "left")
+    training = records.where(is_training & F.isnotnull("known_role"))
+    cases = materialize(training.groupBy("known_role", *CONTENT).count())
+    labelled = _predict(cases, records.where(~is_training))
     return labelled.select("page_id", "table_idx", "row_idx", "known_role", "predicted_role")

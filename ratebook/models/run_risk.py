@@ -25,8 +25,9 @@ def _with_history(outcomes: DataFrame) -> DataFrame:
     moment = ["source_id", "started_at"]
     runs = materialize(outcomes.select("run_id", *moment, "launcher", "failed"))
     n_runs, n_failed = F.col("n_runs"), F.col("n_failed")
+    counts = F.count("*").alias("n_runs"), F.count_if("failed").alias("n_failed")
     moments = with_earlier(
-        runs.groupBy(*moment).agg(F.count("*").alias("n_runs"), F.count_if("failed").alias("n_failed")),
+        runs.groupBy(*moment).agg(*counts),
         ["source_id"],
         ["started_at"],
         sums={"runs_before": n_runs, "failures_before": n_failed},

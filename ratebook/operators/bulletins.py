@@ -106,7 +106,7 @@ def _joined_size(joined: Column) -> Column:
 
 
 def record_tokens(record: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
-    """Flatten a record to ``array<struct<text, num>>``: its key, never a number, then its values."""
+    """A record as ``array<struct<text, num>>``: its key, never a number, then its values."""
     key = F.struct(record["concepto"].alias("text"), F.lit(None).cast("double").alias("num"))
     return F.concat(F.array(key), F.transform(record["texts"], layout.parse))
 

@@ -24,7 +24,10 @@ def column(name: str) -> Column:
 
 def kind_of(field: T.StructField) -> str:
     """Which of ``KINDS`` a column's type is, or ``other``."""
-    return next((kind for kind, types in KINDS.items() if isinstance(field.dataType, types)), "other")
+    for kind, types in KINDS.items():
+        if isinstance(field.dataType, types):
+            return kind
+    return "other"
 
 
 def filled(field: T.StructField) -> Column:

@@ -1,4 +1,4 @@
-"""From the append-only rate tables, with their double loads, to one valid row per month and label."""
+"""From the append-only rate tables, double loads and all, to one valid row per month and label."""
 
 from functools import reduce
 from operator import or_

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.balance import join_summary
+from ratebook.balance import join_summary
 from ratebook.scratch import materialize
 
 BATCHES_PER_CONTRACTION = 100
@@ -45,12 +45,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach each node's greater neighbours to the least of the node and its neighbours."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
     moved = join_summary(edges, least, ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node, and its lesser neighbours, to the least of those neighbours."""
     moved = join_summary(edges, _least_neighbours(edges), ["high"])
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
@@ -59,19 +61,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame) -> DataFrame:
     """Replace each bounded stretch of a partition's edges by stars that connect the same nodes."""
 
+    def least_connected(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+        """Hook each pair's greater end to its lesser and follow the hooks, until all ends meet."""
+        least = np.arange(n_nodes)
+        while (pairs[0] != pairs[1]).any():
+            np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
+            while (least[least] != least).any():
+                least = least[least]
+            pairs = least[pairs]
+        return least
+
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, BATCHES_PER_CONTRACTION)):
             ends = pa.chunked_array(batch[end] for end in ("high", "low") for batch in held)
             nodes = ends.unique().sort()
-            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (pairs[0] != pairs[1]).any():
-                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                pairs = root[pairs]
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
+            least = least_connected(pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
+            leaves = np.flatnonzero(least != np.arange(len(nodes)))
+            yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(least[leaves])})
 
     return edges.mapInArrow(stars, edges.schema)
 
@@ -79,5 +85,7 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_leaf"), F.count("*").alias("degree"))
+    nodes = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_leaf"), F.count("*").alias("degree")
+    )
     return nodes.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).isEmpty()

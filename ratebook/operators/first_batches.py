@@ -10,7 +10,7 @@ from ratebook.operators.profile import column_profiles
 from ratebook.operators.storage_types import create_table_statement, typed_columns
 from ratebook.targets import Target
 
-# Below this, a number times 10 ** MAX_SCALE is well inside the integers that a double holds exactly.
+# Below this, a number times 10 ** MAX_SCALE is well inside the integers that a double holds.
 EXACTLY_SCALABLE = 1e11
 
 
@@ -28,7 +28,7 @@ def first_batch_types(stored: DataFrame, target: Target) -> DataFrame:
 
 
 def first_batch_ddl(stored: DataFrame, target: Target) -> DataFrame:
-    """The ``CREATE TABLE`` statement that each source's first batch gives, in a schema of its own."""
+    """The ``CREATE TABLE`` statement from each source's first batch, in a schema of its own."""
     schema, columns = F.format_string("s%d", "source_id"), F.col("columns")
     return (
         first_batch_types(stored, target)
@@ -58,8 +58,8 @@ def _fraction_digits(number: Column) -> Column:
 
     def is_unchanged(scale: int) -> Column:
         quickly = F.rint(number * 10**scale) / 10**scale
-        rounded = F.when(F.abs(number) < EXACTLY_SCALABLE, quickly).otherwise(F.round(number, scale))
-        return rounded == number
+        is_small = F.abs(number) < EXACTLY_SCALABLE
+        return F.when(is_small, quickly).otherwise(F.round(number, scale)) == number
 
     scales = [F.when(is_unchanged(scale), scale) for scale in range(MIN_SCALE, MAX_SCALE + 1)]
     return F.coalesce(*scales, F.lit(MAX_SCALE + 1))

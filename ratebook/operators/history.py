@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.balance import join_summary
 from ratebook.functions.numbers import finite
 from ratebook.functions.periods import month_index, period_at, period_of
 from ratebook.functions.text import clean_text
-from ratebook.operators.balance import join_summary
 from ratebook.operators.compaction import valid_rows
 from ratebook.operators.ordered import rank_values, value_at
 from ratebook.scratch import materialize
@@ -84,7 +84,7 @@ def separator_slips(
 
 
 def rate_changes(segments: DataFrame) -> DataFrame:
-    """Each reference rate's room under its cap, its monthly and yearly change and its trailing mean.
+    """Each reference rate's room under its cap, monthly and yearly change, and trailing mean.
 
     Distances are in calendar months: no older month stands in for a missing one.
     """

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ratebook.operators.balance import spread
+from ratebook.balance import spread
 
 # Send this module's code along with each task, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,16 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions import summary_lines
 from ratebook.functions.periods import TIME_PATTERN, parse_time
-from ratebook.operators.balance import join_summary
 from ratebook.operators.ordered import BLOCK, with_earlier
 
 # A log entry begins "time | level | logger | message".
 SEPARATOR = r" \| "
+ENTRY_HEAD = rf"(?s)\A{TIME_PATTERN}{SEPARATOR}(?>.*?{SEPARATOR}){{2}}"
 
 LINES_PER_BLOCK = 16384
 CRASH_LINES = 5
@@ -22,84 +22,87 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("run_id", "line_no", "line_text").distinct()
 
 
-def _shell_runs(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("launcher") == "shell")
-
-
-def _marked(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_text").contains(summary_lines.MARKER))
+def _texts_in_order() -> Column:
+    """An aggregate that lists the ``line_text`` of a group's lines by ``line_no``."""
+    return F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
 
 
 def last_summary_lines(lines: DataFrame) -> DataFrame:
     """The last line, ``summary``, that holds the summary marker, for each run that has one."""
-    return _marked(lines).groupBy("run_id").agg(F.max_by("line_text", "line_no").alias("summary"))
+    marked = lines.where(F.col("line_text").contains(summary_lines.MARKER))
+    return marked.groupBy("run_id").agg(F.max_by("line_text", "line_no").alias("summary"))
+
 
+def last_lines(lines: DataFrame, n_lines: int = CRASH_LINES) -> DataFrame:
+    """Each run's last lines. Every task drops its surplus first, so a long run is not gathered."""
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("line_no")))
+    placed = distinct_lines(lines).withColumn("place", place)
+    return placed.where(F.col("place") <= n_lines).drop("place")
 
-def last_words(lines: DataFrame, n_lines: int = CRASH_LINES) -> DataFrame:
-    """Each run's last lines as one text, ``last_words``, without pipes. Null if they are blank."""
-    from_the_end = Window.partitionBy("run_id").orderBy(F.desc("line_no"))
-    joined = F.array_join(F.col("tail.line_text"), " ", null_replacement="")
+
+def _run_endings(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Shell runs with their ``summary`` line or else, unless they are blank, ``last_words``.
+
+    Those are the run's last lines as one text without pipes.
+    """
+    joined = F.array_join(_texts_in_order(), " ", null_replacement="")
     trimmed = F.btrim(F.replace(joined, F.lit("|"), F.lit(" - ")), F.lit(" \t\n\v\f\r"))
-    return (
-        distinct_lines(lines)
-        .withColumn("place", F.row_number().over(from_the_end))
-        .where(F.col("place") <= n_lines)
+    summaries = last_summary_lines(lines)
+    last_words = (
+        last_lines(lines)
+        .join(summaries, "run_id", "left_anti")
         .groupBy("run_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("tail"))
-        .select("run_id", F.nullif(trimmed, F.lit("")).alias("last_words"))
+        .agg(F.nullif(trimmed, F.lit("")).alias("last_words"))
     )
+    shell_runs = runs.where(F.col("launcher") == "shell")
+    return shell_runs.join(summaries, "run_id", "left").join(last_words, "run_id", "left")
 
 
 def crashed_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """The shell runs without a summary line, with their times and ``last_words``."""
-    reporting = _marked(lines).select("run_id").distinct()
-    crashed = _shell_runs(runs).join(reporting, "run_id", "left_anti")
-    endings = last_words(join_summary(lines, crashed.select("run_id"), ["run_id"], "left_semi"))
-    return crashed.join(endings, "run_id", "left").drop("launcher")
+    return _run_endings(runs, lines).where(F.isnull("summary")).drop("launcher", "summary")
 
 
 def status_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """The reported outcome of every shell run. One that never reported is shown as a crash."""
-    reported = (
-        _shell_runs(runs)
-        .join(last_summary_lines(lines), "run_id")
-        .withColumns(summary_lines.parse_summary(F.col("summary")))
-    )
-    crashed = crashed_runs(runs, lines).withColumns(summary_lines.crash_fields(F.col("last_words")))
-    columns = ["run_id", "source_id", *summary_lines.FIELDS]
-    return reported.select(*columns).unionByName(crashed.select(*columns))
+    reported = summary_lines.parse_summary(F.col("summary"))
+    crashed = summary_lines.crash_fields(F.col("last_words"))
+    fields = [
+        F.when(F.isnull("summary"), crashed[name]).otherwise(reported[name]).alias(name)
+        for name in summary_lines.FIELDS
+    ]
+    return _run_endings(runs, lines).select("run_id", "source_id", *fields)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:
     """Parse lines into entries. Call traces and printed tables join the entry before them."""
-    text, parts, is_head = F.col("text"), F.col("parts"), F.col("is_head")
-    parsed = (
-        distinct_lines(lines)
-        .withColumn("text", F.regexp_replace(F.coalesce("line_text", F.lit("")), r"\r\z", ""))
-        .withColumn("parts", F.split(text, SEPARATOR, 4))
-        .withColumn("is_head", (F.array_size(parts) == 4) & parts[0].rlike(rf"\A{TIME_PATTERN}\z"))
-        .select(
-            "run_id",
-            "line_no",
-            F.when(is_head, F.slice(parts, 1, 3)).alias("prefix"),
-            F.when(is_head, F.get(parts, 3)).otherwise(text).alias("message"),
-            F.floor(F.col("line_no") / LINES_PER_BLOCK).alias(BLOCK),
-        )
+    text, line_no = F.col("line_text"), F.col("line_no")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+    marked = distinct_lines(lines).withColumns(
+        {
+            "line_text": F.coalesce(without_return, text, F.lit("")),
+            "own_head": F.when(text.rlike(ENTRY_HEAD), line_no),
+            BLOCK: F.floor(line_no / LINES_PER_BLOCK),
+        }
     )
-    own_head = F.when(F.isnotnull("prefix"), F.col("line_no"))
-    placed = with_earlier(parsed, ["run_id"], ["line_no"], maxima={"earlier_head": own_head})
-    first = F.col("lines")[0]
+    parts = F.col("parts")
     return (
-        placed.groupBy("run_id", F.coalesce(own_head, "earlier_head"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "prefix", "message"))).alias("lines"))
+        with_earlier(marked, ["run_id"], ["line_no"], maxima={"earlier_head": F.col("own_head")})
+        .groupBy("run_id", F.coalesce("own_head", "earlier_head").alias("head"))
+        .agg(
+            F.min(line_no).alias("line_no"),
+            F.array_join(_texts_in_order(), "\n").alias("entry"),
+            F.count("*").cast("int").alias("n_lines"),
+        )
+        .withColumn("parts", F.when(F.isnotnull("head"), F.split("entry", SEPARATOR, 4)))
         .select(
             "run_id",
-            first["line_no"].alias("line_no"),
-            parse_time(first["prefix"][0]).alias("logged_at"),
-            F.trim(first["prefix"][1]).alias("level"),
-            F.trim(first["prefix"][2]).alias("logger"),
-            F.array_join("lines.message", "\n").alias("message"),
-            F.array_size("lines").alias("n_lines"),
+            line_no,
+            parse_time(parts[0]).alias("logged_at"),
+            F.trim(parts[1]).alias("level"),
+            F.trim(parts[2]).alias("logger"),
+            F.coalesce(parts[3], "entry").alias("message"),
+            "n_lines",
         )
     )
 

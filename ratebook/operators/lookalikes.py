@@ -8,8 +8,8 @@ of its members' hashes, which does not depend on their order and can be built up
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.balance import join_summary
 from ratebook.functions.text import skeleton
-from ratebook.operators.balance import join_summary
 from ratebook.operators.components import connected_components, link_by_shared_key
 from ratebook.scratch import materialize
 from ratebook.targets import SEGMENT_RATES

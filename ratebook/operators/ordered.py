@@ -109,8 +109,9 @@ def as_of_join(
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's distinct values, with the rows at (``n``), below (``n_below``) and in all (``n_all``).
+    """Each key's distinct values, with the counts that rank them.
 
+    ``n`` rows have the value, ``n_below`` have a lower one, and the key has ``n_all`` in all.
     Exact ranks and percentiles follow from this without any task holding a key's values. A
     ``BLOCK`` column in ``rows`` is used if it is there; it must depend on the value alone.
     """
@@ -121,5 +122,5 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def value_at(value: str, position: Column) -> Column:
-    """An aggregate over :func:`rank_values`: the value at a position, from 1, in ascending order."""
+    """An aggregate over :func:`rank_values`: the value at a position, from 1 for the least."""
     return F.max(F.when(F.col("n_below") < position, F.col(value)))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.balance import join_summary
 from ratebook.functions.charsets import ungarble
 from ratebook.functions.periods import first_day, is_valid_period, month_index
 from ratebook.functions.text import skeleton
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.balance import join_summary
 from ratebook.operators.bulletins import (
     greatest_per_segment,
     group_segments,
@@ -70,7 +70,9 @@ def token_roles(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
     """
     records = [
         F.struct(
-            F.lit(category).alias("categoria"), F.lit(keyword).alias("keyword"), tokens.alias("tokens")
+            F.lit(category).alias("categoria"),
+            F.lit(keyword).alias("keyword"),
+            tokens.alias("tokens"),
         )
         for tokens, keyword, category in pair_records(layout)
     ]

@@ -44,9 +44,9 @@ def resolve_polls(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
             F.min("requested_at").alias("started_at"),
         )
     )
-    answers = judged.withColumn("payload", F.when(fetched, F.col("payload"))).dropDuplicates(ATTEMPT)
+    answers = judged.withColumn("payload", F.when(fetched, F.col("payload")))
     waited = (F.pow(F.lit(WAIT_BASE_S), "attempts") - WAIT_BASE_S) / (WAIT_BASE_S - 1)
-    return answers.join(stops, ATTEMPT).select(
+    return answers.dropDuplicates(ATTEMPT).join(stops, ATTEMPT).select(
         "poll_id",
         "source_id",
         "url",

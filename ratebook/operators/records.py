@@ -1,8 +1,8 @@
 """From table cells to records: a key cell and the value cells that follow it.
 
-A page stays one row, with its tables as nested arrays, until a result is ready. Order is then simply
-array position, and the only shuffle is the one that drops repeated pages. That shuffle comes after
-the scan, so it moves what was found in a page and never the markup.
+A page stays one row, with its tables as nested arrays, until a result is ready. Order is then
+simply array position, and the only shuffle is the one that drops repeated pages. That shuffle comes
+after the scan, so it moves what was found in a page and never the markup.
 """
 
 from functools import cache
@@ -113,9 +113,8 @@ def cell_numbers(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
         table_cells(pages)
         .groupBy("cell_text")
         .agg(F.count("*").alias("n_cells"))
-        .select(
-            "cell_text", rewritten.alias("rewritten"), read_number(rewritten).alias("num"), "n_cells"
-        )
+        .withColumns({"rewritten": rewritten, "num": read_number(rewritten)})
+        .select("cell_text", "rewritten", "num", "n_cells")
     )
 
 

@@ -14,6 +14,7 @@ from ratebook.operators.ordered import with_earlier
 from ratebook.targets import RateTables, for_each_target
 
 RUN_ORDER = ["started_at", "run_id"]
+OUTCOMES = ("ok", "error", "crashed")
 
 
 def once_per_step(audit_rows: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def _in_seq_order(value: str) -> Column:
 
 
 def load_metrics(loads: DataFrame) -> DataFrame:
-    """For each run that loaded, its tables in order and its rows processed, loaded and discarded."""
+    """Each loading run's tables, in order, and its rows processed, loaded and discarded."""
     return (
         once_per_step(loads)
         .groupBy("run_id")
@@ -45,7 +46,8 @@ def run_summaries(runs: DataFrame, loads: DataFrame, errors: DataFrame) -> DataF
         _in_seq_order("error_text"),
         lambda text, index: F.format_string("%d. %s", index + 1, F.coalesce(text, F.lit(""))),
     )
-    details = once_per_step(errors).groupBy("run_id").agg(F.array_join(numbered, "; ").alias("detail"))
+    detail = F.array_join(numbered, "; ").alias("detail")
+    details = once_per_step(errors).groupBy("run_id").agg(detail)
     started, ended = F.col("started_at"), F.col("ended_at")
     seconds = F.when(ended >= started, (ended - started).cast("bigint"))
     counts = ["processed", "loaded", "discarded"]
@@ -111,7 +113,7 @@ def monthly_health(outcomes: DataFrame, loads: DataFrame) -> DataFrame:
         .groupBy("source_id", period_of(F.col("started_at")).alias("run_month"))
         .agg(
             F.count("*").alias("n_runs"),
-            *(F.count_if(outcome == name).alias(f"n_{name}") for name in ("ok", "error", "crashed")),
+            *(F.count_if(outcome == name).alias(f"n_{name}") for name in OUTCOMES),
             F.count_if((outcome == "ok") & (F.col("rows") == 0)).alias("n_idle"),
             F.sum("rows").alias("rows_loaded"),
         )
@@ -141,7 +143,12 @@ def failure_streaks(outcomes: DataFrame) -> DataFrame:
         )
         .where(F.col("n_runs") > 0)
         .select(
-            "first_run_id", "source_id", "n_runs", "first_failed_at", "last_failed_at", "recovered_at"
+            "first_run_id",
+            "source_id",
+            "n_runs",
+            "first_failed_at",
+            "last_failed_at",
+            "recovered_at",
         )
     )
 
@@ -153,11 +160,10 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     are running counts over the source's starts and ends, so no pairs of runs are formed.
     """
     is_start = F.col("is_start")
-    events = runs.where(F.col("ended_at") > F.col("started_at")).select(
-        "source_id", "run_id", F.posexplode(F.array("ended_at", "started_at")).alias("is_start", "at")
-    )
+    lasting = runs.where(F.col("ended_at") > F.col("started_at"))
+    events = F.posexplode(F.array("ended_at", "started_at")).alias("is_start", "at")
     counted = with_earlier(
-        events,
+        lasting.select("source_id", "run_id", events),
         ["source_id"],
         ["at", "is_start", "run_id"],
         sums={"starts": is_start, "ends": 1 - is_start},

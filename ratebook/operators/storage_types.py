@@ -123,7 +123,8 @@ def _convert(source: T.StructField, field: T.StructField) -> Column:
     value = filled(source)
     if kind_of(field) == "datetime" and kind_of(source) != "datetime":
         return parse_time(value.cast("string")).cast(field.dataType)
-    if kind_of(field) == "text" and isinstance(source.dataType, (T.ArrayType, T.MapType, T.StructType)):
+    is_nested = isinstance(source.dataType, (T.ArrayType, T.MapType, T.StructType))
+    if kind_of(field) == "text" and is_nested:
         value = F.to_json(value)
 
     declared = field.metadata.get(SQL_TYPE, field.dataType.simpleString())

@@ -2,6 +2,6 @@
 
 Each is a function of a session and a data folder that reads its tables and returns a DataFrame.
 Those that write take an ``output_dir`` too; without one they work in a new folder under
-``spark.checkpoint.dir``. Beside most of them lies a ``.sql`` file of the same name, which states the
-result independently for DuckDB.
+``spark.checkpoint.dir``. Beside most of them lies a ``.sql`` file of the same name, which states
+the result independently for DuckDB.
 """

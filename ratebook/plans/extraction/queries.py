@@ -50,7 +50,7 @@ def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header cells of all pages as upper snake case column names, with unusable ones flagged."""
+    """Every header cell as an upper snake case column name, with unusable ones flagged."""
     return headers.normalize_headers(inputs.pages(spark, data_dir))
 
 
@@ -80,7 +80,9 @@ def page_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return quarantine.select("page_id", "source_id", "reason")
 
 
-def extract_bulletins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_bulletins(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write both rate tables from all pages, with no period gate, and set unusable pages aside."""
     written = write_extracted(inputs.pages(spark, data_dir), Warehouse.at(spark, output_dir))
     return long_form(written.rates).drop("fecha_carga")

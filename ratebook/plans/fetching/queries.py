@@ -44,7 +44,8 @@ def fetch_live_pages(
 ) -> DataFrame:
     """Download every source's page over the network, land all answers, and report on each poll."""
     sources = read_table(spark, data_dir, "rate_sources")
-    responses = download(sources, Warehouse.at(spark, output_dir), FetchPolicy(max_attempts, timeout_s))
+    policy = FetchPolicy(max_attempts, timeout_s)
+    responses = download(sources, Warehouse.at(spark, output_dir), policy)
     return polls.resolve_polls(responses, max_attempts).select(*POLL_REPORT)
 
 

@@ -1,4 +1,4 @@
-"""Queries that fit a model. Those that predict are scored on data later than they were trained on."""
+"""Queries that fit a model. Those that predict are scored on data later than their training."""
 
 from datetime import datetime
 
@@ -37,6 +37,6 @@ def predict_run_failure(
 def learn_record_roles(
     spark: SparkSession, data_dir: str, train_before: str = "2025-03-01"
 ) -> DataFrame:
-    """The role of each record, learned from its content alone, beside the role its position gives."""
+    """The role of each record, learned from content alone, beside the role its position gives."""
     pages = inputs.pages(spark, data_dir)
     return record_roles.learn_roles(pages, datetime.fromisoformat(train_before))

@@ -20,8 +20,8 @@ from ratebook.operators.gate import DEFAULT_BASE_PERIOD
 from ratebook.plans import inputs
 from ratebook.scratch import materialize
 from ratebook.settings import Settings
+from ratebook.sources.database import Database, private_database
 from ratebook.sources.datasets import read_table
-from ratebook.sources.jdbc_table import Database, private_database
 from ratebook.targets import TARGETS, Target, for_each_target, long_form, read_stored
 
 
@@ -60,7 +60,7 @@ def incremental_load(
     output_dir: str | None = None,
     base_period: int = DEFAULT_BASE_PERIOD,
 ) -> DataFrame:
-    """Append the months newer than each source's newest stored one, and return the rows appended."""
+    """Append the months newer than each source's newest stored one, and return those rows."""
     warehouse = Warehouse.at(spark, output_dir).seed(data_dir, RATE_TABLES)
     before = warehouse.rate_versions()
     sources = read_table(spark, data_dir, "rate_sources")
@@ -91,7 +91,8 @@ def database_load(
 
     sources = read_table(spark, data_dir, "rate_sources")
     extracted = materialize(extract_pages(inputs.pages(spark, data_dir), keep_rejected_html=True))
-    with nullcontext(Database(spark, jdbc_url)) if jdbc_url else private_database(spark) as database:
+    opened = nullcontext(Database(spark, jdbc_url)) if jdbc_url else private_database(spark)
+    with opened as database:
         warehouse = Warehouse.at(spark, output_dir, database)
         load_extracted(extracted, sources, warehouse, base_period)
         if any(load_extracted(extracted, sources, warehouse, base_period).values()):
@@ -148,7 +149,7 @@ def upsert_corrected_periods(
 def backfill_missing_periods(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Insert the months that the rate tables lack, and say which the period gate would have dropped."""
+    """Insert the months that the rate tables lack, and say which came too late for the gate."""
     warehouse = Warehouse.at(spark, output_dir).seed(data_dir, RATE_TABLES)
     before = warehouse.rate_versions()
     marks = {t: warehouse.table(t.name).greatest("periodo", by="source_id") for t in TARGETS}
@@ -168,4 +169,5 @@ def backfill_missing_periods(
 
 def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial, lost and doubled writes: the row counts that runs reported against those stored."""
-    return runs.reconcile_loads(read_table(spark, data_dir, "run_loads"), read_stored(spark, data_dir))
+    loads = read_table(spark, data_dir, "run_loads")
+    return runs.reconcile_loads(loads, read_stored(spark, data_dir))

@@ -28,7 +28,8 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_drifted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sets of rates from pages whose layout has shifted, at positions found by content."""
     recovered = materialize(drift.recover_pages(inputs.pages(spark, data_dir)))
-    return long_form({target: target_rows(recovered, target) for target in TARGETS}).drop("fecha_carga")
+    rates = {target: target_rows(recovered, target) for target in TARGETS}
+    return long_form(rates).drop("fecha_carga")
 
 
 def repair_mojibake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from ratebook.sources.datasets import read_table
 
 
 def _audit_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("scrape_runs", "run_loads", "run_errors")]
+    names = "scrape_runs", "run_loads", "run_errors"
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,9 @@ def outbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return mail.outbox_backlog(read_table(spark, data_dir, "mail_outbox"))
 
 
-def run_status_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_status_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the status of every shell run from its output, including runs that never reported."""
     report = logs.status_report(read_table(spark, data_dir, "scrape_runs"), _lines(spark, data_dir))
     [written] = Warehouse.at(spark, output_dir).publish({"run_status": report})
@@ -53,7 +56,7 @@ def run_status_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shell runs that never reported, with when they started and the last thing they printed."""
+    """The shell runs that never reported, with their times and the last thing they printed."""
     return logs.crashed_runs(read_table(spark, data_dir, "scrape_runs"), _lines(spark, data_dir))
 
 
@@ -64,7 +67,9 @@ def run_alerts(spark: SparkSession, data_dir: str, project: str = "ratebook") ->
     return alerts.run_alerts(statuses, launched, project)
 
 
-def parse_log_entries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parse_log_entries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all run output as structured entries, with call traces attached to their entry."""
     entries = logs.log_entries(_lines(spark, data_dir))
     [written] = Warehouse.at(spark, output_dir).publish({"log_entries": entries})

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.balance import spread
 from ratebook.functions import text
 from ratebook.jobs import staging
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.operators import columns, first_batches, profile, storage_types
-from ratebook.operators.balance import spread
 from ratebook.sources.datasets import read_table
 from ratebook.targets import for_each_target, read_stored
 
@@ -44,7 +44,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of the staged loans: filled count, integer range, greatest magnitude and length."""
+    """The filled count, integer range, greatest magnitude and length of each staged column."""
     return profile.profile_columns(_loans(spark, data_dir)).drop("magnitude")
 
 
@@ -79,7 +79,7 @@ def infer_target_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored values overflow, or lose digits in, the types of their source's first batch."""
+    """How many stored values overflow or lose digits in the types of a source's first batch."""
     fit = for_each_target(read_stored(spark, data_dir), first_batches.type_fit)
     return fit.select(
         "source_id", "target_name", "column_name", "sql_type", "n_values", "n_overflow", "n_rounded"

@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a data folder has the named table. A failure to find out is raised, not taken as no."""
+    """Whether a data folder has a table. A failure to find out is raised, not taken as no."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
 

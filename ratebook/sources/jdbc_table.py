@@ -6,176 +6,42 @@ then moves the rows into place.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing, contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ratebook.operators.columns import column
-from ratebook.operators.storage_types import (
-    MAX_PRECISION,
-    conform,
-    infer_sql_types,
-    sql_types_of,
-    storage_schema,
-    type_parts,
-)
+from ratebook.operators import columns
+from ratebook.operators.storage_types import conform, infer_sql_types, sql_types_of, storage_schema
 from ratebook.scratch import materialize
+from ratebook.sources.database import Database, quoted
 from ratebook.sources.table import ConcurrentWriteError, no_rows
 
-BATCH_SIZE = 10_000
 STAGING_ATTEMPTS = 3
 
-# Storage types are named as in SQL Server. These are other databases' nearest equivalents.
-TYPE_NAMES = {
-    "derby": {"TINYINT": "SMALLINT", "DATETIME": "TIMESTAMP", "VARCHAR(MAX)": "CLOB"},
-    "postgresql": {"TINYINT": "SMALLINT", "DATETIME": "TIMESTAMP", "VARCHAR(MAX)": "TEXT"},
-}
-DERBY_MAX_PRECISION = 31
-
-# The SQLSTATE with which Derby confirms that a database is dropped.
-DATABASE_DROPPED = "08006"
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.upper().replace('"', '""') + '"'
-
-
-@dataclass(frozen=True)
-class Database:
-    """A SQL database, whose JDBC library must be on Spark's class path.
-
-    Attributes:
-        spark: the session that reads and writes.
-        url: the JDBC URL.
-        schema: the schema that holds the tables, or None for the connection's own.
-        properties: connection properties, such as ``user`` and ``password``.
-        table_names: what the database calls tables, where that differs from the jobs' names.
-        connections: the most connections that one read or write opens.
-        batch_size: the rows sent in one batch of inserts.
-    """
-
-    spark: SparkSession
-    url: str
-    schema: str | None = None
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table_names: Mapping[str, str] = field(default_factory=dict)
-    connections: int = 8
-    batch_size: int = BATCH_SIZE
-
-    def table(self, name: str, schema: str | None = None) -> "JdbcTable":
-        """Open a table. With a Spark ``schema``, rows are read back in its names and types."""
-        return JdbcTable(self, self.table_names.get(name, name), schema)
-
-    def qualified(self, table: str) -> str:
-        """A table's name as statements write it. All names are kept in upper case."""
-        return ".".join(_quoted(part) for part in (self.schema, table) if part)
-
-    @property
-    def product(self) -> str:
-        """The kind of database, as its URL names it."""
-        return self.url.split(":")[1]
-
-    def nearest_type(self, declared: str) -> str:
-        """The nearest storage type in which this database can hold the values of another."""
-        (name, sizes), is_derby = type_parts(declared), self.product == "derby"
-        if name == "DECIMAL" and sizes[0] > (DERBY_MAX_PRECISION if is_derby else MAX_PRECISION):
-            return "FLOAT"
-        if name == "VARCHAR" and sizes and is_derby:
-            # Derby counts UTF-16 units, and a character can take two.
-            return f"VARCHAR({2 * sizes[0]})"
-        return declared.upper()
-
-    def definition(self, schema: StructType) -> str:
-        """The column list that creates a table of a storage schema."""
-        names = TYPE_NAMES.get(self.product, {})
-        columns = sql_types_of(schema).items()
-        return ", ".join(f"{_quoted(name)} {names.get(kind, kind)}" for name, kind in columns)
-
-    def reader(self) -> DataFrameReader:
-        """A reader that still needs its ``dbtable`` or ``query`` option."""
-        return self.spark.read.format("jdbc").options(
-            **self.properties,
-            url=self.url,
-            fetchsize=self.batch_size,
-            preferTimestampNTZ=True,
-            # Derby cannot compare unsized text.
-            pushDownPredicate=self.product != "derby",
-        )
-
-    def _connect(self) -> closing:
-        properties = self.spark._jvm.java.util.Properties()
-        for key, value in self.properties.items():
-            properties.setProperty(key, value)
-        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
-
-    def has_table(self, name: str) -> bool:
-        """Ask the catalog whether a table exists. A failure to ask is raised, not taken as no."""
-        with self._connect() as connection:
-            catalog = connection.getMetaData()
-            pattern = name.upper().replace("_", catalog.getSearchStringEscape() + "_")
-            schema = self.schema.upper() if self.schema else connection.getSchema()
-            with closing(catalog.getTables(None, schema, pattern, None)) as found:
-                return found.next()
-
-    def numbers(self, query: str) -> list[int]:
-        """Run a query that gives one row of integers. Null is read as 0."""
-        with self._connect() as connection:
-            with closing(connection.createStatement().executeQuery(query)) as row:
-                row.next()
-                return [row.getLong(at + 1) for at in range(row.getMetaData().getColumnCount())]
-
-    def transact(self, statements: Sequence[str]) -> None:
-        """Run statements in one transaction."""
-        with self._connect() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-
-@contextmanager
-def private_database(spark: SparkSession) -> Iterator[Database]:
-    """An in-memory Derby database for trial loads, dropped on exit.
-
-    No server runs and only this process sees it, so it serves local sessions only.
-    """
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:ratebook{uuid.uuid4().hex}"
-    Database(spark, f"{url};create=true").transact([])
-    try:
-        yield Database(spark, url)
-    finally:
-        try:
-            Database(spark, f"{url};drop=true").transact([])
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() != DATABASE_DROPPED:
-                raise
-
 
 class JdbcTable:
-    """A :class:`~ratebook.sources.table.Table` in a :class:`Database`.
+    """A :class:`~ratebook.sources.table.Table` in a :class:`~ratebook.sources.database.Database`.
 
     A missing table is created from the first rows appended, with the storage types that they carry
-    or else inferred ones, and is never altered. Receipts go to ``<name>_RECEIPTS``. Each change also
+    or else inferred ones, and is never altered. Receipts go to ``<name>_RECEIPTS``. Each change
     claims the next number in ``<name>_VERSIONS``, so that of two overlapping runs only one writes.
+    With a Spark ``schema``, rows are read back in its names and types.
     """
 
     def __init__(self, database: Database, name: str, schema: str | None = None) -> None:
+        name = database.table_names.get(name, name)
         self._database, self._name, self._schema = database, name, schema
         self._receipts, self._versions = f"{name}_receipts", f"{name}_versions"
-        self.version = 0
-        if database.has_table(self._versions):
-            versions = database.qualified(self._versions)
-            [self.version] = database.numbers(f'SELECT MAX("VERSION") FROM {versions}')
+        self.version = self._stored_version()
+
+    def _stored_version(self) -> int:
+        if not self._database.has_table(self._versions):
+            return 0
+        versions = self._database.qualified(self._versions)
+        return self._database.numbers(f'SELECT MAX("VERSION") FROM {versions}')[0]
 
     def exists(self) -> bool:
         return self._database.has_table(self._name)
@@ -193,8 +59,8 @@ class JdbcTable:
         if not self.exists():
             return no_rows(self._database.spark, schema)
         query = (
-            f'SELECT {_quoted(by)}, MAX({_quoted(column)}) AS "GREATEST" '
-            f"FROM {self._database.qualified(self._name)} GROUP BY {_quoted(by)}"
+            f'SELECT {quoted(by)}, MAX({quoted(column)}) AS "GREATEST" '
+            f"FROM {self._database.qualified(self._name)} GROUP BY {quoted(by)}"
         )
         return self._database.reader().option("query", query).load().to(schema)
 
@@ -205,7 +71,7 @@ class JdbcTable:
         reader = database.reader().option("dbtable", table)
         integers = [name for name, kind in reader.load().dtypes if kind.endswith("int")]
         if integers:
-            split = _quoted(integers[0])
+            split = quoted(integers[0])
             low, high = database.numbers(f"SELECT MIN({split}), MAX({split}) FROM {table}")
             ranges = {"lowerBound": low, "upperBound": high, "numPartitions": database.connections}
             reader = reader.options(partitionColumn=split, **ranges)
@@ -215,7 +81,9 @@ class JdbcTable:
     def append(self, rows: DataFrame, receipt: DataFrame | None = None) -> int:
         return self._commit(rows, (), receipt)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
+    ) -> None:
         self._commit(rows, keys, receipt)
 
     def _commit(self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None) -> int:
@@ -233,23 +101,15 @@ class JdbcTable:
             wanted = carried if len(carried) == len(rows.columns) else infer_sql_types(rows)
             schema = storage_schema({name: database.nearest_type(wanted[name]) for name in wanted})
             statements.append(f"CREATE TABLE {table} ({database.definition(schema)})")
-        rows = conform(rows, schema)
 
         with ExitStack() as cleanup:
-            staged = self._stage(rows, n_rows, cleanup)
+            staged = self._stage(conform(rows, schema), n_rows, cleanup)
             if keys:
-                same = " AND ".join(f"s.{key} = {table}.{key}" for key in map(_quoted, keys))
-                statements.append(
-                    f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staged} s WHERE {same})"
-                )
-            statements.append(self._move(staged, table, rows.columns))
+                statements.append(_delete_replaced(table, staged, keys))
+            moves = {_move(staged, table, schema.names): n_rows}
             if receipt is not None:
-                receipts = database.qualified(self._receipts)
-                if not database.has_table(self._receipts):
-                    self._insert(receipt.limit(0), receipts)
-                staged = self._stage(receipt, receipt.count(), cleanup)
-                statements.append(self._move(staged, receipts, receipt.columns))
-            self._transact(statements)
+                moves |= self._stage_receipt(receipt, cleanup)
+            self._transact([*statements, *moves], moves)
         return n_rows
 
     def _claim_version(self) -> list[str]:
@@ -257,16 +117,23 @@ class JdbcTable:
         create = [] if self.version else [f'CREATE TABLE {versions} ("VERSION" BIGINT PRIMARY KEY)']
         return [*create, f"INSERT INTO {versions} VALUES ({self.version + 1})"]
 
-    def _transact(self, statements: Sequence[str]) -> None:
+    def _transact(self, statements: Sequence[str], row_counts: Mapping[str, int]) -> None:
         try:
-            self._database.transact(statements)
+            self._database.transact(statements, row_counts)
         except Py4JJavaError as error:
-            if JdbcTable(self._database, self._name).version != self.version:
+            if self._stored_version() != self.version:
                 message = f"{self._name} has changed since version {self.version}"
                 raise ConcurrentWriteError(message) from error
             raise
         self.version += 1
 
+    def _stage_receipt(self, receipt: DataFrame, cleanup: ExitStack) -> dict[str, int]:
+        """Stage a receipt, and return the statement that moves it with the rows it must move."""
+        receipts, n_rows = self._database.qualified(self._receipts), receipt.count()
+        if not self._database.has_table(self._receipts):
+            self._insert(receipt.limit(0), receipts)
+        return {_move(self._stage(receipt, n_rows, cleanup), receipts, receipt.columns): n_rows}
+
     def _stage(self, rows: DataFrame, n_rows: int, cleanup: ExitStack) -> str:
         """Copy rows to a new staging table, which ``cleanup`` will drop, and return its name.
 
@@ -287,11 +154,17 @@ class JdbcTable:
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         database = self._database
-        upper = rows.select(*(column(name).alias(name.upper(), metadata={}) for name in rows.columns))
-        writer = upper.write.options(batchsize=database.batch_size, numPartitions=database.connections)
+        upper = [columns.column(name).alias(name.upper(), metadata={}) for name in rows.columns]
+        options = {"batchsize": database.batch_size, "numPartitions": database.connections}
+        writer = rows.select(*upper).write.options(**options)
         writer.jdbc(database.url, table, "append", dict(database.properties))
 
-    @staticmethod
-    def _move(staged: str, table: str, columns: Sequence[str]) -> str:
-        names = ", ".join(map(_quoted, columns))
-        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}"
+
+def _delete_replaced(table: str, staged: str, keys: Sequence[str]) -> str:
+    same = " AND ".join(f"s.{key} = {table}.{key}" for key in map(quoted, keys))
+    return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staged} s WHERE {same})"
+
+
+def _move(staged: str, table: str, names: Sequence[str]) -> str:
+    listed = ", ".join(map(quoted, names))
+    return f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {staged}"

@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators.balance import join_summary
+from ratebook.balance import join_summary
 from ratebook.sources.table import ConcurrentWriteError, Schema, no_rows
 from ratebook.together import run_together
 
@@ -71,7 +71,8 @@ class ParquetTable:
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows, or only those written since the table was at version ``after``."""
-        return self._read([rows for number, rows in self._live.items() if number > after], self._schema)
+        folders = [folder for number, folder in self._live.items() if number > after]
+        return self._read(folders, self._schema)
 
     def greatest(self, column: str, by: str) -> DataFrame:
         return self.read().groupBy(by).agg(F.max(column).alias("greatest"))
@@ -98,7 +99,9 @@ class ParquetTable:
         with self._staged(f"{ROWS_SINCE}{since:06d}", rows, receipt) as pending:
             self._publish(pending)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
+    ) -> None:
         """Replace rows by key, rewriting the table only from the first change that holds one."""
         replaced = rows.select(*keys).distinct()
         number = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)).cast("int")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.balance import pack_small_files
 from ratebook.functions.charsets import body_charset, decode_body
-from ratebook.operators.balance import pack_small_files
 
 FILE_NAME = r"/(-?[0-9]+)/(-?[0-9]+)\.html\z"
 

@@ -36,7 +36,9 @@ class Table(Protocol):
     def append(self, rows: DataFrame, receipt: DataFrame | None = None) -> int:
         """Add rows, creating the table if it is missing, and return how many there were."""
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
+    ) -> None:
         """Add rows in place of all stored rows that share their ``keys``."""
 
 

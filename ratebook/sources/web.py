@@ -135,8 +135,8 @@ def fetch_sources(
     """Poll every source's ``url``, giving one row of ``fetch_responses`` per attempt.
 
     A failure is a row and stops no other poll. A task tries many pages, waits once, and tries again
-    those that failed, so waits do not add up. A poll's id follows from its source and ``polled_at``.
-    Each use of the result fetches anew: write it out before reading it.
+    those that failed, so waits do not add up. A poll's id follows from its source and
+    ``polled_at``. Each use of the result fetches anew: write it out before reading it.
     """
     send = transport or HttpTransport(policy.verify_tls)
     schema = StructType.fromDDL(SCHEMAS["fetch_responses"])

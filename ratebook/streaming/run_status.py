@@ -13,7 +13,8 @@ def run_status(lines: DataFrame) -> DataFrame:
     Lines may come in any order and more than once. Until a summary comes, a run looks crashed.
     """
     text = F.col("line_text")
-    summary = F.when(text.contains(MARKER), F.struct("line_no", summary_status(text).alias("status")))
+    status = summary_status(text).alias("status")
+    summary = F.when(text.contains(MARKER), F.struct("line_no", status))
     return (
         lines.groupBy("run_id")
         .agg(F.max("line_no").alias("last_line_no"), F.max(summary).alias("summary"))

@@ -1,4 +1,4 @@
-"""Running independent writes side by side, so that one's last tasks do not leave the cluster idle."""
+"""Running independent writes side by side, so that the cluster is not idle between them."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

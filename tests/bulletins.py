@@ -11,7 +11,9 @@ OTHERS = ("OTRAS", "Tasa Legal", "8,50")
 def table(records):
     """A table with one row for each record, which is a key followed by its values."""
     rows = (
-        f'<tr><td colspan="3">{key}</td>' + "".join(f"<td>{value}</td>" for value in values) + "</tr>"
+        f'<tr><td colspan="3">{key}</td>'
+        + "".join(f"<td>{value}</td>" for value in values)
+        + "</tr>"
         for key, *values in records
     )
     return f"<table>{''.join(rows)}</table>"
@@ -31,7 +33,8 @@ def bulletin(
     notes = [("Nota",)] * (16 - len(reference))
     first = [(heading,), *titles, header, ("",), *maximum]
     second = [("Promedios",), ("",), *titles, header, ("",), *reference[:16], *notes]
-    return f"<html><body>{table(first)}{table([*second, terms, others, *reference[16:]])}</body></html>"
+    second += [terms, others, *reference[16:]]
+    return f"<html><body>{table(first)}{table(second)}</body></html>"
 
 
 def fetched_at(number):

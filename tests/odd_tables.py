@@ -11,8 +11,12 @@ from decimal import Decimal
 from tests.bulletins import bulletin, page, response
 
 SOURCES = [1, 1, 1, 2, 3, 4, 5, 6, -7]
-SEGMENTS = ["CONSUMO", "CONSUMO¹", "CONSUM", "CONSUN", "CRÉDITO", "CREDITO", "CAJA", "CASA", "", "12"]
-TERMS = ["PLAZO 15-45", "PLAZO 015", "PLAZO 76-150", "PLAZO 541 Y MÁS", "PLAZO 123456", "TASA", "2.5"]
+SEGMENTS = [
+    "CONSUMO", "CONSUMO¹", "CONSUM", "CONSUN", "CRÉDITO", "CREDITO", "CAJA", "CASA", "", "12"
+]
+TERMS = [
+    "PLAZO 15-45", "PLAZO 015", "PLAZO 76-150", "PLAZO 541 Y MÁS", "PLAZO 123456", "TASA", "2.5"
+]
 RATES = [5.5, 5.5, 7.25, 9.125, 12.34567, 933.0, 9335.0, 0.0, -3.5, 1e8, 99999999.99999999, 3e15]
 MISSING = [None, math.nan, math.inf, -math.inf]
 PERIODS = [202311, 202312, 202401, 202402, 202405, 202411, 202412, 202501]
@@ -31,7 +35,8 @@ LINES = [
     "2024-09-08 00:30:00 |  |  | ",
     "[RESUMEN]",
     "[RESUMEN] | OK",
-    "[RESUMEN] | ERROR [RESUMEN] |\tOK  | A,   B | procesados=9 cargados=7 descartados=2 | 00:00:03\r",
+    "[RESUMEN] | ERROR [RESUMEN] |\tOK  | A,   B | "
+    + "procesados=9 cargados=7 descartados=2 | 00:00:03\r",
     "x [RESUMEN] | OK | NINGUNA | cargados=? cargados=1234567890 cargados=12 | 00:00:01",
     "[RESUMEN] | ERROR | NINGUNA | cargados=0 | 00:00:09 | 1. a | 'b'  c",
 ]
@@ -76,7 +81,9 @@ class OddTables:
         )
         garbled, bad_span = html.encode().decode("latin-1"), html.replace('"3"', '"3px"', 1)
         cut_off = html[: html.index("</table>")]
-        return self.mostly([html], [None, "", garbled, bad_span, cut_off, html.replace("</td>", "", 9)])
+        return self.mostly(
+            [html], [None, "", garbled, bad_span, cut_off, html.replace("</td>", "", 9)]
+        )
 
     def rate_sources(self):
         bases = [None, 201912, 202412]
@@ -86,10 +93,14 @@ class OddTables:
         ]
 
     def bulletin_pages(self):
-        return self.repeated([page(n, self.html(), self.pick(SOURCES), self.time()) for n in range(200)])
+        return self.repeated(
+            [page(n, self.html(), self.pick(SOURCES), self.time()) for n in range(200)]
+        )
 
     def fetch_responses(self):
-        urls = ["https://A.example/x", "http://a.example:8080", "https://b.example?u=c://d", "nowhere"]
+        urls = [
+            "https://A.example/x", "http://a.example:8080", "https://b.example?u=c://d", "nowhere"
+        ]
 
         def body():
             encoded = (self.html() or "").encode(self.pick(["utf-8", "utf-8-sig", "latin-1"]))
@@ -139,13 +150,21 @@ class OddTables:
     def scrape_runs(self):
         launchers = ["service", "shell"], ["manual"]
         return [
-            (n, self.pick(SOURCES), self.mostly(*launchers), self.time(), self.mostly([self.time()], [None]))
+            (
+                n,
+                self.pick(SOURCES),
+                self.mostly(*launchers),
+                self.time(),
+                self.mostly([self.time()], [None]),
+            )
             for n in range(200)
         ]
 
     def _steps(self, n_runs):
         runs = self.random.sample(range(210), n_runs)
-        return [(run, seq) for run in runs for seq in self.random.sample(range(12), self.pick([1, 3]))]
+        return [
+            (run, seq) for run in runs for seq in self.random.sample(range(12), self.pick([1, 3]))
+        ]
 
     def run_loads(self):
         names, counts = ["segment_rates", "other_rates", "elsewhere"], [None, 0, 1, 4, -2, 1234567]
@@ -159,7 +178,9 @@ class OddTables:
     def run_errors(self):
         texts = [None, "", " a\tb ", "fila 4 de /tmp/x", "<td>\"x\" & 'y'</td> | z\n%s", "📈" * 600]
         kinds = [None, "", "ValueError"]
-        return self.repeated([(*step, self.pick(kinds), self.pick(texts)) for step in self._steps(60)])
+        return self.repeated(
+            [(*step, self.pick(kinds), self.pick(texts)) for step in self._steps(60)]
+        )
 
     def run_log_lines(self):
         numbers = [*range(1, 9), 16383, 16384, 40000, 2**40]
@@ -174,7 +195,14 @@ class OddTables:
     def mail_outbox(self):
         users = [None, "", "&", "a& A &b", " B&c&"]
         rows = [
-            ("x", self.pick(users), None, "y", self.pick([None, 0, 1]), self.pick([None, self.time()]))
+            (
+                "x",
+                self.pick(users),
+                None,
+                "y",
+                self.pick([None, 0, 1]),
+                self.pick([None, self.time()]),
+            )
             for _ in range(30)
         ]
         return self.repeated(rows)
@@ -187,7 +215,9 @@ class OddTables:
             "estructura": [1, 8],
             "segmento": ["consumo*", " Crédito ", "credito", "***", "Straße"],
             "fecha_concesion": [date(2019, 1, 1), date(2024, 1, 31), date(2024, 9, 8)],
-            "fecha_carga": ["2024-09-08 00:30:00", "2024-02-30 00:00:00", "2024-1-5 1:00:00", "ayer"],
+            "fecha_carga": [
+                "2024-09-08 00:30:00", "2024-02-30 00:00:00", "2024-1-5 1:00:00", "ayer"
+            ],
             "cuotas": [0, 255],
             "dias_mora": [-1, 1],
             "oficina": [32768],

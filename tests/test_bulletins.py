@@ -98,11 +98,15 @@ def test_which_column_spans_open_a_record(spark):
     spans = ["2", "3", "", "-4", " +07 ", "9" * 30]
     html = "<table>" + "".join(f'<td colspan="{span}">{n}</td>' for n, span in enumerate(spans))
     assembled = records.assemble_records(pages_of(spark, html))
-    assert rows_of(assembled.select("concepto", "vals.text")) == [("1", ("2", "3")), ("4", ()), ("5", ())]
+    assert rows_of(assembled.select("concepto", "vals.text")) == [
+        ("1", ("2", "3")), ("4", ()), ("5", ())
+    ]
 
 
 def test_repeated_segments_multiply(spark):
-    html = bulletin(maximum=[("a", "1"), ("A*", "2"), ("*", "5")], reference=[("a", "3")] * 2 + [("", "6")])
+    html = bulletin(
+        maximum=[("a", "1"), ("A*", "2"), ("*", "5")], reference=[("a", "3")] * 2 + [("", "6")]
+    )
     found = rates(extract_pages(pages_of(spark, html)), SEGMENT_RATES)
     assert [row[:3] for row in found] == [("", 5, 6), *[("A", 1, 3)] * 2, *[("A", 2, 3)] * 2]
 
@@ -142,7 +146,9 @@ def test_another_layout(spark):
 
 def test_shifted_pages_recover_the_rates_of_the_unshifted_one(spark):
     usual = extract_pages(pages_of(spark, bulletin()))
-    recovered = drift.recover_pages(pages_of(spark, bulletin(), bulletin(shift=3), bulletin(shift=-1)))
+    recovered = drift.recover_pages(
+        pages_of(spark, bulletin(), bulletin(shift=3), bulletin(shift=-1))
+    )
     for target in (SEGMENT_RATES, OTHER_RATES):
         assert rates(recovered, target) == sorted(rates(usual, target) * 2)
 

@@ -96,7 +96,9 @@ EXAMPLES = {
     },
 }
 
-AWKWARD_TEXT = st.text("aZ09 _.,%-*/()áÑßøŁİ¹½٣ставка利금ﬁ📈\t\n\x1d\x85\u00a0\u2003\u200b\u0301", max_size=12)
+AWKWARD_TEXT = st.text(
+    "aZ09 _.,%-*/()áÑßøŁİ¹½٣ставка利금ﬁ📈\t\n\x1d\x85\u00a0\u2003\u200b\u0301", max_size=12
+)
 
 
 @pytest.mark.parametrize("function", EXAMPLES, ids=lambda function: function.__name__)
@@ -109,7 +111,9 @@ def test_worked_examples(spark, function):
 @given(texts=st.lists(AWKWARD_TEXT, min_size=100, max_size=100))
 def test_clean_text_agrees_with_a_character_by_character_reading(spark, texts):
     def clean(raw):
-        kept = [c for c in " ".join(raw.split()) if unicodedata.category(c)[0] in "LN" or c in "_ .,%-"]
+        kept = [
+            c for c in " ".join(raw.split()) if unicodedata.category(c)[0] in "LN" or c in "_ .,%-"
+        ]
         return "".join(kept).strip(" ").upper()
 
     assert evaluate(spark, text.clean_text, texts) == [clean(raw) for raw in texts]
@@ -156,7 +160,10 @@ def test_parse_locale_number(spark):
         "n.d.": ("nd", None),
         "1,2,3": ("1.2.3", None),
         ",": (".", None),
-        **{raw: (raw, None) for raw in ("", "30d", "0x1p3", "1_000", "NaN", "inf", "1e400", "٣", "1\n")},
+        **{
+            raw: (raw, None)
+            for raw in ("", "30d", "0x1p3", "1_000", "NaN", "inf", "1e400", "٣", "1\n")
+        },
     }
     parsed = evaluate(spark, numbers.parse_locale_number, list(cases))
     assert dict(zip(cases, map(tuple, parsed))) == cases
@@ -176,7 +183,9 @@ def test_valid_periods(spark):
     seen_at = F.lit("2024-06-01").cast("timestamp_ntz")
     cases = {190001: True, 202512: True, 189912: False, 202601: False, 202400: False, 202413: False}
     cases |= {0: False, -202401: False, None: None}
-    judged = evaluate(spark, lambda period: periods.is_valid_period(period, seen_at), list(cases), "int")
+    judged = evaluate(
+        spark, lambda period: periods.is_valid_period(period, seen_at), list(cases), "int"
+    )
     assert dict(zip(cases, judged)) == cases
 
 

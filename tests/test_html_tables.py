@@ -68,9 +68,13 @@ def test_worked_examples(spark):
             [("3", "a"), ("", "b"), (" 4 ", "")]
         ],
         "<table><td>a<td>b</table>c": [[(None, "ab"), (None, "b")]],
-        "<table><td>a<table><td>b</td></table>c</td>": [[(None, "abc"), (None, "b")], [(None, "b")]],
+        "<table><td>a<table><td>b</td></table>c</td>": [
+            [(None, "abc"), (None, "b")], [(None, "b")]
+        ],
         "<table><tr><td>a</i> b </tr>c": [[(None, "ab")]],
-        "<table><td>&nbsp;1 < 2 &amp;amp; x&eacute;<br> y<!-- <td> --> z": [[(None, "1 < 2 &amp; xéyz")]],
+        "<table><td>&nbsp;1 < 2 &amp;amp; x&eacute;<br> y<!-- <td> --> z": [
+            [(None, "1 < 2 &amp; xéyz")]
+        ],
         "<table title='a>b'><td data-colspan=9 title='colspan=8'>a<script><td></script>b": [
             [(None, "ab")]
         ],
@@ -104,11 +108,15 @@ def test_a_page_that_is_cut_off_does_not_run_into_the_next(spark, ending):
 
 
 def test_agrees_with_a_document_tree_on_the_sample_pages(spark, sample_dir):
-    pages = [row.html for row in spark.read.parquet(f"{sample_dir}/bulletin_pages.parquet").collect()]
+    pages = [
+        row.html for row in spark.read.parquet(f"{sample_dir}/bulletin_pages.parquet").collect()
+    ]
     assert scan(spark, pages) == [None if html is None else Tree(html).tables() for html in pages]
 
 
-@pytest.mark.parametrize("filler", ["<p>", "</x><p>", "<a b='", '<a b="x" ', "<!--", "<script>", "<"])
+@pytest.mark.parametrize(
+    "filler", ["<p>", "</x><p>", "<a b='", '<a b="x" ', "<!--", "<script>", "<"]
+)
 def test_hostile_markup_does_not_take_quadratic_time(spark, filler):
     began = time.monotonic()
     [[[first, *_]]] = scan(spark, ["<table><td>a</td>" + filler * 200_000])

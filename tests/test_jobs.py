@@ -13,8 +13,8 @@ from ratebook.jobs.warehouse import OUTBOX, RATE_TABLES, SHARED_TABLES, Warehous
 from ratebook.operators.bulletins import extract_pages
 from ratebook.operators.mail import run_messages
 from ratebook.plans.loading import queries as loading
+from ratebook.sources.database import private_database
 from ratebook.sources.datasets import read_table
-from ratebook.sources.jdbc_table import private_database
 from ratebook.sources.parquet_table import ParquetTable
 from ratebook.targets import OTHER_RATES, SEGMENT_RATES, long_form
 from tests.bulletins import bulletin, fetched_at, page, response, stored_other, stored_segment
@@ -136,7 +136,9 @@ def test_a_load_appends_only_newer_months_and_only_once(warehouse, data_dir, pag
     assert quarantined == [(5, "missing_table", "Volvemos pronto")]
 
 
-def test_an_interrupted_load_is_finished_by_the_next(warehouse, data_dir, pages, sources, monkeypatch):
+def test_an_interrupted_load_is_finished_by_the_next(
+    warehouse, data_dir, pages, sources, monkeypatch
+):
     warehouse.seed(data_dir, RATE_TABLES)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_publishing(patch, OTHER_RATES.name)
@@ -163,7 +165,8 @@ def test_the_whole_cycle_and_its_repetition(spark, warehouse, data_dir):
         assert sizes(warehouse) == SIZES_AFTER_POLLING
     summaries = dict(rows_of(warehouse.table("run_summaries").read(), "run_id", "summary_line"))
     assert summaries[1] == (
-        "[RESUMEN] | OK | segment_rates, other_rates | procesados=5 cargados=5 descartados=0 | 00:00:02"
+        "[RESUMEN] | OK | segment_rates, other_rates | "
+        "procesados=5 cargados=5 descartados=0 | 00:00:02"
     )
     assert summaries[3].endswith("| 1. <timeout 3>")
     unsent = warehouse.table(OUTBOX).read().where("enviado = 0").collect()
@@ -179,7 +182,9 @@ def test_the_cycle_obeys_its_attempt_limit_and_base_period(spark, warehouse, sou
 
 
 @pytest.mark.parametrize("broken", ["other_rates", "run_loads", "poll_outcomes"])
-def test_a_cycle_stopped_anywhere_ends_the_same(spark, warehouse, data_dir, sources, monkeypatch, broken):
+def test_a_cycle_stopped_anywhere_ends_the_same(
+    spark, warehouse, data_dir, sources, monkeypatch, broken
+):
     warehouse.seed(data_dir, SHARED_TABLES)
     responses = read_table(spark, data_dir, "fetch_responses")
     with monkeypatch.context() as patch, pytest.raises(OSError):
@@ -198,7 +203,9 @@ def test_the_cycle_into_a_database(spark, data_dir, tmp_path):
         assert counts == [[2], [6], [3]]
 
 
-def test_mail_is_queued_once_and_trouble_is_only_reported(spark, warehouse, data_dir, sources, monkeypatch):
+def test_mail_is_queued_once_and_trouble_is_only_reported(
+    spark, warehouse, data_dir, sources, monkeypatch
+):
     runs = frame(spark, "scrape_runs", [(n, 1, "service", fetched_at(0), None) for n in (1, 2)])
     errors = frame(spark, "run_errors", [(n, 1, "ValueError", "same") for n in (1, 2)])
     messages = run_messages(runs, frame(spark, "run_loads", []), errors)
@@ -241,14 +248,17 @@ def test_compaction_sets_invalid_rows_aside_and_is_stable(spark, warehouse):
     invalid = [stored_segment(None), stored_segment(204209), stored_segment(202401, label=None)]
     invalid.append(stored_segment(202401, rates=(1.0, float("nan")), at=datetime(2025, 6, 3)))
     stored = {
-        SEGMENT_RATES: frame(spark, "stored_segment_rates", [stored_segment(202401), later, *invalid]),
+        SEGMENT_RATES: frame(
+            spark, "stored_segment_rates", [stored_segment(202401), later, *invalid]
+        ),
         OTHER_RATES: frame(spark, "stored_other_rates", [stored_other(202401)] * 3),
     }
     once = maintenance.write_compacted(stored, warehouse)
     assert rows_of(once[SEGMENT_RATES]) == [later]
     reasons = rows_of(warehouse.table("invalid_segment_rates").read(), "reason")
     assert reasons == [("invalid_period",), ("no_label",), ("no_period",), ("no_rate",)]
-    assert rows_of(long_form(maintenance.write_compacted(once, warehouse))) == rows_of(long_form(once))
+    twice = maintenance.write_compacted(once, warehouse)
+    assert rows_of(long_form(twice)) == rows_of(long_form(once))
 
 
 def test_saved_files_are_decoded_extracted_and_quarantined(warehouse, tmp_path):
@@ -269,5 +279,6 @@ def test_saved_files_are_decoded_extracted_and_quarantined(warehouse, tmp_path):
         (2, 8, len(html), "latin-1", None, 202506, 2, 3),
         (3, 8, 15, "utf-8", "missing_table", None, 0, 0),
     ]
-    assert warehouse.table("extracted_other_rates").read().where("nombre_tasa LIKE '%MÁS'").count() == 2
+    other_rates = warehouse.table("extracted_other_rates").read()
+    assert other_rates.where("nombre_tasa LIKE '%MÁS'").count() == 2
     assert warehouse.table("rejected_pages").read().first().url.endswith("/8/3.html")

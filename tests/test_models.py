@@ -26,7 +26,8 @@ from tests.helpers import SqlResults, assert_same_rows, frame, rows_of
 from tests.odd_tables import OddTables
 
 SEGMENTS = "source_id bigint, label string, periodo int, tasa_referencial double"
-OUTCOMES = "run_id bigint, source_id bigint, launcher string, started_at timestamp_ntz, failed boolean"
+OUTCOMES = """
+    run_id bigint, source_id bigint, launcher string, started_at timestamp_ntz, failed boolean"""
 CURVES = "source_id bigint, periodo int, rates array<double>, slope double, hump double"
 
 
@@ -53,11 +54,18 @@ def test_the_index_is_the_least_squares_solution(spark, sample_dir, sql):
 
 
 def test_the_index_ignores_entrants_and_leaves_unconnected_months_null(spark):
-    rows = [(1, "a", 202401, 5.0), (1, "a", 202402, 6.0), (2, "a", 202402, 30.0), (2, "a", 202403, 32.0)]
+    rows = [
+        (1, "a", 202401, 5.0), (1, "a", 202402, 6.0), (2, "a", 202402, 30.0), (2, "a", 202403, 32.0)
+    ]
     rows += [(3, "a", 202409, 7.0), (1, "a", 202409, 933.0)]
     assert_same_rows(
         rows_of(market_rate_index(frame(spark, SEGMENTS, rows))),
-        [(202401, 1, 5.0, 17.0), (202402, 2, 18.0, 18.0), (202403, 1, 32.0, 20.0), (202409, 1, 7.0, None)],
+        [
+            (202401, 1, 5.0, 17.0),
+            (202402, 2, 18.0, 18.0),
+            (202403, 1, 32.0, 20.0),
+            (202409, 1, 7.0, None),
+        ],
     )
 
 
@@ -65,7 +73,9 @@ def test_the_forecast_beats_last_months_rate(spark, sample_dir, sql):
     rates = plausible_segments(sql)
     before = rates.assign(month_no=rates.month_no + 1)
     pairs = rates[rates.periodo >= 202401].merge(before, on=["source_id", "label", "month_no"])
-    expected = pairs[["source_id", "label", "periodo_x", "tasa_referencial_x", "tasa_referencial_y"]]
+    expected = pairs[
+        ["source_id", "label", "periodo_x", "tasa_referencial_x", "tasa_referencial_y"]
+    ]
     found = rows_of(QUERIES["forecast_reference_rates"](spark, sample_dir))
     assert_same_rows([row[:5] for row in found], expected.itertuples(index=False))
     actual, previous, predicted = np.array([row[3:] for row in found]).T
@@ -98,7 +108,8 @@ def test_clusters_are_tight_and_every_curve_has_its_nearest(spark, sample_dir, s
     assert_same_rows([row[:4] for row in rows_of(found)], plausible)
 
     found = found.to_pandas()
-    points, own = found[["slope", "hump"]].to_numpy(), found[["centre_slope", "centre_hump"]].to_numpy()
+    points = found[["slope", "hump"]].to_numpy()
+    own = found[["centre_slope", "centre_hump"]].to_numpy()
     centres = np.unique(own, axis=0)
     assert len(centres) == found.cluster_id.nunique() == found.cluster_id.max() + 1 == 4
     distances = np.linalg.norm(points - own, axis=1)
@@ -109,7 +120,8 @@ def test_clusters_are_tight_and_every_curve_has_its_nearest(spark, sample_dir, s
 
 
 def test_fewer_shapes_than_clusters(spark):
-    rows = [(n, 202401, [1.0, 2.0], 1.0, 0.0) for n in range(3)] + [(9, 202401, [1.0, 200.0], 199.0, 0.0)]
+    rows = [(n, 202401, [1.0, 2.0], 1.0, 0.0) for n in range(3)]
+    rows += [(9, 202401, [1.0, 200.0], 199.0, 0.0)]
     clustered = cluster_curves(frame(spark, CURVES, rows))
     assert rows_of(clustered, "cluster_id", "centre_slope", "centre_hump") == [(0, 1.0, 0.0)] * 3
 
@@ -117,7 +129,9 @@ def test_fewer_shapes_than_clusters(spark):
 def test_failed_runs_get_the_higher_risk(spark, sample_dir, sql):
     found = QUERIES["predict_run_failure"](spark, sample_dir).toArrow()
     runs = rows_of(sql["run_outcomes"], "run_id", "started_at", "outcome")
-    later = [(run, outcome != "ok") for run, start, outcome in runs if start >= datetime(2024, 8, 1)]
+    later = [
+        (run, outcome != "ok") for run, start, outcome in runs if start >= datetime(2024, 8, 1)
+    ]
     assert rows_of(found, "run_id", "failed") == later
     risk, failed = found["risk"].to_numpy(), found["failed"].to_numpy()
     assert ((risk >= 0) & (risk <= 1)).all()
@@ -131,7 +145,10 @@ def test_a_risk_does_not_depend_on_runs_that_start_with_or_after_it(spark):
     def risks(failed):
         together = [(n, 1, "shell", start + timedelta(days=9), failed) for n in (200, 201)]
         outcomes = frame(spark, OUTCOMES, past + together)
-        return [risk for [risk] in rows_of(predict_failures(outcomes, start + timedelta(days=8)), "risk")]
+        return [
+            risk
+            for [risk] in rows_of(predict_failures(outcomes, start + timedelta(days=8)), "risk")
+        ]
 
     [risk, _] = risks(False)
     assert risks(True) == pytest.approx([risk, risk])
@@ -155,7 +172,9 @@ def test_every_role_is_recognised_on_later_pages(spark, sample_dir, sql):
 
     def known_role(page_id, table, row, values):
         is_rate = row >= 5 + table and values and values[0][1] is not None
-        return None if page_id in rejected else fixed.get((table, row), "rate" if is_rate else "note")
+        return None if page_id in rejected else fixed.get(
+            (table, row), "rate" if is_rate else "note"
+        )
 
     records = rows_of(sql["assemble_records"], "page_id", "table_idx", "row_idx", "vals")
     expected = [(*r[:3], known_role(*r)) for r in records if r[0] in later and r[1] < 2]
@@ -184,17 +203,27 @@ def test_roles_are_found_on_a_shifted_page(spark):
 def test_legacy_charsets_decode_to_the_text_that_was_encoded(spark):
     # For each language, a sentence known to the corpus and another that is then encoded.
     languages = {
-        ("latin-1", "cp850", "mac-roman"): ("Año de crédito: máxima inversión", "Pequeña fábrica, exportación"),
+        ("latin-1", "cp850", "mac-roman"): (
+            "Año de crédito: máxima inversión", "Pequeña fábrica, exportación"
+        ),
         ("cp1252", "utf-16"): ("“Uno” – dos", "Tasa “máxima” – 5 €"),
-        ("cp1250", "iso8859-2"): ("Średnia wartość pożyczek będzie stała", "Wysokość pożyczki, opłata"),
-        ("cp1251", "koi8-r", "cp866"): ("Средняя процентная ставка банков", "ставка по кредитам банка"),
+        ("cp1250", "iso8859-2"): (
+            "Średnia wartość pożyczek będzie stała", "Wysokość pożyczki, opłata"
+        ),
+        ("cp1251", "koi8-r", "cp866"): (
+            "Средняя процентная ставка банков", "ставка по кредитам банка"
+        ),
         ("cp1253",): ("Το μέσο επιτόκιο των δανείων", "επιτόκιο νέων δανείων"),
         ("shift-jis", "euc-jp"): ("今月の貸出金利は上がりました", "金利の上限は今月から"),
         ("gb18030",): ("本月贷款利率和存款利率", "存款和贷款的利率"),
         ("euc-kr",): ("이번 달 대출 금리와 예금 금리", "예금과 대출의 금리"),
     }
     rows = [(known, known.encode()) for known, _ in languages.values()] + [("", b"")]
-    rows += [(new, new.encode(charset)) for charsets, (_, new) in languages.items() for charset in charsets]
+    rows += [
+        (new, new.encode(charset))
+        for charsets, (_, new) in languages.items()
+        for charset in charsets
+    ]
     bodies = frame(spark, "text string, payload binary", rows)
     detected = detect_charsets(bodies, character_shares(bodies)).collect()
     assert [row.html for row in detected] == [row.text for row in detected]
@@ -227,7 +256,9 @@ def test_quantiles_are_within_a_percent_of_their_rank(table):
         if is_present(segment) and is_present(rate):
             groups.setdefault(segment, []).append(rate)
     found = rows_of(approx_quantiles(stored, "segmento_credito", "tasa_referencial"))
-    assert [row[:2] for row in found] == [(segment, len(rates)) for segment, rates in groups.items()]
+    assert [row[:2] for row in found] == [
+        (segment, len(rates)) for segment, rates in groups.items()
+    ]
     for segment, n, *quantiles in found:
         for share, value in zip((0.05, 0.5, 0.95), quantiles):
             positions = np.flatnonzero(np.sort(groups[segment]) == value) + 1
@@ -251,7 +282,8 @@ def test_frequent_messages_stand_out_from_many_rare_ones(spark, table):
     texts = [text for _, _, text in set(rows_of(lines)) if text is not None]
     exact, n = Counter(re.sub("[0-9]+", "#", text) for text in texts), len(texts)
     found = {template: counts for template, *counts in rows_of(frequent_messages(lines))}
-    assert found.keys() >= {template for template, count in exact.items() if count >= 0.005 * n} != set()
+    frequent = {template for template, count in exact.items() if count >= 0.005 * n}
+    assert found.keys() >= frequent != set()
     for template, (estimate, total) in found.items():
         assert total == n
         assert exact[template] >= 0.004 * n

@@ -14,7 +14,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def skewed_rows(n_rows, seed):
-    """``(key, time, id, value)``, with half the rows under one key and most of those at one time."""
+    """``(key, time, id, value)``, with half the rows under one key, mostly at one time."""
     draw = random.Random(seed)
     return [
         (draw.choice([0, draw.randrange(30)]), draw.choice([5, 5, draw.randrange(12)]), n)
@@ -62,7 +62,9 @@ def test_as_of_join(spark, strictly_before):
     right |= {(None, 1): 99, (0, None): 98}
     joined = as_of_join(
         frame(spark, "key int, time int, id int", left),
-        frame(spark, "key int, since int, value int", [(*at, value) for at, value in right.items()]),
+        frame(
+            spark, "key int, since int, value int", [(*at, value) for at, value in right.items()]
+        ),
         ["key"],
         "time",
         "since",

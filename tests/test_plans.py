@@ -6,8 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook import cli
-from ratebook.operators import balance
+from ratebook import balance, cli
 from ratebook.plans.catalog import QUERIES
 from ratebook.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
 from tests.helpers import settings
@@ -17,12 +16,16 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["segment_rates", "other_rates", "assemble_records", "widen_records"])
+@pytest.mark.parametrize(
+    "name", ["segment_rates", "other_rates", "assemble_records", "widen_records"]
+)
 def test_large_inputs_are_scanned_once_and_their_markup_is_never_shuffled(
     spark, small_dir, monkeypatch, name
 ):
     monkeypatch.setattr(balance, "SMALL_BYTES_PER_CORE", 0)
-    steps = re.findall("Exchange|MapInArrow|EvalPython|Join|FileScan", plan_of(QUERIES[name](spark, small_dir)))
+    steps = re.findall(
+        "Exchange|MapInArrow|EvalPython|Join|FileScan", plan_of(QUERIES[name](spark, small_dir))
+    )
     assert steps == ["Exchange", "MapInArrow", "FileScan"]
 
 
@@ -33,8 +36,11 @@ def test_records_are_assembled_once_and_unused_outputs_are_not_computed(spark, s
 
 
 def test_marks_read_two_columns_of_the_rate_tables(spark, small_dir):
-    read = re.findall("ReadSchema: struct<(.*)>", plan_of(QUERIES["high_water_marks"](spark, small_dir)))
-    assert sorted(read) == ["source_id:bigint,periodo:int"] * 2 + ["source_id:bigint,periodo_base:int"]
+    read = re.findall(
+        "ReadSchema: struct<(.*)>", plan_of(QUERIES["high_water_marks"](spark, small_dir))
+    )
+    of_rates, of_sources = "source_id:bigint,periodo:int", "source_id:bigint,periodo_base:int"
+    assert sorted(read) == [of_rates, of_rates, of_sources]
 
 
 def test_a_hot_key_is_split_when_it_meets_its_summary(spark, many_partitions):
@@ -64,7 +70,17 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_the_command_line_passes_options_on(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["fetch_pages", "--data-dir", small_dir, "--max-attempts", "1", "--save", f"{tmp_path}/polls"])
+    cli.main(
+        [
+            "fetch_pages",
+            "--data-dir",
+            small_dir,
+            "--max-attempts",
+            "1",
+            "--save",
+            f"{tmp_path}/polls",
+        ]
+    )
     assert spark.read.parquet(f"{tmp_path}/polls").agg(F.max("attempts")).first()[0] == 1
 
 

@@ -9,7 +9,7 @@ import pytest
 from ratebook.jobs.poll import run_cycle
 from ratebook.layout import STANDARD_LAYOUT
 from ratebook.settings import Settings
-from ratebook.sources.jdbc_table import private_database
+from ratebook.sources.database import private_database
 from ratebook.sources.web import DEFAULT_POLICY
 from tests.bulletins import bulletin
 from tests.helpers import create_mail_queue, rows_of, write_tables

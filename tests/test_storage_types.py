@@ -54,7 +54,9 @@ def boundaries(spark):
 
 
 def test_types_at_the_boundaries(boundaries):
-    inferred = [declared for _, declared in rows_of(infer_column_types(boundaries), "ordinal", "sql_type")]
+    inferred = [
+        declared for _, declared in rows_of(infer_column_types(boundaries), "ordinal", "sql_type")
+    ]
     assert dict(zip(BOUNDARIES, inferred)) == {name: case[1] for name, case in BOUNDARIES.items()}
 
 

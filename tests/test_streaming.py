@@ -23,7 +23,7 @@ MIDNIGHT = datetime(2024, 9, 8)
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    """Lands rows as a new file, runs a streaming job until it has caught up, and gives its result."""
+    """Lands rows as a new file, lets a streaming job catch up, and gives its result."""
     numbers = count()
     (tmp_path / "landing").mkdir()
 
@@ -43,13 +43,17 @@ def forget_last_batch(tmp_path):
 
 
 def attempt_at(poll_id, hours, status=503, source_id=1):
-    return response(poll_id, 1, None, status, source_id, requested_at=MIDNIGHT + timedelta(hours=hours))
+    return response(
+        poll_id, 1, None, status, source_id, requested_at=MIDNIGHT + timedelta(hours=hours)
+    )
 
 
 def test_ingest_equals_the_batch_load_across_restarts_and_replays(spark, feed, tmp_path):
     tables = OddTables(seed=2)
     pages = sorted(set(tables.bulletin_pages()), key=lambda row: (row[3], row[0]))
-    data_dir = write_tables(tmp_path / "data", bulletin_pages=pages, rate_sources=tables.rate_sources())
+    data_dir = write_tables(
+        tmp_path / "data", bulletin_pages=pages, rate_sources=tables.rate_sources()
+    )
 
     feed(landed.stream_ingest, "bulletin_pages", pages[:9], data_dir=data_dir)
     forget_last_batch(tmp_path)
@@ -81,14 +85,18 @@ def test_run_status_follows_lines_in_any_order(feed, tmp_path):
     assert status_after((1, 9, None)) == [(1, 9, None, "CRITICAL_ERROR")]
     assert status_after((1, 5, "x | [RESUMEN] |  OK | NINGUNA")) == [(1, 9, 5, "OK")]
     forget_last_batch(tmp_path)
-    assert status_after((1, 2, "[RESUMEN] | ERROR"), (2, 1, "[RESUMEN]")) == [(1, 9, 5, "OK"), (2, 1, 1, "")]
+    assert status_after((1, 2, "[RESUMEN] | ERROR"), (2, 1, "[RESUMEN]")) == [
+        (1, 9, 5, "OK"), (2, 1, 1, "")
+    ]
 
 
 def test_folding_old_versions_changes_nothing(spark, tmp_path):
     lines = OddTables(seed=3).run_log_lines()
     (tmp_path / "landing").mkdir()
     for part in range(4):
-        pq.write_table(arrow_table("run_log_lines", lines[part::4]), tmp_path / f"landing/{part}.parquet")
+        pq.write_table(
+            arrow_table("run_log_lines", lines[part::4]), tmp_path / f"landing/{part}.parquet"
+        )
     stream = stream_table(spark, f"{tmp_path}/landing", "run_log_lines", files_per_batch=1)
     replace(RUN_STATUS, fold_after=2).follow(stream, f"{tmp_path}/out").awaitTermination()
     assert list(tmp_path.glob("out/table/000004/rows-since-000001"))
@@ -97,9 +105,13 @@ def test_folding_old_versions_changes_nothing(spark, tmp_path):
 
 
 def test_windows_count_late_rows_and_not_repeats(feed):
-    feed(landed.stream_fetch_windows, "fetch_responses", [attempt_at(1, 0, 429), attempt_at(9, 900)])
+    feed(
+        landed.stream_fetch_windows, "fetch_responses", [attempt_at(1, 0, 429), attempt_at(9, 900)]
+    )
     windows = feed(
-        landed.stream_fetch_windows, "fetch_responses", [attempt_at(1, 0, 429), attempt_at(2, 6, 200)]
+        landed.stream_fetch_windows, "fetch_responses", [
+            attempt_at(1, 0, 429), attempt_at(2, 6, 200)
+        ]
     )
     early = [(row[1] - MIDNIGHT, *row[2:]) for row in rows_of(windows)[:-4]]
     assert early == [

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.jobs.staging import LOAD_RECORD, create_and_load
-from ratebook.sources.jdbc_table import Database, JdbcTable, private_database
+from ratebook.sources.database import Database, private_database
+from ratebook.sources.jdbc_table import JdbcTable
 from ratebook.sources.parquet_table import ParquetTable
 from ratebook.sources.table import ConcurrentWriteError, append_new
 from tests.helpers import frame, rows_of
@@ -28,7 +29,7 @@ def open_table(request, spark, tmp_path):
     if request.param == "parquet":
         return lambda schema=SCHEMA: ParquetTable(spark, f"{tmp_path}/rates", schema)
     database = request.getfixturevalue("database")
-    return lambda schema=SCHEMA: database.table("rates", schema)
+    return lambda schema=SCHEMA: JdbcTable(database, "rates", schema)
 
 
 @pytest.fixture
@@ -55,8 +56,12 @@ def test_appends_add_up_and_an_empty_one_leaves_no_trace(open_table, rates, note
     assert open_table().append(rates(), note("nothing")) == 0
     assert open_table().append(rates((2, None, ""), (None, 202403, "x")), note("second")) == 2
     table = open_table()
-    assert rows_of(table.read()) == [(None, 202403, "x"), (1, 202401, "ñ"), (1, 202402, None), (2, None, "")]
-    assert rows_of(table.greatest("periodo", by="source_id")) == [(None, 202403), (1, 202402), (2, None)]
+    assert rows_of(table.read()) == [
+        (None, 202403, "x"), (1, 202401, "ñ"), (1, 202402, None), (2, None, "")
+    ]
+    assert rows_of(table.greatest("periodo", by="source_id")) == [
+        (None, 202403), (1, 202402), (2, None)
+    ]
     assert rows_of(table.receipts(NOTE)) == [("first",), ("second",)]
 
 
@@ -71,7 +76,9 @@ def test_a_failed_append_leaves_nothing(spark, open_table, rates, note, failing)
         if failing == "rows":
             open_table().append(broken, note("second"))
         else:
-            open_table().append(rates((1, 202402, "b")), broken.select(F.col("label").alias("note")))
+            open_table().append(
+                rates((1, 202402, "b")), broken.select(F.col("label").alias("note"))
+            )
     assert rows_of(open_table().read()) == [(1, 202401, "a")]
     assert rows_of(open_table().receipts(NOTE)) == [("first",)]
 
@@ -115,7 +122,8 @@ def test_a_staging_table_is_typed_once_and_never_altered(spark, open_table):
 
 
 def test_supplied_types_are_used_even_without_rows(spark, open_table):
-    assert create_and_load(frame(spark, "x double", []), open_table(None), {"x": "DECIMAL(12,4)"}) == 0
+    no_rows = frame(spark, "x double", [])
+    assert create_and_load(no_rows, open_table(None), {"x": "DECIMAL(12,4)"}) == 0
     assert [data_type for _, data_type in open_table(None).read().dtypes] == ["decimal(12,4)"]
 
 
@@ -136,12 +144,13 @@ def test_a_correction_rewrites_only_from_the_change_that_holds_it(spark, tmp_pat
 
 
 def test_an_insert_that_the_database_refuses_is_rolled_back(database, rates, note):
-    database.table("rates").append(rates((1, 202401, "a")), note("first"))
+    JdbcTable(database, "rates").append(rates((1, 202401, "a")), note("first"))
     with pytest.raises(Exception, match="truncation"):
         overlong = rates((1, 202401, "b"), (1, 202402, "c" * 99))
-        database.table("rates").upsert(overlong, ["periodo"], note("second"))
-    assert rows_of(database.table("rates").read()) == [(1, 202401, "a")]
-    assert database.numbers("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'STAGING%'") == [0]
+        JdbcTable(database, "rates").upsert(overlong, ["periodo"], note("second"))
+    assert rows_of(JdbcTable(database, "rates").read()) == [(1, 202401, "a")]
+    left_over = "SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'STAGING%'"
+    assert database.numbers(left_over) == [0]
 
 
 def test_rows_staged_twice_by_a_retried_task_are_loaded_once(database, rates, monkeypatch):
@@ -152,17 +161,31 @@ def test_rows_staged_twice_by_a_retried_task_are_loaded_once(database, rates, mo
             insert(table, rows, name)
 
     monkeypatch.setattr(JdbcTable, "_insert", flaky_insert)
-    database.table("rates").append(rates((1, 202401, "a")))
-    assert rows_of(database.table("rates").read()) == [(1, 202401, "a")]
+    JdbcTable(database, "rates").append(rates((1, 202401, "a")))
+    assert rows_of(JdbcTable(database, "rates").read()) == [(1, 202401, "a")]
+
+
+def test_rows_that_a_lost_task_stages_after_the_count_undo_the_load(database, rates, monkeypatch):
+    stage = JdbcTable._stage
+
+    def stage_with_a_straggler(table, rows, *others):
+        staged = stage(table, rows, *others)
+        table._insert(rows, staged)
+        return staged
+
+    monkeypatch.setattr(JdbcTable, "_stage", stage_with_a_straggler)
+    with pytest.raises(RuntimeError, match="unexpected 2 rows"):
+        JdbcTable(database, "rates").append(rates((1, 202401, "a")))
+    assert not database.has_table("rates")
 
 
 def test_a_database_takes_the_nearest_types_that_hold_the_values(spark, database):
     rows = [("📈" * 100, "x" * 5000, 1e33, 1e40, 200)]
     schema = "emoji string, long string, large double, huge double, small int"
-    database.table("odd").append(frame(spark, schema, rows))
-    assert rows_of(database.table("odd", schema).read()) == rows
+    JdbcTable(database, "odd").append(frame(spark, schema, rows))
+    assert rows_of(JdbcTable(database, "odd", schema).read()) == rows
 
 
 def test_an_unreachable_database_is_an_error_and_not_an_empty_table(spark, database):
     with pytest.raises(Exception, match="not found"):
-        Database(spark, "jdbc:derby:memory:absent").table("rates", SCHEMA).read()
+        JdbcTable(Database(spark, "jdbc:derby:memory:absent"), "rates", SCHEMA).read()

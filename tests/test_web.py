@@ -32,7 +32,9 @@ def scripted_transport():
 
 
 def sources_at(spark, *urls):
-    return frame(spark, "rate_sources", [{"source_id": n, "url": url} for n, url in enumerate(urls)])
+    return frame(
+        spark, "rate_sources", [{"source_id": n, "url": url} for n, url in enumerate(urls)]
+    )
 
 
 def test_any_failure_is_retried_up_to_the_limit(spark, tmp_path):
@@ -40,7 +42,9 @@ def test_any_failure_is_retried_up_to_the_limit(spark, tmp_path):
     policy = FetchPolicy(timeout_s=7, user_agents=("a", "b", "c"), sleep=lambda seconds: None)
     landed = download(sources, Warehouse(spark, str(tmp_path)), policy, scripted_transport())
     polls = resolve_polls(landed)
-    assert rows_of(polls, "source_id", "fetched", "attempts", "waited_s", "error_text", "payload") == [
+    assert rows_of(
+        polls, "source_id", "fetched", "attempts", "waited_s", "error_text", "payload"
+    ) == [
         (0, True, 1, 0, None, b"body"),
         (1, True, 3, 6, None, b"body"),
         (2, False, 3, 6, "TimeoutError: after 7 s", None),
@@ -71,7 +75,9 @@ def test_a_host_is_asked_by_all_tasks_unless_it_is_spared(spark, tasks_per_host)
 
 def test_each_download_is_a_new_poll(spark, tmp_path):
     warehouse, sources = Warehouse(spark, str(tmp_path)), sources_at(spark, "200")
-    polls = [download(sources, warehouse, transport=scripted_transport()).collect() for _ in range(2)]
+    polls = [
+        download(sources, warehouse, transport=scripted_transport()).collect() for _ in range(2)
+    ]
     assert [len(landed) for landed in polls] == [1, 1]
     assert polls[0][0].poll_id != polls[1][0].poll_id
 
