@@ -20,6 +20,19 @@ def skip(items: Column, count: Column | int) -> Column:
     return F.slice(items, count + 1, F.array_size(items))
 
 
+def stretch(items: Column, start: Column, length: Column) -> Column:
+    """The ``length`` items from index ``start`` on, all of which must exist.
+
+    Inside a lambda ``slice`` is slow, so the shortest stretches, which are also by far the
+    commonest, are built item by item.
+    """
+    short = [
+        F.when(length == n_items, F.array(*(F.get(items, start + at) for at in range(n_items))))
+        for n_items in range(3)
+    ]
+    return F.coalesce(*short, F.slice(items, start + 1, length))
+
+
 def map_runs(
     items: Column,
     opens: Callable[[Column, Column], Column],

@@ -13,7 +13,8 @@ MARKER = "[RESUMEN]"
 STATUS_OK = "OK"
 STATUS_ERROR = "ERROR"
 NO_TABLES = "NINGUNA"
-METRICS = "procesados=%d cargados=%d descartados=%d"
+METRIC_WORDS = {"processed": "procesados", "loaded": "cargados", "discarded": "descartados"}
+METRICS = " ".join(f"{word}=%d" for word in METRIC_WORDS.values())
 
 # What is reported for a run that died before it wrote the line.
 STATUS_CRASHED = "CRITICAL_ERROR"
@@ -65,7 +66,18 @@ def summary_status(line: Column) -> Column:
     return F.when(line.isNull(), STATUS_CRASHED).otherwise(parse_summary(line)["status"])
 
 
-def rows_loaded(metrics: Column) -> Column:
-    """The number of rows loaded that a metrics field reports, or 0 if it cannot be read."""
-    digits = F.regexp_extract(metrics, r"(?:\A| )cargados=([0-9]{1,9})(?: |\z)", 1)
-    return F.zeroifnull(F.nullif(digits, F.lit("")).cast("bigint"))
+def parse_metrics(metrics: Column) -> dict[str, Column]:
+    """Read the ``METRIC_WORDS`` in a metrics field. A count that cannot be read is null."""
+
+    def count(word: str) -> Column:
+        digits = F.regexp_extract(metrics, rf"(?:\A| ){word}=([0-9]{{1,9}})(?: |\z)", 1)
+        return F.nullif(digits, F.lit("")).cast("bigint")
+
+    return {name: count(word) for name, word in METRIC_WORDS.items()}
+
+
+def parse_duration(duration: Column) -> Column:
+    """The seconds in a duration field written ``HH:MM:SS``, or null."""
+    hours, minutes, seconds = (F.substring(duration, at, 2).try_cast("int") for at in (1, 4, 7))
+    is_clock = duration.rlike(r"\A[0-9]{2}(?::[0-5][0-9]){2}\z")
+    return F.when(is_clock, hours * 3600 + minutes * 60 + seconds)

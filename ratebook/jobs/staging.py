@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.storage_types import conform, infer_sql_types, storage_schema
-from ratebook.sources.table import Table
+from ratebook.sources.table import Sink
 
 # The receipt of one load.
 LOAD_RECORD = "processed bigint, loaded bigint"
 
 
 def create_and_load(
-    rows: DataFrame, table: Table, sql_types: Mapping[str, str] | None = None
+    rows: DataFrame, table: Sink, sql_types: Mapping[str, str] | None = None
 ) -> int:
     """Append rows to a table, creating it first if it is missing, and return how many were loaded.
 

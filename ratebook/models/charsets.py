@@ -1,7 +1,8 @@
 """Guessing the charset of bodies that are not UTF-8.
 
 The corpus is its own language model. Spark counts the characters of all well-formed UTF-8 bodies,
-and each other body takes the charset under which its bytes spell the likeliest characters.
+and each other body takes the charset under which its bytes spell the likeliest characters. Spark
+also counts the bodies whose charset is clear, which settles those that give little evidence.
 """
 
 import codecs
@@ -34,20 +35,30 @@ CHARSETS = tuple(
 # The chance of a character that the corpus has never shown, by its Unicode major class.
 UNSEEN = {"L": 1e-4, "P": 5e-5, "Z": 5e-5, "M": 2e-5, "N": 2e-5, "S": 1e-5, "C": 1e-9}
 UNDECODABLE = 1e-6
+# The chance that a body breaks off inside a character. Only UTF-8 shows that: in a two-byte
+# charset, any text of odd length would seem to.
+CUT_OFF = 1e-2
 # The chance that a word changes script, or goes from lower to upper case, between two letters.
 ODD_NEIGHBOUR = 1e-3
+# The confidence from which a body counts as evidence of how common its charset is.
+CLEAR = 0.99
 
 # A run of letters and high bytes. Second bytes of two-byte characters fall in the same range.
 _WORD = re.compile(rb"(?<![\x40-\xff])[\x40-\x7f]*+[\x80-\xff][\x40-\xff]*+")
+# Put after a body, so that its last word shows whether the body stops there.
+_END = "\x7f"
 
 
 def character_shares(bodies: DataFrame) -> dict[str, float]:
-    """Each non-ASCII character's share in the UTF-8 bodies. Unicode bounds the size of this."""
+    """Each non-ASCII character's share in the UTF-8 bodies. Unicode bounds the size of this.
+
+    A body counts a character once, so that a few long pages do not decide.
+    """
     text = decode_body(F.col("payload"))
     characters = F.regexp_extract_all(F.coalesce(ungarble(text), text), F.lit(r"[^\x00-\x7f]"), 0)
     counts = dict(
         bodies.where(is_utf8(F.col("payload")))
-        .select(F.explode(characters).alias("character"))
+        .select(F.explode(F.array_distinct(characters)).alias("character"))
         .groupBy("character")
         .count()
         .collect()
@@ -56,7 +67,18 @@ def character_shares(bodies: DataFrame) -> dict[str, float]:
     return {character: count / total for character, count in counts.items()}
 
 
-def _log_likelihood(word: str, shares: Mapping[str, float]) -> float:
+def charset_counts(bodies: DataFrame, shares: Mapping[str, float]) -> dict[str, int]:
+    """How many bodies are clearly in each charset, each judged by its own bytes alone."""
+    guessed = detect_charsets(bodies.select("payload"), shares)
+    return dict(guessed.groupBy("charset").agg(F.count_if(F.col("confidence") >= CLEAR)).collect())
+
+
+def _is_latin(letter: str) -> bool:
+    base = unicodedata.normalize("NFKD", letter)[0]
+    return unicodedata.name(base, "").startswith("LATIN")
+
+
+def _log_likelihood(word: str, charset: str, shares: Mapping[str, float]) -> float:
     """How believable a word is, from its characters and from neighbours that seldom meet."""
 
     def chance(character: str) -> float:
@@ -67,22 +89,28 @@ def _log_likelihood(word: str, shares: Mapping[str, float]) -> float:
     def clash(left: str, right: str) -> bool:
         if not (left + right).isalpha() or (left + right).isascii():
             return False
-        is_latin = [unicodedata.name(letter, "").startswith("LATIN") for letter in (left, right)]
-        return is_latin[0] != is_latin[1] or (left.islower() and right.isupper())
+        return _is_latin(left) != _is_latin(right) or (left.islower() and right.isupper())
 
-    spelling = sum(math.log(chance(character)) for character in word if not character.isascii())
-    return spelling + math.log(ODD_NEIGHBOUR) * sum(clash(*pair) for pair in pairwise(word))
+    whole = word.removesuffix("\N{REPLACEMENT CHARACTER}" + _END) if charset == "utf-8" else word
+    spelling = sum(math.log(chance(character)) for character in whole if not character.isascii())
+    clashes = sum(clash(*pair) for pair in pairwise(whole))
+    return spelling + math.log(ODD_NEIGHBOUR) * clashes + math.log(CUT_OFF) * (whole != word)
 
 
 def detect_charsets(
-    bodies: DataFrame, shares: Mapping[str, float], charsets: Sequence[str] = CHARSETS
+    bodies: DataFrame,
+    shares: Mapping[str, float],
+    counts: Mapping[str, int] | None = None,
+    charsets: Sequence[str] = CHARSETS,
 ) -> DataFrame:
     """Replace each ``payload`` by its ``charset``, a ``confidence`` and the decoded ``html``.
 
-    ``shares`` are the :func:`character_shares` of these or similar bodies. The confidence is the
+    ``shares`` and ``counts`` are the :func:`character_shares` and :func:`charset_counts` of these
+    or similar bodies; without counts, all charsets start out equally likely. The confidence is the
     probability, among the candidates, that the text is right. Well-formed UTF-8 is taken as certain
     and never leaves the JVM.
     """
+    log_priors = np.log1p([(counts or {}).get(charset, 0) for charset in charsets])
 
     @F.arrow_udf("charset string, confidence double, html string")
     def guess_all(payloads: pa.Array) -> pa.Array:
@@ -90,17 +118,18 @@ def detect_charsets(
         def read(word: bytes) -> tuple[np.ndarray, np.ndarray]:
             """For each charset, the word's score and the first charset that reads it alike."""
             readings = [word.decode(charset, "replace") for charset in charsets]
-            scores = [_log_likelihood(reading, shares) for reading in readings]
+            scores = [_log_likelihood(*reading, shares) for reading in zip(readings, charsets)]
             return np.array(scores), np.array([readings.index(reading) for reading in readings])
 
         def guess(payload: bytes) -> tuple[str, float, str]:
             if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
                 return "utf-16", 1.0, payload.decode("utf-16", "replace")
-            words = Counter(_WORD.findall(payload))
-            scores = sum(count * read(word)[0] for word, count in words.items())
+            words = Counter(_WORD.findall(payload + _END.encode()))
+            word_scores, alike = map(np.array, zip(*map(read, words)))
+            scores = log_priors + list(words.values()) @ word_scores
             best, odds = scores.argmax(), np.exp(scores - scores.max())
-            agree = np.all([read(word)[1] == read(word)[1][best] for word in words], axis=0)
-            text = payload.decode(charsets[best], "replace")
+            agree = (alike == alike[:, [best]]).all(axis=0)
+            text = payload.removeprefix(codecs.BOM_UTF8).decode(charsets[best], "replace")
             return charsets[best], odds[agree].sum() / odds.sum(), text
 
         fields = {"charset": pa.string(), "confidence": pa.float64(), "html": pa.string()}

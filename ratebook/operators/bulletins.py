@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.arrays import let, map_runs, skip
+from ratebook.functions.arrays import let, map_runs, skip, stretch
 from ratebook.functions.numbers import read_number, round_rate
 from ratebook.functions.periods import is_valid_period, month_to_period
 from ratebook.functions.text import clean_text
@@ -64,7 +64,7 @@ def group_segments(layout: Layout = STANDARD_LAYOUT) -> Column:
         return map_runs(
             rates,
             lambda rate, at: ~rate["segment"].eqNullSafe(F.get(rates, at - 1)["segment"]),
-            lambda _, start, length: F.slice(rates, start + 1, length),
+            lambda _, start, length: stretch(rates, start, length),
         )
 
     return let(F.sort_array(F.concat(*sides)), group)

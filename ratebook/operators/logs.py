@@ -33,6 +33,17 @@ def last_summary_lines(lines: DataFrame) -> DataFrame:
     return marked.groupBy("run_id").agg(F.max_by("line_text", "line_no").alias("summary"))
 
 
+def reported_figures(lines: DataFrame) -> DataFrame:
+    """The status, row counts and duration in each run's last summary line; null if unreadable."""
+    return (
+        last_summary_lines(lines)
+        .withColumns(summary_lines.parse_summary(F.col("summary")))
+        .withColumns(summary_lines.parse_metrics(F.col("metrics")))
+        .withColumn("duration_s", summary_lines.parse_duration(F.col("duration")))
+        .select("run_id", "status", *summary_lines.METRIC_WORDS, "duration_s")
+    )
+
+
 def last_lines(lines: DataFrame, n_lines: int = CRASH_LINES) -> DataFrame:
     """Each run's last lines. Every task drops its surplus first, so a long run is not gathered."""
     place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("line_no")))

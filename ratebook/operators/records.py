@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.arrays import let, map_runs
+from ratebook.functions.arrays import let, map_runs, stretch
 from ratebook.functions.numbers import read_number
 from ratebook.functions.text import WHITE_SPACE, clean_text
 from ratebook.layout import STANDARD_LAYOUT, Layout
@@ -50,7 +50,7 @@ def segment_cells(table: Column, layout: Layout = STANDARD_LAYOUT) -> Column:
         return F.struct(
             row_idx.alias("row_idx"),
             F.get(table["texts"], start).alias("concepto"),
-            F.slice(table["texts"], start + 2, n_cells - 1).alias("texts"),
+            stretch(table["texts"], start + 1, n_cells - 1).alias("texts"),
         )
 
     return map_runs(table["colspans"], is_key, record)

@@ -50,7 +50,7 @@ def run_summaries(runs: DataFrame, loads: DataFrame, errors: DataFrame) -> DataF
     details = once_per_step(errors).groupBy("run_id").agg(detail)
     started, ended = F.col("started_at"), F.col("ended_at")
     seconds = F.when(ended >= started, (ended - started).cast("bigint"))
-    counts = ["processed", "loaded", "discarded"]
+    counts = list(summary_lines.METRIC_WORDS)
     metrics = F.format_string(summary_lines.METRICS, *counts)
     return (
         runs.where(F.col("launcher") == "service")
@@ -104,8 +104,9 @@ def run_outcomes(runs: DataFrame, errors: DataFrame, lines: DataFrame) -> DataFr
 
 def monthly_health(outcomes: DataFrame, loads: DataFrame) -> DataFrame:
     """Each source's run outcomes and rows loaded, by the month in which the runs started."""
-    reported = summary_lines.rows_loaded(summary_lines.parse_summary(F.col("summary"))["metrics"])
-    rows = F.when(F.col("launcher") == "shell", reported).otherwise(F.zeroifnull("loaded"))
+    metrics = summary_lines.parse_summary(F.col("summary"))["metrics"]
+    reported = summary_lines.parse_metrics(metrics)["loaded"]
+    rows = F.zeroifnull(F.when(F.col("launcher") == "shell", reported).otherwise(F.col("loaded")))
     outcome = F.col("outcome")
     return (
         outcomes.join(load_metrics(loads).select("run_id", "loaded"), "run_id", "left")

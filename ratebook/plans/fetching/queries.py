@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook.functions.attempts import DEFAULT_MAX_ATTEMPTS
 from ratebook.jobs.poll import download, land_polls
 from ratebook.jobs.warehouse import Warehouse
-from ratebook.models.charsets import character_shares, detect_charsets
+from ratebook.models.charsets import character_shares, charset_counts, detect_charsets
 from ratebook.operators import polls
 from ratebook.sources.datasets import read_table
 from ratebook.sources.web import FetchPolicy
@@ -56,8 +56,10 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_charset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess each body's charset among many legacy encodings, with a confidence, and decode it."""
-    responses = read_table(spark, data_dir, "fetch_responses")
-    return detect_charsets(polls.response_bodies(responses), character_shares(responses))
+    responses = read_table(spark, data_dir, "fetch_responses").dropna(subset="payload")
+    shares = character_shares(responses)
+    counts = charset_counts(responses, shares)
+    return detect_charsets(polls.response_bodies(responses), shares, counts)
 
 
 def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

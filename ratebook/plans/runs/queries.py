@@ -55,6 +55,11 @@ def run_status_report(
     return written
 
 
+def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status, row counts and duration that each run printed, as numbers to chart or sum."""
+    return logs.reported_figures(_lines(spark, data_dir))
+
+
 def crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shell runs that never reported, with their times and the last thing they printed."""
     return logs.crashed_runs(read_table(spark, data_dir, "scrape_runs"), _lines(spark, data_dir))

@@ -8,6 +8,7 @@ from ratebook.functions import text
 from ratebook.jobs import staging
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.operators import columns, first_batches, profile, storage_types
+from ratebook.sources.catalog_table import CatalogTable
 from ratebook.sources.datasets import read_table
 from ratebook.targets import for_each_target, read_stored
 
@@ -65,9 +66,20 @@ def infer_table_schema(
     return storage_types.infer_ddl(_loans(spark, data_dir), schema, table)
 
 
-def create_and_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the staged loans to ``loans``, creating it with inferred types, and read it back."""
-    table = Warehouse.at(spark, output_dir).table("loans")
+def create_and_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    catalog_table: str | None = None,
+) -> DataFrame:
+    """Append the staged loans to a table, creating it with inferred types, and read it back.
+
+    The table is ``loans`` in ``output_dir``, unless a ``catalog_table`` is named.
+    """
+    if catalog_table:
+        table = CatalogTable(spark, catalog_table)
+    else:
+        table = Warehouse.at(spark, output_dir).table("loans")
     staging.create_and_load(_loans(spark, data_dir), table)
     return table.read().select(*(F.col(name).cast(shown) for name, shown in LOADED_LOANS.items()))
 

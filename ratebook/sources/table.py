@@ -13,22 +13,14 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it. Nothing was written; run again."""
 
 
-class Table(Protocol):
-    """A table whose every change happens completely or not at all.
-
-    High-water marks are read from the rate tables, so half an append would raise a mark and hide
-    the missing rows for good. A change can carry a *receipt*: rows that describe it and are stored
-    in the same step, so that it is recorded exactly once.
-    """
+class Sink(Protocol):
+    """A table to append to. An append can carry a *receipt*: rows that describe it."""
 
     def exists(self) -> bool:
         """Whether the table has been created."""
 
     def read(self) -> DataFrame:
-        """The rows. A missing table has none; any other failure to read is raised."""
-
-    def greatest(self, column: str, by: str) -> DataFrame:
-        """For each value of ``by``, the ``greatest`` value of a column."""
+        """The rows."""
 
     def receipts(self, schema: str) -> DataFrame:
         """The receipts of all changes."""
@@ -36,6 +28,18 @@ class Table(Protocol):
     def append(self, rows: DataFrame, receipt: DataFrame | None = None) -> int:
         """Add rows, creating the table if it is missing, and return how many there were."""
 
+
+class Table(Sink, Protocol):
+    """A table whose every change, with its receipt, happens completely or not at all.
+
+    High-water marks are read from the rate tables, so half an append would raise a mark and hide
+    the missing rows for good. For the same reason only a missing table reads as empty; any other
+    failure to read is raised.
+    """
+
+    def greatest(self, column: str, by: str) -> DataFrame:
+        """For each value of ``by``, the ``greatest`` value of a column."""
+
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
     ) -> None:

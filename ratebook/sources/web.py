@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,7 +35,7 @@ Answer = tuple[int, str | None, bytes]
 # Asks for a URL, given a user agent and a timeout in seconds.
 Transport = Callable[[str, str, float], Answer]
 
-# The polls that wait together before a retry, and whose bodies a task holds at one time.
+# The most answers whose bodies a task holds at one time.
 POLLS_PER_WAVE = 1000
 
 
@@ -116,6 +116,24 @@ def _has_failed(answer: dict) -> bool:
     return answer["error_text"] is not None or answer["http_status"] >= FIRST_ERROR_STATUS
 
 
+def _poll_in_waves(
+    polls: list[dict], policy: FetchPolicy, transport: Transport
+) -> Iterator[list[dict]]:
+    """Try all polls, wait once, and try again those that failed, so that waits do not add up."""
+    with ThreadPoolExecutor(policy.connections_per_task) as pool:
+        for attempt in range(1, policy.max_attempts + 1):
+            ask = partial(_try_once, attempt=attempt, policy=policy, transport=transport)
+            failed = []
+            for start in range(0, len(polls), POLLS_PER_WAVE):
+                wave = polls[start : start + POLLS_PER_WAVE]
+                answers = list(pool.map(ask, wave))
+                failed += [poll for poll, answer in zip(wave, answers) if _has_failed(answer)]
+                yield answers
+            polls = failed
+            if polls and attempt < policy.max_attempts:
+                policy.sleep(WAIT_BASE_S**attempt)
+
+
 def _deal_polls(sources: DataFrame, polled_at: datetime, tasks_per_host: int | None) -> DataFrame:
     """One poll for each source, dealt out to all cores."""
     poll_id = F.shiftrightunsigned(F.xxhash64("source_id", F.lit(polled_at.isoformat())), 1)
@@ -134,28 +152,16 @@ def fetch_sources(
 ) -> DataFrame:
     """Poll every source's ``url``, giving one row of ``fetch_responses`` per attempt.
 
-    A failure is a row and stops no other poll. A task tries many pages, waits once, and tries again
-    those that failed, so waits do not add up. A poll's id follows from its source and
+    A failure is a row and stops no other poll. A poll's id follows from its source and
     ``polled_at``. Each use of the result fetches anew: write it out before reading it.
     """
     send = transport or HttpTransport(policy.verify_tls)
     schema = StructType.fromDDL(SCHEMAS["fetch_responses"])
     arrow_schema = to_arrow_schema(schema)
 
-    def fetch_wave(polls: list[dict], pool: ThreadPoolExecutor) -> Iterator[pa.RecordBatch]:
-        for attempt in range(1, policy.max_attempts + 1):
-            tries = [pool.submit(_try_once, poll, attempt, policy, send) for poll in polls]
-            answers = [one.result() for one in tries]
-            yield pa.RecordBatch.from_pylist(answers, arrow_schema)
-            polls = list(filter(_has_failed, answers))
-            if not polls or attempt == policy.max_attempts:
-                return
-            policy.sleep(WAIT_BASE_S**attempt)
-
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(policy.connections_per_task) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, POLLS_PER_WAVE):
-                    yield from fetch_wave(batch.slice(start, POLLS_PER_WAVE).to_pylist(), pool)
+        for batch in batches:
+            for answers in _poll_in_waves(batch.to_pylist(), policy, send):
+                yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     return _deal_polls(sources, polled_at, policy.tasks_per_host).mapInArrow(fetch, schema)

@@ -55,6 +55,11 @@ def create_mail_queue(database, name):
     database.transact([f"CREATE TABLE {name} ({definition})"])
 
 
+def plan_of(rows):
+    """A DataFrame's physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def evaluate(spark, function, values, data_type="string"):
     """Apply a column function to each value, and return the results in the same order."""
     rows = frame(spark, f"position int, value {data_type}", list(enumerate(values)))

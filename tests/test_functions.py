@@ -79,10 +79,12 @@ EXAMPLES = {
         "[RESUMEN]": "",
         None: "CRITICAL_ERROR",
     },
-    summary_lines.rows_loaded: {
-        "procesados=9 cargados=7 descartados=2": 7,
-        "descargados=5 cargados=? cargados=1234567890": 0,
-        None: 0,
+    summary_lines.parse_duration: {
+        "01:02:03": 3723,
+        "00:60:00": None,
+        "??:??:??": None,
+        "00:0": None,
+        None: None,
     },
     # The garbled words are made up for the test.
     charsets.ungarble: {
@@ -201,6 +203,17 @@ def test_durations_wrap_at_a_day(spark):
     assert written == ["00:00:00", "01:01:01", "00:00:05", "??:??:??"]
 
 
+def test_a_count_is_read_from_the_first_whole_word_that_gives_it(spark):
+    cases = {
+        "procesados=9 cargados=7 descartados=2": 7,
+        "cargados=? cargados=12 cargados=13": 12,
+        "descargados=5 cargados=? cargados=1234567890": None,
+        None: None,
+    }
+    found = evaluate(spark, lambda field: summary_lines.parse_metrics(field)["loaded"], list(cases))
+    assert dict(zip(cases, found)) == cases
+
+
 def test_a_summary_line_reads_back_as_written(spark):
     fields = ["ERROR", "A, B", "procesados=1 cargados=1 descartados=0", "00:00:09", "1. a | 'b'"]
 
@@ -225,6 +238,15 @@ def test_decode_body_agrees_with_python_on_arbitrary_bytes(spark):
     assert evaluate(spark, charsets.decode_body, payloads, "binary") == list(map(decode, payloads))
 
 
+def test_a_stretch_is_a_slice_whatever_its_length(spark):
+    items = ["a", None, "c", "d", "e"]
+    cases = [[start, length] for start in range(6) for length in range(6 - start)]
+    found = evaluate(
+        spark, lambda case: arrays.stretch(F.lit(items), case[0], case[1]), cases, "array<int>"
+    )
+    assert found == [items[start : start + length] for start, length in cases]
+
+
 def test_items_before_the_first_run_are_in_none(spark):
     def at_zeros(items):
         return arrays.map_runs(

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.models.charsets import character_shares, detect_charsets
+from ratebook.models.charsets import character_shares, charset_counts, detect_charsets
 from ratebook.models.curve_shapes import cluster_curves
 from ratebook.models.forecast import backtest_forecast
 from ratebook.models.market_index import market_rate_index
@@ -230,6 +230,16 @@ def test_legacy_charsets_decode_to_the_text_that_was_encoded(spark):
     assert all(0.5 < row.confidence <= 1 for row in detected)
 
 
+def test_a_body_with_little_evidence_takes_the_charset_of_its_corpus(spark):
+    known = "Средняя процентная ставка банков"
+    for charset in ("cp1251", "koi8-r"):
+        payloads = [known.encode(), b"\xe0", *[known.encode(charset)] * 5000]
+        bodies = frame(spark, "n int, payload binary", list(enumerate(payloads)))
+        shares = character_shares(bodies)
+        detected = detect_charsets(bodies.where("n = 1"), shares, charset_counts(bodies, shares))
+        assert detected.first().charset == charset
+
+
 def test_the_sample_bodies_are_read_as_western_european(spark, sample_dir):
     responses = read_table(spark, sample_dir, "fetch_responses").where(F.isnull("error_text"))
     detected = QUERIES["detect_charset"](spark, sample_dir).join(responses, ["poll_id", "attempt"])
@@ -239,6 +249,20 @@ def test_the_sample_bodies_are_read_as_western_european(spark, sample_dir):
     assert detected.where(F.col("html").contains("\N{REPLACEMENT CHARACTER}")).isEmpty()
 
 
+def test_the_sample_bodies_are_western_european_or_damaged_utf8(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    responses = read_table(spark, data_dir, "fetch_responses")
+    detected = QUERIES["detect_charset"](spark, data_dir).join(responses, ["poll_id", "attempt"])
+    legacy = detected.where("charset != 'utf-8'").collect()
+    assert {row.charset for row in legacy} == {"latin-1", "cp1252"}
+    assert all(row.html == row.payload.decode("cp1252") for row in legacy)
+    for row in detected.where(F.col("html").contains("\N{REPLACEMENT CHARACTER}")).collect():
+        n_damaged = row.html.count("\N{REPLACEMENT CHARACTER}")
+        n_intact = sum(not character.isascii() for character in row.html) - n_damaged
+        is_broken_off = row.html[:-1].encode() == row.payload[:-1]
+        assert is_broken_off or n_intact > n_damaged
+
+
 @pytest.fixture(params=["sample", "odd"])
 def table(request, spark, sample_dir):
     if request.param == "sample":

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from ratebook import balance, cli
 from ratebook.plans.catalog import QUERIES
 from ratebook.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
-from tests.helpers import settings
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.helpers import plan_of, settings
 
 
 @pytest.mark.parametrize(

@@ -1,13 +1,14 @@
 """Every named query against the SQL that states it, on sample, odd and empty tables."""
 
 import inspect
+import re
 
 import pytest
 
 from ratebook.plans.catalog import QUERIES
 from ratebook.plans.statements import over_polls, prerequisites, read_statements, standalone
 from ratebook.sources.datasets import SCHEMAS
-from tests.helpers import SqlResults, assert_same_rows, rows_of, write_tables
+from tests.helpers import SqlResults, assert_same_rows, plan_of, rows_of, write_tables
 from tests.odd_tables import OddTables
 
 STATEMENTS = read_statements()
@@ -50,7 +51,10 @@ def odd_sql(odd_dir):
 @pytest.mark.parametrize("name", STATED)
 def test_matches_sql_on_the_sample_tables(spark, sample_dir, sample_sql, name):
     assert sample_sql[name].num_rows > 0
-    sample_sql.assert_matches(name, QUERIES[name](spark, sample_dir))
+    result = QUERIES[name](spark, sample_dir)
+    sample_sql.assert_matches(name, result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert name in ROWS_FROM_THE_SCHEMA or "SinglePartition" not in plan_of(result)
 
 
 @pytest.mark.parametrize("name", STATED)

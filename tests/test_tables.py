@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.jobs.staging import LOAD_RECORD, create_and_load
+from ratebook.sources.catalog_table import CatalogTable
 from ratebook.sources.database import Database, private_database
 from ratebook.sources.jdbc_table import JdbcTable
 from ratebook.sources.parquet_table import ParquetTable
@@ -121,6 +122,18 @@ def test_a_staging_table_is_typed_once_and_never_altered(spark, open_table):
     assert rows_of(open_table(None).receipts(LOAD_RECORD)) == [(1, 1), (2, 2)]
 
 
+def test_a_catalog_table_keeps_its_types_too(spark):
+    table, schema = CatalogTable(spark, "typed_once"), "glosa string, cuotas int"
+    assert table.receipts(LOAD_RECORD).isEmpty()
+    assert create_and_load(frame(spark, schema, [("a", 200)]), table) == 1
+    assert create_and_load(frame(spark, "CUOTAS int", [(3,), (None,)]), table) == 2
+    for unfit in [("a" * 12, 1), ("a", 256)]:
+        with pytest.raises(Exception, match="does not fit"):
+            create_and_load(frame(spark, schema, [("b", 1), unfit]), table)
+    assert rows_of(spark.table("typed_once")) == [(None, None), (None, 3), ("a", 200)]
+    assert rows_of(table.receipts(LOAD_RECORD)) == [(1, 1), (2, 2)]
+
+
 def test_supplied_types_are_used_even_without_rows(spark, open_table):
     no_rows = frame(spark, "x double", [])
     assert create_and_load(no_rows, open_table(None), {"x": "DECIMAL(12,4)"}) == 0
