@@ -3,10 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from ratebook.scratch import materialize
 
 SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 BYTES_PER_TASK = 128 * 1024 * 1024
 
+# The most numeric keys that are broadcast. That many take some tens of megabytes.
+BROADCAST_KEYS = 500_000
+
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
@@ -47,3 +54,29 @@ def join_summary(
     hot key in one task, so its partitioning is discarded first.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+class KeySet:
+    """The distinct keys of a change, for picking rows out of a table that may be far larger.
+
+    The keys are counted. If they are few and of fixed width they are broadcast, so that the table
+    is only scanned; otherwise both sides are shuffled.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = materialize(rows.select(*keys).distinct())
+        is_numeric = all(isinstance(field.dataType, NumericType) for field in self._keys.schema)
+        self._is_small = is_numeric and self._keys.count() <= BROADCAST_KEYS
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The other rows, including those with a null key."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._keys), self._keys.columns, how)
+        return join_summary(rows, self._keys, self._keys.columns, how)

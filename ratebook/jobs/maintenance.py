@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ratebook.jobs.load import change_records
 from ratebook.jobs.warehouse import Warehouse
+from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.bulletins import one_page_per_month, target_rows, with_valid_period
 from ratebook.operators.compaction import compact, invalid_rows
+from ratebook.operators.drift import recover_pages
 from ratebook.scratch import materialize
 from ratebook.sources.table import Table
 from ratebook.targets import TARGETS, RateTables, Target
@@ -39,6 +41,11 @@ def backfill(extracted: DataFrame, warehouse: Warehouse) -> None:
     _change_both(warehouse, fill)
 
 
+def salvage(warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT) -> None:
+    """Backfill from the quarantined pages that can be read at positions found by their content."""
+    backfill(recover_pages(warehouse.table("quarantine").read(), layout), warehouse)
+
+
 def merge_corrections(extracted: DataFrame, warehouse: Warehouse) -> None:
     """Replace each real month, as a whole, by its newest page, unless what is stored is as new."""
     pages = materialize(with_valid_period(extracted))

@@ -66,7 +66,7 @@ def _normal_equations(segments: DataFrame) -> DataFrame:
     )
 
 
-def _solve(cells: pd.DataFrame) -> list[tuple]:
+def _solve(cells: pd.DataFrame) -> pa.Table:
     """Solve ``(diag(n) - shared) @ effects = deviation``, with the anchor's effect held at 0."""
     months = cells[cells.periodo == cells.other].sort_values("periodo")
     shared = cells.pivot(index="periodo", columns="other", values="shared").fillna(0).to_numpy()
@@ -81,8 +81,10 @@ def _solve(cells: pd.DataFrame) -> list[tuple]:
     effects = np.zeros(len(months))
     equations = (np.diag(counts) - shared)[np.ix_(free, free)]
     effects[free] = np.linalg.solve(equations, months.deviation.to_numpy()[free])
-    index = np.where(connected, means[is_anchor] + effects, None)
-    return list(zip(months.periodo.tolist(), counts.tolist(), means.tolist(), index.tolist()))
+    index = pa.array(means[is_anchor] + effects, mask=~connected)
+    return pa.table(
+        {"periodo": months.periodo, "n_series": counts, "plain_mean": means, "rate_index": index}
+    )
 
 
 def market_rate_index(segments: DataFrame) -> DataFrame:

@@ -146,6 +146,10 @@ def upsert_corrected_periods(
     return long_form(warehouse.rates())
 
 
+def _months_written(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source_id", "periodo", "page_id").agg(F.count("*").alias("n_rows"))
+
+
 def backfill_missing_periods(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -157,8 +161,7 @@ def backfill_missing_periods(
 
     def months(rows: DataFrame, target: Target) -> DataFrame:
         return (
-            rows.groupBy("source_id", "periodo", "page_id")
-            .agg(F.count("*").alias("n_rows"))
+            _months_written(rows)
             .join(marks[target], "source_id", "left")
             .withColumn("late", F.coalesce(F.col("greatest") > F.col("periodo"), F.lit(False)))
             .drop("greatest")
@@ -167,6 +170,17 @@ def backfill_missing_periods(
     return for_each_target(warehouse.rates_since(before), months)
 
 
+def salvage_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the pages, then add and list the months that a shifted layout had kept out."""
+    warehouse = Warehouse.at(spark, output_dir)
+    incremental_load(spark, data_dir, warehouse.folder)
+    before = warehouse.rate_versions()
+    maintenance.salvage(warehouse)
+    return for_each_target(warehouse.rates_since(before), lambda rows, _: _months_written(rows))
+
+
 def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial, lost and doubled writes: the row counts that runs reported against those stored."""
     loads = read_table(spark, data_dir, "run_loads")

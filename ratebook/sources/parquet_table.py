@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.balance import join_summary
+from ratebook.balance import KeySet
 from ratebook.sources.table import ConcurrentWriteError, Schema, no_rows
 from ratebook.together import run_together
 
@@ -103,18 +103,16 @@ class ParquetTable:
         self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
     ) -> None:
         """Replace rows by key, rewriting the table only from the first change that holds one."""
-        replaced = rows.select(*keys).distinct()
-        number = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)).cast("int")
-        since = None
+        replaced, since = KeySet(rows, keys), None
         if self.exists():
-            held = self.read().select(*keys, number.alias("number")).distinct()
-            since = held.join(replaced, list(keys), "left_semi").agg(F.min("number")).first()[0]
+            affected = replaced.keep(self.read().select(*keys, "_metadata.file_path"))
+            number = F.split_part("file_path", F.lit("/"), F.lit(-3)).cast("int")
+            [since] = affected.agg(F.min(number)).first()
         if since is None:
             self.append(rows, receipt)
-            return
-        tail = self.read(after=since - 1)
-        kept = join_summary(tail, replaced, keys, "left_anti")
-        self.replace(rows.unionByName(kept), receipt, since)
+        else:
+            kept = replaced.drop(self.read(after=since - 1))
+            self.replace(rows.unionByName(kept), receipt, since)
 
     @contextmanager
     def _staged(self, name: str, rows: DataFrame, receipt: DataFrame | None) -> Iterator[str]:

@@ -6,6 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ratebook.balance import KeySet
+
 Schema = StructType | str
 
 
@@ -54,5 +56,6 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append the rows whose keys the table does not hold yet, so that a rerun adds nothing."""
     if table.exists():
-        rows = rows.join(table.read(), list(keys), "left_anti").select(*rows.columns)
+        held = KeySet(rows, keys).keep(table.read().select(*keys))
+        rows = rows.join(held, list(keys), "left_anti").select(*rows.columns)
     return table.append(rows)

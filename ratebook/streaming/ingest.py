@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ratebook.jobs.load import load_pages
+from ratebook.jobs.load import Marks, load_pages
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.gate import DEFAULT_BASE_PERIOD
@@ -20,11 +20,12 @@ def ingest_pages(
 ) -> StreamingQuery:
     """Load each newer month exactly once, wherever batches are cut and the stream is stopped.
 
-    The stream keeps no state of its own. The marks are in the targets, so a batch that is replayed
+    The stream saves no state of its own. The marks are in the targets, so a batch that is replayed
     after a failure finds its months already there and adds nothing.
     """
+    marks = Marks()
 
     def load(batch: DataFrame, _: int) -> None:
-        load_pages(batch, sources, warehouse, default_base, layout)
+        load_pages(batch, sources, warehouse, default_base, layout, marks)
 
     return start(pages.writeStream.foreachBatch(load), f"{warehouse.folder}/progress", interval)

@@ -6,7 +6,7 @@ import pytest
 
 from ratebook.jobs import maintenance
 from ratebook.jobs.extract import ingest_saved_pages
-from ratebook.jobs.load import load_pages
+from ratebook.jobs.load import Marks, load_pages
 from ratebook.jobs.outbox import QueueReport, queue_messages
 from ratebook.jobs.poll import run_polls
 from ratebook.jobs.warehouse import OUTBOX, RATE_TABLES, SHARED_TABLES, Warehouse
@@ -151,6 +151,27 @@ def test_an_interrupted_load_is_finished_by_the_next(
     assert recorded_loads(warehouse) == LOADS
 
 
+def test_shared_marks_are_read_again_only_after_another_job_wrote(
+    spark, warehouse, data_dir, pages, sources, monkeypatch
+):
+    greatest, scanned, marks = ParquetTable.greatest, [], Marks()
+
+    def counting_scans(table, *arguments, **options):
+        scanned.append(table)
+        return greatest(table, *arguments, **options)
+
+    monkeypatch.setattr(ParquetTable, "greatest", counting_scans)
+    warehouse.seed(data_dir, RATE_TABLES)
+    for last_page in (1, 2, 8):
+        load_pages(pages.where(f"page_id <= {last_page}"), sources, warehouse, marks=marks)
+    assert (recorded_loads(warehouse), len(scanned)) == (LOADS, 2)
+
+    july = frame(spark, "bulletin_pages", [page(9, bulletin("Julio 2025"))])
+    maintenance.backfill(extract_pages(july), warehouse)
+    assert load_pages(july, sources, warehouse, marks=marks) == {SEGMENT_RATES: 0, OTHER_RATES: 0}
+    assert len(scanned) == 4
+
+
 def test_a_missing_rate_table_counts_as_empty(spark, data_dir, tmp_path):
     (tmp_path / "data" / "stored_other_rates.parquet").unlink()
     assert rows_of(loading.high_water_marks(spark, data_dir).where("source_id = 1")) == [

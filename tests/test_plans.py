@@ -53,6 +53,20 @@ def test_a_hot_key_is_split_when_it_meets_its_summary(spark, many_partitions):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    ("key_type", "limit", "is_broadcast"),
+    [("bigint", 10, True), ("bigint", 9, False), ("string", 10, False)],
+)
+def test_keys_are_broadcast_only_when_counted_and_small(
+    spark, many_partitions, monkeypatch, key_type, limit, is_broadcast
+):
+    monkeypatch.setattr(balance, "BROADCAST_KEYS", limit)
+    rows = spark.range(100).withColumn("key", F.nullif(F.col("id") % 25, F.lit(24)).cast(key_type))
+    keys = balance.KeySet(rows.where("id < 10"), ["key"])
+    assert (keys.keep(rows).count(), keys.drop(rows).count()) == (40, 60)
+    assert ("Broadcast" in plan_of(keys.drop(rows))) == is_broadcast
+
+
 def test_work_folders_lie_under_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in new_folder(spark)
     assert new_folder(spark) != new_folder(spark)
