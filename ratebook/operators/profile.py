@@ -27,6 +27,7 @@ SKETCH_BITS = 14
 
 
 def _profile(ordinal: int, field: StructField) -> Column:
+    """One column's ``PROFILE`` by position. A cast then names and types the fields."""
     value, kind = filled(field), kind_of(field)
     facts = {
         "column_name": F.lit(field.name),
@@ -44,7 +45,7 @@ def _profile(ordinal: int, field: StructField) -> Column:
         greatest = F.max(F.abs(value))
         facts |= {"max_abs": greatest.cast("double"), "magnitude": magnitude_text(greatest)}
     missing = F.lit(None)
-    return F.struct(*(facts.get(name, missing).alias(name) for name in PROFILE))
+    return F.struct(*(facts.get(name, missing) for name in PROFILE))
 
 
 def column_profiles(fields: Iterable[StructField]) -> Column:
