@@ -33,6 +33,8 @@ TABLES = StructField("tables", ArrayType(TABLE))
 
 # Small steps bound the memory in use and let the JVM work on one while the next is scanned.
 BYTES_PER_STEP = 4 * 1024 * 1024
+# Tags are paired in bulk until a pass finds fewer pairs than this for each tag.
+FEWEST_PAIRS = 1 / 16
 
 # The elements that never stay open: those without content, and those whose content is skipped.
 NEVER_OPEN = frozenset(
@@ -143,22 +145,25 @@ def _closing_pieces(tags: np.ndarray, page_starts: np.ndarray) -> np.ndarray:
     ``tags`` has a positive number for a start tag, its negative for the end tag of the same name,
     and 0 for a piece that leaves the nesting as it is.
     """
-    closing = np.arange(len(tags))
-    tags = np.append(tags, 0)
+    closing = np.arange(len(tags), dtype=np.int32)
+    tags = np.append(tags, np.int32(0))
     matters = tags != 0
     matters[page_starts] = True
     pending = np.flatnonzero(matters)
+    left = tags.take(pending)
 
     # A start tag directly before its end tag is a pair, whatever surrounds it. Taking such pairs
     # out, level by level, leaves little but the unclosed elements and the stray end tags.
     while True:
-        left = tags[pending]
-        pairs = np.flatnonzero((left[:-1] > 0) & (left[:-1] == -left[1:]))
-        if len(pairs) * 16 < len(pending):
+        is_pair = (left[:-1] > 0) & (left[:-1] == -left[1:])
+        pairs = np.flatnonzero(is_pair)
+        if len(pairs) < len(pending) * FEWEST_PAIRS:
             break
-        closing[pending[pairs]] = pending[pairs + 1]
-        pending = np.delete(pending, np.append(pairs, pairs + 1))
+        closing[pending.take(pairs)] = pending[1:].take(pairs)
+        unpaired = np.flatnonzero(~(np.append(is_pair, False) | np.append(False, is_pair)))
+        pending, left = pending.take(unpaired), left.take(unpaired)
 
+    # What is left goes through a stack. Here 0 starts a page, and so closes everything.
     open_elements, n_open = [], Counter()
     for at, tag in zip(pending.tolist(), left.tolist()):
         if tag > 0:
