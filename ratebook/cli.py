@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from ratebook.plans.catalog import QUERIES
 from ratebook.session import build_session
@@ -12,12 +14,14 @@ from ratebook.session import build_session
 LOG_FORMAT = "%(asctime)s | %(levelname)-8s | %(name)s | %(message)s"
 LOG_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
+Queries = Mapping[str, Callable[..., DataFrame]]
+
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Queries = QUERIES) -> argparse.ArgumentParser:
     """A parser for ``<query> [options]``."""
     parser = argparse.ArgumentParser("ratebook", description="Run a query or job by name.")
     subcommands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = subcommands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -38,10 +42,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Queries = QUERIES) -> None:
     """Run the query that the arguments name, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    query, save = QUERIES[options.pop("query")], options.pop("save")
+    options = vars(build_parser(queries).parse_args(arguments))
+    query, save = queries[options.pop("query")], options.pop("save")
     logging.basicConfig(format=LOG_FORMAT, datefmt=LOG_TIME_FORMAT)
     logging.getLogger("ratebook").setLevel(logging.INFO)
     result = query(build_session(), **options)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ratebook.balance import join_summary
 from ratebook.scratch import materialize
 
+# The more of the graph a task sees, the more it contracts, so tasks are sized by links.
+LINKS_PER_TASK = 500_000
 BATCHES_PER_CONTRACTION = 100
 
 
@@ -34,9 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(_contract(edges.where(F.col("low") < F.col("high")).distinct()))
+    edges = materialize(edges.where(F.col("low") < F.col("high")).distinct())
+    n_tasks = 1 + edges.count() // LINKS_PER_TASK
+    edges = materialize(_contract(edges, n_tasks))
     while not _only_stars(edges):
-        edges = materialize(_contract(_small_star(_large_star(edges))))
+        edges = materialize(_contract(_small_star(_large_star(edges)), n_tasks))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -58,18 +62,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Replace each bounded stretch of a partition's edges by stars that connect the same nodes."""
+def least_connected(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of ``n_nodes`` numbered nodes, the least that the two rows of ``pairs`` link it to.
+
+    Each pair's greater end is hooked to its lesser and the hooks are followed, until all ends meet.
+    """
+    least = np.arange(n_nodes)
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+        pairs = least[pairs]
+    return least
 
-    def least_connected(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
-        """Hook each pair's greater end to its lesser and follow the hooks, until all ends meet."""
-        least = np.arange(n_nodes)
-        while (pairs[0] != pairs[1]).any():
-            np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
-            while (least[least] != least).any():
-                least = least[least]
-            pairs = least[pairs]
-        return least
+
+def _contract(edges: DataFrame, n_tasks: int) -> DataFrame:
+    """Replace each bounded stretch of a partition's edges by stars that connect the same nodes."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, BATCHES_PER_CONTRACTION)):
@@ -79,7 +87,7 @@ def _contract(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(least != np.arange(len(nodes)))
             yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(least[leaves])})
 
-    return edges.mapInArrow(stars, edges.schema)
+    return edges.repartition(n_tasks).mapInArrow(stars, edges.schema)
 
 
 def _only_stars(edges: DataFrame) -> bool:
