@@ -72,11 +72,12 @@ def near_duplicate_groups(
     exact = _as_fraction(threshold)
     sets = settle(shingle_sets(documents, shingle_words, exact))
     dealt = _deal(_representatives(sets))
-    links = _copies(sets)
-    crowded = dealt.where(_is_crowded())
+    links, is_crowded = _copies(sets), F.col("parts") > CROWDED_BLOCKS
+    crowded = dealt.where(is_crowded)
     if crowded.count():
         chained = connected_components(_links(_chain_tiles(crowded), crowded, exact))
-        dealt, links = _deal(_regroup(dealt, chained)), links.union(chained)
+        dealt = dealt.where(~is_crowded).unionByName(_deal(_regroup(crowded, chained)))
+        links = links.union(chained)
     components = connected_components(links.union(_links(_tiles(dealt), dealt, exact)))
     return sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -106,14 +107,6 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _weight() -> Column:
-    return F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT))
-
-
-def _is_crowded() -> Column:
-    return F.col("parts") > CROWDED_BLOCKS
-
-
 def _family(key: str, is_linked: bool) -> Column:
     return F.struct(F.col(key).alias("key"), F.lit(is_linked).alias("is_linked"))
 
@@ -129,34 +122,33 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 def _representatives(sets: DataFrame) -> DataFrame:
     """Each distinct set that may be similar to another, under its least id, with its family."""
-    alike = (F.first(name).alias(name) for name in ("n_shingles", "shingles", "n_prefix", "anchor"))
+    alike = "n_shingles", "shingles", "n_prefix", "anchor", "weight"
     return (
         sets.where(F.isnotnull("copy"))
+        .withColumn("weight", F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT)))
         .groupBy("copy")
-        .agg(F.min("doc_id").alias("doc_id"), *alike)
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in alike))
         .withColumns({"family": _family("anchor", False), "chain_part": F.lit(None).cast("double")})
     )
 
 
 def _deal(sets: DataFrame) -> DataFrame:
     """Deal each family into ``parts`` blocks, and give each set the ``part`` that it is in."""
-    parts = F.least(F.count("*"), F.ceil(F.sum(_weight()) / BLOCK_SHINGLES))
+    parts = F.least(F.count("*"), F.ceil(F.sum("weight") / BLOCK_SHINGLES))
     sized = join_summary(sets, sets.groupBy("family").agg(parts.alias("parts")), ["family"])
     return settle(sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))))
 
 
-def _regroup(dealt: DataFrame, chained: DataFrame) -> DataFrame:
+def _regroup(crowded: DataFrame, chained: DataFrame) -> DataFrame:
     """Make each connected group that fills a block a family of its own, known to be linked."""
-    grouped = dealt.join(chained.toDF("doc_id", "group"), "doc_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
-    weights = grouped.groupBy("group").agg(F.sum(_weight()).alias("weight"))
-    large = weights.where(F.col("weight") > BLOCK_SHINGLES)
-    family = F.when(F.isnotnull("weight"), _family("group", True)).otherwise(F.col("family"))
-    chain_part = F.when(_is_crowded(), F.col("part").cast("double"))
-    return (
-        join_summary(grouped, large, ["group"], "left")
-        .withColumns({"family": family, "chain_part": chain_part})
-        .drop("group", "weight", "part", "parts")
+    grouped = crowded.join(chained.toDF("doc_id", "group"), "doc_id", "left")
+    grouped = settle(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+    sizes = grouped.groupBy("group").agg((F.sum("weight") > BLOCK_SHINGLES).alias("is_large"))
+    family = F.when(F.col("is_large"), _family("group", True)).otherwise(F.col("family"))
+    return settle(
+        join_summary(grouped, sizes, ["group"])
+        .withColumns({"family": family, "chain_part": F.col("part").cast("double")})
+        .drop("group", "is_large", "part", "parts")
     )
 
 
@@ -194,11 +186,13 @@ def _with_sets(tiles: DataFrame, dealt: DataFrame) -> DataFrame:
     member = F.struct("doc_id", "n_shingles", "shingles", "n_prefix", "anchor", "chain_part")
     blocks = dealt.groupBy(_block().alias("block")).agg(F.collect_list(member))
     left_sets = F.when(F.col("left") != F.col("right"), F.col("left_sets")).otherwise(F.array())
-    tiles = join_summary(tiles, blocks.toDF("left", "left_sets"), ["left"])
-    tiles = tiles.select("right", left_sets.alias("left_sets"))
-    tiles = join_summary(tiles, blocks.toDF("right", "right_sets"), ["right"])
-    sets = F.concat("left_sets", "right_sets")
-    return tiles.select(sets.alias("sets"), F.size("left_sets").alias("n_left"))
+    # Both joins meet the blocks where they were gathered, so only the tiles move.
+    return (
+        tiles.join(blocks.toDF("left", "left_sets"), "left")
+        .select("right", left_sets.alias("left_sets"))
+        .join(blocks.toDF("right", "sets"), "right")
+        .select(F.concat("left_sets", "sets").alias("sets"), F.size("left_sets").alias("n_left"))
+    )
 
 
 def _links(tiles: DataFrame, dealt: DataFrame, threshold: Fraction) -> DataFrame:
