@@ -1,6 +1,7 @@
 """Documents as pieces of token ids, ready to be packed."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratebook.llm.arrays import as_lists, list_lengths, offsets_of, owners, ranges
+from ratebook.llm.arrays import as_lists, offsets_of, owners, ranges
 from ratebook.llm.words import split_words, text_sizes, text_steps
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -20,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The most words whose ids a task remembers. They take about 100 MB.
 REMEMBERED_WORDS = 600_000
-TEXTS_PER_CALL = 2_000
+WORDS_PER_CALL = 500
 
 
 def tokenize_pieces(
@@ -37,52 +38,73 @@ def tokenize_pieces(
     on its own, whether or not its id is null or repeated. Other columns are ignored.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; executors need no copy. Set
-    ``by_word`` for a tokenizer that drops white space and never merges across it. Each distinct
-    word is then tokenized once per task, which gives the same ids several times faster.
+    ``by_word`` for a BPE tokenizer that drops white space, parts letters from punctuation and marks
+    the ends of words. Each distinct word is then tokenized once per task, which gives the same ids
+    several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
+        encoder = None
         for batch in batches:
-            encode = encode or _encoder(Tokenizer.from_str(definition), by_word)
+            encoder = encoder or (_WordEncoder if by_word else _Encoder)(definition)
             for step in text_steps(batch["text"]):
-                ids = pc.binary_join_element_wise(encode(batch["text"][step]), end, b"")
+                ids = pc.binary_join_element_wise(encoder.encode(batch["text"][step]), end, b"")
                 yield _cut(batch["doc_id"][step], ids, capacity)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECES)
 
 
-def _encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to the bytes of their ids."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known: dict[bytes, bytes] = {}
-
-    def encode(texts: list[bytes]) -> pa.Array:
-        """Encode texts as the separate words of one input, which keeps to the task's own core."""
-        counts, ids = [np.zeros(0, np.int64)], []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + TEXTS_PER_CALL]]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-            ids.append(np.array(encoding.ids, ID_TYPE).tobytes())
-        return _as_binaries(np.concatenate(counts), b"".join(ids))
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return encode(texts.cast(pa.binary()).fill_null(b"").to_pylist())
-
-    def encode_by_word(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words.vocabulary if word not in known]
-        known.update(zip(new, encode(new).to_numpy(zero_copy_only=False)))
-        ids = pa.array([known[word] for word in words.vocabulary], pa.binary())
+class _Encoder:
+    """Turns texts into the bytes of their ids, one input at a time to keep to the task's core."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+        ids = [self._ids(text.decode(errors="replace")).tobytes() for text in raw]
+        return pa.array(ids, pa.binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+
+class _WordEncoder(_Encoder):
+    """Remembers the ids of the words that it has met."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[vocabulary[token] for token in vocabulary if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = split_words(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"))
+        distinct = b" ".join([*words.vocabulary, b""]).decode(errors="replace").split(" ")[:-1]
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        new = list(filterfalse(self._known.__contains__, distinct))
+        plain = list(filter(str.isalpha, new))
+        for start in range(0, len(plain), WORDS_PER_CALL):
+            self._learn_together(plain[start : start + WORDS_PER_CALL])
+        for word in filterfalse(self._known.__contains__, new):
+            self._known[word] = self._ids(word).tobytes()
+        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary())
         return pc.binary_join(as_lists(words.counts, ids.take(words.code)), b"")
 
-    return encode_by_word if by_word else encode_whole
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words of letters in one call. Each has an end, so as many ends mean one each."""
+        ids = self._ids(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) == len(words):
+            each = _as_binaries(np.diff(ends, prepend=-1), ids.tobytes())
+            self._known.update(zip(words, each.to_numpy(zero_copy_only=False)))
 
 
 def _as_binaries(n_ids: np.ndarray, data: bytes) -> pa.Array:
