@@ -1,7 +1,6 @@
 """Documents as pieces of token ids, ready to be packed."""
 
-from collections.abc import Iterator
-from itertools import filterfalse
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -11,18 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratebook.llm.arrays import as_lists, offsets_of, owners, ranges
-from ratebook.llm.words import split_words, text_sizes, text_steps
+from ratebook.llm.arrays import as_lists, list_lengths, offsets_of, owners, ranges, steps
+from ratebook.llm.words import text_sizes, text_steps
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # Token ids are stored end to end as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The most words whose ids a task remembers. They take about 100 MB.
-REMEMBERED_WORDS = 600_000
+# The text whose distinct words are tokenized together. More of it means fewer repeats.
+VOCABULARY_BYTES = 32 * 1024 * 1024
 WORDS_PER_CALL = 500
 
+# A space between these changes no id, and makes "end" and "end." one word.
+LETTER_AND_PUNCTUATION = "([A-Za-zÀ-ÖØ-öø-ÿ])([!#$%&*,.:;?])"
+
 
 def tokenize_pieces(
     documents: DataFrame,
@@ -39,72 +41,76 @@ def tokenize_pieces(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; executors need no copy. Set
     ``by_word`` for a BPE tokenizer that drops white space, parts letters from punctuation and marks
-    the ends of words. Each distinct word is then tokenized once per task, which gives the same ids
-    several times faster.
+    the ends of words. Each distinct word of many texts is then tokenized once, which gives the same
+    ids several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or (_WordEncoder if by_word else _Encoder)(definition)
-            for step in text_steps(batch["text"]):
-                ids = pc.binary_join_element_wise(encoder.encode(batch["text"][step]), end, b"")
-                yield _cut(batch["doc_id"][step], ids, capacity)
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECES)
-
-
-class _Encoder:
-    """Turns texts into the bytes of their ids, one input at a time to keep to the task's core."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        ids = [self._ids(text.decode(errors="replace")).tobytes() for text in raw]
-        return pa.array(ids, pa.binary())
-
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-
-class _WordEncoder(_Encoder):
-    """Remembers the ids of the words that it has met."""
-
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[vocabulary[token] for token in vocabulary if token.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        words = split_words(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"))
-        distinct = b" ".join([*words.vocabulary, b""]).decode(errors="replace").split(" ")[:-1]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = list(filterfalse(self._known.__contains__, distinct))
-        plain = list(filter(str.isalpha, new))
-        for start in range(0, len(plain), WORDS_PER_CALL):
-            self._learn_together(plain[start : start + WORDS_PER_CALL])
-        for word in filterfalse(self._known.__contains__, new):
-            self._known[word] = self._ids(word).tobytes()
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary())
-        return pc.binary_join(as_lists(words.counts, ids.take(words.code)), b"")
-
-    def _learn_together(self, words: list[str]) -> None:
-        """Encode words of letters in one call. Each has an end, so as many ends mean one each."""
-        ids = self._ids(" ".join(words))
-        ends = np.flatnonzero(self._ends_word[ids])
-        if len(ends) == len(words):
-            each = _as_binaries(np.diff(ends, prepend=-1), ids.tobytes())
-            self._known.update(zip(words, each.to_numpy(zero_copy_only=False)))
+            tokenizer = Tokenizer.from_str(definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            for part in steps(text_sizes(batch["text"]), VOCABULARY_BYTES):
+                doc_ids, texts = batch[part].columns
+                encode = (_word_encoder if by_word else _text_encoder)(tokenizer, texts)
+                for step in text_steps(texts):
+                    ids = pc.binary_join_element_wise(encode(step), end, b"")
+                    yield _cut(doc_ids[step], ids, capacity)
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(tokenize, PIECES)
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    """One input at a time keeps the tokenizer to the task's own core."""
+    [found] = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    return np.array(found.ids, ID_TYPE)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return pa.array([_ids(tokenizer, text).tobytes() for text in raw], pa.binary())
+
+
+def _text_encoder(tokenizer: Tokenizer, texts: pa.Array) -> Callable[[slice], pa.Array]:
+    """A function from a slice of the texts to the bytes of their ids."""
+    return lambda step: _encode_each(tokenizer, texts[step])
+
+
+def _word_encoder(tokenizer: Tokenizer, texts: pa.Array) -> Callable[[slice], pa.Array]:
+    """The same, putting each text's ids together from those of its words."""
+    parted = pc.replace_substring_regex(texts.fill_null(""), LETTER_AND_PUNCTUATION, r"\1 \2")
+    parted = pc.ascii_split_whitespace(parted)
+    words = parted.flatten().dictionary_encode()
+    is_plain = pc.utf8_is_alpha(words.dictionary)
+    plain, others = words.dictionary.filter(is_plain), words.dictionary.filter(pc.invert(is_plain))
+    ids = pa.concat_arrays([_encode_each(tokenizer, others), *_encode_plain(tokenizer, plain)])
+    ids = ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
+    codes = as_lists(list_lengths(parted), words.indices)
+
+    def encode(step: slice) -> pa.Array:
+        some = codes[step]
+        return pc.binary_join(as_lists(list_lengths(some), ids.take(some.flatten())), b"")
+
+    return encode
+
+
+def _encode_plain(tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
+    """Encode words of letters many to a call, and tell them apart by their last tokens."""
+    vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    for start in range(0, len(words), WORDS_PER_CALL):
+        some = words[start : start + WORDS_PER_CALL].cast(pa.binary())
+        ids = _ids(tokenizer, b" ".join(some.to_numpy(zero_copy_only=False)))
+        ends = np.flatnonzero(ends_word[ids])
+        # Every word has an end, so as many ends as words means one each.
+        if len(ends) == len(some):
+            yield _as_binaries(np.diff(ends, prepend=-1), ids.tobytes())
+        else:
+            yield _encode_each(tokenizer, some)
 
 
 def _as_binaries(n_ids: np.ndarray, data: bytes) -> pa.Array:
