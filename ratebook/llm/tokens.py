@@ -81,14 +81,18 @@ def _text_encoder(tokenizer: Tokenizer, texts: pa.Array) -> Callable[[slice], pa
 
 def _word_encoder(tokenizer: Tokenizer, texts: pa.Array) -> Callable[[slice], pa.Array]:
     """The same, putting each text's ids together from those of its words."""
-    parted = pc.replace_substring_regex(texts.fill_null(""), LETTER_AND_PUNCTUATION, r"\1 \2")
-    parted = pc.ascii_split_whitespace(parted)
-    words = parted.flatten().dictionary_encode()
+    counts, chunks = [], []
+    for step in text_steps(texts):
+        parted = pc.replace_substring_regex(texts[step], LETTER_AND_PUNCTUATION, r"\1 \2")
+        by_text = pc.ascii_split_whitespace(parted)
+        counts.append(list_lengths(by_text))
+        chunks.append(by_text.flatten().dictionary_encode())
+    words = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
     is_plain = pc.utf8_is_alpha(words.dictionary)
     plain, others = words.dictionary.filter(is_plain), words.dictionary.filter(pc.invert(is_plain))
     ids = pa.concat_arrays([_encode_each(tokenizer, others), *_encode_plain(tokenizer, plain)])
     ids = ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
-    codes = as_lists(list_lengths(parted), words.indices)
+    codes = as_lists(np.concatenate(counts), words.indices)
 
     def encode(step: slice) -> pa.Array:
         some = codes[step]
