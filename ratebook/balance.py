@@ -56,6 +56,23 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of the large rows that share numeric keys, shuffling only those that have a copy.
+
+    The repeated keys are found from the key columns alone. If they are too many to broadcast, all
+    rows are shuffled after all.
+    """
+    counts = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    repeated = counts.select(*keys).limit(BROADCAST_KEYS + 1).toArrow()
+    if len(repeated) > BROADCAST_KEYS:
+        return rows.dropDuplicates(list(keys))
+    if len(repeated) == 0:
+        return rows
+    repeated = F.broadcast(rows.sparkSession.createDataFrame(repeated))
+    copied = rows.join(repeated, list(keys), "left_semi").dropDuplicates(list(keys))
+    return rows.join(repeated, list(keys), "left_anti").union(copied).select(*rows.columns)
+
+
 class KeySet:
     """The distinct keys of a change, for picking rows out of a table that may be far larger.
 

@@ -3,14 +3,17 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.bulletins import extract_pages, rejected_pages, target_rows
+from ratebook.operators.bulletins import extract_pages, extract_rows, rejected_pages, target_rows
 from ratebook.scratch import materialize
 from ratebook.sources.saved_pages import read_saved_pages
 from ratebook.targets import TARGETS, RateTables
 
+BAD_NAME = "bad_file_name"
+
 
 class Extraction(NamedTuple):
     """The extracted ``pages``, one row each, and both tables of ``rates`` as read back."""
@@ -23,7 +26,11 @@ def write_extracted(
     pages: DataFrame, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT
 ) -> Extraction:
     """Scan pages once and write ``extracted_<name>`` for both targets, and ``rejected_pages``."""
-    extracted = materialize(extract_pages(pages, layout, keep_rejected_html=True))
+    return _write(extract_pages(pages, layout, keep_rejected_html=True), warehouse)
+
+
+def _write(extracted: DataFrame, warehouse: Warehouse) -> Extraction:
+    extracted = materialize(extracted)
     rates = {f"extracted_{target.name}": target_rows(extracted, target) for target in TARGETS}
     written = warehouse.publish(rates | {"rejected_pages": rejected_pages(extracted)})
     return Extraction(extracted, dict(zip(TARGETS, written)))
@@ -32,8 +39,17 @@ def write_extracted(
 def ingest_saved_pages(
     folder: str, warehouse: Warehouse, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Decode and extract a folder tree of saved raw pages, and report on each file."""
-    extracted = write_extracted(read_saved_pages(warehouse.spark, folder), warehouse, layout).pages
+    """Decode and extract a folder tree of saved raw pages, and report on each file.
+
+    Every ``.html`` file counts, even if another has its ids. One whose path gives no ids is
+    rejected as ``BAD_NAME``, and lies in the quarantine under that path.
+    """
+    is_named = F.isnotnull("page_id") & F.isnotnull("source_id")
+    files = read_saved_pages(warehouse.spark, folder)
+    pages = files.withColumn("html", F.when(is_named, F.col("html")))
+    reason = F.when(is_named, F.col("reason")).otherwise(BAD_NAME)
+    judged = extract_rows(pages, layout, keep_rejected_html=True).withColumn("reason", reason)
+    extracted = _write(judged, warehouse).pages
     counts = [target.row_count for target in TARGETS]
     return extracted.select(
         "page_id", "source_id", "n_bytes", "charset", "reason", "periodo", *counts

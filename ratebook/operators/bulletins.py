@@ -206,7 +206,14 @@ def read_rates(found: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
 def extract_pages(
     pages: DataFrame, layout: Layout = STANDARD_LAYOUT, keep_rejected_html: bool = False
 ) -> DataFrame:
-    """Extract every page once, as one row with the columns that :func:`read_rates` adds.
+    """:func:`extract_rows`, keeping one of the identical rows that share a ``page_id``."""
+    return extract_rows(pages, layout, keep_rejected_html).dropDuplicates(["page_id"])
+
+
+def extract_rows(
+    pages: DataFrame, layout: Layout = STANDARD_LAYOUT, keep_rejected_html: bool = False
+) -> DataFrame:
+    """Extract the page in every row, as one row with the columns that :func:`read_rates` adds.
 
     The columns of ``pages`` other than ``html`` pass through. With ``keep_rejected_html``,
     rejected pages keep their ``html`` for the quarantine.
@@ -214,7 +221,7 @@ def extract_pages(
     extracted = read_rates(find_rate_records(pages, layout, keep_rejected_html), layout)
     if keep_rejected_html:
         extracted = extracted.withColumn("html", F.when(F.isnotnull("reason"), F.col("html")))
-    return extracted.drop(*RECORD_COLUMNS).dropDuplicates(["page_id"])
+    return extracted.drop(*RECORD_COLUMNS)
 
 
 def rejected_pages(extracted: DataFrame) -> DataFrame:

@@ -5,34 +5,37 @@ that gives the cells a meaning happens afterwards in Spark expressions.
 
 The scan cuts pages into *pieces*, each one tag or comment with the text that follows it, and finds
 the piece that closes each element. Whatever an element holds is then a stretch of pieces.
+
+Nested cells repeat each other's text, and nested tables each other's cells, so a small page can
+stand for gigabytes. Every piece and cell is therefore kept once, and text is copied only for the
+cells that are asked for, a bounded amount at a time.
 """
 
 import re
 import string
-import sys
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from ratebook.balance import spread
 
-# Send this module's code along with each task, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TABLE = StructType([StructField(name, ArrayType(StringType())) for name in ("colspans", "texts")])
 TABLES = StructField("tables", ArrayType(TABLE))
+SPANS = StructField("spans", ArrayType(StringType()))
+CELLS = "page_id bigint, table_idx int, cell_idx int, colspan string, cell_text string"
 
 # Small steps bound the memory in use and let the JVM work on one while the next is scanned.
 BYTES_PER_STEP = 4 * 1024 * 1024
+# What a cell takes in a step besides its text.
+CELL_BYTES = 32
 # Tags are paired in bulk until a pass finds fewer pairs than this for each tag.
 FEWEST_PAIRS = 1 / 16
 
@@ -178,54 +181,124 @@ def _closing_pieces(tags: np.ndarray, page_starts: np.ndarray) -> np.ndarray:
     return closing
 
 
-def _inner_texts(pieces: _Pieces, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts of each stretch of pieces, with references resolved, stripped and joined."""
-    texts = pieces.texts.cast(pa.large_string())
-    is_escaped = pc.match_substring(texts, "&")
-    resolved = _map_distinct(unescape, texts.filter(is_escaped), texts.type)
-    plain = pc.utf8_trim_whitespace(pc.replace_with_mask(texts, is_escaped, resolved))
-
-    # Arrow keeps strings end to end, so a stretch of them is already joined.
-    _, offsets, data = plain.take(pieces.ids).buffers()
-    first, last = (np.frombuffer(offsets, np.int64)[bound] for bound in (starts, ends))
-    joined = pa.LargeListViewArray.from_arrays(first, last - first, np.frombuffer(data, np.uint8))
-    return _cut(pa.py_buffer(joined.flatten().to_numpy()), _offsets(last - first)).cast(pa.string())
-
-
-def _scan_pages(html: pa.Array) -> pa.Array:
-    """The ``TABLES`` of each page."""
-    pieces = _split_pages(html)
-    names, opens, closes, colspans = _map_distinct(_read_tag, pieces.markups, _TAG_TYPE).flatten()
-    name_numbers = np.array(names.dictionary_encode().indices) + 1
-    tags = name_numbers * np.subtract(opens, closes, dtype=np.int32)
-    closing = _closing_pieces(tags[pieces.ids], pieces.page_starts)
-
-    def start_tags(name: str) -> np.ndarray:
-        return np.flatnonzero(np.array(pc.and_(opens, pc.equal(names, name)))[pieces.ids])
-
-    tables, tds = start_tags("table"), start_tags("td")
-    first_td = tds.searchsorted(tables)
-    n_cells = tds.searchsorted(closing[tables]) - first_td
-    offsets = _offsets(n_cells)
-    cells = tds[np.arange(offsets[-1]) + np.repeat(first_td - offsets[:-1], n_cells)]
-
-    by_cell = colspans.take(pieces.ids[cells]), _inner_texts(pieces, cells, closing[cells])
-    by_table = [pa.ListArray.from_arrays(offsets, values) for values in by_cell]
-    return pa.ListArray.from_arrays(
-        tables.searchsorted(pieces.page_starts),
-        pa.StructArray.from_arrays(by_table, TABLE.names),
-        mask=html.is_null(),
-    )
-
-
-def _in_steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into stretches of whole pages, of about ``BYTES_PER_STEP`` each."""
-    step = np.cumsum(pc.binary_length(batch["html"]).fill_null(0)) // BYTES_PER_STEP
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    offsets = _offsets(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def _steps(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut rows into stretches of about ``BYTES_PER_STEP`` each, or of one row if that is more."""
+    step = _offsets(sizes)[:-1] // BYTES_PER_STEP
     _, starts, lengths = np.unique(step, return_index=True, return_counts=True)
-    return map(batch.slice, starts, lengths)
+    return map(slice, starts.tolist(), (starts + lengths).tolist())
 
 
-def find_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
+class _Scan:
+    """The tables and ``td`` elements of some pages, each numbered through in document order.
+
+    Attributes:
+        page: each table's page.
+        table_idx: its number within that page.
+        first_td: the first ``td`` inside it.
+        n_cells: how many are inside it.
+        colspans: each ``td``'s column span.
+        text_sizes: the bytes in its text.
+    """
+
+    def __init__(self, html: pa.Array) -> None:
+        pieces = _split_pages(html)
+        read = _map_distinct(_read_tag, pieces.markups, _TAG_TYPE)
+        names, opens, closes, colspans = read.flatten()
+        name_numbers = np.array(names.dictionary_encode().indices) + 1
+        tags = name_numbers * np.subtract(opens, closes, dtype=np.int32)
+        closing = _closing_pieces(tags[pieces.ids], pieces.page_starts)
+
+        def start_tags(name: str) -> np.ndarray:
+            return np.flatnonzero(np.array(pc.and_(opens, pc.equal(names, name)))[pieces.ids])
+
+        tables, tds = start_tags("table"), start_tags("td")
+        self._is_null, self._page_tables = html.is_null(), tables.searchsorted(pieces.page_starts)
+        self._page_tds = tds.searchsorted(pieces.page_starts)
+        self.page = np.repeat(np.arange(len(html)), np.diff(self._page_tables))
+        self.table_idx = np.arange(len(tables)) - self._page_tables[self.page]
+        self.first_td = tds.searchsorted(tables)
+        self.n_cells = tds.searchsorted(closing[tables]) - self.first_td
+        self.colspans = colspans.take(pieces.ids[tds])
+
+        texts = pieces.texts.cast(pa.large_string())
+        is_escaped = pc.match_substring(texts, "&")
+        resolved = _map_distinct(unescape, texts.filter(is_escaped), texts.type)
+        plain = pc.utf8_trim_whitespace(pc.replace_with_mask(texts, is_escaped, resolved))
+        # Arrow keeps strings end to end, so a stretch of them is already joined.
+        _, offsets, data = plain.take(pieces.ids).buffers()
+        self._text, offsets = np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64)
+        self._text_starts, self.text_sizes = offsets[tds], offsets[closing[tds]] - offsets[tds]
+
+    def texts(self, tds: np.ndarray) -> pa.Array:
+        """The text of each of some cells: its pieces resolved, stripped and joined."""
+        sizes = self.text_sizes[tds]
+        views = pa.LargeListViewArray.from_arrays(self._text_starts[tds], sizes, self._text)
+        return _cut(pa.py_buffer(views.flatten().to_numpy()), _offsets(sizes)).cast(pa.string())
+
+    def spans(self) -> pa.Array:
+        """For each page, the column span of each cell in a table that has one."""
+        n_tds = len(self.colspans)
+        opened, closed = self.first_td, self.first_td + self.n_cells
+        change = np.bincount(opened, minlength=n_tds + 1) - np.bincount(closed, minlength=n_tds + 1)
+        tds = np.flatnonzero((change.cumsum()[:-1] > 0) & np.array(self.colspans.is_valid()))
+        return pa.ListArray.from_arrays(tds.searchsorted(self._page_tds), self.colspans.take(tds))
+
+    def narrow_to_records(self, table_indexes: Sequence[int]) -> None:
+        """Empty all other tables, and drop the cells ahead of a table's first column span."""
+        spanning = np.append(np.flatnonzero(self.colspans.is_valid()), len(self.colspans))
+        ends = self.first_td + self.n_cells
+        self.first_td = np.minimum(spanning[spanning.searchsorted(self.first_td)], ends)
+        self.n_cells = (ends - self.first_td) * np.isin(self.table_idx, table_indexes)
+
+    def tables(self) -> Iterator[tuple[slice, pa.Array]]:
+        """Stretches of pages with their ``TABLES``, cut by the size of these."""
+        before = _offsets(self.text_sizes + CELL_BYTES)
+        table_sizes = before[self.first_td + self.n_cells] - before[self.first_td]
+        for pages in _steps(np.diff(_offsets(table_sizes)[self._page_tables])):
+            bounds = self._page_tables[pages.start : pages.stop + 1]
+            n_cells = self.n_cells[bounds[0] : bounds[-1]]
+            tds = _ranges(self.first_td[bounds[0] : bounds[-1]], n_cells)
+            by_cell = self.colspans.take(tds), self.texts(tds)
+            by_table = [pa.ListArray.from_arrays(_offsets(n_cells), values) for values in by_cell]
+            tables = pa.StructArray.from_arrays(by_table, TABLE.names)
+            is_null = pa.concat_arrays([self._is_null[pages]])
+            yield pages, pa.ListArray.from_arrays(bounds - bounds[0], tables, mask=is_null)
+
+    def cells(self, page_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+        """``CELLS`` rows, in batches cut by their own size."""
+        for tables in _steps(self.n_cells * CELL_BYTES):
+            tds = _ranges(self.first_td[tables], self.n_cells[tables])
+            table_of = np.repeat(np.arange(tables.start, tables.stop), self.n_cells[tables])
+            for step in _steps(self.text_sizes[tds] + CELL_BYTES):
+                table, td = table_of[step], tds[step]
+                columns = {
+                    "page_id": page_ids.take(self.page[table]),
+                    "table_idx": self.table_idx[table].astype(np.int32),
+                    "cell_idx": (td - self.first_td[table]).astype(np.int32),
+                    "colspan": self.colspans.take(td),
+                    "cell_text": self.texts(td),
+                }
+                yield pa.record_batch(columns)
+
+
+def _scans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Scan]]:
+    for batch in batches:
+        for step in _steps(pc.binary_length(batch["html"]).fill_null(0).to_numpy()):
+            yield batch[step], _Scan(batch["html"][step])
+
+
+def _well_formed(pages: DataFrame) -> DataFrame:
+    return spread(pages).withColumn("html", F.make_valid_utf8("html"))
+
+
+def find_tables(
+    pages: DataFrame, keep_html: bool = False, records_of: Sequence[int] | None = None
+) -> DataFrame:
     """Replace ``html`` by ``tables``: each table's ``colspans`` and ``texts``, in document order.
 
     These two arrays have an entry for each ``td`` anywhere inside the table, so the cells of a
@@ -234,15 +307,35 @@ def find_tables(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     with everything inside it, and nothing closes otherwise. Comments, scripts and styles are
     skipped. Null html gives null tables.
 
+    With ``records_of``, only the tables at those positions get cells, from the first with a column
+    span on. What the rest of a page holds then costs nothing, and ``spans`` is added: the column
+    spans of all its cells.
+
     All other columns pass through. Spark cannot prune or filter across this step, so do that first.
     """
     kept = [field for field in pages.schema if keep_html or field.name != "html"]
     kept_names = [field.name for field in kept]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for step in _in_steps(batch):
-                yield step.select(kept_names).append_column(TABLES.name, _scan_pages(step["html"]))
+    def add_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, scan in _scans(batches):
+            rows = rows.select(kept_names)
+            if records_of:
+                rows = rows.append_column(SPANS.name, scan.spans())
+                scan.narrow_to_records(records_of)
+            for step, tables in scan.tables():
+                yield rows[step].append_column(TABLES.name, tables)
+
+    added = [SPANS, TABLES] if records_of else [TABLES]
+    return _well_formed(pages).mapInArrow(add_tables, StructType([*kept, *added]))
+
+
+def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``CELLS`` of batches of ``page_id`` and ``html``."""
+    for rows, scan in _scans(batches):
+        yield from scan.cells(rows["page_id"])
+
 
-    well_formed = spread(pages).withColumn("html", F.make_valid_utf8("html"))
-    return well_formed.mapInArrow(scan, StructType([*kept, TABLES]))
+def find_cells(pages: DataFrame) -> DataFrame:
+    """The cells that :func:`find_tables` finds, one row each, however many a page has."""
+    chosen = pages.select(F.col("page_id").cast("bigint"), "html")
+    return _well_formed(chosen).mapInArrow(list_cells, CELLS)

@@ -10,11 +10,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.balance import drop_copies
 from ratebook.functions.arrays import let, map_runs, stretch
 from ratebook.functions.numbers import read_number
 from ratebook.functions.text import WHITE_SPACE, clean_text
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.html_tables import find_tables
+from ratebook.operators.html_tables import find_cells, find_tables
 from ratebook.scratch import materialize
 
 WHOLE_NUMBER = rf"\A[{WHITE_SPACE}]*+([+-]?[0-9]++)[{WHITE_SPACE}]*+\z"
@@ -28,9 +29,9 @@ def once_per_page(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return pages.select("page_id", *columns).dropDuplicates(["page_id"])
 
 
-def has_bad_colspan(tables: Column) -> Column:
-    """Whether any cell of a page has a column span that is neither empty nor a whole number."""
-    spans = F.array_distinct(F.flatten(tables["colspans"]))
+def has_bad_colspan(colspans: Column) -> Column:
+    """Whether any of a page's column spans is neither empty nor a whole number."""
+    spans = F.array_distinct(colspans)
     return F.exists(spans, lambda span: span.isNotNull() & (span != "") & ~span.rlike(WHOLE_NUMBER))
 
 
@@ -66,7 +67,8 @@ def _records_of(layout: Layout, *table_indexes: int) -> Column:
     """The records of the given tables of a page, or of all. Null if a column span is bad."""
     chosen = F.array(*(F.get("tables", at) for at in table_indexes)) if table_indexes else "tables"
     records = F.transform(chosen, lambda table: segment_cells(table, layout))
-    return F.when(~has_bad_colspan(F.col("tables")), records)
+    colspans = F.col("spans") if table_indexes else F.flatten("tables.colspans")
+    return F.when(~has_bad_colspan(colspans), records)
 
 
 def find_records(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -85,25 +87,19 @@ def find_rate_records(
     They are ``maximum`` and ``reference``, each null where the table is missing. Both are null
     unless the page is ``readable``: that is false with a bad column span and null without html.
     """
-    both = F.col("both")
+    both, indexes = F.col("both"), (layout.maximum_table, layout.reference_table)
     readable = F.when(F.isnotnull("tables"), both.isNotNull())
     return (
-        find_tables(pages, keep_html)
-        .withColumn("both", _records_of(layout, layout.maximum_table, layout.reference_table))
+        find_tables(pages, keep_html, records_of=indexes)
+        .withColumn("both", _records_of(layout, *indexes))
         .withColumns({"readable": readable, "maximum": both[0], "reference": both[1]})
-        .drop("tables", "both")
+        .drop("spans", "tables", "both")
     )
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
     """One row per table and cell, numbered from 0 in document order."""
-    return (
-        once_per_page(find_tables(pages.select("page_id", "html")), "tables")
-        .select("page_id", F.posexplode("tables").alias("table_idx", "table"))
-        .select("*", F.posexplode("table.colspans").alias("cell_idx", "colspan"))
-        .withColumn("cell_text", F.get("table.texts", "cell_idx"))
-        .drop("table")
-    )
+    return find_cells(drop_copies(pages.select("page_id", "html"), ["page_id"]))
 
 
 def cell_numbers(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
@@ -196,3 +192,14 @@ def as_value_columns(widened: DataFrame, width: int | None = None) -> DataFrame:
         width = widened.agg(F.max("width")).first()[0] or 0
     values = [F.get("valores", index).alias(f"valor{index + 1}") for index in range(width)]
     return widened.select("page_id", "table_idx", "row_idx", "concepto", *values)
+
+
+def value_columns_by_width(widened: DataFrame) -> dict[int, DataFrame]:
+    """:func:`as_value_columns` for each power of two that the width of some table rounds up to.
+
+    One very wide table thus adds columns to no record but its own, and no value is cut off.
+    """
+    rounded = F.pow(F.lit(2), F.ceil(F.log2(F.greatest("width", F.lit(1))))).cast("int")
+    sized = materialize(widened.withColumn("n_columns", rounded))
+    widths = {1, *(width for [width] in sized.select("n_columns").distinct().collect())}
+    return {n: as_value_columns(sized.where(F.col("n_columns") == n), n) for n in sorted(widths)}

@@ -1,6 +1,9 @@
 """Queries for each step from a page's markup to its rates."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratebook.jobs.extract import write_extracted
 from ratebook.jobs.warehouse import Warehouse
@@ -39,6 +42,16 @@ def record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.as_value_columns(widen_records(spark, data_dir))
 
 
+def export_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the records as rectangular tables by width, ``records_<N>``, and list what went where."""
+    exports = records.value_columns_by_width(widen_records(spark, data_dir))
+    named = {f"records_{width}": rows for width, rows in exports.items()}
+    written = zip(named, Warehouse.at(spark, output_dir).publish(named))
+    places = (rows.select("page_id", "table_idx", F.lit(to).alias("export")) for to, rows in written)
+    tables = reduce(DataFrame.union, places).groupBy("page_id", "table_idx", "export")
+    return tables.agg(F.count("*").alias("n_records"))
+
+
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record label, and the form in which it is joined and stored."""
     return records.record_labels(inputs.pages(spark, data_dir))

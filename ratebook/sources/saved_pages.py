@@ -10,16 +10,16 @@ FILE_NAME = r"/(-?[0-9]+)/(-?[0-9]+)\.html\z"
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read and decode the pages saved anywhere under a folder. Files named otherwise are not pages.
+    """Read and decode every ``.html`` file under a folder. Ids that a path lacks are null.
 
     A file's path is the page's ``url`` and its modification time is ``fetched_at``. Its
     ``n_bytes`` and ``charset`` come along.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.html")
     path, content = F.col("path"), F.col("content")
-    return pack_small_files(files.where(path.rlike(FILE_NAME))).select(
-        F.regexp_extract(path, FILE_NAME, 2).cast("bigint").alias("page_id"),
-        F.regexp_extract(path, FILE_NAME, 1).cast("bigint").alias("source_id"),
+    return pack_small_files(files).select(
+        F.regexp_extract(path, FILE_NAME, 2).try_cast("bigint").alias("page_id"),
+        F.regexp_extract(path, FILE_NAME, 1).try_cast("bigint").alias("source_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         path.alias("url"),
         F.col("length").alias("n_bytes"),
