@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions import summary_lines
 from ratebook.functions.periods import TIME_PATTERN, parse_time
-from ratebook.operators.ordered import BLOCK, with_earlier
 
 # A log entry begins "time | level | logger | message".
 SEPARATOR = r" \| "
@@ -46,9 +45,8 @@ def reported_figures(lines: DataFrame) -> DataFrame:
 
 def last_lines(lines: DataFrame, n_lines: int = CRASH_LINES) -> DataFrame:
     """Each run's last lines. Every task drops its surplus first, so a long run is not gathered."""
-    place = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("line_no")))
-    placed = distinct_lines(lines).withColumn("place", place)
-    return placed.where(F.col("place") <= n_lines).drop("place")
+    place = F.dense_rank().over(Window.partitionBy("run_id").orderBy(F.desc("line_no")))
+    return distinct_lines(lines.withColumn("place", place).where(F.col("place") <= n_lines))
 
 
 def _run_endings(runs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -85,34 +83,55 @@ def status_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
     return _run_endings(runs, lines).select("run_id", "source_id", *fields)
 
 
-def log_entries(lines: DataFrame) -> DataFrame:
-    """Parse lines into entries. Call traces and printed tables join the entry before them."""
+def _entry_parts(lines: DataFrame) -> DataFrame:
+    """The part of each entry that lies in one block of a run's lines, as one ``line_text``.
+
+    ``head`` is null for lines ahead of a block's first head. Those, and a block's last entry, may
+    belong with other blocks, and so are ``at_edge``. All of this takes one shuffle.
+    """
     text, line_no = F.col("line_text"), F.col("line_no")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-    marked = distinct_lines(lines).withColumns(
-        {
-            "line_text": F.coalesce(without_return, text, F.lit("")),
-            "own_head": F.when(text.rlike(ENTRY_HEAD), line_no),
-            BLOCK: F.floor(line_no / LINES_PER_BLOCK),
-        }
+    block = Window.partitionBy("run_id", "block")
+    head = F.max(F.when(text.rlike(ENTRY_HEAD), line_no)).over(block.orderBy(line_no))
+    return (
+        lines.select("run_id", F.floor(line_no / LINES_PER_BLOCK).alias("block"), line_no, text)
+        .repartition("run_id", "block")
+        .distinct()
+        .withColumn("head", head)
+        .withColumn("line_text", F.coalesce(without_return, text, F.lit("")))
+        .groupBy("run_id", "block", "head")
+        .agg(*_joined_lines(F.lit(1)))
+        .withColumn("at_edge", F.isnull("head") | (F.col("head") == F.max("head").over(block)))
+    )
+
+
+def _joined_lines(n_lines: Column) -> list[Column]:
+    return [
+        F.min("line_no").alias("line_no"),
+        F.array_join(_texts_in_order(), "\n").alias("line_text"),
+        F.sum(n_lines).cast("int").alias("n_lines"),
+    ]
+
+
+def log_entries(lines: DataFrame) -> DataFrame:
+    """Parse lines into entries. Call traces and printed tables join the entry before them."""
+    pieces, parts = _entry_parts(lines), F.col("parts")
+    merged = (
+        pieces.where("at_edge")
+        .withColumn("head", F.max("head").over(Window.partitionBy("run_id").orderBy("line_no")))
+        .groupBy("run_id", "head")
+        .agg(*_joined_lines(F.col("n_lines")))
     )
-    parts = F.col("parts")
     return (
-        with_earlier(marked, ["run_id"], ["line_no"], maxima={"earlier_head": F.col("own_head")})
-        .groupBy("run_id", F.coalesce("own_head", "earlier_head").alias("head"))
-        .agg(
-            F.min(line_no).alias("line_no"),
-            F.array_join(_texts_in_order(), "\n").alias("entry"),
-            F.count("*").cast("int").alias("n_lines"),
-        )
-        .withColumn("parts", F.when(F.isnotnull("head"), F.split("entry", SEPARATOR, 4)))
+        merged.union(pieces.where(~F.col("at_edge")).select(*merged.columns))
+        .withColumn("parts", F.when(F.isnotnull("head"), F.split("line_text", SEPARATOR, 4)))
         .select(
             "run_id",
-            line_no,
+            "line_no",
             parse_time(parts[0]).alias("logged_at"),
             F.trim(parts[1]).alias("level"),
             F.trim(parts[2]).alias("logger"),
-            F.coalesce(parts[3], "entry").alias("message"),
+            F.coalesce(parts[3], "line_text").alias("message"),
             "n_lines",
         )
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.balance import drop_copies
 from ratebook.functions.attempts import (
     DEFAULT_MAX_ATTEMPTS,
     WAIT_BASE_S,
@@ -25,8 +26,8 @@ def resolve_polls(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
     """Apply the retry policy to recorded attempts, giving one row per poll in ``POLL_SCHEMA``.
 
     A poll stops at its first success or after ``max_attempts``, and is described by the attempt at
-    which it stopped. That attempt is chosen from the narrow columns, so bodies are shuffled once,
-    and only those of successes.
+    which it stopped. That attempt is chosen from the narrow columns, so bodies are shuffled at most
+    once, and only those of successes.
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1")
@@ -46,7 +47,7 @@ def resolve_polls(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
     )
     answers = judged.withColumn("payload", F.when(fetched, F.col("payload")))
     waited = (F.pow(F.lit(WAIT_BASE_S), "attempts") - WAIT_BASE_S) / (WAIT_BASE_S - 1)
-    return answers.dropDuplicates(ATTEMPT).join(stops, ATTEMPT).select(
+    return drop_copies(answers, ATTEMPT).join(stops, ATTEMPT).select(
         "poll_id",
         "source_id",
         "url",
@@ -66,7 +67,7 @@ def resolve_polls(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
 def response_bodies(responses: DataFrame) -> DataFrame:
     """The ``payload`` of every attempt that has one, once, whatever its status."""
     with_body = responses.select(*ATTEMPT, "payload").where(F.isnotnull("payload"))
-    return with_body.dropDuplicates(ATTEMPT)
+    return drop_copies(with_body, ATTEMPT)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook import balance, cli
+from ratebook.operators import logs
 from ratebook.plans.catalog import QUERIES
 from ratebook.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
-from tests.helpers import plan_of, settings
+from ratebook.sources.datasets import read_table
+from tests.helpers import plan_of, rows_of, settings
 
 
 @pytest.mark.parametrize(
@@ -39,6 +41,32 @@ def test_marks_read_two_columns_of_the_rate_tables(spark, small_dir):
     assert sorted(read) == [of_rates, of_rates, of_sources]
 
 
+def test_surplus_log_lines_are_dropped_before_any_shuffle(spark, small_dir, many_partitions):
+    plan = plan_of(logs.last_lines(read_table(spark, small_dir, "run_log_lines")))
+    steps = re.findall("Exchange|WindowGroupLimit|FileScan", plan)
+    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit", "FileScan"]
+
+
+def test_all_log_text_is_shuffled_once_and_entries_cross_blocks(spark, small_dir, monkeypatch):
+    lines = read_table(spark, small_dir, "run_log_lines")
+    entries = logs.log_entries(lines)
+    expected = rows_of(entries)
+    final_plan = plan_of(entries).split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1
+    assert final_plan.count("- Exchange") == 2
+    monkeypatch.setattr(logs, "LINES_PER_BLOCK", 2)
+    assert rows_of(logs.log_entries(lines)) == expected
+
+
+@pytest.mark.parametrize(("n_rows", "limit"), [(50, 10), (60, 10), (60, 9)])
+def test_rows_without_a_copy_are_not_shuffled(spark, monkeypatch, n_rows, limit):
+    monkeypatch.setattr(balance, "BROADCAST_KEYS", limit)
+    once = balance.drop_copies(spark.range(n_rows).select((F.col("id") % 50).alias("key")), ["key"])
+    assert rows_of(once) == [(key,) for key in range(50)]
+    assert ("Exchange" in plan_of(once)) == (n_rows > 50)
+    assert ("LeftAnti" in plan_of(once)) == (0 < n_rows - 50 <= limit)
+
+
 def test_a_hot_key_is_split_when_it_meets_its_summary(spark, many_partitions):
     rows = spark.range(0, 200_000, numPartitions=8).select(
         F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 1000).alias("key"), "id"
