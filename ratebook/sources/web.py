@@ -1,19 +1,19 @@
 """Downloading each source's page, from the executors."""
 
 import ssl
-import sys
+import threading
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,23 +27,23 @@ from ratebook.functions.attempts import (
 )
 from ratebook.sources.datasets import SCHEMAS
 
-# Send this module's code along with each task, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A status, a content type and a body.
 Answer = tuple[int, str | None, bytes]
 # Asks for a URL, given a user agent and a timeout in seconds.
 Transport = Callable[[str, str, float], Answer]
 
-# The most answers whose bodies a task holds at one time.
-POLLS_PER_WAVE = 1000
+# A task hands its answers on once their bodies add up to this.
+BYTES_PER_FLUSH = 16 * 1024 * 1024
+BYTES_PER_READ = 64 * 1024
+DEFAULT_DEADLINE_S = 120
 
 
 @dataclass
 class HttpTransport:
-    """The :data:`Transport` that goes to the network."""
+    """The :data:`Transport` that goes to the network. It hangs up on a body past ``deadline_s``."""
 
     verify_tls: bool = True
+    deadline_s: float = DEFAULT_DEADLINE_S
 
     @cached_property
     def _tls(self) -> ssl.SSLContext:
@@ -58,12 +58,19 @@ class HttpTransport:
         )
         if request.type not in ("http", "https"):
             raise ValueError(f"Not a web address: {url}")
+        ends_at, body = time.monotonic() + self.deadline_s, bytearray()
         try:
             answer = urllib.request.urlopen(request, timeout=timeout_s, context=self._tls)
         except urllib.error.HTTPError as error_page:
             answer = error_page
         with answer:
-            return answer.status, answer.headers.get("Content-Type"), answer.read()
+            while part := answer.read1(BYTES_PER_READ):
+                body += part
+                if time.monotonic() > ends_at:
+                    raise TimeoutError(f"no whole answer within {self.deadline_s} s")
+            # Unlike the reads before it, this one fails if the host broke off early.
+            body += answer.read()
+            return answer.status, answer.headers.get("Content-Type"), bytes(body)
 
 
 @dataclass(frozen=True)
@@ -72,12 +79,14 @@ class FetchPolicy:
 
     Attributes:
         max_attempts: the most tries for one page. Any failure is retried, error statuses too.
-        timeout_s: how long to wait for a host on each try.
+        timeout_s: how long to wait for a host that sends nothing.
         user_agents: the agents to present. Each retry presents the next.
         verify_tls: whether to check certificates. Turn it off only for hosts known to need that.
         connections_per_task: the requests that one task has in flight.
         tasks_per_host: the most tasks that ask one host. None spreads a busy host over all tasks.
-        sleep: what waits between tries.
+        requests_per_host_s: the most requests that all tasks together send one host in a second.
+        deadline_s: how long a whole try may take. It then fails; a body is never cut short.
+        sleep: what waits between tries, and between requests to a host.
     """
 
     max_attempts: int = DEFAULT_MAX_ATTEMPTS
@@ -85,19 +94,56 @@ class FetchPolicy:
     user_agents: tuple[str, ...] = ("ratebook/0.1", "Mozilla/5.0 (compatible; ratebook/0.1)")
     verify_tls: bool = True
     connections_per_task: int = 8
-    tasks_per_host: int | None = None
+    tasks_per_host: int | None = 4
+    requests_per_host_s: float = 20
+    deadline_s: float = DEFAULT_DEADLINE_S
     sleep: Callable[[float], None] = time.sleep
 
 
 DEFAULT_POLICY = FetchPolicy()
 
 
-def _try_once(poll: dict, attempt: int, policy: FetchPolicy, transport: Transport) -> dict:
+class _Pacer:
+    """Spaces one task's requests to each host ``interval_s`` apart."""
+
+    def __init__(self, interval_s: float) -> None:
+        self._interval_s, self._free_at, self._lock = interval_s, {}, threading.Lock()
+
+    def seconds_until_turn(self, host: str) -> float:
+        with self._lock:
+            now = time.monotonic()
+            turn = max(now, self._free_at.get(host, now))
+            self._free_at[host] = turn + self._interval_s
+        return turn - now
+
+
+def _within(deadline_s: float, request: Callable[[], Answer]) -> Answer:
+    """Wait only so long for a request. One that is still running then is left to its own thread."""
+    outcome = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(request())
+        except Exception as error:
+            outcome.set_exception(error)
+
+    threading.Thread(target=run, daemon=True).start()
+    if not wait([outcome], deadline_s).done:
+        raise TimeoutError(f"no whole answer within {deadline_s} s")
+    return outcome.result()
+
+
+def _try_once(
+    poll: dict, attempt: int, policy: FetchPolicy, transport: Transport, pacer: _Pacer
+) -> dict:
+    if delay := pacer.seconds_until_turn(poll["host"]):
+        policy.sleep(delay)
     user_agent = policy.user_agents[(poll["poll_id"] + attempt) % len(policy.user_agents)]
     requested_at, began = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
     status = content_type = payload = error_text = None
     try:
-        status, content_type, payload = transport(poll["url"], user_agent, policy.timeout_s)
+        request = partial(transport, poll["url"], user_agent, policy.timeout_s)
+        status, content_type, payload = _within(policy.deadline_s, request)
     except Exception as error:
         error_text = f"{type(error).__name__}: {error}"
     return poll | {
@@ -116,32 +162,52 @@ def _has_failed(answer: dict) -> bool:
     return answer["error_text"] is not None or answer["http_status"] >= FIRST_ERROR_STATUS
 
 
+def _as_answered(
+    ask: Callable[[dict], dict], polls: list[dict], connections: int
+) -> Iterator[tuple[dict, dict]]:
+    """Each poll with its answer as that comes. A new request starts only when one is taken."""
+    waiting, running = iter(polls), {}
+    with ThreadPoolExecutor(connections) as pool:
+        while True:
+            for poll in islice(waiting, connections - len(running)):
+                running[pool.submit(ask, poll)] = poll
+            if not running:
+                return
+            for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                yield running.pop(finished), finished.result()
+
+
 def _poll_in_waves(
-    polls: list[dict], policy: FetchPolicy, transport: Transport
+    polls: list[dict], policy: FetchPolicy, transport: Transport, interval_s: float
 ) -> Iterator[list[dict]]:
     """Try all polls, wait once, and try again those that failed, so that waits do not add up."""
-    with ThreadPoolExecutor(policy.connections_per_task) as pool:
-        for attempt in range(1, policy.max_attempts + 1):
-            ask = partial(_try_once, attempt=attempt, policy=policy, transport=transport)
-            failed = []
-            for start in range(0, len(polls), POLLS_PER_WAVE):
-                wave = polls[start : start + POLLS_PER_WAVE]
-                answers = list(pool.map(ask, wave))
-                failed += [poll for poll, answer in zip(wave, answers) if _has_failed(answer)]
-                yield answers
-            polls = failed
-            if polls and attempt < policy.max_attempts:
-                policy.sleep(WAIT_BASE_S**attempt)
+    for attempt in range(1, policy.max_attempts + 1):
+        pacer = _Pacer(interval_s)
+        ask = partial(_try_once, attempt=attempt, policy=policy, transport=transport, pacer=pacer)
+        failed, held, n_bytes = [], [], 0
+        for poll, answer in _as_answered(ask, polls, policy.connections_per_task):
+            failed += [poll] * _has_failed(answer)
+            held.append(answer)
+            n_bytes += len(answer["payload"] or b"")
+            if n_bytes >= BYTES_PER_FLUSH:
+                yield held
+                held, n_bytes = [], 0
+        if held:
+            yield held
+        polls = failed
+        if polls and attempt < policy.max_attempts:
+            policy.sleep(WAIT_BASE_S**attempt)
 
 
 def _deal_polls(sources: DataFrame, polled_at: datetime, tasks_per_host: int | None) -> DataFrame:
     """One poll for each source, dealt out to all cores."""
     poll_id = F.shiftrightunsigned(F.xxhash64("source_id", F.lit(polled_at.isoformat())), 1)
-    polls = sources.select(poll_id.alias("poll_id"), "source_id", "url")
+    host = url_host(F.col("url")).alias("host")
+    polls = sources.select(poll_id.alias("poll_id"), "source_id", "url", host)
     cores = sources.sparkSession.sparkContext.defaultParallelism
-    if tasks_per_host is None:
-        return polls.repartition(cores, "poll_id")
-    return polls.repartition(cores, url_host(F.col("url")), F.col("poll_id") % tasks_per_host)
+    keys = ("host", F.col("poll_id") % tasks_per_host) if tasks_per_host else ("poll_id",)
+    # Ids are hashes, so in their order the hosts take turns.
+    return polls.repartition(cores, *keys).sortWithinPartitions("poll_id")
 
 
 def fetch_sources(
@@ -155,13 +221,15 @@ def fetch_sources(
     A failure is a row and stops no other poll. A poll's id follows from its source and
     ``polled_at``. Each use of the result fetches anew: write it out before reading it.
     """
-    send = transport or HttpTransport(policy.verify_tls)
+    send = transport or HttpTransport(policy.verify_tls, policy.deadline_s)
+    n_tasks = policy.tasks_per_host or sources.sparkSession.sparkContext.defaultParallelism
+    interval_s = n_tasks / policy.requests_per_host_s
     schema = StructType.fromDDL(SCHEMAS["fetch_responses"])
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for answers in _poll_in_waves(batch.to_pylist(), policy, send):
+            for answers in _poll_in_waves(batch.to_pylist(), policy, send, interval_s):
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     return _deal_polls(sources, polled_at, policy.tasks_per_host).mapInArrow(fetch, schema)

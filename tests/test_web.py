@@ -1,7 +1,9 @@
 """Fetching. A stand-in transport answers, so no connection is ever made."""
 
 import io
+import math
 import ssl
+import threading
 import urllib.error
 import urllib.request
 from datetime import datetime
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from ratebook.jobs.poll import download
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.operators.polls import resolve_polls
+from ratebook.sources import web
 from ratebook.sources.web import FetchPolicy, HttpTransport, fetch_sources
 from tests.helpers import frame, rows_of
 
@@ -66,13 +69,47 @@ def test_waits_double_and_none_follows_the_last_attempt(spark, tmp_path):
 @pytest.mark.parametrize("tasks_per_host", [None, 1])
 def test_a_host_is_asked_by_all_tasks_unless_it_is_spared(spark, tasks_per_host):
     sources = sources_at(spark, *(f"https://busy.example/{n}" for n in range(2000)))
-    policy = FetchPolicy(tasks_per_host=tasks_per_host)
+    policy = FetchPolicy(tasks_per_host=tasks_per_host, requests_per_host_s=math.inf)
     answers = fetch_sources(sources, datetime(2025, 1, 1), policy, lambda *_: (200, None, b""))
     per_task = dict(answers.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == 2000
     assert len(per_task) == (tasks_per_host or spark.sparkContext.defaultParallelism)
 
 
+def poll_here(hosts, transport, interval_s=0, **policy):
+    """The batches of answers that one task gives for a poll of each host."""
+    polls = [{"poll_id": n, "url": host, "host": host} for n, host in enumerate(hosts)]
+    once = FetchPolicy(max_attempts=1, **policy)
+    return list(web._poll_in_waves(polls, once, transport, interval_s))
+
+
+def test_a_host_that_never_finishes_fails_at_the_deadline():
+    released = threading.Event()
+
+    def transport(url, *_):
+        released.wait(0 if url == "quick" else 60)
+        return 200, None, b"body"
+
+    [answers] = poll_here(["dripping", "quick"], transport, deadline_s=0.3)
+    released.set()
+    assert [(answer["payload"], answer["error_text"]) for answer in answers] == [
+        (b"body", None),
+        (None, "TimeoutError: no whole answer within 0.3 s"),
+    ]
+
+
+def test_requests_are_paced_host_by_host():
+    waits = []
+    poll_here(["a", "b", "a", "a"], lambda *_: (200, None, b""), 100, sleep=waits.append)
+    assert sorted(waits) == pytest.approx([100, 200], abs=5)
+
+
+def test_answers_are_handed_on_by_bytes_and_whole(monkeypatch):
+    monkeypatch.setattr(web, "BYTES_PER_FLUSH", 250)
+    batches = poll_here(["a"] * 7, lambda *_: (200, None, b"x" * 100))
+    assert [sum(len(answer["payload"]) for answer in batch) for batch in batches] == [300, 300, 100]
+
+
 def test_each_download_is_a_new_poll(spark, tmp_path):
     warehouse, sources = Warehouse(spark, str(tmp_path)), sources_at(spark, "200")
     polls = [
