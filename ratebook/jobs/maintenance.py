@@ -6,26 +6,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.balance import KeySet
 from ratebook.jobs.load import change_records
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators.bulletins import one_page_per_month, target_rows, with_valid_period
 from ratebook.operators.compaction import compact, invalid_rows
 from ratebook.operators.drift import recover_pages
+from ratebook.operators.runs import reconcile_loads
 from ratebook.scratch import materialize
-from ratebook.sources.table import Table
+from ratebook.sources.table import Table, append_new
 from ratebook.targets import TARGETS, RateTables, Target
 from ratebook.together import run_together
 
 MONTH = ["source_id", "periodo"]
 
 
-def _change_both(warehouse: Warehouse, change: Callable[[Table, Target], object]) -> None:
-    def change_one(target: Target) -> None:
+def _change_both(warehouse: Warehouse, change: Callable[[Table, Target], object]) -> list:
+    def change_one(target: Target) -> object:
         with warehouse.changing(target) as table:
-            change(table, target)
+            return change(table, target)
 
-    run_together(warehouse.spark, [partial(change_one, target) for target in TARGETS])
+    return run_together(warehouse.spark, [partial(change_one, target) for target in TARGETS])
 
 
 def backfill(extracted: DataFrame, warehouse: Warehouse) -> None:
@@ -67,6 +69,26 @@ def merge_corrections(extracted: DataFrame, warehouse: Warehouse) -> None:
     _change_both(warehouse, merge)
 
 
+def roll_back_short_loads(loads: DataFrame, warehouse: Warehouse) -> RateTables:
+    """Remove each page that has fewer rows in a target than runs reported, and return those rows.
+
+    They are first copied to ``removed_<name>``, from where an append restores them.
+    """
+
+    def roll_back(table: Table, target: Target) -> DataFrame:
+        verdicts = reconcile_loads(loads, {target: table.read()})
+        short = KeySet(verdicts.where(F.col("verdict") == "short"), ["page_id"])
+        removed = materialize(short.keep(table.read()).select(*target.columns))
+        append_new(warehouse.files(f"removed_{target.name}"), removed, ["page_id"])
+        receipt = removed.groupBy(F.lit("rollback").alias("action"), *MONTH, "page_id").agg(
+            F.count("*").alias("deleted"), F.lit(0).cast("bigint").alias("inserted")
+        )
+        table.delete(removed, ["page_id"], receipt)
+        return removed
+
+    return dict(zip(TARGETS, _change_both(warehouse, roll_back)))
+
+
 def write_compacted(stored: RateTables, warehouse: Warehouse) -> RateTables:
     """Write ``compacted_<name>`` and ``invalid_<name>`` for both targets, and return the former.
 

@@ -1,21 +1,22 @@
 """The whole cycle for every poll: land, decode, extract, load, audit and notify.
 
 Each poll is one run. Every step can be repeated without effect, and the outcomes are written last,
-so after a stop at any point the next call finishes what is left.
+so after a stop at any point the next call finishes what is left. The notes of the outcomes say how
+far each table had been worked through, so a call reads only what has been written since.
 """
 
 import logging
 import time
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook.functions.attempts import DEFAULT_MAX_ATTEMPTS
-from ratebook.jobs.load import load_extracted
+from ratebook.jobs.load import Load, raise_failure, refused_pages, try_loads
 from ratebook.jobs.outbox import queue_messages
-from ratebook.jobs.warehouse import SHARED_TABLES, Warehouse
+from ratebook.jobs.warehouse import CHANGE_RECORD, RATE_TABLES, SHARED_TABLES, Warehouse
 from ratebook.layout import STANDARD_LAYOUT, Layout
 from ratebook.operators import poll_runs
 from ratebook.operators.gate import DEFAULT_BASE_PERIOD
@@ -26,14 +27,14 @@ from ratebook.scratch import materialize
 from ratebook.settings import Settings
 from ratebook.sources.datasets import read_table
 from ratebook.sources.parquet_table import ParquetTable
-from ratebook.sources.table import append_new
+from ratebook.sources.table import append_new, no_rows
 from ratebook.sources.web import DEFAULT_POLICY, FetchPolicy, Transport, fetch_sources
+from ratebook.targets import Target
 from ratebook.together import run_together
 
 logger = logging.getLogger(__name__)
 
-# The receipt of the outcomes says how far the landing table has been worked through.
-PROGRESS = "landed_version int"
+AUDIT_TABLES = (*poll_runs.Audit._fields, "run_summaries")
 
 
 def download(
@@ -67,48 +68,118 @@ def run_polls(
     default_base: int = DEFAULT_BASE_PERIOD,
     layout: Layout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """Take every poll not yet dealt with through the cycle, and return all polls' outcomes."""
+    """Take every poll not yet dealt with through the cycle, and return all polls' outcomes.
+
+    If a target refuses its append, the polls that were due there are audited and mailed as failed,
+    and the error is then raised. The next call loads their pages, and leaves that record standing.
+    """
     landed = land_polls(responses, warehouse, max_attempts)
     outcomes = warehouse.files("poll_outcomes")
-    done = 0
-    if outcomes.exists():
-        done = outcomes.receipts(PROGRESS).agg(F.max("landed_version")).first()[0]
-    if done < landed.version:
-        extracted = materialize(poll_runs.extract_polls(landed.read(after=done), layout))
-        load_extracted(extracted, sources, warehouse, default_base)
-        results = materialize(poll_runs.poll_results(extracted, warehouse.changes(), sources))
-        _report(poll_runs.audit_rows(results), sources, warehouse)
-        progress = warehouse.spark.range(1).select(F.lit(landed.version).alias("landed_version"))
-        outcomes.append(results.select(*outcomes.read().columns), progress)
-    return outcomes.read()
-
-
-def _report(audit: poll_runs.Audit, sources: DataFrame, warehouse: Warehouse) -> None:
+    done = dict(outcomes.notes)
+    if done.get("loaded", 0) == landed.version:
+        _send_mail(None, sources, warehouse)
+        return outcomes.read().drop("offered")
+
+    extracted = materialize(poll_runs.extract_polls(landed.read(done.get("loaded", 0)), layout))
+    loads = try_loads(extracted, sources, warehouse, default_base)
+    if done.get("reported", 0) > done.get("loaded", 0):
+        unreported = landed.read(done["reported"]).select("poll_id").toDF("page_id")
+        extracted = extracted.join(unreported, "page_id", "left_semi")
+    changes, refused = _changes(warehouse, done, loads), refused_pages(loads)
+    results = materialize(poll_runs.poll_results(extracted, changes, sources, refused))
+    _report(results, sources, warehouse, done)
+
+    outcomes.notes |= {name: warehouse.files(name).version for name in (*AUDIT_TABLES, *RATE_TABLES)}
+    outcomes.notes["reported"] = landed.version
+    if not any(load.error for load in loads.values()):
+        outcomes.notes["loaded"] = landed.version
+    outcomes.append(results.select(*outcomes.read().columns))
+    raise_failure(loads)
+    return outcomes.read().drop("offered")
+
+
+def _changes(
+    warehouse: Warehouse, done: Mapping[str, int], loads: Mapping[Target, Load]
+) -> DataFrame:
+    """The targets' recent receipts. A database that is down must not keep its report back too."""
+    try:
+        return warehouse.changes(after=done)
+    except Exception:
+        if not all(load.error for load in loads.values()):
+            raise
+        return no_rows(warehouse.spark, f"target_name string, {CHANGE_RECORD}")
+
+
+def _report(
+    results: DataFrame, sources: DataFrame, warehouse: Warehouse, done: Mapping[str, int]
+) -> None:
     """Write the audit tables and every run's summary, and queue the mail."""
-    tables = audit._asdict() | {"run_summaries": run_summaries(*audit)}
-    writes = [
-        partial(append_new, warehouse.table(name), rows, ["run_id"])
-        for name, rows in tables.items()
-    ]
-    mail = partial(queue_messages, run_messages(*audit), sources, warehouse)
+
+    def write(name: str, rows: DataFrame) -> None:
+        table = warehouse.files(name)
+        if table.version > done.get(name, 0):
+            rows = rows.join(table.read(after=done.get(name, 0)), "run_id", "left_anti")
+        table.append(rows)
+
+    audit = poll_runs.audit_rows(results)
+    summaries = run_summaries(*audit, offered=results.select("poll_id", "offered"))
+    writes = [partial(write, *table) for table in zip(AUDIT_TABLES, (*audit, summaries))]
+    mail = partial(_send_mail, run_messages(*audit), sources, warehouse)
     run_together(warehouse.spark, [*writes, mail])
 
 
+def _send_mail(messages: DataFrame | None, sources: DataFrame, warehouse: Warehouse) -> None:
+    """Queue the mail that is still owed, and any new. What the queue does not take stays owed."""
+    owed = warehouse.files("owed_mail")
+    if owed.notes.get("waiting") and not queue_messages(owed.read(), sources, warehouse).problem:
+        owed.notes["waiting"] = False
+        owed.replace(owed.read().limit(0))
+    if messages is not None and queue_messages(messages, sources, warehouse).problem:
+        wanted = messages.join(sources.where("notificar"), "source_id", "left_semi")
+        owed.notes["waiting"] = True
+        append_new(owed, wanted.select(*owed.read().columns), ["run_id"])
+
+
 def run_cycle(
     spark: SparkSession, settings: Settings, transport: Transport | None = None
 ) -> DataFrame:
     """Poll every source now and load what is new. Returns the outcomes that this call added.
 
-    The last thing logged is one summary line for the whole cycle, for a launcher to read.
+    The last thing logged is one summary line for the whole cycle, for a launcher to read. That
+    holds after an error too, which is then raised.
     """
-    began = time.monotonic()
-    warehouse = settings.warehouse(spark).seed(settings.data_dir, SHARED_TABLES)
+    began, warehouse = time.monotonic(), settings.warehouse(spark)
     before = warehouse.files("poll_outcomes").version
-    sources = read_table(spark, settings.data_dir, "rate_sources")
-    responses = download(sources, warehouse, settings.fetch, transport)
-    max_attempts = settings.fetch.max_attempts
-    run_polls(responses, sources, warehouse, max_attempts, settings.base_period, settings.layout)
-    outcomes = warehouse.files("poll_outcomes").read(after=before)
-    summary = poll_runs.overall_summary(outcomes, int(time.monotonic() - began))
-    logger.info("%s", summary.first().summary_line)
-    return outcomes
+
+    def summarize(error: Exception | None = None) -> DataFrame:
+        outcomes = warehouse.files("poll_outcomes").read(after=before)
+        summary = poll_runs.overall_summary(outcomes, int(time.monotonic() - began), error)
+        logger.info("%s", summary.first().summary_line)
+        return outcomes.drop("offered")
+
+    try:
+        warehouse.seed(settings.data_dir, SHARED_TABLES)
+        sources = read_table(spark, settings.data_dir, "rate_sources")
+        responses = download(sources, warehouse, settings.fetch, transport)
+        attempts = settings.fetch.max_attempts
+        run_polls(responses, sources, warehouse, attempts, settings.base_period, settings.layout)
+    except Exception as error:
+        summarize(error)
+        raise
+    return summarize()
+
+
+def load_report(warehouse: Warehouse) -> DataFrame:
+    """Every poll as the audit has it: its failure, the rows it loaded, its mail and its summary."""
+    outcomes = warehouse.files("poll_outcomes").read().select("poll_id", "failure", "mail")
+    summaries = warehouse.files("run_summaries").read().withColumnRenamed("run_id", "poll_id")
+    return summaries.join(outcomes, "poll_id").select(
+        "poll_id",
+        "source_id",
+        "status",
+        "failure",
+        "loaded",
+        "tables_loaded",
+        "mail",
+        "summary_line",
+    )

@@ -1,11 +1,12 @@
-"""Loading any staging table into a target that is typed from its data."""
+"""Loading any staging table into a target that is typed from its data or by a definition."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.storage_types import conform, infer_sql_types, storage_schema
+from ratebook.operators.storage_types import conform, first_misfit, infer_sql_types, storage_schema
+from ratebook.scratch import materialize
 from ratebook.sources.table import Sink
 
 # The receipt of one load.
@@ -26,3 +27,25 @@ def create_and_load(
         schema = storage_schema(sql_types or infer_sql_types(rows))
     receipt = rows.agg(F.count("*").alias("processed"), F.count("*").alias("loaded"))
     return table.append(conform(rows, schema), receipt)
+
+
+def load_what_fits(
+    rows: DataFrame, table: Sink, sql_types: Mapping[str, str], quarantine: Sink
+) -> int:
+    """Append the rows that fit a table, which is created with ``sql_types`` only if it is missing.
+
+    Only the columns that ``sql_types`` names are offered. The other rows go to the quarantine as
+    they came, with ``rejected_by``, their first column that does not fit. The receipt counts rows
+    ``processed``, ``loaded`` and ``discarded``. Returns how many were loaded.
+    """
+    schema = table.limits() or storage_schema(sql_types)
+    misfit = first_misfit(rows.select(*sql_types), schema)
+    judged = materialize(rows.withColumn("rejected_by", misfit))
+    fits = F.isnull("rejected_by")
+    receipt = judged.agg(
+        F.count("*").alias("processed"),
+        F.count_if(fits).alias("loaded"),
+        F.count_if(~fits).alias("discarded"),
+    )
+    quarantine.append(judged.where(~fits))
+    return table.append(conform(judged.where(fits).select(*sql_types), schema), receipt)

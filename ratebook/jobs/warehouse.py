@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,6 +13,7 @@ from ratebook.scratch import new_folder
 from ratebook.sources.database import Database
 from ratebook.sources.datasets import SCHEMAS, has_table, read_table
 from ratebook.sources.jdbc_table import JdbcTable
+from ratebook.sources.mapped_table import MappedTable
 from ratebook.sources.parquet_table import ParquetTable
 from ratebook.sources.table import Table
 from ratebook.targets import TARGETS, RateTables, Target, for_each_target
@@ -33,7 +34,10 @@ TABLES = {
     "landed_polls": POLL_SCHEMA,
     "poll_outcomes": """
         poll_id bigint, source_id bigint, status string, failure string, periodo int,
-        segment_rows bigint, other_rows bigint, tables_loaded string, mail string""",
+        segment_rows bigint, other_rows bigint, tables_loaded string, mail string, offered bigint""",
+    "handled_pages": "page_id bigint",
+    "owed_mail": """
+        run_id bigint, source_id bigint, queued_at timestamp_ntz, subject string, body string""",
     "quarantine": """
         page_id bigint, source_id bigint, url string, fetched_at timestamp_ntz, reason string,
         html string""",
@@ -56,12 +60,14 @@ class Warehouse:
         folder: where the tables lie, on storage that all executors reach.
         database: where the rate tables and the mail queue are, if not in the folder.
         mail_database: where the mail queue is, if not with the rate tables.
+        column_names: for each existing table with columns of its own, what it calls the jobs'.
     """
 
     spark: SparkSession
     folder: str
     database: Database | None = None
     mail_database: Database | None = None
+    column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
     def at(
@@ -71,8 +77,13 @@ class Warehouse:
         return cls(spark, folder or new_folder(spark), database)
 
     def files(self, name: str) -> ParquetTable:
-        """Open a table in the folder."""
-        return ParquetTable(self.spark, f"{self.folder}/{name}", TABLES.get(name))
+        """Open a table in the folder. Each month of a rate table is a partition."""
+        period = self.column_names.get(name, {}).get("periodo", "periodo")
+        partition = period if name in RATE_TABLES else "0"
+        return ParquetTable(self.spark, f"{self.folder}/{name}", self._schema_of(name), partition)
+
+    def _schema_of(self, name: str) -> str | None:
+        return None if name in self.column_names else TABLES.get(name)
 
     def _database_of(self, name: str) -> Database | None:
         if name == OUTBOX:
@@ -82,17 +93,20 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Open a table, wherever it is kept."""
         database = self._database_of(name)
-        return JdbcTable(database, name, TABLES[name]) if database else self.files(name)
+        table = JdbcTable(database, name, self._schema_of(name)) if database else self.files(name)
+        if name in self.column_names:
+            return MappedTable(table, TABLES[name], self.column_names[name])
+        return table
 
     def seed(self, data_dir: str, names: Iterable[str]) -> "Warehouse":
         """Copy in each named shared table that a data folder has and this folder still lacks.
 
-        Tables that are kept in a database are left as they are.
+        Tables that are kept in a database, or have columns of their own, are left as they are.
         """
 
         def copy(name: str) -> None:
             table, dataset = self.files(name), SHARED_TABLES[name]
-            if self._database_of(name) or table.exists():
+            if self._database_of(name) or name in self.column_names or table.exists():
                 return
             if has_table(self.spark, data_dir, dataset):
                 table.append(read_table(self.spark, data_dir, dataset))
@@ -122,10 +136,18 @@ class Warehouse:
         """The rows written to the rate tables in the folder since they were at these versions."""
         return {target: self.files(target.name).read(after) for target, after in versions.items()}
 
-    def changes(self) -> DataFrame:
-        """The ``CHANGE_RECORD`` of every load, backfill and correction, by ``target_name``."""
-        receipts = {target: self.table(target.name).receipts(CHANGE_RECORD) for target in TARGETS}
-        return for_each_target(receipts, lambda rows, _: rows)
+    def changes(self, after: Mapping[str, int] | None = None) -> DataFrame:
+        """The ``CHANGE_RECORD`` of every load and repair, by ``target_name``.
+
+        ``after`` may name a version of a table in the folder, to leave out its changes up to that.
+        """
+
+        def receipts(name: str) -> DataFrame:
+            if self._database_of(name):
+                return self.table(name).receipts(CHANGE_RECORD)
+            return self.files(name).receipts(CHANGE_RECORD, (after or {}).get(name, 0))
+
+        return for_each_target({one: receipts(one.name) for one in TARGETS}, lambda rows, _: rows)
 
     @contextmanager
     def changing(self, target: Target) -> Iterator[Table]:

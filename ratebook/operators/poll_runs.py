@@ -47,8 +47,21 @@ def _tables_loaded() -> Column:
     return F.coalesce(F.nullif(F.concat_ws(", ", *names), F.lit("")), F.lit(NO_TABLES))
 
 
-def poll_results(extracted: DataFrame, changes: DataFrame, sources: DataFrame) -> DataFrame:
-    """One row per extracted poll with what came of it, as the targets' own receipts tell."""
+def poll_results(
+    extracted: DataFrame, changes: DataFrame, sources: DataFrame, refused: DataFrame | None = None
+) -> DataFrame:
+    """One row per extracted poll with what came of it, as the targets' own receipts tell.
+
+    A page that a target ``refused`` fails, whatever the other target took. ``offered`` counts the
+    rows that a page gave, loaded or not.
+    """
+    polls = extracted.withColumns(
+        {"offered": sum(map(F.col, ROW_COUNTS)), "error_text": F.col("fetch_error")}
+    )
+    if refused is not None:
+        reason, text = F.coalesce("refusal", "reason"), F.coalesce("detail", "error_text")
+        polls = polls.join(refused, "page_id", "left")
+        polls = polls.withColumns({"reason": reason, "error_text": text})
     inserted = [
         F.sum(F.when(F.col("target_name") == target.name, F.col("inserted"))).alias(count)
         for target, count in zip(TARGETS, ROW_COUNTS)
@@ -57,7 +70,7 @@ def poll_results(extracted: DataFrame, changes: DataFrame, sources: DataFrame) -
     failed = F.isnotnull("reason")
     mail = F.when(failed, "error").when(F.greatest(*ROW_COUNTS) > 0, "success")
     return (
-        extracted.drop(*ROW_COUNTS)
+        polls.drop(*ROW_COUNTS)
         .join(appended, "page_id", "left")
         .fillna(0, ROW_COUNTS)
         .join(sources.select("source_id", "notificar"), "source_id", "left")
@@ -72,7 +85,8 @@ def poll_results(extracted: DataFrame, changes: DataFrame, sources: DataFrame) -
             F.when(F.col("notificar"), mail).alias("mail"),
             "started_at",
             "ended_at",
-            "fetch_error",
+            "offered",
+            "error_text",
         )
     )
 
@@ -100,24 +114,30 @@ def audit_rows(results: DataFrame) -> Audit:
             run_id,
             F.lit(1).alias("seq"),
             F.col("failure").alias("error_type"),
-            F.coalesce("fetch_error", F.lit("the page is in quarantine")).alias("error_text"),
+            F.coalesce("error_text", F.lit("the page is in quarantine")).alias("error_text"),
         ),
     )
 
 
-def overall_summary(outcomes: DataFrame, seconds: int) -> DataFrame:
-    """One ``summary_line`` for many polls together. It says ``ERROR`` if any of them failed."""
+def overall_summary(outcomes: DataFrame, seconds: int, error: Exception | None = None) -> DataFrame:
+    """One ``summary_line`` for many polls together, and for the ``error`` that ended their cycle.
+
+    It says ``ERROR`` if anything failed. Rows are discarded if they were offered and not loaded.
+    """
     totals = outcomes.agg(
         F.count("*").alias("n_polls"),
         F.count("failure").alias("n_failed"),
-        *(F.zeroifnull(F.sum(count)).alias(count) for count in ROW_COUNTS),
+        *(F.zeroifnull(F.sum(count)).alias(count) for count in (*ROW_COUNTS, "offered")),
     )
-    failed, n_rows = F.col("n_failed") > 0, sum(map(F.col, ROW_COUNTS))
+    offered, n_rows = F.col("offered"), sum(map(F.col, ROW_COUNTS))
+    failures = F.format_string("%d of %d polls failed", "n_failed", "n_polls")
+    stop = F.lit(error and f"{type(error).__name__}: {error}".split("\n")[0])
+    detail = F.nullif(F.concat_ws("; ", F.when(F.col("n_failed") > 0, failures), stop), F.lit(""))
     line = summary_lines.format_summary(
-        F.when(failed, STATUS_ERROR).otherwise(STATUS_OK),
+        F.when(detail.isNull(), STATUS_OK).otherwise(STATUS_ERROR),
         _tables_loaded(),
-        F.format_string(summary_lines.METRICS, n_rows, n_rows, F.lit(0)),
+        F.format_string(summary_lines.METRICS, offered, n_rows, offered - n_rows),
         summary_lines.format_duration(F.lit(seconds)),
-        F.when(failed, F.format_string("%d of %d polls failed", "n_failed", "n_polls")),
+        detail,
     )
     return totals.select(line.alias("summary_line"))

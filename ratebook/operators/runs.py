@@ -40,8 +40,18 @@ def load_metrics(loads: DataFrame) -> DataFrame:
     )
 
 
-def run_summaries(runs: DataFrame, loads: DataFrame, errors: DataFrame) -> DataFrame:
-    """Each service run's status, tables, row counts, duration, numbered errors and summary line."""
+def run_summaries(
+    runs: DataFrame, loads: DataFrame, errors: DataFrame, offered: DataFrame | None = None
+) -> DataFrame:
+    """Each service run's status, tables, row counts, duration, numbered errors and summary line.
+
+    ``offered`` may give every run's id and all the rows that it had to load. Those that reached no
+    append then count as processed and discarded.
+    """
+    loaded = load_metrics(loads)
+    if offered is not None:
+        loaded = offered.toDF("run_id", "processed").join(loaded.drop("processed"), "run_id", "left")
+        loaded = loaded.withColumn("discarded", F.col("processed") - F.zeroifnull("loaded"))
     numbered = F.transform(
         _in_seq_order("error_text"),
         lambda text, index: F.format_string("%d. %s", index + 1, F.coalesce(text, F.lit(""))),
@@ -54,7 +64,7 @@ def run_summaries(runs: DataFrame, loads: DataFrame, errors: DataFrame) -> DataF
     metrics = F.format_string(summary_lines.METRICS, *counts)
     return (
         runs.where(F.col("launcher") == "service")
-        .join(load_metrics(loads), "run_id", "left")
+        .join(loaded, "run_id", "left")
         .join(details, "run_id", "left")
         .fillna({"tables_loaded": summary_lines.NO_TABLES, **dict.fromkeys(counts, 0)})
         .select(

@@ -14,6 +14,11 @@ from ratebook.operators.profile import profile_columns
 
 # The key of a field's metadata under which its SQL type is kept. Parquet files preserve it.
 SQL_TYPE = "sql_type"
+# Set there too if the table measures text in UTF-16 units rather than code points.
+COUNTS_UTF16 = "counts_utf16"
+
+# What follows the SQL type of a column that must have a value.
+NOT_NULL = " NOT NULL"
 
 MAX_PRECISION = 38
 
@@ -25,6 +30,7 @@ SPARK_TYPES = {
     "BIGINT": T.LongType(),
     "FLOAT": T.DoubleType(),
     "VARCHAR": T.StringType(),
+    "DATE": T.DateType(),
     DATETIME: T.TimestampNTZType(),
 }
 
@@ -65,10 +71,16 @@ def infer_ddl(rows: DataFrame, schema: str, table: str) -> DataFrame:
 
 def type_parts(declared: str) -> tuple[str, list[int]]:
     """Split a SQL type into its name and sizes: ``DECIMAL(10,2)`` is ``("DECIMAL", [10, 2])``."""
-    name, _, sizes = declared.upper().partition("(")
+    name, _, sizes = declared.upper().removesuffix(NOT_NULL).partition("(")
     return name.strip(), [int(size) for size in re.findall("[0-9]+", sizes)]
 
 
+def read_definition(definition: str) -> dict[str, str]:
+    """The SQL types in a column list such as ``id BIGINT NOT NULL, amount DECIMAL(10,2)``."""
+    columns = (column.split() for column in re.split(r",(?![^()]*\))", definition))
+    return {name: " ".join(words).upper() for name, *words in columns}
+
+
 def storage_schema(sql_types: Mapping[str, str]) -> T.StructType:
     """The Spark schema that stores columns of the given SQL types."""
 
@@ -106,37 +118,60 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     digits and text that is no real time become null, as do columns that the rows lack. Any other
     value that does not fit fails the job, as it would in a database, and is never cut short.
     """
+
+    def stored(field: T.StructField, value: Column, fits: Column) -> Column:
+        message = f"A value of {field.name} does not fit its type, {_declared(field)}"
+        refusal = F.raise_error(message)
+        return F.when(fits, value).otherwise(refusal).alias(field.name, metadata=field.metadata)
+
+    return rows.select(*(stored(*conversion) for conversion in _conversions(rows, schema)))
+
+
+def first_misfit(rows: DataFrame, schema: T.StructType) -> Column:
+    """The first column of a storage schema at which :func:`conform` would fail a row, or null."""
+    names = (F.when(~fits, field.name.lower()) for field, _, fits in _conversions(rows, schema))
+    return F.coalesce(*names)
+
+
+def _declared(field: T.StructField) -> str:
+    return field.metadata.get(SQL_TYPE, field.dataType.simpleString())
+
+
+def _conversions(
+    rows: DataFrame, schema: T.StructType
+) -> list[tuple[T.StructField, Column, Column]]:
+    """Each stored column, with its converted value and whether that fits."""
     given = {field.name.lower(): field for field in rows.schema}
     unknown = given.keys() - {name.lower() for name in schema.names}
     if unknown:
         raise ValueError(f"The table has no columns named {sorted(unknown)}")
-
-    def stored(field: T.StructField) -> Column:
+    conversions = []
+    for field in schema:
         source = given.get(field.name.lower())
-        value = _convert(source, field) if source else F.lit(None).cast(field.dataType)
-        return value.alias(field.name, metadata=field.metadata)
-
-    return rows.select(*map(stored, schema))
+        missing = F.lit(None).cast(field.dataType), F.lit(True)
+        value, fits = _convert(source, field) if source else missing
+        is_required = _declared(field).endswith(NOT_NULL)
+        conversions.append((field, value, fits & value.isNotNull() if is_required else fits))
+    return conversions
 
 
-def _convert(source: T.StructField, field: T.StructField) -> Column:
+def _convert(source: T.StructField, field: T.StructField) -> tuple[Column, Column]:
     value = filled(source)
     if kind_of(field) == "datetime" and kind_of(source) != "datetime":
-        return parse_time(value.cast("string")).cast(field.dataType)
+        return parse_time(value.cast("string")).cast(field.dataType), F.lit(True)
     is_nested = isinstance(source.dataType, (T.ArrayType, T.MapType, T.StructType))
     if kind_of(field) == "text" and is_nested:
         value = F.to_json(value)
 
-    declared = field.metadata.get(SQL_TYPE, field.dataType.simpleString())
-    name, sizes = type_parts(declared)
+    name, sizes = type_parts(_declared(field))
     converted = value.try_cast(field.dataType)
     if name == "DECIMAL" and sizes[0] > MAX_PRECISION:
-        return converted
-    if name == "VARCHAR" and sizes:
-        fits = F.length(converted) <= sizes[0]
+        return converted, F.lit(True)
+    fits = converted.isNotNull()
+    if name == "VARCHAR" and sizes and field.metadata.get(COUNTS_UTF16):
+        fits &= F.length(F.encode(converted, "UTF-16LE")) <= 2 * sizes[0]
+    elif name == "VARCHAR" and sizes:
+        fits &= F.length(converted) <= sizes[0]
     elif name == "TINYINT" and SQL_TYPE in field.metadata:
-        fits = converted.between(*INTEGER_TYPES[name])
-    else:
-        fits = converted.isNotNull()
-    refusal = F.raise_error(f"A value of {field.name} does not fit its type, {declared}")
-    return F.when(value.isNull() | fits, converted).otherwise(refusal)
+        fits &= converted.between(*INTEGER_TYPES[name])
+    return converted, value.isNull() | fits

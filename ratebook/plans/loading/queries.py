@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.attempts import DEFAULT_MAX_ATTEMPTS
 from ratebook.jobs import maintenance
-from ratebook.jobs.load import load_extracted, load_pages
+from ratebook.jobs.archive import archive_pages
+from ratebook.jobs.load import load_extracted, load_new_pages
 from ratebook.jobs.poll import run_cycle, run_polls
 from ratebook.jobs.warehouse import RATE_TABLES, SHARED_TABLES, Warehouse
 from ratebook.operators import gate, runs
@@ -64,7 +65,7 @@ def incremental_load(
     warehouse = Warehouse.at(spark, output_dir).seed(data_dir, RATE_TABLES)
     before = warehouse.rate_versions()
     sources = read_table(spark, data_dir, "rate_sources")
-    load_pages(inputs.pages(spark, data_dir), sources, warehouse, base_period)
+    load_new_pages(inputs.pages(spark, data_dir), sources, warehouse, base_period)
     return long_form(warehouse.rates_since(before))
 
 
@@ -185,3 +186,27 @@ def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial, lost and doubled writes: the row counts that runs reported against those stored."""
     loads = read_table(spark, data_dir, "run_loads")
     return runs.reconcile_loads(loads, read_stored(spark, data_dir))
+
+
+def rollback_partial_loads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_period: int = DEFAULT_BASE_PERIOD,
+) -> DataFrame:
+    """Take half-written loads back out of the rate tables, so that their months can load again."""
+    warehouse = Warehouse.at(spark, output_dir).seed(data_dir, RATE_TABLES)
+    removed = maintenance.roll_back_short_loads(read_table(spark, data_dir, "run_loads"), warehouse)
+    sources = read_table(spark, data_dir, "rate_sources")
+    return gate.describe_rollback(removed, warehouse.rates(), sources, base_period)
+
+
+def archive_page_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive one page for each change in a source's tables, and say where each fetch is kept."""
+    index, archive = archive_pages(inputs.pages(spark, data_dir), Warehouse.at(spark, output_dir))
+    sizes = archive.select("page_id", F.length("html")).toDF("kept_page_id", "kept_chars")
+    return index.join(sizes, "kept_page_id").select(
+        "page_id", "source_id", "version_no", "kept_page_id", "kept_chars"
+    )

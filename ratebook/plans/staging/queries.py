@@ -9,7 +9,10 @@ from ratebook.jobs import staging
 from ratebook.jobs.warehouse import Warehouse
 from ratebook.operators import columns, first_batches, profile, storage_types
 from ratebook.sources.catalog_table import CatalogTable
+from ratebook.sources.database import Database
 from ratebook.sources.datasets import read_table
+from ratebook.sources.jdbc_table import JdbcTable
+from ratebook.sources.table import Sink
 from ratebook.targets import for_each_target, read_stored
 
 # What is shown of the loaded loans. The stored types vary with the data, and these do not.
@@ -27,6 +30,13 @@ LOADED_LOANS = {
     "glosa": "string",
 }
 
+# The table that the loan register asks for.
+LOAN_DEFINITION = (
+    "loan_id BIGINT NOT NULL, source_id BIGINT NOT NULL, ruc_entidad VARCHAR(13), "
+    "fecha_concesion DATE NOT NULL, dias_mora SMALLINT, monto DECIMAL(10,2), "
+    "tasa_pactada DECIMAL(6,4), glosa VARCHAR(4000)"
+)
+
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_loans")
@@ -66,22 +76,56 @@ def infer_table_schema(
     return storage_types.infer_ddl(_loans(spark, data_dir), schema, table)
 
 
+def _target(warehouse: Warehouse, name: str, jdbc_url: str | None) -> Sink:
+    return JdbcTable(Database(warehouse.spark, jdbc_url), name) if jdbc_url else warehouse.files(name)
+
+
 def create_and_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     catalog_table: str | None = None,
+    jdbc_url: str | None = None,
+    definition: str | None = None,
 ) -> DataFrame:
-    """Append the staged loans to a table, creating it with inferred types, and read it back.
+    """Append the staged loans to a table, creating it if it is missing, and read it back.
 
-    The table is ``loans`` in ``output_dir``, unless a ``catalog_table`` is named.
+    The table is ``loans`` in ``output_dir`` or at ``jdbc_url``, unless a ``catalog_table`` is named.
+    Its types are inferred, except those in a ``definition`` such as "monto DECIMAL(12,2), cuotas INT".
     """
+    loans, sql_types = _loans(spark, data_dir), None
     if catalog_table:
         table = CatalogTable(spark, catalog_table)
     else:
-        table = Warehouse.at(spark, output_dir).table("loans")
-    staging.create_and_load(_loans(spark, data_dir), table)
-    return table.read().select(*(F.col(name).cast(shown) for name, shown in LOADED_LOANS.items()))
+        table = _target(Warehouse.at(spark, output_dir), "loans", jdbc_url)
+    if definition and not table.exists():
+        sql_types = storage_types.read_definition(definition)
+        if set(loans.columns) - sql_types.keys():
+            sql_types = storage_types.infer_sql_types(loans) | sql_types
+    staging.create_and_load(loans, table, sql_types)
+    shown = (F.col(name).cast(kind).alias(name) for name, kind in LOADED_LOANS.items())
+    return table.read().select(*shown)
+
+
+def load_supplied_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    jdbc_url: str | None = None,
+    definition: str = LOAN_DEFINITION,
+    table: str = "registered_loans",
+) -> DataFrame:
+    """Load the staged loans that fit a supplied table definition, and quarantine the others.
+
+    Returns the table's rows, and the id and first unfit column of each row in ``rejected_<table>``.
+    """
+    warehouse, sql_types = Warehouse.at(spark, output_dir), storage_types.read_definition(definition)
+    target, quarantine = _target(warehouse, table, jdbc_url), warehouse.files(f"rejected_{table}")
+    staging.load_what_fits(_loans(spark, data_dir), target, sql_types, quarantine)
+    loaded = target.read().select(*sql_types)
+    widened = {name: F.col(name).cast("int") for name, kind in loaded.dtypes if kind == "smallint"}
+    rejected = quarantine.read().select("loan_id", "rejected_by")
+    return loaded.withColumns(widened).unionByName(rejected, allowMissingColumns=True)
 
 
 def infer_target_ddl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ class Settings:
         layout: where things are on a page.
         database: the arguments of the ``Database`` that holds the rate tables, if one does.
         mail_database: likewise for the mail queue, if it is not with the rate tables.
+        column_names: for each existing table with columns of its own, what it calls the jobs'.
     """
 
     data_dir: str
@@ -40,6 +41,7 @@ class Settings:
     layout: Layout = STANDARD_LAYOUT
     database: Section | None = field(default=None, repr=False)
     mail_database: Section | None = field(default=None, repr=False)
+    column_names: Section = field(default_factory=dict)
 
     @classmethod
     def read(cls, path: str) -> "Settings":
@@ -55,7 +57,7 @@ class Settings:
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The warehouse that these settings describe."""
         rates, mail = (_database(spark, section) for section in (self.database, self.mail_database))
-        return Warehouse(spark, self.output_dir, rates, mail)
+        return Warehouse(spark, self.output_dir, rates, mail, self.column_names)
 
 
 def _frozen(section: Section) -> dict[str, Any]:

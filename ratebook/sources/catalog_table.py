@@ -1,6 +1,7 @@
 """A table in Spark's catalog, in whatever format the session creates tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratebook.scratch import materialize
 from ratebook.sources.table import no_rows
@@ -22,6 +23,9 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self._spark.table(self._name)
 
+    def limits(self) -> StructType | None:
+        return self.read().schema if self.exists() else None
+
     def receipts(self, schema: str) -> DataFrame:
         if self._spark.catalog.tableExists(self._receipts):
             return self._spark.table(self._receipts)

@@ -9,7 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from ratebook.operators.storage_types import MAX_PRECISION, sql_types_of, type_parts
+from ratebook.operators.storage_types import (
+    COUNTS_UTF16,
+    MAX_PRECISION,
+    NOT_NULL,
+    SQL_TYPE,
+    sql_types_of,
+    type_parts,
+)
 
 BATCH_SIZE = 10_000
 
@@ -62,6 +69,8 @@ class Database:
 
     def nearest_type(self, declared: str) -> str:
         """The nearest storage type in which this database can hold the values of another."""
+        if declared.endswith(NOT_NULL):
+            return self.nearest_type(declared.removesuffix(NOT_NULL)) + NOT_NULL
         (name, sizes), is_derby = type_parts(declared), self.product == "derby"
         if name == "DECIMAL" and sizes[0] > (DERBY_MAX_PRECISION if is_derby else MAX_PRECISION):
             return "FLOAT"
@@ -73,8 +82,30 @@ class Database:
     def definition(self, schema: StructType) -> str:
         """The column list that creates a table of a storage schema."""
         names = TYPE_NAMES.get(self.product, {})
-        columns = sql_types_of(schema).items()
-        return ", ".join(f"{quoted(name)} {names.get(kind, kind)}" for name, kind in columns)
+        columns = ((name, *kind.partition(NOT_NULL)) for name, kind in sql_types_of(schema).items())
+        return ", ".join(
+            f"{quoted(name)} {names.get(kind, kind)}{rule}" for name, kind, rule, _ in columns
+        )
+
+    def stored_schema(self, name: str) -> StructType:
+        """A table's storage schema, with the limits that its Spark types do not show."""
+        table = self.qualified(name)
+        schema = self.reader().option("dbtable", table).load().schema
+        with self._connect() as connection:
+            query = f"SELECT * FROM {table} WHERE 1 = 0"
+            with closing(connection.createStatement().executeQuery(query)) as nothing:
+                columns = nothing.getMetaData()
+                for at, column in enumerate(schema, start=1):
+                    kind = columns.getColumnTypeName(at).upper()
+                    declared = column.dataType.simpleString()
+                    if "CHAR" in kind:
+                        declared = f"VARCHAR({columns.getPrecision(at)})"
+                    elif kind == "TINYINT":
+                        declared = kind
+                    declared += "" if columns.isNullable(at) else NOT_NULL
+                    counts_utf16 = self.product == "derby" or kind.startswith("N")
+                    column.metadata = {SQL_TYPE: declared, COUNTS_UTF16: counts_utf16}
+        return schema
 
     def reader(self) -> DataFrameReader:
         """A reader that still needs its ``dbtable`` or ``query`` option."""

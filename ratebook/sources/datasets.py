@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.sources.parquet_table import ParquetTable
+
 SCHEMAS = {
     "rate_sources": """
         source_id bigint, url string, periodo_base int, notificar boolean, nombre_persona string,
@@ -35,21 +37,41 @@ SCHEMAS = {
         fecha_carga string, revisado_en timestamp_ntz, cuotas int, dias_mora int, oficina bigint,
         saldo_centavos bigint, monto double, tasa_pactada double, comision decimal(12,4),
         glosa string, nota_interna string, vigente boolean, garantias array<string>""",
+    "foreign_responses": """
+        poll_id bigint, attempt int, url string, requested_at timestamp_ntz, content_type string,
+        payload binary""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    The folder may also be a warehouse, so that the analyses can read what the loads have written.
+    """
+    if not _has_file(spark, data_dir, name):
+        written = _in_warehouse(spark, data_dir, name)
+        if written.exists():
+            return written.read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder has a table. A failure to find out is raised, not taken as no."""
+    return _has_file(spark, data_dir, name) or _in_warehouse(spark, data_dir, name).exists()
+
+
+def _has_file(spark: SparkSession, data_dir: str, name: str) -> bool:
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
 
 
+def _in_warehouse(spark: SparkSession, folder: str, name: str) -> ParquetTable:
+    """A warehouse keeps the rate tables without their prefix, and rewrites them month by month."""
+    partition = "periodo" if name.startswith("stored_") else "0"
+    return ParquetTable(spark, f"{folder}/{name.removeprefix('stored_')}", SCHEMAS[name], partition)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

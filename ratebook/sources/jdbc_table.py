@@ -26,9 +26,10 @@ class JdbcTable:
     """A :class:`~ratebook.sources.table.Table` in a :class:`~ratebook.sources.database.Database`.
 
     A missing table is created from the first rows appended, with the storage types that they carry
-    or else inferred ones, and is never altered. Receipts go to ``<name>_RECEIPTS``. Each change
-    claims the next number in ``<name>_VERSIONS``, so that of two overlapping runs only one writes.
-    With a Spark ``schema``, rows are read back in its names and types.
+    or else inferred ones, and is never altered. Ids grow, so those are never inferred narrower.
+    Receipts go to ``<name>_RECEIPTS``. Each change claims the next number in ``<name>_VERSIONS``,
+    so that of two overlapping runs only one writes. With a Spark ``schema``, rows are read back in
+    its names and types.
     """
 
     def __init__(self, database: Database, name: str, schema: str | None = None) -> None:
@@ -49,13 +50,18 @@ class JdbcTable:
     def read(self) -> DataFrame:
         return self._read(self._name, self._schema)
 
+    def limits(self) -> StructType | None:
+        return self._database.stored_schema(self._name) if self.exists() else None
+
     def receipts(self, schema: str) -> DataFrame:
         return self._read(self._receipts, schema)
 
     def greatest(self, column: str, by: str) -> DataFrame:
         """As in :class:`~ratebook.sources.table.Table`. The database does the aggregation."""
         declared = StructType.fromDDL(self._schema) if self._schema else self.read().schema
-        schema = StructType().add(declared[by]).add("greatest", declared[column].dataType)
+        fields = {field.name.lower(): field for field in declared}
+        schema = StructType().add(fields[by.lower()])
+        schema.add("greatest", fields[column.lower()].dataType)
         if not self.exists():
             return no_rows(self._database.spark, schema)
         query = (
@@ -71,7 +77,8 @@ class JdbcTable:
         reader = database.reader().option("dbtable", table)
         integers = [name for name, kind in reader.load().dtypes if kind.endswith("int")]
         if integers:
-            split = quoted(integers[0])
+            # A busy source has many pages, so page ids split it where its own id would not.
+            split = quoted("page_id" if "page_id" in map(str.lower, integers) else integers[0])
             low, high = database.numbers(f"SELECT MIN({split}), MAX({split}) FROM {table}")
             ranges = {"lowerBound": low, "upperBound": high, "numPartitions": database.connections}
             reader = reader.options(partitionColumn=split, **ranges)
@@ -86,7 +93,14 @@ class JdbcTable:
     ) -> None:
         self._commit(rows, keys, receipt)
 
-    def _commit(self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None) -> int:
+    def delete(
+        self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
+    ) -> None:
+        self._commit(rows, keys, receipt, inserts=False)
+
+    def _commit(
+        self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None, inserts: bool = True
+    ) -> int:
         database, table = self._database, self._database.qualified(self._name)
         exists, carried = self.exists(), sql_types_of(rows.schema)
         rows = materialize(rows)
@@ -98,7 +112,7 @@ class JdbcTable:
         if exists:
             schema = database.reader().option("dbtable", table).load().schema
         else:
-            wanted = carried if len(carried) == len(rows.columns) else infer_sql_types(rows)
+            wanted = carried if len(carried) == len(rows.columns) else _first_types(rows)
             schema = storage_schema({name: database.nearest_type(wanted[name]) for name in wanted})
             statements.append(f"CREATE TABLE {table} ({database.definition(schema)})")
 
@@ -106,7 +120,7 @@ class JdbcTable:
             staged = self._stage(conform(rows, schema), n_rows, cleanup)
             if keys:
                 statements.append(_delete_replaced(table, staged, keys))
-            moves = {_move(staged, table, schema.names): n_rows}
+            moves = {_move(staged, table, schema.names): n_rows} if inserts else {}
             if receipt is not None:
                 moves |= self._stage_receipt(receipt, cleanup)
             self._transact([*statements, *moves], moves)
@@ -160,6 +174,11 @@ class JdbcTable:
         writer.jdbc(database.url, table, "append", dict(database.properties))
 
 
+def _first_types(rows: DataFrame) -> dict[str, str]:
+    ids = [name for name, kind in rows.dtypes if name.lower().endswith("_id") and kind == "bigint"]
+    return infer_sql_types(rows) | dict.fromkeys(ids, "BIGINT")
+
+
 def _delete_replaced(table: str, staged: str, keys: Sequence[str]) -> str:
     same = " AND ".join(f"s.{key} = {table}.{key}" for key in map(quoted, keys))
     return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staged} s WHERE {same})"

@@ -2,29 +2,39 @@
 
 Each change is a numbered folder::
 
-    000001/rows                 appended rows
-    000001/receipt
-    000002/rows-since-000001    rows that stand in for those of change 1 onward
+    000007/rows          the rows that it wrote, each marked with its number
+    000007/receipt       rows that describe it
+    000007/state.json    which folders now hold the table, and which partitions were rewritten
 
-Folders that have been superseded stay, so running readers are never disturbed. The file system must
-rename folders atomically, as Structured Streaming's checkpoints also require.
+Opening a table reads only its last state. Folders that have been superseded stay, so running
+readers are never disturbed. The file system must rename folders atomically, as Structured
+Streaming's checkpoints also require.
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ratebook.balance import KeySet
 from ratebook.sources.table import ConcurrentWriteError, Schema, no_rows
 from ratebook.together import run_together
 
-ROWS = "rows"
-ROWS_SINCE = "rows-since-"
-RECEIPT = "receipt"
+ROWS, RECEIPT, SUMMARY, STATE = "rows", "receipt", "summary", "state.json"
+VERSION = "_version"
+
+# So many changes are folded into one folder, and so many folds into one again, and so on.
+FOLD_EVERY = 32
+
+# Once more partitions than this have been rewritten, the whole table is written afresh.
+MAX_REWRITTEN = 5_000
 
 
 class ParquetTable:
@@ -33,104 +43,179 @@ class ParquetTable:
     An instance sees the table as it was when opened, plus its own changes, and refuses to write
     once another has written. Two overlapping runs thus cannot both pass the period gate.
 
+    Rows with one value of ``partition``, a SQL expression, are rewritten together and apart from
+    all others. By default the table is one partition.
+
     Attributes:
         version: the number of the last change, or 0 for a missing table.
+        notes: a few small values of a job's own. Each change saves them as they then are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None) -> None:
-        self._spark, self._path, self._schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema | None = None, partition: str = "0"
+    ) -> None:
+        self._spark, self._path, self._schema, self._partition = spark, path, schema, partition
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(configuration)
-        self.version = 0
-        self._live: dict[int, str] = {}
-        self._receipts: list[str] = []
-        self._take_in("[0-9]*")
-
-    def _take_in(self, numbers: str) -> None:
-        """Bring the published changes whose numbers match a pattern into this instance's view."""
-        found = self._files.globStatus(self._hadoop_path(f"{self._path}/{numbers}/*")) or []
-        parts = [status.getPath().toString().split("/")[-2:] for status in found]
-        for number, name in sorted((int(number), name) for number, name in parts):
-            self.version, folder = number, f"{self._path}/{number:06d}/{name}"
-            if name.startswith(ROWS_SINCE):
-                since = int(name.removeprefix(ROWS_SINCE))
-                self._live = {kept: rows for kept, rows in self._live.items() if kept < since}
-            if name.startswith(ROWS):
-                self._live[number] = folder
-            elif name == RECEIPT:
-                self._receipts.append(folder)
+        self.version = self._last_version()
+        self._state = {ROWS: [], RECEIPT: [], SUMMARY: [], "rewritten": {}, "notes": {}}
+        if self.version:
+            state = self._hadoop_path(self._change(self.version), STATE)
+            with closing(self._files.open(state)) as stream:
+                self._state = json.loads(stream.readAllBytes())
+        self.notes: dict[str, Any] = self._state["notes"]
+
+    def _change(self, number: int) -> object:
+        return self._hadoop_path(f"{self._path}/{number:06d}")
+
+    def _last_version(self) -> int:
+        """Changes are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._change(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     @property
     def n_folders(self) -> int:
         """How many folders a read has to list."""
-        return len(self._live)
+        return len(self._state[ROWS])
 
     def exists(self) -> bool:
         return self.version > 0
 
     def read(self, after: int = 0) -> DataFrame:
         """The rows, or only those written since the table was at version ``after``."""
-        folders = [folder for number, folder in self._live.items() if number > after]
-        return self._read(folders, self._schema)
+        return self._current(self._read(ROWS, self._schema, after)).drop(VERSION)
 
     def greatest(self, column: str, by: str) -> DataFrame:
         return self.read().groupBy(by).agg(F.max(column).alias("greatest"))
 
-    def receipts(self, schema: str) -> DataFrame:
-        return self._read(self._receipts, schema)
+    def limits(self) -> StructType | None:
+        return self.read().schema if self._schema is None and self.exists() else None
 
-    def _read(self, folders: list[str], schema: Schema | None) -> DataFrame:
+    def receipts(self, schema: str, after: int = 0) -> DataFrame:
+        return self._read(RECEIPT, schema, after).drop(VERSION)
+
+    def summary(self, schema: str) -> DataFrame | None:
+        """What the last change said of the whole table, if it said anything."""
+        return self._read(SUMMARY, schema).drop(VERSION) if self._state[SUMMARY] else None
+
+    def _read(self, part: str, schema: Schema | None, after: int = 0) -> DataFrame:
+        folders = [f"{self._path}/{at:06d}/{name}" for at, name in self._state[part] if at > after]
+        if isinstance(schema, StructType):
+            schema = StructType([*schema, StructField(VERSION, IntegerType())])
+        elif schema:
+            schema = f"{schema}, {VERSION} int"
         if folders:
-            return self._spark.read.load(folders, "parquet", schema)
+            rows = self._spark.read.load(folders, "parquet", schema, mergeSchema=part == RECEIPT)
+            return rows.where(F.col(VERSION) > after) if after else rows
         if schema is None:
             raise FileNotFoundError(f"There are no rows at {self._path} to take a schema from")
         return no_rows(self._spark, schema)
 
-    def append(self, rows: DataFrame, receipt: DataFrame | None = None) -> int:
-        with self._staged(ROWS, rows, receipt) as pending:
-            n_rows = self._read([f"{pending}/{ROWS}"], rows.schema).count()
+    def _partition_name(self) -> Column:
+        return F.coalesce(F.expr(self._partition).cast("string"), F.lit("null"))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows that are older than the last rewrite of their partition."""
+        if not self._state["rewritten"]:
+            return rows
+        since = F.from_json(F.lit(json.dumps(self._state["rewritten"])), "map<string, int>")
+        return rows.where(F.col(VERSION) >= F.zeroifnull(since[self._partition_name()]))
+
+    def append(
+        self, rows: DataFrame, receipt: DataFrame | None = None, summary: DataFrame | None = None
+    ) -> int:
+        """As in :class:`~ratebook.sources.table.Sink`. A ``summary`` holds until the next change."""
+        with self._staged({ROWS: rows, RECEIPT: receipt, SUMMARY: summary}) as (pending, parts):
+            n_rows = self._spark.read.load(f"{pending}/{ROWS}", "parquet", rows.schema).count()
             if n_rows > 0 or not self.exists():
-                self._publish(pending)
+                self._commit(pending, parts, self._state)
         return n_rows
 
-    def replace(self, rows: DataFrame, receipt: DataFrame | None = None, since: int = 1) -> None:
-        """Let these rows stand in for all rows, or for those written from version ``since`` on."""
-        with self._staged(f"{ROWS_SINCE}{since:06d}", rows, receipt) as pending:
-            self._publish(pending)
+    def replace(self, rows: DataFrame, receipt: DataFrame | None = None) -> None:
+        """Let these rows stand in for all rows."""
+        with self._staged({ROWS: rows, RECEIPT: receipt}) as (pending, parts):
+            self._commit(pending, parts, self._state | {ROWS: [], "rewritten": {}})
+
+    def rewrite(
+        self,
+        touched: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        receipt: DataFrame | None = None,
+    ) -> bool:
+        """Put the partitions of the ``touched`` rows through a change. Says if there were any."""
+        partitions = touched.select(self._partition_name()).distinct().limit(MAX_REWRITTEN + 1)
+        names = [name for [name] in partitions.collect()]
+        rewritten = self._state["rewritten"] | dict.fromkeys(names, self.version + 1)
+        if len(rewritten) > MAX_REWRITTEN:
+            self.replace(change(self.read()), receipt)
+        elif names:
+            rows = change(self.read().where(self._partition_name().isin(names)))
+            with self._staged({ROWS: rows, RECEIPT: receipt}) as (pending, parts):
+                self._commit(pending, parts, self._state | {"rewritten": rewritten})
+        return bool(names)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
     ) -> None:
-        """Replace rows by key, rewriting the table only from the first change that holds one."""
-        replaced, since = KeySet(rows, keys), None
-        if self.exists():
-            affected = replaced.keep(self.read().select(*keys, "_metadata.file_path"))
-            number = F.split_part("file_path", F.lit("/"), F.lit(-3)).cast("int")
-            [since] = affected.agg(F.min(number)).first()
-        if since is None:
+        """Replace rows by key, rewriting only the partitions that hold one of the keys."""
+        replaced = KeySet(rows, keys)
+
+        def merged(held: DataFrame) -> DataFrame:
+            return rows.unionByName(replaced.drop(held))
+
+        if not (self.exists() and self.rewrite(replaced.keep(self.read()), merged, receipt)):
             self.append(rows, receipt)
-        else:
-            kept = replaced.drop(self.read(after=since - 1))
-            self.replace(rows.unionByName(kept), receipt, since)
+
+    def delete(
+        self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
+    ) -> None:
+        deleted = KeySet(rows, keys)
+        self.rewrite(deleted.keep(self.read()), deleted.drop, receipt)
 
     @contextmanager
-    def _staged(self, name: str, rows: DataFrame, receipt: DataFrame | None) -> Iterator[str]:
+    def _staged(self, parts: Mapping[str, DataFrame | None]) -> Iterator[tuple[str, list[str]]]:
         """Write a change to a new hidden folder, which is removed unless it gets published."""
-        pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-        parts = {name: rows} if receipt is None else {name: rows, RECEIPT: receipt}
-        writes = [partial(part.write.parquet, f"{pending}/{to}") for to, part in parts.items()]
+        pending, version = f"{self._path}/_pending-{uuid.uuid4().hex}", F.lit(self.version + 1)
+        writes = {
+            name: partial(part.withColumn(VERSION, version).write.parquet, f"{pending}/{name}")
+            for name, part in parts.items()
+            if part is not None
+        }
         try:
-            run_together(self._spark, writes)
-            yield pending
+            run_together(self._spark, writes.values())
+            yield pending, list(writes)
         finally:
             self._files.delete(self._hadoop_path(pending), True)
 
+    def _commit(self, pending: str, parts: list[str], earlier: dict[str, Any]) -> None:
+        """Publish staged parts on top of what ``earlier`` keeps, folding that when it is due."""
+        version, span = self.version + 1, 1
+        state = earlier | {SUMMARY: [], "notes": self.notes}
+        while version % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        for part, schema in ((ROWS, self._schema), (RECEIPT, None)):
+            settled = [folder for folder in state[part] if folder[0] <= version - span]
+            if len(settled) < len(state[part]):
+                recent = self._read(part, schema, after=version - span)
+                recent = self._current(recent) if part == ROWS else recent
+                recent.write.parquet(f"{pending}/folded-{part}")
+                state[part] = [*settled, [version, f"folded-{part}"]]
+        state |= {part: [*state[part], [version, part]] for part in parts}
+        with closing(self._files.create(self._hadoop_path(f"{pending}/{STATE}"))) as stream:
+            stream.write(json.dumps(state).encode())
+        self._publish(pending)
+        self.version, self._state = version, state
+
     def _publish(self, pending: str) -> None:
-        source = self._hadoop_path(pending)
-        destination = self._hadoop_path(f"{self._path}/{self.version + 1:06d}")
+        source, destination = self._hadoop_path(pending), self._change(self.version + 1)
         renamed = not self._files.exists(destination) and self._files.rename(source, destination)
         # A rename that loses a race moves the folder inside the winner's, where it is ignored.
         if not renamed or self._files.exists(self._hadoop_path(destination, source.getName())):
             raise ConcurrentWriteError(f"{self._path} has changed since version {self.version}")
-        self._take_in(destination.getName())

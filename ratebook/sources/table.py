@@ -24,6 +24,9 @@ class Sink(Protocol):
     def read(self) -> DataFrame:
         """The rows."""
 
+    def limits(self) -> StructType | None:
+        """The storage schema that values must fit, or None if the table is missing or takes any."""
+
     def receipts(self, schema: str) -> DataFrame:
         """The receipts of all changes."""
 
@@ -47,6 +50,11 @@ class Table(Sink, Protocol):
     ) -> None:
         """Add rows in place of all stored rows that share their ``keys``."""
 
+    def delete(
+        self, rows: DataFrame, keys: Sequence[str], receipt: DataFrame | None = None
+    ) -> None:
+        """Remove all stored rows that share the ``keys`` of one of these rows."""
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table. The limit tells the optimizer so, and it then drops joins with it."""

@@ -97,6 +97,7 @@ FETCH_WINDOWS = LiveTable(
     schema="""
         host string, window_start timestamp_ntz, n_attempts bigint, n_failed bigint,
         n_throttled bigint""",
+    partition="date(window_start)",
 )
 
 FAILURE_SLOTS = LiveTable(
@@ -105,4 +106,5 @@ FAILURE_SLOTS = LiveTable(
     schema="""
         host string, slot timestamp_ntz, source_id bigint, first_failed_at timestamp_ntz,
         last_failed_at timestamp_ntz, n_failed bigint""",
+    partition="date(slot)",
 )

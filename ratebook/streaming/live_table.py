@@ -31,12 +31,14 @@ class LiveTable:
         aggregate: turns the input, streaming or not, into one row per key.
         keys: the columns that identify a row.
         schema: the schema of those rows.
-        fold_after: the number of batches after which the old versions are dropped.
+        partition: a SQL expression of the keys, under which rows that change together lie together.
+        fold_after: after so many batches, the partitions that they touched drop their old versions.
     """
 
     aggregate: Callable[..., DataFrame]
     keys: tuple[str, ...]
     schema: str
+    partition: str = "0"
     fold_after: int = 30
 
     def follow(
@@ -50,8 +52,10 @@ class LiveTable:
         def upsert(changed: DataFrame, _: int) -> None:
             table = self._open(stream.sparkSession, folder)
             table.append(changed.withColumn("version", F.lit(table.version + 1)))
-            if table.n_folders > self.fold_after:
-                table.replace(self._newest(table.read()))
+            folded = table.notes.get("folded", 0)
+            if table.version - folded > self.fold_after:
+                table.notes["folded"] = table.version + 1
+                table.rewrite(table.read(after=folded), self._newest)
 
         writer = self.aggregate(stream, **options).writeStream.outputMode("update")
         return start(writer.foreachBatch(upsert), f"{folder}/progress", interval)
@@ -61,7 +65,7 @@ class LiveTable:
         return self._newest(self._open(spark, folder).read()).drop("version")
 
     def _open(self, spark: SparkSession, folder: str) -> ParquetTable:
-        return ParquetTable(spark, f"{folder}/table", f"{self.schema}, version int")
+        return ParquetTable(spark, f"{folder}/table", f"{self.schema}, version int", self.partition)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in versions.columns if name not in self.keys))

@@ -31,4 +31,5 @@ RUN_STATUS = LiveTable(
     run_status,
     keys=("run_id",),
     schema="run_id bigint, last_line_no bigint, summary_line_no bigint, status string",
+    partition="run_id DIV 1000000",
 )

@@ -4,14 +4,15 @@ from datetime import datetime
 
 import pytest
 
-from ratebook.jobs import maintenance
+from ratebook.jobs import load, maintenance
 from ratebook.jobs.extract import ingest_saved_pages
-from ratebook.jobs.load import Marks, load_pages
+from ratebook.jobs.load import load_new_pages, load_pages
 from ratebook.jobs.outbox import QueueReport, queue_messages
 from ratebook.jobs.poll import run_polls
 from ratebook.jobs.warehouse import OUTBOX, RATE_TABLES, SHARED_TABLES, Warehouse
 from ratebook.operators.bulletins import extract_pages
 from ratebook.operators.mail import run_messages
+from ratebook.plans.catalog import QUERIES
 from ratebook.plans.loading import queries as loading
 from ratebook.sources.database import private_database
 from ratebook.sources.datasets import read_table
@@ -151,10 +152,10 @@ def test_an_interrupted_load_is_finished_by_the_next(
     assert recorded_loads(warehouse) == LOADS
 
 
-def test_shared_marks_are_read_again_only_after_another_job_wrote(
+def test_marks_are_read_again_only_after_another_job_wrote(
     spark, warehouse, data_dir, pages, sources, monkeypatch
 ):
-    greatest, scanned, marks = ParquetTable.greatest, [], Marks()
+    greatest, scanned = ParquetTable.greatest, []
 
     def counting_scans(table, *arguments, **options):
         scanned.append(table)
@@ -162,16 +163,32 @@ def test_shared_marks_are_read_again_only_after_another_job_wrote(
 
     monkeypatch.setattr(ParquetTable, "greatest", counting_scans)
     warehouse.seed(data_dir, RATE_TABLES)
-    for last_page in (1, 2, 8):
-        load_pages(pages.where(f"page_id <= {last_page}"), sources, warehouse, marks=marks)
+    for last_page in (2, 4, 8):
+        load_pages(pages.where(f"page_id <= {last_page}"), sources, warehouse)
     assert (recorded_loads(warehouse), len(scanned)) == (LOADS, 2)
 
     july = frame(spark, "bulletin_pages", [page(9, bulletin("Julio 2025"))])
     maintenance.backfill(extract_pages(july), warehouse)
-    assert load_pages(july, sources, warehouse, marks=marks) == {SEGMENT_RATES: 0, OTHER_RATES: 0}
+    assert load_pages(july, sources, warehouse) == {SEGMENT_RATES: 0, OTHER_RATES: 0}
     assert len(scanned) == 4
 
 
+def test_each_page_of_a_growing_table_is_parsed_once(
+    warehouse, data_dir, pages, sources, monkeypatch
+):
+    parsed = []
+
+    def noting_pages(rows, *arguments, **options):
+        parsed.append({page_id for [page_id] in rows_of(rows, "page_id")})
+        return extract_pages(rows, *arguments, **options)
+
+    monkeypatch.setattr(load, "extract_pages", noting_pages)
+    warehouse.seed(data_dir, RATE_TABLES)
+    for last_page in (2, 2, 8, 8):
+        load_new_pages(pages.where(f"page_id <= {last_page}"), sources, warehouse)
+    assert (parsed, recorded_loads(warehouse)) == ([{1, 2}, {3, 4, 5, 6, 7, 8}], LOADS)
+
+
 def test_a_missing_rate_table_counts_as_empty(spark, data_dir, tmp_path):
     (tmp_path / "data" / "stored_other_rates.parquet").unlink()
     assert rows_of(loading.high_water_marks(spark, data_dir).where("source_id = 1")) == [
@@ -189,6 +206,7 @@ def test_the_whole_cycle_and_its_repetition(spark, warehouse, data_dir):
         "[RESUMEN] | OK | segment_rates, other_rates | "
         "procesados=5 cargados=5 descartados=0 | 00:00:02"
     )
+    assert "procesados=5 cargados=0 descartados=5" in summaries[2]
     assert summaries[3].endswith("| 1. <timeout 3>")
     unsent = warehouse.table(OUTBOX).read().where("enviado = 0").collect()
     assert {mail.usuario_persona for mail in unsent} == {SOURCES[0][-1]}
@@ -202,7 +220,7 @@ def test_the_cycle_obeys_its_attempt_limit_and_base_period(spark, warehouse, sou
     assert (loaded[3], loaded[6]) == (2, 0)
 
 
-@pytest.mark.parametrize("broken", ["other_rates", "run_loads", "poll_outcomes"])
+@pytest.mark.parametrize("broken", ["quarantine", "run_loads", "poll_outcomes"])
 def test_a_cycle_stopped_anywhere_ends_the_same(
     spark, warehouse, data_dir, sources, monkeypatch, broken
 ):
@@ -215,6 +233,101 @@ def test_a_cycle_stopped_anywhere_ends_the_same(
     assert sizes(warehouse) == SIZES_AFTER_POLLING
 
 
+def test_a_refused_append_is_audited_and_mailed_and_loaded_by_the_next_call(
+    spark, warehouse, data_dir, sources, monkeypatch
+):
+    warehouse.seed(data_dir, SHARED_TABLES)
+    responses = read_table(spark, data_dir, "fetch_responses")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_publishing(patch, OTHER_RATES.name)
+        run_polls(responses.where("poll_id < 4"), sources, warehouse)
+    unsent = warehouse.table(OUTBOX).read().where("enviado = 0").collect()
+    assert sum("OSError: storage went away" in mail.cuerpo_correo for mail in unsent) == 2
+
+    assert rows_of(run_polls(responses, sources, warehouse)) == [
+        (1, 1, "ERROR", "load_failed", 202506, 2, 0, "segment_rates", "error"),
+        (2, 1, "ERROR", "load_failed", 202506, 0, 0, "NINGUNA", "error"),
+        *OUTCOMES[2:],
+    ]
+    assert sizes(warehouse) == SIZES_AFTER_POLLING | {"run_loads": 2, "run_errors": 4, OUTBOX: 5}
+
+
+def test_mail_that_the_queue_refused_is_queued_by_the_next_call(
+    spark, warehouse, data_dir, monkeypatch
+):
+    warehouse.seed(data_dir, SHARED_TABLES)
+    with monkeypatch.context() as patch:
+        fail_publishing(patch, OUTBOX)
+        assert rows_of(loading.poll_and_load(spark, data_dir, warehouse.folder)) == OUTCOMES
+    assert sizes(warehouse) == SIZES_AFTER_POLLING | {OUTBOX: 1}
+    for _ in range(2):
+        loading.poll_and_load(spark, data_dir, warehouse.folder)
+    assert sizes(warehouse) == SIZES_AFTER_POLLING
+
+
+def test_the_analyses_read_what_the_cycle_wrote(spark, warehouse, data_dir):
+    loading.poll_and_load(spark, data_dir, warehouse.folder)
+    gaps = rows_of(QUERIES["period_gaps"](spark, warehouse.folder))
+    assert len(gaps) == 2 and all(202505 in gap for gap in gaps)
+    months = rows_of(QUERIES["rate_changes"](spark, warehouse.folder), "periodo")
+    assert months == [(202504,), (202506,), (202506,)]
+    statuses = rows_of(QUERIES["run_summary"](spark, warehouse.folder), "run_id", "status")
+    assert statuses == [(outcome[0], outcome[2]) for outcome in OUTCOMES]
+
+
+def test_a_page_that_does_not_fit_a_database_blocks_no_other(spark, tmp_path, sources):
+    overlong = bulletin("Julio 2025", others=("OTRAS", "Tasa " + "larga " * 40, "8,50"))
+    later = [
+        page(2, overlong),
+        page(10**15, bulletin("Julio 2025"), at=fetched_at(3)),
+        page(4, overlong),
+        page(5, bulletin("Julio 2025"), source_id=10**12),
+    ]
+    with private_database(spark) as database:
+        warehouse = Warehouse(spark, str(tmp_path), database)
+        for rows in ([page(1, bulletin())], later):
+            load_pages(frame(spark, "bulletin_pages", rows), sources, warehouse)
+        loaded = warehouse.rates()[OTHER_RATES].select("page_id").distinct()
+        assert rows_of(loaded) == [(1,), (5,), (10**15,)]
+    quarantined = rows_of(warehouse.table("quarantine").read(), "page_id", "reason")
+    assert quarantined == [(2, "does_not_fit: other_rates.nombre_tasa")]
+
+
+def test_a_database_table_with_columns_of_its_own(spark, tmp_path, pages, sources):
+    names = {"other_rates": {"periodo": "mes", "nombre_tasa": "rubro", "source_id": "fuente"}}
+    definition = """MES INT NOT NULL, NOTA INT, RUBRO VARCHAR(20), FUENTE BIGINT, PAGE_ID BIGINT,
+        TASA_PORCENTUAL DECIMAL(6,2), CATEGORIA VARCHAR(30), FECHA_CARGA TIMESTAMP"""
+    with private_database(spark) as database:
+        earlier = "INSERT INTO OTHER_RATES (MES, FUENTE, NOTA) VALUES (202505, 1, 7)"
+        database.transact([f"CREATE TABLE OTHER_RATES ({definition})", earlier])
+        warehouse = Warehouse(spark, str(tmp_path), database, column_names=names)
+        for n_rows in (6, 0):
+            appended = load_pages(pages, sources, warehouse, targets=[OTHER_RATES])
+            assert appended == {OTHER_RATES: n_rows}
+        totals = "SELECT COUNT(RUBRO), MAX(MES), SUM(NOTA) FROM OTHER_RATES"
+        assert database.numbers(totals) == [6, 202506, 7]
+
+
+def test_a_rolled_back_month_loads_again(spark, warehouse, pages, sources):
+    load_new_pages(pages, sources, warehouse)
+    loaded = rows_of(long_form(warehouse.rates()))
+    reported = frame(spark, "run_loads", [(1, 1, 2, "other_rates", 202506, 9, 9)])
+    for n_removed in (3, 0):
+        removed = maintenance.roll_back_short_loads(reported, warehouse)
+        assert long_form(removed).count() == n_removed
+    assert rows_of(warehouse.table("removed_other_rates").read(), "page_id") == [(2,)] * 3
+    load_new_pages(pages, sources, warehouse)
+    assert rows_of(long_form(warehouse.rates())) == loaded
+
+
+def test_supplied_definitions_reach_a_database(spark, small_dir):
+    with private_database(spark) as database:
+        stored = QUERIES["load_supplied_schema"](spark, small_dir, jdbc_url=database.url)
+        assert rows_of(stored) == rows_of(QUERIES["load_supplied_schema"](spark, small_dir))
+        QUERIES["create_and_load"](spark, small_dir, jdbc_url=database.url, definition="cuotas BIGINT")
+        assert database.stored_schema("loans")["CUOTAS"].dataType.simpleString() == "bigint"
+
+
 def test_the_cycle_into_a_database(spark, data_dir, tmp_path):
     with private_database(spark) as database:
         create_mail_queue(database, OUTBOX)
@@ -287,6 +400,7 @@ def test_saved_files_are_decoded_extracted_and_quarantined(warehouse, tmp_path):
     files = {
         "7/1.html": html.encode("utf-8-sig"),
         "2025/8/2.html": html.encode("latin-1"),
+        "8/1.html": html.encode(),
         "8/3.html": b"Volvemos pronto",
         "8/index.html": b"not a page",
         "8/4.txt": b"not a page",
@@ -296,10 +410,13 @@ def test_saved_files_are_decoded_extracted_and_quarantined(warehouse, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
     assert rows_of(ingest_saved_pages(f"{tmp_path}/saved", warehouse)) == [
+        (None, None, 10, "utf-8", "bad_file_name", None, 0, 0),
         (1, 7, len(html.encode()) + 3, "utf-8", None, 202506, 2, 3),
+        (1, 8, len(html.encode()), "utf-8", None, 202506, 2, 3),
         (2, 8, len(html), "latin-1", None, 202506, 2, 3),
         (3, 8, 15, "utf-8", "missing_table", None, 0, 0),
     ]
     other_rates = warehouse.table("extracted_other_rates").read()
-    assert other_rates.where("nombre_tasa LIKE '%MÁS'").count() == 2
-    assert warehouse.table("rejected_pages").read().first().url.endswith("/8/3.html")
+    assert other_rates.where("nombre_tasa LIKE '%MÁS'").count() == 3
+    rejected = rows_of(warehouse.table("rejected_pages").read(), "url")
+    assert [url.split("/saved/")[1] for [url] in rejected] == ["8/3.html", "8/index.html"]

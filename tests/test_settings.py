@@ -86,11 +86,23 @@ def test_a_cycle_follows_its_settings_and_ends_with_a_summary_line(spark, read_s
     summaries = [message for message in caplog.messages if message.startswith("[RESUMEN]")]
     assert summaries[-1] == caplog.messages[-1]
     assert [re.sub(r"\d\d:\d\d:\d\d", "T", line).split(" | ")[1:] for line in summaries] == [
-        ["ERROR", tables, f"procesados={n} cargados={n} descartados=0", "T", "1 of 2 polls failed"]
+        ["ERROR", tables, f"procesados=5 cargados={n} descartados={5 - n}", "T", "1 of 2 polls failed"]
         for tables, n in [("segment_rates, other_rates", 5), ("NINGUNA", 0)]
     ]
 
 
+def test_an_unreachable_target_is_reported_and_then_raised(spark, read_settings, caplog):
+    caplog.set_level(logging.INFO, "ratebook")
+    with private_database(spark) as mail:
+        create_mail_queue(mail, "MAIL_OUTBOX")
+        urls = f'database.url = "jdbc:unknown:rates"\nmail_database.url = "{mail.url}"'
+        with pytest.raises(Exception, match="No suitable driver"):
+            run_cycle(spark, read_settings(f"fetch.max_attempts = 1\n{urls}"), serving(bulletin()))
+        about_the_load = "SELECT COUNT(*) FROM MAIL_OUTBOX WHERE CUERPO_CORREO LIKE '%load_failed%'"
+        assert mail.numbers(about_the_load) == [1]
+    assert caplog.messages[-1].startswith("[RESUMEN] | ERROR | NINGUNA | procesados=5 cargados=0")
+
+
 def test_an_unreachable_mail_queue_does_not_fail_the_cycle(spark, read_settings, caplog):
     settings = read_settings('fetch.max_attempts = 1\nmail_database.url = "jdbc:unknown:queue"')
     outcomes = run_cycle(spark, settings, serving(bulletin()))

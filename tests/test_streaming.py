@@ -99,7 +99,8 @@ def test_folding_old_versions_changes_nothing(spark, tmp_path):
         )
     stream = stream_table(spark, f"{tmp_path}/landing", "run_log_lines", files_per_batch=1)
     replace(RUN_STATUS, fold_after=2).follow(stream, f"{tmp_path}/out").awaitTermination()
-    assert list(tmp_path.glob("out/table/000004/rows-since-000001"))
+    folded = pq.read_table(tmp_path / "out/table/000004/rows")["run_id"].to_pylist()
+    assert sorted(folded) == sorted({line[0] for part in range(3) for line in lines[part::4]})
     expected = rows_of(run_status(frame(spark, "run_log_lines", lines)))
     assert_same_rows(rows_of(RUN_STATUS.read(spark, f"{tmp_path}/out")), expected)
 

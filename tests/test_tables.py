@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.jobs.staging import LOAD_RECORD, create_and_load
+from ratebook.sources import parquet_table
 from ratebook.sources.catalog_table import CatalogTable
 from ratebook.sources.database import Database, private_database
 from ratebook.sources.jdbc_table import JdbcTable
@@ -146,14 +147,39 @@ def test_files_left_by_a_killed_writer_are_ignored(spark, tmp_path, rates):
     assert rows_of(ParquetTable(spark, str(tmp_path), SCHEMA).read()) == [(1, 202401, "a")]
 
 
-def test_a_correction_rewrites_only_from_the_change_that_holds_it(spark, tmp_path, rates):
-    table = ParquetTable(spark, str(tmp_path), SCHEMA)
-    table.append(rates((1, 202401, "old")))
-    table.append(rates((1, 202402, "wrong"), (2, 202402, "kept")))
+def test_correcting_one_month_rewrites_no_other(spark, tmp_path, rates):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, partition="periodo")
+    table.append(rates((1, 202401, "old"), (1, 202402, "wrong"), (2, 202402, "kept"), (1, None, "n")))
     reader = table.read()
     table.upsert(rates((1, 202402, "right")), ["source_id", "periodo"])
-    assert rows_of(table.read(after=2), "label") == [("kept",), ("right",)]
-    assert rows_of(reader, "label") == [("kept",), ("old",), ("wrong",)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/000002/rows"), "label") == [("kept",), ("right",)]
+    assert rows_of(table.read(), "label") == [("kept",), ("n",), ("old",), ("right",)]
+    assert rows_of(reader, "label") == [("kept",), ("n",), ("old",), ("wrong",)]
+
+
+def test_delete_removes_whole_groups(open_table, rates, note):
+    open_table().append(rates((1, 202401, "a"), (1, 202402, "b"), (2, 202402, "c")))
+    open_table().delete(rates((1, 202401, "a")), ["source_id"], note("gone"))
+    assert rows_of(open_table().read()) == [(2, 202402, "c")]
+    assert rows_of(open_table().receipts(NOTE)) == [("gone",)]
+
+
+def test_many_changes_fold_into_few_folders(spark, tmp_path, rates, note, monkeypatch):
+    def opened():
+        return ParquetTable(spark, str(tmp_path), SCHEMA, partition="periodo")
+
+    monkeypatch.setattr(parquet_table, "FOLD_EVERY", 3)
+    for number in range(1, 11):
+        if number == 5:
+            opened().upsert(rates((1, 1, "corrected")), ["periodo"], note("5"))
+        else:
+            opened().append(rates((1, number, "a")), note(str(number)))
+    table = opened()
+    assert (table.version, table.n_folders) == (10, 3)
+    others = [(1, number, "a") for number in (2, 3, 4, 6, 7, 8, 9, 10)]
+    assert rows_of(table.read()) == [(1, 1, "corrected"), *others]
+    assert rows_of(table.read(after=7)) == others[-3:]
+    assert rows_of(table.receipts(NOTE, after=7)) == [("10",), ("8",), ("9",)]
 
 
 def test_an_insert_that_the_database_refuses_is_rolled_back(database, rates, note):
