@@ -1,52 +1,51 @@
-"""Guessing the charset of bodies that are not UTF-8.
+"""Guessing the charset of bodies that are not UTF-8, from their pairs of bytes.
 
-The corpus is its own language model. Spark counts the characters of all well-formed UTF-8 bodies,
-and each other body takes the charset under which its bytes spell the likeliest characters. Spark
-also counts the bodies whose charset is clear, which settles those that give little evidence.
+A *profile* gives the chance of each pair with a high byte, for one language in one charset. It
+follows from the language's alphabet, so a charset is known without any example of it. The corpus
+refines this twice over: Spark counts the characters of its UTF-8 bodies, and then the bodies whose
+charset is clear, which settles those that give little evidence.
 """
 
 import codecs
-import math
-import re
-import sys
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.charsets import decode_body, is_utf8, ungarble
-
-# Send this module's code along with each task, so that executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The candidates, by their Python names. Of those that spell the same text, the first is reported.
-CHARSETS = tuple(
-    """utf-8 latin-1 cp1252 iso8859-15 cp850 mac-roman cp1250 iso8859-2 cp1257 cp1254 cp1251 koi8-r
-    cp866 iso8859-5 cp1253 cp1255 cp1256 cp874 shift-jis euc-jp gb18030 big5 euc-kr""".split()
-)
-
-# The chance of a character that the corpus has never shown, by its Unicode major class.
-UNSEEN = {"L": 1e-4, "P": 5e-5, "Z": 5e-5, "M": 2e-5, "N": 2e-5, "S": 1e-5, "C": 1e-9}
-UNDECODABLE = 1e-6
-# The chance that a body breaks off inside a character. Only UTF-8 shows that: in a two-byte
-# charset, any text of odd length would seem to.
-CUT_OFF = 1e-2
-# The chance that a word changes script, or goes from lower to upper case, between two letters.
-ODD_NEIGHBOUR = 1e-3
+from ratebook.models.alphabets import ASCII_LETTERS, LANGUAGES, Language
+
+# The candidates. Of those that spell the same text, the first is reported.
+CHARSETS = ("utf-8", *dict.fromkeys(one for each in LANGUAGES.values() for one in each.charsets))
+MARKED_CHARSETS = {
+    codecs.BOM_UTF8: "utf-8",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+}
+
+# How often a small or caseless letter, a capital, or anything else (rows) precedes each (columns).
+NEIGHBOURS = np.array([[0.6, 0.0003, 0.15], [0.025, 0.03, 0.008], [0.125, 0.033, 0.06]])
+# What stands between words, commonest first.
+SEPARATORS = " <>,.\n0123456789:;-()\"'&/%\r\t?!"
+
+# The share of ASCII among the letters of Latin and of other scripts, of signs among separators,
+# of the corpus in the frequency of letters, and of characters that are foreign to a language.
+LATIN_SHARE, LOAN_SHARE, SIGN_SHARE, CORPUS_SHARE, FOREIGN_SHARE = 0.9, 0.002, 0.03, 0.3, 0.003
+# The share of pairs that follow no rule at all.
+NOISE = 1e-4
+
+# Evidence beyond so many pairs grows only by its root, since text is no run of independent pairs.
+INDEPENDENT_PAIRS = 24
 # The confidence from which a body counts as evidence of how common its charset is.
-CLEAR = 0.99
-
-# A run of letters and high bytes. Second bytes of two-byte characters fall in the same range.
-_WORD = re.compile(rb"(?<![\x40-\xff])[\x40-\x7f]*+[\x80-\xff][\x40-\xff]*+")
-# Put after a body, so that its last word shows whether the body stops there.
-_END = "\x7f"
+CLEAR = 0.95
+BYTES_PER_STEP = 256 * 1024
 
 
 def character_shares(bodies: DataFrame) -> dict[str, float]:
@@ -68,82 +67,166 @@ def character_shares(bodies: DataFrame) -> dict[str, float]:
 
 
 def charset_counts(bodies: DataFrame, shares: Mapping[str, float]) -> dict[str, int]:
-    """How many bodies are clearly in each charset, each judged by its own bytes alone."""
-    guessed = detect_charsets(bodies.select("payload"), shares)
-    return dict(guessed.groupBy("charset").agg(F.count_if(F.col("confidence") >= CLEAR)).collect())
-
-
-def _is_latin(letter: str) -> bool:
-    base = unicodedata.normalize("NFKD", letter)[0]
-    return unicodedata.name(base, "").startswith("LATIN")
-
-
-def _log_likelihood(word: str, charset: str, shares: Mapping[str, float]) -> float:
-    """How believable a word is, from its characters and from neighbours that seldom meet."""
-
-    def chance(character: str) -> float:
-        if character == "\N{REPLACEMENT CHARACTER}":
-            return UNDECODABLE
-        return shares.get(character, 0) + UNSEEN[unicodedata.category(character)[0]]
-
-    def clash(left: str, right: str) -> bool:
-        if not (left + right).isalpha() or (left + right).isascii():
-            return False
-        return _is_latin(left) != _is_latin(right) or (left.islower() and right.isupper())
-
-    whole = word.removesuffix("\N{REPLACEMENT CHARACTER}" + _END) if charset == "utf-8" else word
-    spelling = sum(math.log(chance(character)) for character in whole if not character.isascii())
-    clashes = sum(clash(*pair) for pair in pairwise(whole))
-    return spelling + math.log(ODD_NEIGHBOUR) * clashes + math.log(CUT_OFF) * (whole != word)
+    """How many bodies that are not well-formed UTF-8 are clearly in each charset, by their bytes."""
+    guess = F.arrow_udf(_profiles(shares, {}).guess, "charset string, confidence double")
+    guessed = bodies.where(~is_utf8(F.col("payload"))).select(guess("payload").alias("guess"))
+    is_clear = F.col("guess.confidence") >= CLEAR
+    return dict(guessed.groupBy("guess.charset").agg(F.count_if(is_clear)).collect())
 
 
 def detect_charsets(
-    bodies: DataFrame,
-    shares: Mapping[str, float],
-    counts: Mapping[str, int] | None = None,
-    charsets: Sequence[str] = CHARSETS,
+    bodies: DataFrame, shares: Mapping[str, float], counts: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Replace each ``payload`` by its ``charset``, a ``confidence`` and the decoded ``html``.
 
     ``shares`` and ``counts`` are the :func:`character_shares` and :func:`charset_counts` of these
     or similar bodies; without counts, all charsets start out equally likely. The confidence is the
-    probability, among the candidates, that the text is right. Well-formed UTF-8 is taken as certain
-    and never leaves the JVM.
+    probability that the text is right, against the other charsets and against bytes that are no
+    text. Well-formed UTF-8 is taken as certain and never leaves the JVM.
     """
-    log_priors = np.log1p([(counts or {}).get(charset, 0) for charset in charsets])
+    profiles = _profiles(shares, counts or {})
 
     @F.arrow_udf("charset string, confidence double, html string")
-    def guess_all(payloads: pa.Array) -> pa.Array:
-        @cache
-        def read(word: bytes) -> tuple[np.ndarray, np.ndarray]:
-            """For each charset, the word's score and the first charset that reads it alike."""
-            readings = [word.decode(charset, "replace") for charset in charsets]
-            scores = [_log_likelihood(*reading, shares) for reading in zip(readings, charsets)]
-            return np.array(scores), np.array([readings.index(reading) for reading in readings])
-
-        def guess(payload: bytes) -> tuple[str, float, str]:
-            if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-                return "utf-16", 1.0, payload.decode("utf-16", "replace")
-            words = Counter(_WORD.findall(payload + _END.encode()))
-            word_scores, alike = map(np.array, zip(*map(read, words)))
-            scores = log_priors + list(words.values()) @ word_scores
-            best, odds = scores.argmax(), np.exp(scores - scores.max())
-            agree = (alike == alike[:, [best]]).all(axis=0)
-            text = payload.removeprefix(codecs.BOM_UTF8).decode(charsets[best], "replace")
-            return charsets[best], odds[agree].sum() / odds.sum(), text
-
-        fields = {"charset": pa.string(), "confidence": pa.float64(), "html": pa.string()}
-        return pa.array([body and guess(body) for body in payloads.to_pylist()], pa.struct(fields))
+    def decode(payloads: pa.Array) -> pa.Array:
+        charsets, confidences = profiles.guess(payloads).flatten()
+        pairs = zip(payloads.to_pylist(), charsets.to_pylist())
+        texts = [body and body.removeprefix(codecs.BOM_UTF8).decode(to, "replace") for body, to in pairs]
+        fields = [charsets, confidences, pa.array(texts, pa.string())]
+        names = ["charset", "confidence", "html"]
+        return pa.StructArray.from_arrays(fields, names, mask=payloads.is_null())
+
+    def guessed(name: str, if_utf8: Column) -> Column:
+        return F.coalesce(f"guess.{name}", if_utf8).alias(name)
 
     payload = F.col("payload")
-    return (
-        bodies.withColumn("guess", guess_all(F.when(~is_utf8(payload), payload)))
-        .withColumns(
-            {
-                "charset": F.coalesce("guess.charset", F.lit("utf-8")),
-                "confidence": F.coalesce("guess.confidence", F.lit(1.0)),
-                "html": F.coalesce("guess.html", decode_body(payload)),
-            }
-        )
-        .drop("payload", "guess")
+    return bodies.withColumn("guess", decode(F.when(~is_utf8(payload), payload))).select(
+        *bodies.drop("payload").columns,
+        guessed("charset", F.lit("utf-8")),
+        guessed("confidence", F.lit(1.0)),
+        guessed("html", decode_body(payload)),
     )
+
+
+@dataclass(frozen=True)
+class _Profiles:
+    """All profiles, ready to score many bodies at once.
+
+    Attributes:
+        scores: for each pair (rows) and profile, the log of its chance over that in random bytes.
+        priors: each profile's chance before a body is seen, in the column of its charset.
+        differs: for two charsets and a high byte, whether they may read it differently.
+    """
+
+    scores: np.ndarray
+    priors: np.ndarray
+    differs: np.ndarray
+
+    def guess(self, payloads: pa.Array) -> pa.Array:
+        """Each body's likeliest ``charset``, with a ``confidence``."""
+        bodies = payloads.cast(pa.binary()).fill_null(b"")
+        step = np.cumsum(pc.binary_length(bodies).to_numpy() + 1024) // BYTES_PER_STEP
+        _, starts, lengths = np.unique(step, return_index=True, return_counts=True)
+        parts = map(self._guess_step, map(bodies.slice, starts, lengths))
+        numbers, confidence = map(np.concatenate, zip(*parts))
+        charset = pa.array(CHARSETS).take(numbers)
+        for mark, name in MARKED_CHARSETS.items():
+            is_marked = pc.starts_with(bodies, mark)
+            charset = pc.if_else(is_marked, name, charset)
+            confidence = pc.if_else(is_marked, 1.0, confidence)
+        return pa.StructArray.from_arrays([charset, confidence], ["charset", "confidence"])
+
+    def _guess_step(self, bodies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spaced = pc.binary_join_element_wise(b" ", bodies, b"")
+        owner = np.repeat(np.arange(len(bodies)), pc.binary_length(spaced))
+        data = np.frombuffer(spaced.buffers()[2], np.uint8, len(owner))
+        at = np.flatnonzero((data[:-1] | data[1:] >= 0x80) & (owner[:-1] == owner[1:]))
+        keys, counts = np.unique((owner[at] * 256 + data[at]) * 256 + data[at + 1], return_counts=True)
+        body, pair = np.divmod(keys, 256 * 256)
+
+        # Every byte is in two pairs, and a word that is repeated says little that is new.
+        weights = (1 + np.log(counts, dtype=np.float32)) / 2
+        scored, firsts = np.unique(body, return_index=True)
+        evidence = np.zeros((len(bodies), len(self.priors)))
+        evidence[scored] = np.add.reduceat(self.scores[pair] * weights[:, None], firsts)
+        n_pairs = np.bincount(body, minlength=len(bodies))
+        evidence /= np.sqrt(np.maximum(n_pairs / INDEPENDENT_PAIRS, 1))[:, None]
+
+        top = np.maximum(evidence.max(axis=1), 0)
+        odds = np.exp(evidence - top[:, None]) @ self.priors
+        has_byte = np.zeros((len(bodies), 256), np.float32)
+        has_byte[owner, data] = 1
+        agrees = np.tensordot(has_byte[:, 0x80:], self.differs, (1, 2)) == 0
+        support = (agrees * odds[:, None]).sum(axis=2)
+        as_no_text = np.exp(-top) / len(CHARSETS)
+        return support.argmax(axis=1), support.max(axis=1) / (odds.sum(axis=1) + as_no_text)
+
+
+def _profiles(shares: Mapping[str, float], counts: Mapping[str, int]) -> _Profiles:
+    pairings = [(one, charset) for one in LANGUAGES.values() for charset in ("utf-8", *one.charsets)]
+    scores = np.column_stack([_pair_scores(*pairing, shares) for pairing in pairings])
+    is_in = np.array([[charset == name for name in CHARSETS] for _, charset in pairings])
+    priors = is_in / is_in.sum(axis=0) * [1 + counts.get(name, 0) for name in CHARSETS]
+    readings = np.array([[ord(one) for one in _high_characters(name)] for name in CHARSETS])
+    differs = (readings[:, None] != readings) | (readings == ord("\N{REPLACEMENT CHARACTER}"))
+    differs[np.diag_indices(len(CHARSETS))] = False
+    return _Profiles(scores, priors / priors.sum(), differs.astype(np.float32))
+
+
+def _high_characters(charset: str) -> list[str]:
+    return [bytes([byte]).decode(charset, "replace") for byte in range(0x80, 0x100)]
+
+
+@cache
+def _everyday_letters(language: Language) -> str:
+    pairs = (bytes([first, second]) for first in language.everyday for second in range(0x40, 0xFF))
+    texts = (pair.decode(language.charsets[0], "replace") for pair in pairs)
+    return "".join(filter(str.isalpha, texts))
+
+
+def _ranked(characters: str) -> dict[str, float]:
+    return {character: 1 / (rank + 4) for rank, character in enumerate(characters)}
+
+
+def _blend(*parts: tuple[float, Mapping[str, float]]) -> Counter:
+    """Mix frequencies, scaling each set of them to its share."""
+    blended = Counter()
+    for share, weights in parts:
+        total = sum(weights.values())
+        blended.update({character: share * weight / total for character, weight in weights.items()})
+    return blended
+
+
+def _frequencies(language: Language, charset: str, shares: Mapping[str, float]) -> list[Counter]:
+    """How common each small letter, each capital and each other character is, within its kind."""
+    readable = [one for one in _high_characters(charset) if unicodedata.category(one)[0] != "C"]
+    foreign = dict.fromkeys((one for one in readable if one.isalpha() and not one.isupper()), 1)
+    foreign_signs = dict.fromkeys((one for one in readable if not one.isalpha()), 1)
+    everyday = dict.fromkeys(_everyday_letters(language), 1)
+
+    own = _blend((0.4, _ranked(language.letters)), (0.6, everyday))
+    seen = {letter: shares[letter] for letter in own if letter in shares}
+    # The corpus speaks for a language as far as it shows that language's letters.
+    coverage = sum(own[letter] for letter in seen) / (own.total() or 1)
+    own = _blend((1, own), (CORPUS_SHARE * coverage**0.5, seen), (FOREIGN_SHARE, foreign))
+    plain = LOAN_SHARE if not language.is_latin else LATIN_SHARE if language.letters else 1
+    small = _blend((plain, _ranked(ASCII_LETTERS)), (1 - plain, own))
+    capitals = Counter({one.upper(): small[one] for one in small if len(one.upper()) == 1})
+    signs = _blend((1, _ranked(language.signs)), (10 * FOREIGN_SHARE, foreign_signs))
+    return [small, capitals, _blend((1, _ranked(SEPARATORS)), (1 if everyday else SIGN_SHARE, signs))]
+
+
+def _pair_scores(language: Language, charset: str, shares: Mapping[str, float]) -> np.ndarray:
+    """One column of ``_Profiles.scores``. Pairs lie within a character or between two."""
+    inner, (first, last) = np.zeros((256, 256)), np.zeros((2, len(NEIGHBOURS), 256))
+    kinds = zip(_frequencies(language, charset, shares), NEIGHBOURS.sum(axis=1))
+    for kind, (frequencies, kind_share) in enumerate(kinds):
+        for character, frequency in frequencies.items():
+            if encoded := character.encode(charset, "ignore"):
+                first[kind, encoded[0]] += frequency
+                last[kind, encoded[-1]] += frequency
+                for pair in zip(encoded, encoded[1:]):
+                    inner[pair] += frequency * kind_share
+    chances = inner + last.T @ NEIGHBOURS @ first
+    chances[:0x80, :0x80] = 0
+    n_pairs = chances.size - 0x80 * 0x80
+    return np.log(chances * n_pairs / chances.sum() + NOISE, dtype=np.float32).ravel()

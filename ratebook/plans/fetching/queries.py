@@ -54,14 +54,22 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.decode_responses(read_table(spark, data_dir, "fetch_responses"))
 
 
-def detect_charset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guess each body's charset among many legacy encodings, with a confidence, and decode it."""
-    responses = read_table(spark, data_dir, "fetch_responses").dropna(subset="payload")
+def _detected(responses: DataFrame) -> DataFrame:
     shares = character_shares(responses)
     counts = charset_counts(responses, shares)
     return detect_charsets(polls.response_bodies(responses), shares, counts)
 
 
+def detect_charset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guess each body's charset among many legacy encodings, with a confidence, and decode it."""
+    return _detected(read_table(spark, data_dir, "fetch_responses"))
+
+
+def detect_foreign_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same guess for the bodies from hosts that publish in other languages and scripts."""
+    return _detected(read_table(spark, data_dir, "foreign_responses"))
+
+
 def host_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily failures, retries, volume and latency of each host."""
     return polls.host_health(read_table(spark, data_dir, "fetch_responses"))
