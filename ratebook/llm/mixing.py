@@ -91,7 +91,7 @@ def rake(
     shares: Sequence[np.ndarray],
     keep_share: float,
 ) -> np.ndarray:
-    """Each cell's probability, from its tokens and, per column, its level and all levels' shares."""
+    """Each cell's probability, from its tokens and, per column, its level and the shares."""
     budget = keep_share * tokens.sum()
     wanted = [
         _attainable(share, np.bincount(level, tokens, len(share)), budget)

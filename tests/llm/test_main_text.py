@@ -7,7 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratebook.llm.main_text import best_region, extract_main_text, fit_content_weights, starter_pages
+from ratebook.llm.main_text import (
+    best_region,
+    extract_main_text,
+    fit_content_weights,
+    starter_pages,
+)
 from ratebook.llm.queries import page_main_texts
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import assert_extras_kept, prose, sample_rows, with_clashing_columns
@@ -27,7 +32,8 @@ LAYOUTS = {
     f"<div><h3>Replies</h3>{REPLIES}</div></div><div>{LINKS}<p>{OTHER}</p></div>",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{ARTICLE}<TD>{LINKS}{OTHER}</TABLE>",
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
-    "replies as articles": f"<main><article>{ARTICLE}</article><article>{OTHER * 9}</article></main>",
+    "replies as articles": f"<main><article>{ARTICLE}</article>"
+    f"<article>{OTHER * 9}</article></main>",
     "advert inside": ARTICLE.replace("</h1>", f"</h1><div class='ad'>{LINKS}{OTHER}</div>"),
 }
 
@@ -57,7 +63,10 @@ def test_layouts_that_were_not_learned(weights, layout):
     "markup, text",
     [
         ("a&amp;b &lt;p&gt; &#233;&nbsp;&eacute; &amp;lt;", "a&b <p> é é &lt;"),
-        ("un<b>bro</b>ken <i>two</i> <i>words</i><br>\n\t next</p>line", "unbroken two words next line"),
+        (
+            "un<b>bro</b>ken <i>two</i> <i>words</i><br>\n\t next</p>line",
+            "unbroken two words next line",
+        ),
         ("a <script>if (1 < 2) '</p>'</script><style>p {}</style><!-- <p>x -->b", "a b"),
         ("1 < 2 <span title='a > b'>and</span> <a href=x>more</a>", "1 < 2 and more"),
         (f"a &#{'9' * 5000}; &#{'0' * 5000}98;", "a \ufffd b"),

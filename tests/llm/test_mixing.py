@@ -30,7 +30,8 @@ def test_the_sample_meets_all_three_margins(spark):
         assert [found[0]["web"], found[0]["books"], found[1]["en"], found[2][1]] == pytest.approx(
             [0.4, 0.3, 0.6, 0.5], abs=tolerance
         )
-        assert np.average(mixed[weight], weights=mixed.n_tokens) == pytest.approx(0.3, abs=tolerance)
+        kept_share = np.average(mixed[weight], weights=mixed.n_tokens)
+        assert kept_share == pytest.approx(0.3, abs=tolerance)
     assert_extras_kept(mixed.head().to_dict("records"))
 
 

@@ -79,7 +79,8 @@ def test_underfull_bins_merge_up_the_tree(spark):
 def test_many_groups_pack_nearly_as_well_as_one(spark):
     lengths = random.Random(0).choices(range(1, 70), k=6_000)
     pieces = with_clashing_columns(frame(spark, LENGTHS, list(enumerate(lengths))))
-    assert count_sequences(pack_pieces(pieces, 100, 600).toPandas(), 100) < 1.01 * sum(lengths) / 100
+    packed = pack_pieces(pieces, 100, 600).toPandas()
+    assert count_sequences(packed, 100) < 1.01 * sum(lengths) / 100
 
 
 def test_sequences_give_their_documents_back(spark):
@@ -100,7 +101,8 @@ def test_an_empty_table(no_documents):
 
 def test_the_query_packs_every_token_tightly(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(small_dir, "documents")]
-    expected = [(*one[:-1], zlib.crc32(one[-1])) for one in expected_pieces(rows, tokenizer_path(), 2048)]
+    pieces = expected_pieces(rows, tokenizer_path(), 2048)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     packed = packed_pieces(spark, small_dir).toArrow()
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
     assert count_sequences(packed.to_pandas(), 2048) < sum(one[3] for one in expected) / 2048 + 2

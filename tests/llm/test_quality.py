@@ -46,7 +46,12 @@ def test_held_out_accuracy(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "junk, trusted, threshold",
-    [([-3, -2], [0, 1], -1), ([-5, -4, 0.5], [0, 1, 2], -2), ([], [-1, 1], -3), ([1], [], -math.inf)],
+    [
+        ([-3, -2], [0, 1], -1),
+        ([-5, -4, 0.5], [0, 1, 2], -2),
+        ([], [-1, 1], -3),
+        ([1], [], -math.inf),
+    ],
 )
 def test_the_threshold(junk, trusted, threshold):
     is_trusted = np.arange(len(junk + trusted)) >= len(junk)

@@ -45,7 +45,8 @@ def test_an_empty_table(spark):
 def test_shards_are_written_in_slot_order(spark, tmp_path):
     documents = documents_of(spark, [(number, str(number)) for number in range(6)])
     places = [(number, number % 2, 2 - number // 2) for number in range(6)]
-    write_shards(documents, frame(spark, "doc_id long, shard int, slot long", places), f"{tmp_path}/s")
+    shards = frame(spark, "doc_id long, shard int, slot long", places)
+    write_shards(documents, shards, f"{tmp_path}/s")
     [file] = tmp_path.glob("s/shard=1/*.parquet")
     assert pq.read_table(file)["text"].to_pylist() == ["5", "3", "1"]
 

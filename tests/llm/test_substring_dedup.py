@@ -39,7 +39,7 @@ def test_repeated_and_null_ids_and_white_space(spark):
 
 
 def test_doubling_goes_on_until_no_candidate_survives(spark):
-    rows = [(seed, f"{prose(seed, 300)} {prose(0, 40)} {prose(-seed, 300, 'bb')}") for seed in (1, 2)]
+    rows = [(n, f"{prose(n, 300)} {prose(0, 40)} {prose(-n, 300, 'bb')}") for n in (1, 2)]
     levels = list(candidate_levels(documents_of(spark, [*rows, (3, prose(3, 500))]), 16))
     assert [length for length, _ in levels][:2] == [32, 64]
     survivors = dict(levels[0][1].collect())

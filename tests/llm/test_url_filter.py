@@ -9,7 +9,7 @@ from tests.llm.corpora import assert_extras_kept, sample_rows, with_clashing_col
 
 RULED = {
     "https://A.Example.COM/en/X?q=1": ("a.example.com", "/en/X", "example.com/en/", "block"),
-    "http://m.www.example.com/en/#top": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+    "http://m.www.example.com/en/#a": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "x://net/es/a://b.com/": ("net", "/es/a://b.com/", "net/es/", "block"),
@@ -33,7 +33,8 @@ def model(spark):
 
 
 def test_the_longest_rule_decides(spark):
-    no_model = fit_url_model(frame(spark, "url string, verdict string", [("a", None), (None, "block")]))
+    unusable = frame(spark, "url string, verdict string", [("a", None), (None, "block")])
+    no_model = fit_url_model(unusable)
     rows = judge_urls(urls_of(spark, RULED), URL_RULES, no_model).collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == RULED
 
