@@ -42,7 +42,7 @@ def page_versions(pages: DataFrame) -> DataFrame:
 
 
 def archive_pages(pages: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
-    """Write and return ``page_index``, of :func:`page_versions`, and the kept ``archived_pages``."""
+    """Write and return ``page_index``, of :func:`page_versions`, and ``archived_pages``."""
     [index] = warehouse.publish({"page_index": page_versions(pages)})
     kept = KeySet(index.where(F.col("page_id") == F.col("kept_page_id")), ["page_id"])
     archive = kept.keep(pages).dropDuplicates(["page_id"]).select(*pages.columns)

@@ -89,7 +89,8 @@ def run_polls(
     results = materialize(poll_runs.poll_results(extracted, changes, sources, refused))
     _report(results, sources, warehouse, done)
 
-    outcomes.notes |= {name: warehouse.files(name).version for name in (*AUDIT_TABLES, *RATE_TABLES)}
+    for name in (*AUDIT_TABLES, *RATE_TABLES):
+        outcomes.notes[name] = warehouse.files(name).version
     outcomes.notes["reported"] = landed.version
     if not any(load.error for load in loads.values()):
         outcomes.notes["loaded"] = landed.version

@@ -34,7 +34,8 @@ TABLES = {
     "landed_polls": POLL_SCHEMA,
     "poll_outcomes": """
         poll_id bigint, source_id bigint, status string, failure string, periodo int,
-        segment_rows bigint, other_rows bigint, tables_loaded string, mail string, offered bigint""",
+        segment_rows bigint, other_rows bigint, tables_loaded string, mail string,
+        offered bigint""",
     "handled_pages": "page_id bigint",
     "owed_mail": """
         run_id bigint, source_id bigint, queued_at timestamp_ntz, subject string, body string""",

@@ -67,7 +67,7 @@ def character_shares(bodies: DataFrame) -> dict[str, float]:
 
 
 def charset_counts(bodies: DataFrame, shares: Mapping[str, float]) -> dict[str, int]:
-    """How many bodies that are not well-formed UTF-8 are clearly in each charset, by their bytes."""
+    """How many bodies that are not UTF-8 are clearly in each charset, by their bytes."""
     guess = F.arrow_udf(_profiles(shares, {}).guess, "charset string, confidence double")
     guessed = bodies.where(~is_utf8(F.col("payload"))).select(guess("payload").alias("guess"))
     is_clear = F.col("guess.confidence") >= CLEAR
@@ -89,8 +89,10 @@ def detect_charsets(
     @F.arrow_udf("charset string, confidence double, html string")
     def decode(payloads: pa.Array) -> pa.Array:
         charsets, confidences = profiles.guess(payloads).flatten()
-        pairs = zip(payloads.to_pylist(), charsets.to_pylist())
-        texts = [body and body.removeprefix(codecs.BOM_UTF8).decode(to, "replace") for body, to in pairs]
+        texts = [
+            body and body.removeprefix(codecs.BOM_UTF8).decode(charset, "replace")
+            for body, charset in zip(payloads.to_pylist(), charsets.to_pylist())
+        ]
         fields = [charsets, confidences, pa.array(texts, pa.string())]
         names = ["charset", "confidence", "html"]
         return pa.StructArray.from_arrays(fields, names, mask=payloads.is_null())
@@ -140,7 +142,8 @@ class _Profiles:
         owner = np.repeat(np.arange(len(bodies)), pc.binary_length(spaced))
         data = np.frombuffer(spaced.buffers()[2], np.uint8, len(owner))
         at = np.flatnonzero((data[:-1] | data[1:] >= 0x80) & (owner[:-1] == owner[1:]))
-        keys, counts = np.unique((owner[at] * 256 + data[at]) * 256 + data[at + 1], return_counts=True)
+        keys = (owner[at] * 256 + data[at]) * 256 + data[at + 1]
+        keys, counts = np.unique(keys, return_counts=True)
         body, pair = np.divmod(keys, 256 * 256)
 
         # Every byte is in two pairs, and a word that is repeated says little that is new.
@@ -162,7 +165,7 @@ class _Profiles:
 
 
 def _profiles(shares: Mapping[str, float], counts: Mapping[str, int]) -> _Profiles:
-    pairings = [(one, charset) for one in LANGUAGES.values() for charset in ("utf-8", *one.charsets)]
+    pairings = [(one, name) for one in LANGUAGES.values() for name in ("utf-8", *one.charsets)]
     scores = np.column_stack([_pair_scores(*pairing, shares) for pairing in pairings])
     is_in = np.array([[charset == name for name in CHARSETS] for _, charset in pairings])
     priors = is_in / is_in.sum(axis=0) * [1 + counts.get(name, 0) for name in CHARSETS]
@@ -212,7 +215,8 @@ def _frequencies(language: Language, charset: str, shares: Mapping[str, float])
     small = _blend((plain, _ranked(ASCII_LETTERS)), (1 - plain, own))
     capitals = Counter({one.upper(): small[one] for one in small if len(one.upper()) == 1})
     signs = _blend((1, _ranked(language.signs)), (10 * FOREIGN_SHARE, foreign_signs))
-    return [small, capitals, _blend((1, _ranked(SEPARATORS)), (1 if everyday else SIGN_SHARE, signs))]
+    others = _blend((1, _ranked(SEPARATORS)), (1 if everyday else SIGN_SHARE, signs))
+    return [small, capitals, others]
 
 
 def _pair_scores(language: Language, charset: str, shares: Mapping[str, float]) -> np.ndarray:

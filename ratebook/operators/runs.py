@@ -50,7 +50,8 @@ def run_summaries(
     """
     loaded = load_metrics(loads)
     if offered is not None:
-        loaded = offered.toDF("run_id", "processed").join(loaded.drop("processed"), "run_id", "left")
+        processed = offered.toDF("run_id", "processed")
+        loaded = processed.join(loaded.drop("processed"), "run_id", "left")
         loaded = loaded.withColumn("discarded", F.col("processed") - F.zeroifnull("loaded"))
     numbered = F.transform(
         _in_seq_order("error_text"),

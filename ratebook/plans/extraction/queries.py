@@ -43,12 +43,13 @@ def record_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the records as rectangular tables by width, ``records_<N>``, and list what went where."""
+    """Write records as rectangular tables by width, ``records_<N>``, and list what went where."""
     exports = records.value_columns_by_width(widen_records(spark, data_dir))
     named = {f"records_{width}": rows for width, rows in exports.items()}
     written = zip(named, Warehouse.at(spark, output_dir).publish(named))
-    places = (rows.select("page_id", "table_idx", F.lit(to).alias("export")) for to, rows in written)
-    tables = reduce(DataFrame.union, places).groupBy("page_id", "table_idx", "export")
+    table = "page_id", "table_idx"
+    places = (rows.select(*table, F.lit(name).alias("export")) for name, rows in written)
+    tables = reduce(DataFrame.union, places).groupBy(*table, "export")
     return tables.agg(F.count("*").alias("n_records"))
 
 

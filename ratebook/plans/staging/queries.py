@@ -77,7 +77,9 @@ def infer_table_schema(
 
 
 def _target(warehouse: Warehouse, name: str, jdbc_url: str | None) -> Sink:
-    return JdbcTable(Database(warehouse.spark, jdbc_url), name) if jdbc_url else warehouse.files(name)
+    if jdbc_url:
+        return JdbcTable(Database(warehouse.spark, jdbc_url), name)
+    return warehouse.files(name)
 
 
 def create_and_load(
@@ -90,8 +92,8 @@ def create_and_load(
 ) -> DataFrame:
     """Append the staged loans to a table, creating it if it is missing, and read it back.
 
-    The table is ``loans`` in ``output_dir`` or at ``jdbc_url``, unless a ``catalog_table`` is named.
-    Its types are inferred, except those in a ``definition`` such as "monto DECIMAL(12,2), cuotas INT".
+    The table is ``loans`` in ``output_dir`` or at ``jdbc_url``, unless a ``catalog_table`` is
+    named. Its types are inferred, except those in a ``definition`` such as "monto DECIMAL(12,2)".
     """
     loans, sql_types = _loans(spark, data_dir), None
     if catalog_table:
@@ -119,7 +121,8 @@ def load_supplied_schema(
 
     Returns the table's rows, and the id and first unfit column of each row in ``rejected_<table>``.
     """
-    warehouse, sql_types = Warehouse.at(spark, output_dir), storage_types.read_definition(definition)
+    warehouse = Warehouse.at(spark, output_dir)
+    sql_types = storage_types.read_definition(definition)
     target, quarantine = _target(warehouse, table, jdbc_url), warehouse.files(f"rejected_{table}")
     staging.load_what_fits(_loans(spark, data_dir), target, sql_types, quarantine)
     loaded = target.read().select(*sql_types)

@@ -131,7 +131,7 @@ class ParquetTable:
     def append(
         self, rows: DataFrame, receipt: DataFrame | None = None, summary: DataFrame | None = None
     ) -> int:
-        """As in :class:`~ratebook.sources.table.Sink`. A ``summary`` holds until the next change."""
+        """As in :class:`~ratebook.sources.table.Sink`. A ``summary`` lasts for one version."""
         with self._staged({ROWS: rows, RECEIPT: receipt, SUMMARY: summary}) as (pending, parts):
             n_rows = self._spark.read.load(f"{pending}/{ROWS}", "parquet", rows.schema).count()
             if n_rows > 0 or not self.exists():

@@ -237,8 +237,8 @@ class OddTables:
 
     def foreign_responses(self):
         bodies = [None, b"", b"\xff", "ставка".encode("koi8-r"), "金利".encode()]
-        at = datetime(2024, 9, 8)
-        return [(n, 1, "https://host.example/", at, None, body) for n, body in enumerate(bodies)] * 2
+        url, at = "https://host.example/", datetime(2024, 9, 8)
+        return [(n, 1, url, at, None, body) for n, body in enumerate(bodies)] * 2
 
     def documents(self):
         return [{"doc_id": n, "text": text} for n, text in enumerate([None, "", "Año", "금리"])]

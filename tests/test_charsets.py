@@ -64,7 +64,8 @@ def test_other_scripts_are_decoded_in_a_spanish_corpus(spark, sample_dir):
 def test_foreign_pages_survive_a_round_trip_through_their_charsets(spark, sample_dir):
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     pages = read_table(spark, sample_dir, "foreign_responses").select(text).dropna().collect()
-    charsets = "cp1252 cp1250 cp1257 cp1254 cp1251 cp1253 cp1255 cp1256 gb2312 big5 shift-jis euc-kr"
+    charsets = """cp1252 cp1250 cp1257 cp1254 cp1251 cp1253 cp1255 cp1256
+        gb2312 big5 shift-jis euc-kr"""
     rows = []
     for [page] in pages:
         has_kana = any("ぁ" <= character <= "ん" for character in page)

@@ -324,7 +324,8 @@ def test_supplied_definitions_reach_a_database(spark, small_dir):
     with private_database(spark) as database:
         stored = QUERIES["load_supplied_schema"](spark, small_dir, jdbc_url=database.url)
         assert rows_of(stored) == rows_of(QUERIES["load_supplied_schema"](spark, small_dir))
-        QUERIES["create_and_load"](spark, small_dir, jdbc_url=database.url, definition="cuotas BIGINT")
+        options = {"jdbc_url": database.url, "definition": "cuotas BIGINT"}
+        QUERIES["create_and_load"](spark, small_dir, **options)
         assert database.stored_schema("loans")["CUOTAS"].dataType.simpleString() == "bigint"
 
 

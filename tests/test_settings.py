@@ -84,9 +84,10 @@ def test_a_cycle_follows_its_settings_and_ends_with_a_summary_line(spark, read_s
         assert mail.numbers("SELECT COUNT(*) FROM CORREOS") == [3]
 
     summaries = [message for message in caplog.messages if message.startswith("[RESUMEN]")]
+    detail = "1 of 2 polls failed"
     assert summaries[-1] == caplog.messages[-1]
     assert [re.sub(r"\d\d:\d\d:\d\d", "T", line).split(" | ")[1:] for line in summaries] == [
-        ["ERROR", tables, f"procesados=5 cargados={n} descartados={5 - n}", "T", "1 of 2 polls failed"]
+        ["ERROR", tables, f"procesados=5 cargados={n} descartados={5 - n}", "T", detail]
         for tables, n in [("segment_rates, other_rates", 5), ("NINGUNA", 0)]
     ]
 

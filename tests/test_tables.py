@@ -149,10 +149,12 @@ def test_files_left_by_a_killed_writer_are_ignored(spark, tmp_path, rates):
 
 def test_correcting_one_month_rewrites_no_other(spark, tmp_path, rates):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, partition="periodo")
-    table.append(rates((1, 202401, "old"), (1, 202402, "wrong"), (2, 202402, "kept"), (1, None, "n")))
+    february = (1, 202402, "wrong"), (2, 202402, "kept")
+    table.append(rates((1, 202401, "old"), *february, (1, None, "n")))
     reader = table.read()
     table.upsert(rates((1, 202402, "right")), ["source_id", "periodo"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/000002/rows"), "label") == [("kept",), ("right",)]
+    written = spark.read.parquet(f"{tmp_path}/000002/rows")
+    assert rows_of(written, "label") == [("kept",), ("right",)]
     assert rows_of(table.read(), "label") == [("kept",), ("n",), ("old",), ("right",)]
     assert rows_of(reader, "label") == [("kept",), ("n",), ("old",), ("wrong",)]
 
