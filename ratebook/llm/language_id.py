@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 SPACE = ord(" ")
-GRAMS_PER_STEP = 1_000_000
+GRAMS_PER_STEP = 600_000
 
 # One sampled text in so many calibrates the limits instead of training the models.
 CALIBRATE_EVERY = 5

@@ -11,7 +11,7 @@ import xxhash
 from ratebook.llm.arrays import changes, offsets_of, owners, steps
 
 # The text that a task works on at a time. Its arrays take some twenty times as much memory.
-STEP_BYTES = 2 * 1024 * 1024
+STEP_BYTES = 1024 * 1024
 
 # A word is a run of anything but these: tab, line feed, vertical tab, form feed, return and space.
 WHITE_SPACE = b"\t\n\v\f\r "
@@ -30,8 +30,13 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
 
 
 def text_steps(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about ``STEP_BYTES``. A text is never cut."""
-    return steps(text_sizes(texts), STEP_BYTES)
+    """Slices of about ``STEP_BYTES``. A text is never cut.
+
+    Workers live on from task to task, so what Arrow has freed is given back before and after.
+    """
+    pa.default_memory_pool().release_unused()
+    yield from steps(text_sizes(texts), STEP_BYTES)
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
