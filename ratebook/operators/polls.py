@@ -26,8 +26,8 @@ def resolve_polls(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
     """Apply the retry policy to recorded attempts, giving one row per poll in ``POLL_SCHEMA``.
 
     A poll stops at its first success or after ``max_attempts``, and is described by the attempt at
-    which it stopped. That attempt is chosen from the narrow columns, so bodies are shuffled at most
-    once, and only those of successes.
+    which it stopped. That attempt is chosen from the narrow columns, so bodies are shuffled once,
+    and only those of successes. That one shuffle both drops their copies and joins them.
     """
     if max_attempts < 1:
         raise ValueError("max_attempts must be at least 1")
@@ -47,7 +47,7 @@ def resolve_polls(responses: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
     )
     answers = judged.withColumn("payload", F.when(fetched, F.col("payload")))
     waited = (F.pow(F.lit(WAIT_BASE_S), "attempts") - WAIT_BASE_S) / (WAIT_BASE_S - 1)
-    return drop_copies(answers, ATTEMPT).join(stops, ATTEMPT).select(
+    return answers.dropDuplicates(ATTEMPT).join(stops, ATTEMPT).select(
         "poll_id",
         "source_id",
         "url",
