@@ -2,7 +2,8 @@
 
 Each distinct vector is a *resident* of its nearest cell and a *visitor* of its few nearest cells.
 A task compares a cell's visitors with its residents, and returns counts and a spanning forest
-rather than pairs. A crowded cell is cut into tiles of bounded size, which spread over the cluster.
+rather than pairs. A full cell is cut into tiles of bounded size, which spread over the cluster.
+Near copies in a tight *crowd* are verified against its centre instead of against each other.
 """
 
 import math
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.balance import join_summary
-from ratebook.llm.arrays import as_lists
-from ratebook.llm.frames import bounded_sample, settle
+from ratebook.llm.arrays import as_lists, as_struct
+from ratebook.llm.crowds import NO_CROWD, Crowds, find_crowds
+from ratebook.llm.frames import bounded_sample, settle, with_fields
 from ratebook.llm.multi_index import MultiIndex, as_matrix, fit_index
 from ratebook.operators.components import connected_components, least_connected
 
@@ -28,6 +30,7 @@ SAMPLED_PER_CENTROID = 8
 TILE_VECTORS = 1024
 
 CELL = ["label", "width", "cell"]
+CROWD = ["label", "width", "crowd"]
 FOUND = "vec_id long, n_links long, linked_to long"
 
 
@@ -60,12 +63,7 @@ def near_duplicate_vectors(
             F.first("embedding").alias("embedding"),
         )
     )
-    index = _fit(distinct, threshold, target_recall, sample_rows)
-    if index is None:
-        found = vectors.sparkSession.createDataFrame([], FOUND)
-    else:
-        found = settle(_search(distinct, index, threshold))
-
+    found = _search(distinct, threshold, target_recall, sample_rows)
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("vec_id", "linked_to"))
     by_copy = (
@@ -88,62 +86,113 @@ def _is_usable() -> Column:
     return F.coalesce(F.isnotnull("label") & is_finite & has_length, F.lit(False))
 
 
-def _fit(
+def _search(
     distinct: DataFrame, threshold: float, target_recall: float, sample_rows: int
-) -> MultiIndex | None:
-    """An index whose cells grow in number with the largest label, or none without vectors."""
+) -> DataFrame:
+    """``FOUND`` rows: a vector's links in one tile or crowd, and one that it is connected to.
+
+    The index's cells grow in number with the largest label.
+    """
     largest = distinct.groupBy("label", "width").count().agg(F.max("count")).first()[0]
     if not largest:
-        return None
+        return distinct.sparkSession.createDataFrame([], FOUND)
     sample = bounded_sample(distinct, sample_rows, "copy").select("embedding").toArrow()
     size = min(math.ceil(math.sqrt(largest / CELL_VECTORS)), len(sample) // SAMPLED_PER_CENTROID)
     embeddings = sample["embedding"].combine_chunks()
-    return fit_index(embeddings, max(size, LEAST_CENTROIDS), threshold, target_recall)
-
-
-def _search(distinct: DataFrame, index: MultiIndex, threshold: float) -> DataFrame:
-    """``FOUND`` rows: a vector's number of links in one tile, and one that it is connected to."""
-
-    @F.arrow_udf("array<long>")
-    def probes(embeddings: pa.Array) -> pa.Array:
-        return as_lists(np.full(len(embeddings), index.n_probes), index.probes(embeddings).ravel())
+    index = fit_index(embeddings, max(size, LEAST_CENTROIDS), threshold, target_recall)
+    indexed = settle(_locate(distinct, index, find_crowds(embeddings, threshold)))
 
-    indexed = settle(distinct.withColumn("cells", probes("embedding")))
     # A visitor needs only its own cell, to tell whether a resident returns the visit.
     cells = F.when(F.col("is_resident"), F.col("cells")).otherwise(F.slice("cells", 1, 1))
     seated = _seats(indexed).join(indexed, "copy").withColumn("cells", cells).drop("copy")
-    return seated.groupBy(*CELL, "tile").applyInArrow(lambda tile: _compare(tile, threshold), FOUND)
+    tiles = seated.groupBy(*CELL, "for_crowd", "tile")
+    compared = tiles.applyInArrow(lambda tile: _compare(tile, threshold), FOUND)
+    return settle(compared.union(_crowd_links(indexed)))
 
 
-def _seats(indexed: DataFrame) -> DataFrame:
-    """The tiles that each vector goes to, so that a cell's visitors meet each resident once."""
-    visits = indexed.select("copy", "label", "width", F.posexplode("cells").alias("turn", "cell"))
-    is_home = F.col("turn") == 0
-    grid = visits.groupBy(*CELL).agg(
-        F.ceil(F.count_if(is_home) / TILE_VECTORS).alias("n_rows"),
-        F.ceil(F.count("*") / TILE_VECTORS).alias("n_columns"),
+def _locate(distinct: DataFrame, index: MultiIndex, crowds: Crowds) -> DataFrame:
+    """Add the ``cells`` that each vector visits, its own first, and its ``crowd``."""
+
+    @F.arrow_udf("cells array<long>, crowd long")
+    def locate(embeddings: pa.Array) -> pa.Array:
+        cells = as_lists(np.full(len(embeddings), index.n_probes), index.probes(embeddings).ravel())
+        return as_struct(cells=cells, crowd=crowds.numbers(embeddings))
+
+    return with_fields(distinct, locate("embedding"))
+
+
+def _crowd_links(indexed: DataFrame) -> DataFrame:
+    """``FOUND`` rows that link each member of a crowd with all the others of its label."""
+    members = indexed.where(F.col("crowd") != NO_CROWD).select(*CROWD, "vec_id", "n_copies")
+    crowds = members.groupBy(*CROWD).agg(
+        F.sum("n_copies").alias("size"), F.min("vec_id").alias("linked_to")
+    )
+    n_links = (F.col("size") - F.col("n_copies")).alias("n_links")
+    return join_summary(members, crowds, CROWD).select("vec_id", n_links, "linked_to")
+
+
+def _grids(visits: DataFrame) -> DataFrame:
+    """Each cell's grids of tiles, with residents in ``n_rows`` and visitors in ``n_columns``.
+
+    Visitors from the cell's ``main_crowd`` have a grid of their own, marked ``for_crowd``, which
+    leaves out the residents from that crowd. All other visitors meet all residents.
+    """
+    counts = visits.groupBy(*CELL, "crowd").agg(
+        F.count_if(F.col("turn") == 0).alias("residents"), F.count("*").alias("visitors")
     )
+    in_crowd = F.when(F.col("crowd") != NO_CROWD, F.struct("residents", "visitors", "crowd"))
+    cells = counts.groupBy(*CELL).agg(
+        F.sum("residents").alias("residents"),
+        F.sum("visitors").alias("visitors"),
+        F.max(in_crowd).alias("main"),
+    )
+
+    def grid(for_crowd: bool, residents: Column, visitors: Column) -> Column:
+        return F.struct(
+            F.lit(for_crowd).alias("for_crowd"),
+            F.ceil(residents / TILE_VECTORS).alias("n_rows"),
+            F.ceil(visitors / TILE_VECTORS).alias("n_columns"),
+        )
+
+    residents, from_crowd = F.col("residents"), F.zeroifnull("main.visitors")
+    both = F.array(
+        grid(False, residents, F.col("visitors") - from_crowd),
+        grid(True, residents - F.zeroifnull("main.residents"), from_crowd),
+    )
+    grids = cells.select(*CELL, F.col("main.crowd").alias("main_crowd"), F.inline(both))
+    return grids.where((F.col("n_rows") > 0) & (F.col("n_columns") > 0))
+
+
+def _seats(indexed: DataFrame) -> DataFrame:
+    """The tiles that each vector goes to, so that no visitor of a cell meets a resident twice."""
+    visits = indexed.select("copy", *CROWD, F.posexplode("cells").alias("turn", "cell"))
     n_rows, n_columns, draw = F.col("n_rows"), F.col("n_columns"), F.col("copy")[0]
     row_start, column = F.pmod(draw, n_rows) * n_columns, F.pmod(draw, n_columns)
     whole_row = F.sequence(row_start, row_start + n_columns - 1)
     whole_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
-    roles = F.when(is_home, F.lit([False, True])).otherwise(F.lit([False]))
-    tiles = F.when(F.col("is_resident"), whole_row).otherwise(whole_column)
+
+    roles = F.when(F.col("turn") == 0, F.lit([False, True])).otherwise(F.lit([False]))
+    is_resident, for_crowd = F.col("is_resident"), F.col("for_crowd")
+    in_main = F.col("crowd").eqNullSafe(F.col("main_crowd"))
+    takes_part = F.when(is_resident, ~(in_main & for_crowd)).otherwise(in_main == for_crowd)
+    tiles = F.when(is_resident, whole_row).otherwise(whole_column)
     return (
-        join_summary(visits, grid.where(n_rows > 0), CELL)
+        join_summary(visits, _grids(visits), CELL)
         .withColumn("is_resident", F.explode(roles))
-        .select("copy", "cell", "is_resident", F.explode(tiles).alias("tile"))
+        .where(takes_part)
+        .select("copy", "cell", "for_crowd", "is_resident", F.explode(tiles).alias("tile"))
     )
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     ids, n_copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
-    is_resident = tile["is_resident"].to_numpy()
+    is_resident, crowd = tile["is_resident"].to_numpy(), tile["crowd"].to_numpy()
     visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
     matrix = as_matrix(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
     norms = np.linalg.norm(matrix, axis=1)
     cosines = matrix[visitors] @ matrix[residents].T / np.outer(norms[visitors], norms[residents])
-    visitor, resident = np.nonzero(cosines >= threshold)
+    are_apart = (crowd[visitors, None] != crowd[residents]) | (crowd[residents] == NO_CROWD)
+    visitor, resident = np.nonzero((cosines >= threshold) & are_apart)
     visitor, resident = visitors[visitor], residents[resident]
 
     # Two vectors that visit each other's cells meet twice. The visit of the lesser id counts.

@@ -31,13 +31,14 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row at unit length. A row of zeros stays as it is."""
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(norms > 0, norms, 1)
 
 
 def _halves(matrix: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(_unit(matrix), 2, axis=1)
+    return np.array_split(unit_rows(matrix), 2, axis=1)
 
 
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -97,13 +98,13 @@ def fit_index(sample: pa.Array, size: int, threshold: float, target_recall: floa
     whose cosine is exactly ``threshold``, turned along a direction in which the sample varies. A
     pair is found if either visits the other's cell.
     """
-    matrix = _unit(as_matrix(sample, int(np.median(list_lengths(sample)))))
+    matrix = unit_rows(as_matrix(sample, int(np.median(list_lengths(sample)))))
     codebooks = [_fit_codebook(half, size) for half in _halves(matrix)]
 
     random = np.random.default_rng(0)
     ones, here, there = matrix[random.integers(len(matrix), size=(3, CALIBRATION_PAIRS))]
     away = there - here + 1e-6 * random.standard_normal(ones.shape)
-    away = _unit(away - ones * (away * ones).sum(axis=1, keepdims=True))
+    away = unit_rows(away - ones * (away * ones).sum(axis=1, keepdims=True))
     partners = threshold * ones + np.sqrt(1 - threshold**2) * away
 
     found, homes = np.zeros(CALIBRATION_PAIRS, bool), None

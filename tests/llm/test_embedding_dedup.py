@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from ratebook.llm import embedding_dedup
+from ratebook.llm.crowds import NO_CROWD, find_crowds
 from ratebook.llm.embedding_dedup import near_duplicate_vectors
 from ratebook.llm.multi_index import fit_index, nearest_cells
 from ratebook.llm.queries import embedding_duplicates
@@ -71,6 +72,36 @@ def test_crowded_cells_and_odd_rows(spark, monkeypatch):
     assert rows_of(near_duplicate_vectors(table.repartition(3))) == exact_result(rows)
 
 
+def test_every_two_members_of_a_crowd_are_near_duplicates():
+    random = np.random.default_rng(3)
+    centre = random.standard_normal(4)
+    vectors = [turned(random, centre, cosine) for cosine in np.linspace(0.9, 0.9999, 600)]
+    crowds = find_crowds(pa.array(vectors), 0.93)
+    members = np.array(vectors)[crowds.numbers(pa.array(vectors)) == 0] / np.linalg.norm(centre)
+    assert len(members) > 50
+    assert 0.93 <= (members @ members.T).min() < 0.94
+    assert crowds.numbers(pa.array([[*centre, 0.0]])).tolist() == [NO_CROWD]
+
+
+def test_a_crowd_meets_its_fringe_but_not_itself(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 40)
+    seated, seats = [], embedding_dedup._seats
+    monkeypatch.setattr(
+        embedding_dedup, "_seats", lambda indexed: seated.append(seats(indexed)) or seated[0]
+    )
+    random = np.random.default_rng(4)
+    centre = random.standard_normal(16)
+    cosines = [0.995] * 1_000 + np.linspace(0.9, 0.98, 10).tolist()
+    vectors = [turned(random, centre, cosine) for cosine in cosines]
+    rows = [(number, one, int(number < 50)) for number, one in enumerate(vectors + vectors[-20:])]
+    found = near_duplicate_vectors(frame(spark, VECTORS, rows), target_recall=1.0)
+    assert rows_of(found) == exact_result(rows)
+
+    tiles = seated[0].groupBy("cell", "for_crowd", "tile").pivot("is_resident", [True, False])
+    compared = sum(row["true"] * row["false"] for row in tiles.count().collect())
+    assert compared < len(rows) ** 2 / 40
+
+
 @pytest.mark.parametrize("n_rows", [0, 2])
 def test_empty_tables_and_repeated_rows(spark, n_rows):
     found = near_duplicate_vectors(frame(spark, VECTORS, [(7, [1.0], 0)] * n_rows))
