@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.balance import join_summary
+from ratebook.balance import BROADCAST_KEYS, join_summary
 from ratebook.llm.arrays import list_lengths, offsets_of, owners, ranges, steps
 from ratebook.llm.frames import settle, unused_name
 from ratebook.llm.shingles import least_overlap, shingle_sets
@@ -36,6 +36,9 @@ LEAST_WEIGHT = 128
 # A family of more blocks than this is linked along a chain first; see ``near_duplicate_groups``.
 CROWDED_BLOCKS = 4
 
+# A block is gathered once more for every so many tiles that it is in, so that they spread out.
+REPLICA_TILES = 256
+
 SUFFIX_PIECES = 8
 SHINGLES_PER_VERIFICATION = 1_000_000
 
@@ -181,11 +184,33 @@ def _tiles(dealt: DataFrame) -> DataFrame:
     )
 
 
+def _busy_blocks(tiles: DataFrame) -> DataFrame:
+    """Each ``block`` that is in too many tiles for one task, and the replicas that share them."""
+    blocks = tiles.select(F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    counted = blocks.groupBy("block").agg(F.ceil(F.count("*") / REPLICA_TILES).alias("n_replicas"))
+    busy = settle(counted.where(F.col("n_replicas") > 1))
+    return F.broadcast(busy) if busy.count() <= BROADCAST_KEYS else busy
+
+
 def _with_sets(tiles: DataFrame, dealt: DataFrame) -> DataFrame:
     """Each tile's ``sets``. The first ``n_left`` meet the rest; if that is 0, all meet all."""
+    tiles = settle(tiles)
+    busy, n_replicas = _busy_blocks(tiles), F.coalesce("n_replicas", F.lit(1))
+
+    def at_replica(rows: DataFrame, block: str, replica: Column) -> DataFrame:
+        """Replace a column of blocks by one of their replicas."""
+        counted = rows.join(busy.toDF(block, "n_replicas"), block, "left")
+        place = F.struct(F.col(block).alias("block"), "replica")
+        return counted.withColumn("replica", replica).withColumn(block, place).select(rows.columns)
+
+    tiles = tiles.withColumn("is_pair", F.col("left") != F.col("right"))
+    for side in ("left", "right"):
+        tiles = at_replica(tiles, side, F.pmod(F.xxhash64("left", "right"), n_replicas))
     member = F.struct("doc_id", "n_shingles", "shingles", "n_prefix", "anchor", "chain_part")
-    blocks = dealt.groupBy(_block().alias("block")).agg(F.collect_list(member))
-    left_sets = F.when(F.col("left") != F.col("right"), F.col("left_sets")).otherwise(F.array())
+    members = dealt.select(_block().alias("block"), member.alias("member"))
+    members = at_replica(members, "block", F.explode(F.sequence(F.lit(0), n_replicas - 1)))
+    blocks = members.groupBy("block").agg(F.collect_list("member"))
+    left_sets = F.when(F.col("is_pair"), F.col("left_sets")).otherwise(F.array())
     # Both joins meet the blocks where they were gathered, so only the tiles move.
     return (
         tiles.join(blocks.toDF("left", "left_sets"), "left")

@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 from importlib.resources import files
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.llm import jaccard_join
 from ratebook.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -29,6 +31,7 @@ def texts():
 def small_blocks(monkeypatch, small_steps):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 600)
     monkeypatch.setattr(jaccard_join, "CROWDED_BLOCKS", 2)
+    monkeypatch.setattr(jaccard_join, "REPLICA_TILES", 8)
 
 
 def test_groups_match_brute_force(spark, texts, small_blocks, monkeypatch):
@@ -55,6 +58,18 @@ def test_each_similar_pair_is_found_once(spark, texts, small_blocks, percent, le
     )
 
 
+@pytest.mark.parametrize("sides", [("left", "right"), ("right", "left")])
+def test_the_tiles_of_a_busy_block_spread_over_tasks(spark, small_blocks, many_partitions, sides):
+    unused = dict.fromkeys(["family", "n_shingles", "shingles", "n_prefix", "anchor"], F.lit(0))
+    numbered = dict.fromkeys(["doc_id", "part", "chain_part"], F.col("id"))
+    dealt = spark.range(400).withColumns(unused | numbered)
+    first, each = (F.struct("family", part.alias("part")) for part in (dealt.id * 0, dealt.id))
+    tiles = jaccard_join._with_sets(dealt.select(first, each).toDF(*sides), dealt)
+    found = tiles.select(F.sort_array("sets.doc_id"), F.spark_partition_id()).collect()
+    assert sorted(doc_ids for doc_ids, _ in found) == [[0], *([0, n] for n in range(1, 400))]
+    assert max(Counter(task for _, task in found).values()) < len(found) / 3
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(None, text), (None, text), (1, text), (3, other), (4, None), (5, None)]
