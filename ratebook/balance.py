@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from ratebook.scratch import materialize
 
@@ -77,16 +77,24 @@ class KeySet:
     """The distinct keys of a change, for picking rows out of a table that may be far larger.
 
     The keys are counted. If they are few and of fixed width they are broadcast, so that the table
-    is only scanned; otherwise both sides are shuffled.
+    is only scanned; otherwise both sides are shuffled. The range of each integer key goes down to
+    the scan, which skips what lies outside it. Where ids grow with time, that is all the history.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._keys = materialize(rows.select(*keys).distinct())
-        is_numeric = all(isinstance(field.dataType, NumericType) for field in self._keys.schema)
-        self._is_small = is_numeric and self._keys.count() <= BROADCAST_KEYS
+        types = {field.name: field.dataType for field in self._keys.schema}
+        integers = [name for name, kind in types.items() if isinstance(kind, IntegralType)]
+        bounds = (F.array(F.min(name), F.max(name)) for name in integers)
+        n_keys, *ranges = self._keys.agg(F.count("*"), *bounds).first()
+        self._ranges = dict(zip(integers, ranges))
+        is_numeric = all(isinstance(kind, NumericType) for kind in types.values())
+        self._is_small = is_numeric and n_keys <= BROADCAST_KEYS
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
+        for name, (least, greatest) in self._ranges.items():
+            rows = rows.where(F.col(name).between(least, greatest))
         return self._join(rows, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from ratebook.jobs.warehouse import OUTBOX, Warehouse
 from ratebook.operators.mail import address_messages
 from ratebook.scratch import materialize
+from ratebook.sources.table import not_held
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,8 @@ def queue_messages(messages: DataFrame, sources: DataFrame, warehouse: Warehouse
         outbox = warehouse.table(OUTBOX)
         if not outbox.exists():
             return _not_queued("the mail queue does not exist")
-        unsent = messages.join(outbox.receipts(QUEUED_RUNS), "run_id", "left_anti")
+        queued = outbox.receipts(QUEUED_RUNS)
+        unsent = messages if queued.isEmpty() else not_held(messages, queued, ["run_id"])
         addressed = materialize(address_messages(unsent, sources))
         return QueueReport(outbox.append(addressed.drop("run_id"), addressed.select("run_id")))
     except Exception as error:

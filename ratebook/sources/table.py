@@ -61,9 +61,12 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def not_held(rows: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in ``held``, of which only the matching keys are shuffled."""
+    matching = KeySet(rows, keys).keep(held.select(*keys))
+    return rows.join(matching, list(keys), "left_anti").select(*rows.columns)
+
+
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append the rows whose keys the table does not hold yet, so that a rerun adds nothing."""
-    if table.exists():
-        held = KeySet(rows, keys).keep(table.read().select(*keys))
-        rows = rows.join(held, list(keys), "left_anti").select(*rows.columns)
-    return table.append(rows)
+    return table.append(not_held(rows, table.read(), keys) if table.exists() else rows)

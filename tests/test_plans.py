@@ -11,6 +11,8 @@ from ratebook.operators import logs
 from ratebook.plans.catalog import QUERIES
 from ratebook.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
 from ratebook.sources.datasets import read_table
+from ratebook.sources.parquet_table import ParquetTable
+from ratebook.sources.table import not_held
 from tests.helpers import plan_of, rows_of, settings
 
 
@@ -67,6 +69,17 @@ def test_rows_without_a_copy_are_not_shuffled(spark, monkeypatch, n_rows, limit)
     assert ("LeftAnti" in plan_of(once)) == (0 < n_rows - 50 <= limit)
 
 
+def test_the_range_of_new_keys_reaches_the_scan_of_the_history(spark, tmp_path):
+    history = ParquetTable(spark, str(tmp_path), "id bigint")
+    history.append(spark.range(1_000))
+    new = not_held(spark.range(998, 1_002), history.read(), ["id"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(id,998), LessThanOrEqual(id,1001)" in plan_of(new)
+    assert rows_of(new) == [(1_000,), (1_001,)]
+    without_id = spark.range(1).select(F.lit(None).cast("bigint").alias("id"))
+    assert rows_of(not_held(without_id, history.read(), ["id"])) == [(None,)]
+
+
 def test_a_hot_key_is_split_when_it_meets_its_summary(spark, many_partitions):
     rows = spark.range(0, 200_000, numPartitions=8).select(
         F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 1000).alias("key"), "id"
