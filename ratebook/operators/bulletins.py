@@ -4,6 +4,7 @@ Nothing on a page depends on another page, so each step here is an expression ov
 arrays. :func:`extract_pages` puts them together and is what the loading jobs build on.
 """
 
+import math
 from collections.abc import Callable
 from functools import cache
 
@@ -203,6 +204,21 @@ def read_rates(found: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     return found.drop("pairs")
 
 
+def _bears_on_rates(layout: Layout) -> Callable[[str], bool]:
+    """A test that passes every value which :func:`read_rates` can tell from an empty one."""
+    thousands, decimal = layout.thousands, layout.decimal
+    landmarks = layout.rate_header, layout.term_keyword, layout.other_keyword
+
+    def bears(text: str) -> bool:
+        rewritten = text.replace(thousands, "").replace(decimal, ".")
+        try:
+            return any(word in rewritten for word in landmarks) or math.isfinite(float(rewritten))
+        except ValueError:
+            return False
+
+    return bears
+
+
 def extract_pages(
     pages: DataFrame, layout: Layout = STANDARD_LAYOUT, keep_rejected_html: bool = False
 ) -> DataFrame:
@@ -218,7 +234,8 @@ def extract_rows(
     The columns of ``pages`` other than ``html`` pass through. With ``keep_rejected_html``,
     rejected pages keep their ``html`` for the quarantine.
     """
-    extracted = read_rates(find_rate_records(pages, layout, keep_rejected_html), layout)
+    found = find_rate_records(pages, layout, keep_rejected_html, _bears_on_rates(layout))
+    extracted = read_rates(found, layout)
     if keep_rejected_html:
         extracted = extracted.withColumn("html", F.when(F.isnotnull("reason"), F.col("html")))
     return extracted.drop(*RECORD_COLUMNS)
@@ -281,7 +298,8 @@ def with_valid_period(extracted: DataFrame) -> DataFrame:
 
 def page_periods(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The heading and period of every page that has a heading, rejected or not."""
-    found = find_rate_records(pages.select("page_id", "source_id", "html"), layout)
+    chosen = pages.select("page_id", "source_id", "html")
+    found = find_rate_records(chosen, layout, is_read=lambda _: False)
     return (
         once_per_page(found, "source_id", page_heading().alias("heading"))
         .where(F.isnotnull("heading"))

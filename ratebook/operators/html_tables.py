@@ -224,6 +224,7 @@ class _Scan:
         self.first_td = tds.searchsorted(tables)
         self.n_cells = tds.searchsorted(closing[tables]) - self.first_td
         self.colspans = colspans.take(pieces.ids[tds])
+        self._holds_cells = np.append(tds, len(closing))[1:] < closing[tds]
 
         texts = pieces.texts.cast(pa.large_string())
         is_escaped = pc.match_substring(texts, "&")
@@ -255,6 +256,13 @@ class _Scan:
         self.first_td = np.minimum(spanning[spanning.searchsorted(self.first_td)], ends)
         self.n_cells = (ends - self.first_td) * np.isin(self.table_idx, table_indexes)
 
+    def blank_unread(self, is_read: Callable[[str], bool]) -> None:
+        """Test each cell that holds others and has no column span, and empty it if it is unread."""
+        tds = _ranges(self.first_td, self.n_cells)
+        for td in tds[(self._holds_cells & np.array(self.colspans.is_null()))[tds]]:
+            if not is_read(str(self._text[self._text_starts[td] :][: self.text_sizes[td]], "utf8")):
+                self.text_sizes[td] = 0
+
     def tables(self) -> Iterator[tuple[slice, pa.Array]]:
         """Stretches of pages with their ``TABLES``, cut by the size of these."""
         before = _offsets(self.text_sizes + CELL_BYTES)
@@ -297,7 +305,10 @@ def _well_formed(pages: DataFrame) -> DataFrame:
 
 
 def find_tables(
-    pages: DataFrame, keep_html: bool = False, records_of: Sequence[int] | None = None
+    pages: DataFrame,
+    keep_html: bool = False,
+    records_of: Sequence[int] | None = None,
+    is_read: Callable[[str], bool] | None = None,
 ) -> DataFrame:
     """Replace ``html`` by ``tables``: each table's ``colspans`` and ``texts``, in document order.
 
@@ -309,7 +320,8 @@ def find_tables(
 
     With ``records_of``, only the tables at those positions get cells, from the first with a column
     span on. What the rest of a page holds then costs nothing, and ``spans`` is added: the column
-    spans of all its cells.
+    spans of all its cells. A caller that treats most values as it does an empty one can tell them
+    apart with ``is_read``, so that a run of unclosed cells does not hand it their text many times.
 
     All other columns pass through. Spark cannot prune or filter across this step, so do that first.
     """
@@ -322,6 +334,8 @@ def find_tables(
             if records_of:
                 rows = rows.append_column(SPANS.name, scan.spans())
                 scan.narrow_to_records(records_of)
+            if is_read:
+                scan.blank_unread(is_read)
             for step, tables in scan.tables():
                 yield rows[step].append_column(TABLES.name, tables)
 

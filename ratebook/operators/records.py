@@ -5,6 +5,7 @@ simply array position, and the only shuffle is the one that drops repeated pages
 after the scan, so it moves what was found in a page and never the markup.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -80,17 +81,21 @@ def find_records(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
 
 
 def find_rate_records(
-    pages: DataFrame, layout: Layout = STANDARD_LAYOUT, keep_html: bool = False
+    pages: DataFrame,
+    layout: Layout = STANDARD_LAYOUT,
+    keep_html: bool = False,
+    is_read: Callable[[str], bool] | None = None,
 ) -> DataFrame:
     """Replace each page's markup by the records of its two rate tables alone.
 
     They are ``maximum`` and ``reference``, each null where the table is missing. Both are null
     unless the page is ``readable``: that is false with a bad column span and null without html.
+    ``is_read`` is as in :func:`~ratebook.operators.html_tables.find_tables`.
     """
     both, indexes = F.col("both"), (layout.maximum_table, layout.reference_table)
     readable = F.when(F.isnotnull("tables"), both.isNotNull())
     return (
-        find_tables(pages, keep_html, records_of=indexes)
+        find_tables(pages, keep_html, indexes, is_read)
         .withColumn("both", _records_of(layout, *indexes))
         .withColumns({"readable": readable, "maximum": both[0], "reference": both[1]})
         .drop("spans", "tables", "both")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.periods import is_valid_period
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.bulletins import PAGE_COLUMNS, greatest_per_segment, read_rates
-from ratebook.operators.records import find_rate_records
+from ratebook.operators.bulletins import PAGE_COLUMNS, extract_rows, greatest_per_segment
 from ratebook.streaming.live_table import LiveTable
 from ratebook.targets import SEGMENT_RATES
 
@@ -17,7 +16,7 @@ def latest_rates(pages: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     Taking a maximum is indifferent to order and to repeats, so no page has to be remembered and the
     state is one row per source and segment.
     """
-    extracted = read_rates(find_rate_records(pages.select(*PAGE_COLUMNS), layout), layout)
+    extracted = extract_rows(pages.select(*PAGE_COLUMNS), layout)
     is_real_month = is_valid_period(F.col("periodo"), F.col("fetched_at"))
     version = F.struct("periodo", "fetched_at", "page_id", *SEGMENT_RATES.rates)
     return (

@@ -1,13 +1,18 @@
 """Pages whose cells repeat each other's text many times over. They are made up for the tests."""
 
+import random
+import re
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from ratebook.operators.bulletins import RECORD_COLUMNS, extract_rows, read_rates
 from ratebook.operators.html_tables import BYTES_PER_STEP, list_cells
+from ratebook.operators.records import find_rate_records
 from ratebook.plans.catalog import QUERIES
 from tests.bulletins import bulletin, page, response
-from tests.helpers import arrow_table, rows_of, write_tables
+from tests.helpers import arrow_table, frame, rows_of, write_tables
 
 NESTED, UNCLOSED = "<table><td>x" * 5_000, "<table>" + "<td>x" * 50_000
 BAD_SPAN = f"{bulletin()}{NESTED}<td colspan=wide>"
@@ -31,6 +36,24 @@ def test_they_give_their_rates_and_stop_no_other_page(spark, tmp_path):
     assert rows_of(loads.groupBy("page_id").sum("inserted")) == [(0, 5), (1, 5), (2, 5)]
 
 
+def test_unclosed_values_inside_the_rate_tables_stop_no_page(spark, tmp_path):
+    # Each table stands for more than two gigabytes of text.
+    htmls = [bulletin(), bulletin().replace("</table>", f"<td>{'x' * 50}" * 10_000 + "</table>")]
+    data_dir = write_tables(tmp_path, bulletin_pages=[page(*one) for one in enumerate(htmls)])
+    extracted = QUERIES["extract_bulletins"](spark, data_dir)
+    assert rows_of(extracted.groupBy("page_id").count()) == [(0, 5), (1, 5)]
+
+
+def test_leaving_out_unread_values_changes_no_result(spark):
+    draw = random.Random(0)
+    ends = ["</td>"] * 120 + ["", "", "<td></td></td>", "<td>x", "<td>1", "</td><td>Ta.<td>sa"]
+    htmls = [re.sub("</td>", lambda _: draw.choice(ends), bulletin()) for _ in range(600)]
+    pages = frame(spark, "page_id long, html string", list(enumerate(htmls)))
+    expected = sorted(read_rates(find_rate_records(pages)).drop(*RECORD_COLUMNS).collect())
+    assert sorted(extract_rows(pages).collect()) == expected
+    assert {None, "bad_pair", "missing_header"} <= {row.reason for row in expected}
+
+
 def test_every_cell_of_a_deeply_nested_page_comes_in_bounded_batches():
     depth, n_cells, n_characters = 800, 0, 0
     for batch in list_cells([pa.record_batch({"page_id": [1], "html": ["<table><td>x" * depth]})]):
