@@ -1,12 +1,15 @@
 """Near duplicates among embeddings, found through an inverted multi-index and verified exactly.
 
 Each distinct vector is a *resident* of its nearest cell and a *visitor* of its few nearest cells.
-A task compares a cell's visitors with its residents, and returns counts and a spanning forest
-rather than pairs. A full cell is cut into tiles of bounded size, which spread over the cluster.
+Cells that share a centroid tend to be visited together, so they form a *district*, and a vector is
+sent there once however many of them it visits. A task compares each cell's visitors with its
+residents, and returns counts and a spanning forest rather than pairs. A full district is cut into
+tiles of bounded size, which spread over the cluster.
 Near copies in a tight *crowd* are verified against its centre instead of against each other.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.balance import join_summary
-from ratebook.llm.arrays import as_lists, as_struct
+from ratebook.balance import BROADCAST_KEYS, join_summary
+from ratebook.llm.arrays import as_lists, as_struct, changes
 from ratebook.llm.crowds import NO_CROWD, Crowds, find_crowds
 from ratebook.llm.frames import bounded_sample, settle, with_fields
 from ratebook.llm.multi_index import MultiIndex, as_matrix, fit_index
@@ -26,10 +29,15 @@ CELL_VECTORS = 128
 LEAST_CENTROIDS = 4
 SAMPLED_PER_CENTROID = 8
 
-# A tile compares about so many visitors with so many residents, at most.
-TILE_VECTORS = 1024
+# So many consecutive cells of the grid are a district.
+DISTRICT_CELLS = 64
 
-CELL = ["label", "width", "cell"]
+# A tile's residents are at most about so many vectors and so many numbers, as are its visitors.
+TILE_VECTORS = 16_384
+TILE_NUMBERS = 4_000_000
+COSINES_PER_STEP = 1_000_000
+
+DISTRICT = ["label", "width", "district"]
 CROWD = ["label", "width", "crowd"]
 FOUND = "vec_id long, n_links long, linked_to long"
 
@@ -102,10 +110,7 @@ def _search(
     index = fit_index(embeddings, max(size, LEAST_CENTROIDS), threshold, target_recall)
     indexed = settle(_locate(distinct, index, find_crowds(embeddings, threshold)))
 
-    # A visitor needs only its own cell, to tell whether a resident returns the visit.
-    cells = F.when(F.col("is_resident"), F.col("cells")).otherwise(F.slice("cells", 1, 1))
-    seated = _seats(indexed).join(indexed, "copy").withColumn("cells", cells).drop("copy")
-    tiles = seated.groupBy(*CELL, "for_crowd", "tile")
+    tiles = _seats(indexed.drop("copy")).groupBy(*DISTRICT, "for_crowd", "tile")
     compared = tiles.applyInArrow(lambda tile: _compare(tile, threshold), FOUND)
     return settle(compared.union(_crowd_links(indexed)))
 
@@ -131,27 +136,32 @@ def _crowd_links(indexed: DataFrame) -> DataFrame:
     return join_summary(members, crowds, CROWD).select("vec_id", n_links, "linked_to")
 
 
+def _district(cell: Column) -> Column:
+    return F.floor(cell / DISTRICT_CELLS)
+
+
 def _grids(visits: DataFrame) -> DataFrame:
-    """Each cell's grids of tiles, with residents in ``n_rows`` and visitors in ``n_columns``.
+    """Each district's grids of tiles, with residents in ``n_rows`` and visitors in ``n_columns``.
 
-    Visitors from the cell's ``main_crowd`` have a grid of their own, marked ``for_crowd``, which
-    leaves out the residents from that crowd. All other visitors meet all residents.
+    Visitors from the district's ``main_crowd`` have a grid of their own, marked ``for_crowd``,
+    which leaves out the residents from that crowd. All other visitors meet all residents.
     """
-    counts = visits.groupBy(*CELL, "crowd").agg(
-        F.count_if(F.col("turn") == 0).alias("residents"), F.count("*").alias("visitors")
+    counts = visits.groupBy(*DISTRICT, "crowd").agg(
+        F.count_if("is_home").alias("residents"), F.count("*").alias("visitors")
     )
     in_crowd = F.when(F.col("crowd") != NO_CROWD, F.struct("residents", "visitors", "crowd"))
-    cells = counts.groupBy(*CELL).agg(
+    districts = counts.groupBy(*DISTRICT).agg(
         F.sum("residents").alias("residents"),
         F.sum("visitors").alias("visitors"),
         F.max(in_crowd).alias("main"),
     )
+    side = F.least(F.lit(TILE_VECTORS), F.ceil(TILE_NUMBERS / F.col("width")))
 
     def grid(for_crowd: bool, residents: Column, visitors: Column) -> Column:
         return F.struct(
             F.lit(for_crowd).alias("for_crowd"),
-            F.ceil(residents / TILE_VECTORS).alias("n_rows"),
-            F.ceil(visitors / TILE_VECTORS).alias("n_columns"),
+            F.ceil(residents / side).alias("n_rows"),
+            F.ceil(visitors / side).alias("n_columns"),
         )
 
     residents, from_crowd = F.col("residents"), F.zeroifnull("main.visitors")
@@ -159,52 +169,92 @@ def _grids(visits: DataFrame) -> DataFrame:
         grid(False, residents, F.col("visitors") - from_crowd),
         grid(True, residents - F.zeroifnull("main.residents"), from_crowd),
     )
-    grids = cells.select(*CELL, F.col("main.crowd").alias("main_crowd"), F.inline(both))
+    grids = districts.select(*DISTRICT, F.col("main.crowd").alias("main_crowd"), F.inline(both))
     return grids.where((F.col("n_rows") > 0) & (F.col("n_columns") > 0))
 
 
+def _visits(indexed: DataFrame) -> DataFrame:
+    """Each vector with each grid of the districts that it visits, and whether that ``is_home``."""
+    districts = F.array_distinct(F.transform("cells", _district))
+    visits = indexed.withColumn("district", F.explode(districts))
+    visits = visits.withColumn("is_home", F.col("district") == _district(F.col("cells")[0]))
+    grids = settle(_grids(visits))
+    if grids.count() <= BROADCAST_KEYS:
+        return visits.join(F.broadcast(grids), DISTRICT)
+    return join_summary(visits, grids, DISTRICT)
+
+
 def _seats(indexed: DataFrame) -> DataFrame:
-    """The tiles that each vector goes to, so that no visitor of a cell meets a resident twice."""
-    visits = indexed.select("copy", *CROWD, F.posexplode("cells").alias("turn", "cell"))
-    n_rows, n_columns, draw = F.col("n_rows"), F.col("n_columns"), F.col("copy")[0]
-    row_start, column = F.pmod(draw, n_rows) * n_columns, F.pmod(draw, n_columns)
-    whole_row = F.sequence(row_start, row_start + n_columns - 1)
-    whole_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
-
-    roles = F.when(F.col("turn") == 0, F.lit([False, True])).otherwise(F.lit([False]))
-    is_resident, for_crowd = F.col("is_resident"), F.col("for_crowd")
-    in_main = F.col("crowd").eqNullSafe(F.col("main_crowd"))
-    takes_part = F.when(is_resident, ~(in_main & for_crowd)).otherwise(in_main == for_crowd)
-    tiles = F.when(is_resident, whole_row).otherwise(whole_column)
+    """Each vector once for each ``tile`` in which it ``is_resident``, ``is_visitor`` or both.
+
+    A resident is in one whole row of a grid and a visitor in one whole column, so they meet once.
+    """
+    n_rows, n_columns, tile = F.col("n_rows"), F.col("n_columns"), F.col("tile")
+    draw = F.xxhash64("vec_id", "cells")
+    row, column = F.pmod(draw, n_rows), F.pmod(draw, n_columns)
+    in_main, for_crowd = F.col("crowd").eqNullSafe(F.col("main_crowd")), F.col("for_crowd")
+    resides, calls = F.col("is_home") & ~(in_main & for_crowd), in_main == for_crowd
+    whole_row = F.when(resides, F.sequence(row * n_columns, (row + 1) * n_columns - 1))
+    whole_column = F.when(calls, F.sequence(column, n_rows * n_columns - 1, n_columns))
+    tiles = F.array_union(whole_row.otherwise(F.array()), whole_column.otherwise(F.array()))
+
+    def is_needed(cell: Column, turn: Column) -> Column:
+        """Only at home does a vector need all its cells, to tell whether it returns a visit."""
+        return F.col("is_home") | (turn == 0) | (_district(cell) == F.col("district"))
+
     return (
-        join_summary(visits, _grids(visits), CELL)
-        .withColumn("is_resident", F.explode(roles))
-        .where(takes_part)
-        .select("copy", "cell", "for_crowd", "is_resident", F.explode(tiles).alias("tile"))
+        _visits(indexed)
+        .withColumn("cells", F.filter("cells", is_needed))
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("is_resident", resides & (F.floor(tile / n_columns) == row))
+        .withColumn("is_visitor", calls & (tile % n_columns == column))
+        .select(*indexed.columns, "district", "for_crowd", "tile", "is_resident", "is_visitor")
     )
 
 
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell by cell, in bounded steps: visitors, and residents that are not of their own crowd."""
+    cells, crowd = tile["cells"].combine_chunks(), tile["crowd"].to_numpy()
+    home = pc.list_element(cells, 0).to_numpy()
+    callers, called = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+    calls = np.flatnonzero(tile["is_visitor"].to_numpy()[callers])
+    calls = calls[np.argsort(called[calls])]
+    callers, called = callers[calls], called[calls]
+
+    housed = np.flatnonzero(tile["is_resident"].to_numpy())
+    housed = housed[np.lexsort((crowd[housed], home[housed]))]
+    for residents in np.split(housed, np.flatnonzero(changes(home[housed], crowd[housed])))[1:]:
+        cell, own_crowd = home[residents[0]], crowd[residents[0]]
+        visitors = callers[slice(*np.searchsorted(called, [cell, cell + 1]))]
+        if own_crowd != NO_CROWD:
+            visitors = visitors[crowd[visitors] != own_crowd]
+        step = max(1, COSINES_PER_STEP // len(residents))
+        for start in range(0, len(visitors), step):
+            yield visitors[start : start + step], residents
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
+    """``FOUND`` rows for the vectors that have a link in this tile."""
     ids, n_copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
-    is_resident, crowd = tile["is_resident"].to_numpy(), tile["crowd"].to_numpy()
-    visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
     matrix = as_matrix(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
     norms = np.linalg.norm(matrix, axis=1)
-    cosines = matrix[visitors] @ matrix[residents].T / np.outer(norms[visitors], norms[residents])
-    are_apart = (crowd[visitors, None] != crowd[residents]) | (crowd[residents] == NO_CROWD)
-    visitor, resident = np.nonzero((cosines >= threshold) & are_apart)
-    visitor, resident = visitors[visitor], residents[resident]
-
-    # Two vectors that visit each other's cells meet twice. The visit of the lesser id counts.
     cells = tile["cells"].combine_chunks()
-    homes, home = np.unique(pc.list_element(cells, 0).to_numpy(), return_inverse=True)
-    visited = pc.index_in(cells.flatten(), pa.array(homes)).fill_null(len(homes)).to_numpy()
-    visits = np.zeros((len(ids), len(homes) + 1), bool)
-    visits[cells.value_parent_indices().to_numpy(), visited] = True
-    is_returned = visits[resident, home[visitor]]
-    counts = np.where(is_returned, ids[visitor] < ids[resident], ids[visitor] != ids[resident])
-
-    pairs = np.stack([visitor[counts], resident[counts]])
-    n_links = np.bincount(pairs.ravel(), n_copies[pairs[::-1]].ravel(), len(ids)).astype(np.int64)
-    linked_to = ids[least_connected(pairs, len(ids))]
-    return pa.table({"vec_id": ids, "n_links": n_links, "linked_to": linked_to}).filter(n_links > 0)
+    home = pc.list_element(cells, 0).to_numpy()
+    visits = cells.flatten().to_numpy() * len(ids) + cells.value_parent_indices().to_numpy()
+    visits.sort()
+
+    n_links, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for visitors, residents in _meetings(tile):
+        lengths = np.outer(norms[visitors], norms[residents])
+        near = np.nonzero(matrix[visitors] @ matrix[residents].T / lengths >= threshold)
+        visitor, resident = visitors[near[0]], residents[near[1]]
+        # Two vectors that visit each other's cells meet twice. The visit of the lesser id counts.
+        returned = home[visitor] * len(ids) + resident
+        is_returned = visits.take(np.searchsorted(visits, returned), mode="clip") == returned
+        counts = np.where(is_returned, ids[visitor] < ids[resident], ids[visitor] != ids[resident])
+        if counts.any():
+            pairs = np.stack([visitor[counts], resident[counts]])
+            np.add.at(n_links, pairs.ravel(), n_copies[pairs[::-1]].ravel())
+            least = least_connected(least[pairs], len(ids))[least]
+    found = pa.table({"vec_id": ids, "n_links": n_links, "linked_to": ids[least]})
+    return found.filter(n_links > 0)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.llm import embedding_dedup
 from ratebook.llm.crowds import NO_CROWD, find_crowds
@@ -31,6 +32,16 @@ def exact_result(rows):
     return sorted((one, n_links[one], least[one], one == least[one]) for one in least)
 
 
+@pytest.fixture
+def seated(monkeypatch):
+    """The rows that each search sends to its tiles."""
+    sent, seats = [], embedding_dedup._seats
+    monkeypatch.setattr(
+        embedding_dedup, "_seats", lambda indexed: sent.append(seats(indexed)) or sent[-1]
+    )
+    return sent
+
+
 def test_traversal_visits_cells_in_order_of_distance():
     random = np.random.default_rng(0)
     books, matrix = list(random.standard_normal((2, 5, 3))), random.standard_normal((20, 6))
@@ -83,12 +94,8 @@ def test_every_two_members_of_a_crowd_are_near_duplicates():
     assert crowds.numbers(pa.array([[*centre, 0.0]])).tolist() == [NO_CROWD]
 
 
-def test_a_crowd_meets_its_fringe_but_not_itself(spark, monkeypatch):
+def test_a_crowd_meets_its_fringe_but_not_itself(spark, monkeypatch, seated):
     monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 40)
-    seated, seats = [], embedding_dedup._seats
-    monkeypatch.setattr(
-        embedding_dedup, "_seats", lambda indexed: seated.append(seats(indexed)) or seated[0]
-    )
     random = np.random.default_rng(4)
     centre = random.standard_normal(16)
     cosines = [0.995] * 1_000 + np.linspace(0.9, 0.98, 10).tolist()
@@ -97,9 +104,26 @@ def test_a_crowd_meets_its_fringe_but_not_itself(spark, monkeypatch):
     found = near_duplicate_vectors(frame(spark, VECTORS, rows), target_recall=1.0)
     assert rows_of(found) == exact_result(rows)
 
-    tiles = seated[0].groupBy("cell", "for_crowd", "tile").pivot("is_resident", [True, False])
-    compared = sum(row["true"] * row["false"] for row in tiles.count().collect())
-    assert compared < len(rows) ** 2 / 40
+    n_pairs = F.count_if("is_resident") * F.count_if("is_visitor")
+    tiles = seated[0].groupBy("district", "for_crowd", "tile").agg(n_pairs.alias("n_pairs"))
+    assert sum(tile.n_pairs for tile in tiles.collect()) < len(rows) ** 2 / 40
+
+
+def test_districts_save_copies_and_change_no_link(spark, monkeypatch, seated):
+    monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 4)
+    random = np.random.default_rng(5)
+    centres = np.repeat(random.standard_normal((150, 32)), 6, axis=0)
+    rows = [(number, turned(random, centre, 0.964), 0) for number, centre in enumerate(centres)]
+    table = frame(spark, VECTORS, rows)
+    by_district = rows_of(near_duplicate_vectors(table))
+    assert sum(row[1] for row in by_district) >= 0.97 * sum(row[1] for row in exact_result(rows))
+
+    small = {"DISTRICT_CELLS": 1, "COSINES_PER_STEP": 50, "BROADCAST_KEYS": 0}
+    for name, value in small.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
+    assert rows_of(near_duplicate_vectors(table)) == by_district
+    n_visits = seated[0].select("vec_id", "district").distinct().count()
+    assert n_visits == seated[0].count() < seated[1].count()
 
 
 @pytest.mark.parametrize("n_rows", [0, 2])
