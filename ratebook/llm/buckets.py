@@ -2,10 +2,11 @@
 
 As Spark rows, such records take several times the size of the text that they come from. Here a
 task sends a step's records for one bucket as a single compressed value, and Spark deals the buckets
-out to one task each. The number of buckets grows with the input, so their size does not.
+out to tasks. The number of buckets grows with the input, so their size does not.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from ratebook.llm.arrays import changes
 PACKED = "bucket int, kind string, records binary"
 RECORDS_PER_BUCKET = 1_000_000
 
+# Each bucket has a task of its own up to so many. Beyond that a task takes several, one at a time.
+MAX_TASKS = 100_000
+
 # For estimating words from bytes. Were every word a single letter, buckets would be 2.5 times full.
 BYTES_PER_WORD = 5
 
@@ -73,7 +77,18 @@ def map_buckets(
     """Shuffle ``PACKED`` rows, and apply a function to all the rows of each bucket that has any."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            yield from function(pa.Table.from_batches(held))
+        for _, runs in groupby(_runs(batches), key=lambda run: run["bucket"][0].as_py()):
+            yield from function(pa.Table.from_batches(list(runs)))
+
+    n_tasks = min(n_buckets, MAX_TASKS)
+    dealt = packed.repartitionById(n_tasks, packed["bucket"] % n_tasks)
+    if n_tasks < n_buckets:
+        dealt = dealt.sortWithinPartitions("bucket")
+    return dealt.mapInArrow(apply, schema)
+
 
-    return packed.repartitionById(n_buckets, "bucket").mapInArrow(apply, schema)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut wherever the bucket changes."""
+    for batch in batches:
+        firsts = np.flatnonzero(changes(batch["bucket"].to_numpy())).tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*firsts, len(batch)]))
