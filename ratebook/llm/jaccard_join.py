@@ -54,7 +54,7 @@ def similar_pairs(
     exact = _as_fraction(threshold)
     sets = settle(shingle_sets(documents, shingle_words, exact))
     dealt = _deal(_representatives(sets))
-    pairs = _with_sets(_tiles(dealt), dealt).mapInArrow(
+    pairs = _with_sets(_tiles(dealt, exact), dealt).mapInArrow(
         partial(_list_pairs, threshold=exact), "low long, high long, similarity double"
     )
     return pairs, _copies(sets).toDF("doc_id", "representative")
@@ -81,7 +81,7 @@ def near_duplicate_groups(
         chained = connected_components(_links(_chain_tiles(crowded), crowded, exact))
         dealt = dealt.where(~is_crowded).unionByName(_deal(_regroup(crowded, chained)))
         links = links.union(chained)
-    components = connected_components(links.union(_links(_tiles(dealt), dealt, exact)))
+    components = connected_components(links.union(_links(_tiles(dealt, exact), dealt, exact)))
     return sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -162,19 +162,39 @@ def _chain_tiles(dealt: DataFrame) -> DataFrame:
     return met.select(_block().alias("left"), _block(part="other").alias("right"))
 
 
-def _tiles(dealt: DataFrame) -> DataFrame:
-    """The pairs of blocks that may share a prefix shingle, except within a linked family."""
-    postings = (
-        dealt.select("family", "part", F.explode(F.slice("shingles", 1, "n_prefix")).alias("key"))
-        .groupBy("key", "family")
-        .agg(F.min("part").alias("first"), F.max("part").alias("last"))
+def _postings(dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each prefix shingle, as ``key``, with each family whose blocks ``first`` to ``last`` hold it.
+
+    Two sets that share nothing before a shingle overlap by no more than what either has from it on.
+    So no holder can have a partner larger than ``reach``. ``size`` is that of the smallest holder.
+    """
+    prefix = F.posexplode(F.slice("shingles", 1, "n_prefix")).alias("place", "key")
+    counted = dealt.withColumn("n_shared", F.size("shingles").cast("long"))
+    holders = counted.select("family", "part", "n_shingles", "n_shared", prefix)
+    ratio = (1 + threshold) / threshold
+    together = F.floor((F.col("n_shared") - F.col("place")) * ratio.numerator / ratio.denominator)
+    return holders.groupBy("key", "family").agg(
+        F.min("part").alias("first"),
+        F.max("part").alias("last"),
+        F.min("n_shingles").alias("size"),
+        F.max(together - F.col("n_shingles")).alias("reach"),
     )
-    others = postings.toDF("key", "other", "other_first", "other_last")
+
+
+def _tiles(dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of blocks that may share a prefix shingle, except within a linked family.
+
+    The length and positional filters already apply here, to whole families. So texts that fill in
+    one template, too differently to be similar, need no tiles however many they are.
+    """
+    postings = _postings(dealt, threshold)
+    others = postings.toDF("key", "other", "other_first", "other_last", "other_size", "other_reach")
     family, other = F.col("family"), F.col("other")
     return (
         postings.join(others, "key")
         .where((family < other) | ((family == other) & ~family["is_linked"]))
-        .drop("key")
+        .where((F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach")))
+        .select("family", "first", "last", "other", "other_first", "other_last")
         .distinct()
         .withColumn("part", F.explode(F.sequence("first", "last")))
         .withColumn("other_part", F.explode(F.sequence("other_first", "other_last")))

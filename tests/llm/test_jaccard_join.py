@@ -70,6 +70,23 @@ def test_the_tiles_of_a_busy_block_spread_over_tasks(spark, small_blocks, many_p
     assert max(Counter(task for _, task in found).values()) < len(found) / 3
 
 
+def test_texts_that_share_only_a_template_need_no_tiles(spark, small_blocks, monkeypatch):
+    planned, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(
+        jaccard_join, "_tiles", lambda *both: planned.append(tiles(*both)) or planned[-1]
+    )
+
+    def filled(number, n_words):
+        return number, " ".join([prose(0, 105), *(f"w{number}x{n}" for n in range(n_words))])
+
+    # The template has 102 shingles, so two texts are similar if they add 18 words between them.
+    rows = [filled(number, 10 + number % 7) for number in range(140)]
+    assert similar_pairs(documents_of(spark, rows), 0.85, 4)[0].isEmpty()
+    assert planned[0].isEmpty()
+    pairs, _ = similar_pairs(documents_of(spark, [*rows, filled(140, 8)]), 0.85, 4)
+    assert rows_of(pairs) == [(number, 140, 0.85) for number in range(0, 140, 7)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(None, text), (None, text), (1, text), (3, other), (4, None), (5, None)]
