@@ -57,11 +57,11 @@ def near_duplicate_vectors(
     vectors, which also limits its codebooks to an eighth as many centroids, and holds all vectors.
 
     A vector links with nothing if its label is null, or if its ``embedding`` is null, empty or
-    zero or has a null or non-finite component. Vectors of different lengths never link. Rows with
-    a null id are left out, and rows that share an id share a component. Other columns are ignored.
+    zero or has a null or non-finite component. Vectors of different lengths never link. A row with
+    a null id links with nothing, has a null component and is kept. Rows that share an id share a
+    component. Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
-    rows = rows.where(F.isnotnull("vec_id"))
     fingerprint = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (0, 1)))
     usable = rows.where(_is_usable()).withColumn("copy", fingerprint)
     distinct = settle(
@@ -85,13 +85,14 @@ def near_duplicate_vectors(
     )
     linked = join_summary(usable.select("copy", "vec_id"), by_copy, ["copy"]).drop("copy")
     alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.union(alone).withColumn("kept", F.equal_null("vec_id", "component_id"))
 
 
 def _is_usable() -> Column:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("embedding", lambda value: value != 0)
-    return F.coalesce(F.isnotnull("label") & is_finite & has_length, F.lit(False))
+    is_named = F.isnotnull("vec_id") & F.isnotnull("label")
+    return F.coalesce(is_named & is_finite & has_length, F.lit(False))
 
 
 def _search(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratebook.balance import BROADCAST_KEYS, join_summary
 from ratebook.llm.arrays import list_lengths, offsets_of, owners, ranges, steps
 from ratebook.llm.frames import settle, unused_name
-from ratebook.llm.shingles import least_overlap, shingle_sets
+from ratebook.llm.shingles import least_overlap, set_size, shingle_sets
 from ratebook.operators.components import connected_components, least_connected, link_by_shared_key
 
 # A block holds about so many shingles, and a set counts as so many at least.
@@ -66,7 +66,8 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``n_shingles``, and ``component_id``: the least id it is linked to.
 
     Documents are linked by a similarity of at least ``threshold``, directly or through others.
-    Rows with a null id are left out, and rows that share an id share a component.
+    Every row comes back. One with a null id links with nothing and has a null component, and rows
+    that share an id share a component.
 
     A crowded family would need a tile for every two of its blocks. So each of its blocks first
     meets only itself and the next. The large groups which that connects need no further tiles
@@ -82,9 +83,12 @@ def near_duplicate_groups(
         dealt = dealt.where(~is_crowded).unionByName(_deal(_regroup(crowded, chained)))
         links = links.union(chained)
     components = connected_components(links.union(_links(_tiles(dealt, exact), dealt, exact)))
-    return sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
+    named = sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+    size = set_size("text", shingle_words).alias("n_shingles")
+    unnamed = documents.where(F.isnull("doc_id")).select(size)
+    return named.unionByName(unnamed, allowMissingColumns=True)
 
 
 def drop_near_duplicates(

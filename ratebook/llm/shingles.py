@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.arrays import (
@@ -35,6 +35,7 @@ from ratebook.llm.buckets import (
     pass_on,
     unpack,
 )
+from ratebook.llm.frames import map_texts
 from ratebook.llm.words import split_words, text_steps
 
 SETS = "doc_id long, n_shingles long, shingles array<long>, n_prefix int, anchor long, copy binary"
@@ -71,6 +72,16 @@ def shingle_sets(documents: DataFrame, shingle_words: int, threshold: Fraction)
     return map_buckets(counted, n_buckets, partial(_assemble_sets, threshold=threshold), SETS)
 
 
+def set_size(text: Column | str, shingle_words: int) -> Column:
+    """The number of distinct shingles in a text, found without a shuffle."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        _, holders = _distinct_shingles(texts, shingle_words)
+        return pa.array(np.bincount(holders, minlength=len(texts)))
+
+    return map_texts(count, "long", text)
+
+
 def _distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a shingle's hash and a text's number, in order."""
     words = split_words(pc.ascii_lower(texts))

@@ -80,7 +80,9 @@ def test_crowded_cells_and_odd_rows(spark, monkeypatch):
         vectors += [(odd, 1), (odd, 1)]
     rows = [(-number, *vector) for number, vector in enumerate(vectors)]
     table = with_clashing_columns(frame(spark, VECTORS, [*rows, (None, centre.tolist(), 1)]))
-    assert rows_of(near_duplicate_vectors(table.repartition(3))) == exact_result(rows)
+    found = near_duplicate_vectors(table.repartition(3))
+    assert rows_of(found.where(F.isnotnull("vec_id"))) == exact_result(rows)
+    assert rows_of(found.where(F.isnull("vec_id"))) == [(None, 0, None, True)]
 
 
 def test_every_two_members_of_a_crowd_are_near_duplicates():

@@ -87,6 +87,15 @@ def test_texts_that_share_only_a_template_need_no_tiles(spark, small_blocks, mon
     assert rows_of(pairs) == [(number, 140, 0.85) for number in range(0, 140, 7)]
 
 
+def test_rows_without_an_id_come_back_unlinked(spark):
+    text = prose(0, 100)
+    rows = [(None, text), (None, text), (None, None), (None, "one"), (2, text), (1, text)]
+    groups = near_duplicate_groups(documents_of(spark, rows))
+    assert Counter(map(tuple, groups.collect())) == Counter(
+        [(1, 96, 1), (2, 96, 1), *((None, size, None) for size in (96, 96, 0, 1))]
+    )
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(None, text), (None, text), (1, text), (3, other), (4, None), (5, None)]
