@@ -80,17 +80,18 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, shards: DataFrame, folder: str) -> None:
-    """Write documents to a new folder, as one Parquet file per ``shard=N`` in slot order.
+    """Write documents to a new folder, as Parquet files under ``shard=N``.
 
-    ``shards`` comes from :func:`assign_shards`. Rows that share an id, or have none, are written
-    together at the first of their places.
+    ``shards`` comes from :func:`assign_shards`. A task writes a range of slots, so a large shard is
+    written by many, and its files in the order of their names are in slot order. Rows that share an
+    id, or have none, are written together at the first of their places.
     """
     doc_id, place = unused_name(documents, "place_of"), unused_name(documents, "place")
     places = shards.groupBy("doc_id").agg(F.min(F.struct("shard", "slot"))).toDF(doc_id, place)
     placed = documents.join(places, F.col("doc_id").eqNullSafe(F.col(doc_id)))
     placed = placed.withColumns({name: F.col(place)[name] for name in ("shard", "slot")})
-    ordered = placed.drop(doc_id, place).repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    ranged = placed.drop(doc_id, place).repartitionByRange("shard", "slot")
+    ranged.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _coordinate(rows: DataFrame, name: str) -> Column:

@@ -51,6 +51,16 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     assert pq.read_table(file)["text"].to_pylist() == ["5", "3", "1"]
 
 
+def test_a_large_shard_is_written_by_many_tasks(spark, many_partitions, tmp_path):
+    documents = documents_of(spark, [(number, str(number)) for number in range(800)])
+    places = [(number, 0, 799 - number) for number in range(800)]
+    shards = frame(spark, "doc_id long, shard int, slot long", places)
+    write_shards(documents, shards, f"{tmp_path}/s")
+    files = [pq.read_table(file) for file in sorted(tmp_path.glob("s/shard=0/*.parquet"))]
+    assert max(map(len, files)) < 200
+    assert [slot for file in files for slot in file["slot"].to_pylist()] == list(range(800))
+
+
 def test_the_query_fills_sixteen_even_shards(spark, sample_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows(sample_dir, "documents")}
     shards = document_shards(spark, sample_dir).toPandas()
