@@ -1,5 +1,6 @@
 """Where things are on a bulletin page, and how they are written."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +22,11 @@ class Positions(NamedTuple):
     term_pairs: int | str = 22
     other_pairs: int | str = 23
 
+    @property
+    def last(self) -> float:
+        """The greatest position. It is infinite if any differs from page to page."""
+        return max(math.inf if isinstance(at, str) else at for at in self)
+
 
 @dataclass(frozen=True)
 class Layout:

@@ -64,6 +64,25 @@ _TAG_TYPE = pa.struct(
 )
 
 
+class Reader(NamedTuple):
+    """Which cells a caller uses, so that a run of unclosed ones need not be copied many times.
+
+    Attributes:
+        is_read: whether it can tell a value with this text from an empty one.
+        key_colspan: the least column span that makes a cell the key of a record.
+        n_leading: how many of a table's first keys it always reads. It reads a later key only if
+            it reads that record's first value.
+    """
+
+    is_read: Callable[[str], bool]
+    key_colspan: int
+    n_leading: float
+
+    def is_plain_key(self, colspan: str) -> bool:
+        """Whether a column span marks a key and is written in digits alone."""
+        return bool(re.fullmatch("[0-9]{1,9}", colspan)) and int(colspan) >= self.key_colspan
+
+
 class _Pieces(NamedTuple):
     """The pieces of a batch of pages. Most occur many times, so each is kept and read once.
 
@@ -256,11 +275,26 @@ class _Scan:
         self.first_td = np.minimum(spanning[spanning.searchsorted(self.first_td)], ends)
         self.n_cells = (ends - self.first_td) * np.isin(self.table_idx, table_indexes)
 
-    def blank_unread(self, is_read: Callable[[str], bool]) -> None:
-        """Test each cell that holds others and has no column span, and empty it if it is unread."""
+    def blank_unread(self, reader: Reader) -> None:
+        """Empty the values and keys that hold other cells, where the reader has no use for them."""
+
+        def is_read(td: int) -> bool:
+            text = self._text[self._text_starts[td] :][: self.text_sizes[td]]
+            return reader.is_read(str(text, "utf8"))
+
         tds = _ranges(self.first_td, self.n_cells)
         for td in tds[(self._holds_cells & np.array(self.colspans.is_null()))[tds]]:
-            if not is_read(str(self._text[self._text_starts[td] :][: self.text_sizes[td]], "utf8")):
+            if not is_read(td):
+                self.text_sizes[td] = 0
+
+        colspans = self.colspans.fill_null("")
+        is_key = np.array(_map_distinct(reader.is_plain_key, colspans, pa.bool_()))
+        keys_before = _offsets(is_key)
+        record = keys_before[tds] - np.repeat(keys_before[self.first_td], self.n_cells)
+        is_open = (is_key & self._holds_cells)[tds]
+        # A key in two tables, one inside the other, is kept if it leads either.
+        for td in np.setdiff1d(tds[is_open], tds[is_open & (record < reader.n_leading)]):
+            if is_key[td + 1] or not is_read(td + 1):
                 self.text_sizes[td] = 0
 
     def tables(self) -> Iterator[tuple[slice, pa.Array]]:
@@ -308,7 +342,7 @@ def find_tables(
     pages: DataFrame,
     keep_html: bool = False,
     records_of: Sequence[int] | None = None,
-    is_read: Callable[[str], bool] | None = None,
+    reader: Reader | None = None,
 ) -> DataFrame:
     """Replace ``html`` by ``tables``: each table's ``colspans`` and ``texts``, in document order.
 
@@ -320,8 +354,7 @@ def find_tables(
 
     With ``records_of``, only the tables at those positions get cells, from the first with a column
     span on. What the rest of a page holds then costs nothing, and ``spans`` is added: the column
-    spans of all its cells. A caller that treats most values as it does an empty one can tell them
-    apart with ``is_read``, so that a run of unclosed cells does not hand it their text many times.
+    spans of all its cells. With a ``reader``, unclosed cells that it does not use come back empty.
 
     All other columns pass through. Spark cannot prune or filter across this step, so do that first.
     """
@@ -334,8 +367,8 @@ def find_tables(
             if records_of:
                 rows = rows.append_column(SPANS.name, scan.spans())
                 scan.narrow_to_records(records_of)
-            if is_read:
-                scan.blank_unread(is_read)
+            if reader:
+                scan.blank_unread(reader)
             for step, tables in scan.tables():
                 yield rows[step].append_column(TABLES.name, tables)
 

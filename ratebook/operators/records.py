@@ -16,7 +16,7 @@ from ratebook.functions.arrays import let, map_runs, stretch
 from ratebook.functions.numbers import read_number
 from ratebook.functions.text import WHITE_SPACE, clean_text
 from ratebook.layout import STANDARD_LAYOUT, Layout
-from ratebook.operators.html_tables import find_cells, find_tables
+from ratebook.operators.html_tables import Reader, find_cells, find_tables
 from ratebook.scratch import materialize
 
 WHOLE_NUMBER = rf"\A[{WHITE_SPACE}]*+([+-]?[0-9]++)[{WHITE_SPACE}]*+\z"
@@ -90,12 +90,13 @@ def find_rate_records(
 
     They are ``maximum`` and ``reference``, each null where the table is missing. Both are null
     unless the page is ``readable``: that is false with a bad column span and null without html.
-    ``is_read`` is as in :func:`~ratebook.operators.html_tables.find_tables`.
+    ``is_read`` is as in :class:`~ratebook.operators.html_tables.Reader`.
     """
+    reader = is_read and Reader(is_read, layout.key_colspan, layout.positions.last + 1)
     both, indexes = F.col("both"), (layout.maximum_table, layout.reference_table)
     readable = F.when(F.isnotnull("tables"), both.isNotNull())
     return (
-        find_tables(pages, keep_html, indexes, is_read)
+        find_tables(pages, keep_html, indexes, reader)
         .withColumn("both", _records_of(layout, *indexes))
         .withColumns({"readable": readable, "maximum": both[0], "reference": both[1]})
         .drop("spans", "tables", "both")

@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from ratebook.operators.bulletins import RECORD_COLUMNS, extract_rows, read_rates
 from ratebook.operators.html_tables import BYTES_PER_STEP, list_cells
@@ -36,9 +37,10 @@ def test_they_give_their_rates_and_stop_no_other_page(spark, tmp_path):
     assert rows_of(loads.groupBy("page_id").sum("inserted")) == [(0, 5), (1, 5), (2, 5)]
 
 
-def test_unclosed_values_inside_the_rate_tables_stop_no_page(spark, tmp_path):
+@pytest.mark.parametrize("cell", ["<td>", "<td colspan=3>", "<td colspan=3>x<td>"])
+def test_unclosed_cells_inside_the_rate_tables_stop_no_page(spark, tmp_path, cell):
     # Each table stands for more than two gigabytes of text.
-    htmls = [bulletin(), bulletin().replace("</table>", f"<td>{'x' * 50}" * 10_000 + "</table>")]
+    htmls = [bulletin(), bulletin().replace("</table>", f"{cell}{'x' * 50}" * 10_000 + "</table>")]
     data_dir = write_tables(tmp_path, bulletin_pages=[page(*one) for one in enumerate(htmls)])
     extracted = QUERIES["extract_bulletins"](spark, data_dir)
     assert rows_of(extracted.groupBy("page_id").count()) == [(0, 5), (1, 5)]
@@ -54,6 +56,19 @@ def test_leaving_out_unread_values_changes_no_result(spark):
     assert {None, "bad_pair", "missing_header"} <= {row.reason for row in expected}
 
 
+def test_leaving_out_unread_keys_changes_no_result(spark):
+    draw = random.Random(0)
+    cells = ["<td colspan=3>a", "<td colspan=' 4'>b", "<td colspan=2>2", "<td>1,5", "<td>x"]
+    cells += ["<td>7</td>", "<td colspan=3>c</td>", "</td>", "</td>"]
+    tails = ["".join(draw.choices(cells, k=120)) for _ in range(200)]
+    htmls = [bulletin().replace("</table>", f"{tail}</table>") for tail in tails]
+    htmls += [html.replace("</td>", "", draw.randrange(60)) for html in htmls]
+    pages = frame(spark, "page_id long, html string", list(enumerate(htmls)))
+    expected = sorted(read_rates(find_rate_records(pages)).drop(*RECORD_COLUMNS).collect())
+    assert sorted(extract_rows(pages).collect()) == expected
+    assert max(row.segment_rows for row in expected) > 5
+
+
 def test_every_cell_of_a_deeply_nested_page_comes_in_bounded_batches():
     depth, n_cells, n_characters = 800, 0, 0
     for batch in list_cells([pa.record_batch({"page_id": [1], "html": ["<table><td>x" * depth]})]):
