@@ -4,28 +4,37 @@ Iterative proportional fitting scales each value of each column in turn, until t
 of the sample meet all the targets. Documents are drawn without replacement, so a probability stops
 at 1, and the other cells of the same value make up for it.
 
-The fit works on a table of one cell per combination of the values that have targets. All other
-values of a column are pooled, so that table is bounded by the targets and not by the corpus.
+The fit works on a table of one cell per combination of values, which grows with the corpus. One
+task rakes a table that it can hold. A larger one goes through the same steps as sums and joins.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.balance import join_summary
 from ratebook.llm.arrays import as_struct
 from ratebook.llm.frames import map_texts, uniform, unused_name, with_fields
 from ratebook.llm.words import split_words
-from ratebook.scratch import materialize
+from ratebook.scratch import materialize, new_folder
 
 MAX_ROUNDS = 1_000
 TOLERANCE = 1e-7
 MAX_WEIGHT = 1e9
 
+# So many cells are raked in one task, and so many are broadcast. Neither changes the result.
+ONE_TASK_CELLS = 1_000_000
+BROADCAST_CELLS = 200_000
+
+# A level is a value's text after this mark. The empty level is null, and all that has no target.
+MARK = "="
+
 # Shorter words are mostly grammar, and say little about a topic.
 TOPIC_WORD_BYTES = 7
 
@@ -34,12 +43,11 @@ TOPIC_WORD_BYTES = 7
 class Tempered:
     """Targets in proportion to each value's tokens raised to ``exponent``.
 
-    1 keeps the corpus's own shares and 0 makes them equal. The ``max_values`` largest values get a
-    target each; the others, and null, share one.
+    1 keeps the corpus's own shares and 0 makes them equal. Every value has a target of its own,
+    and so has null.
     """
 
     exponent: float
-    max_values: int = 100
 
 
 Target = Mapping[str, float] | Tempered
@@ -63,26 +71,21 @@ def mix(
     as 0. The draw is a hash of ``doc_id``, so rows that share an id, or have none, share a draw.
     """
     tokens = F.greatest(F.col("n_tokens"), F.lit(0))
-    values = [F.col(name).cast("string") for name in targets]
-    keys = [f"value_{number}" for number in range(len(values))]
-    counted = materialize(documents.groupBy(*values).agg(F.sum(tokens)).toDF(*keys, "tokens"))
-    shares = [_shares(counted, key, target) for key, target in zip(keys, targets.values())]
-
-    cells = counted.groupBy(_cell(list(map(F.col, keys)), shares).alias("cell"))
-    cells = cells.agg(F.sum("tokens").cast("double").alias("tokens")).toArrow().sort_by("cell")
-    levels = np.unravel_index(cells["cell"].to_numpy(), [len(named) + 1 for named in shares])
-    margins = [np.array([max(0, 1 - sum(named.values())), *named.values()]) for named in shares]
-    probabilities = rake(cells["tokens"].to_numpy(), levels, margins, keep_share)
-
-    cell, fitted = unused_name(documents, "cell"), unused_name(documents, "fitted")
-    table = pa.table({cell: cells["cell"].to_numpy(), fitted: probabilities})
-    fit = F.broadcast(documents.sparkSession.createDataFrame(table))
+    keys = [unused_name(documents, f"level_{number}") for number in range(len(targets))]
+    by_key = dict(zip(keys, map(_by_level, targets.values())))
+    keyed = documents.withColumns(dict(zip(keys, map(_level, targets, by_key.values()))))
+    cells = materialize(keyed.groupBy(*keys).agg(F.sum(tokens).cast("double").alias("tokens")))
+
+    n_cells, fitted = cells.count(), unused_name(documents, "fitted")
+    rake_cells = _rake_in_one_task if n_cells <= ONE_TASK_CELLS else _rake_by_joins
+    fit = rake_cells(cells, by_key, keep_share).withColumnRenamed("probability", fitted)
+    if n_cells <= BROADCAST_CELLS:
+        joined = keyed.join(F.broadcast(fit), keys, "left")
+    else:
+        joined = join_summary(keyed, fit, keys, "left")
     sampled = uniform(F.lit(seed), "doc_id") < F.col(fitted)
-    return (
-        documents.join(fit, _cell(values, shares) == F.col(cell), "left")
-        .withColumns({"probability": F.col(fitted), "sampled": sampled})
-        .drop(cell, fitted)
-    )
+    results = {"probability": F.col(fitted), "sampled": sampled}
+    return joined.withColumns(results).drop(*keys, fitted)
 
 
 def rake(
@@ -102,10 +105,11 @@ def rake(
         error = 0.0
         for level, target in zip(levels, wanted):
             expected = np.bincount(level, tokens * np.minimum(weights, 1), len(target))
-            error = max(error, np.abs(expected - target).max())
             factors = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
+            # Each level is held to its own target, however little of the budget that is.
+            error = max(error, np.abs(factors - 1).max())
             weights = np.minimum(weights * factors[level], MAX_WEIGHT)
-        if error <= TOLERANCE * budget:
+        if error <= TOLERANCE:
             break
     return np.minimum(weights, 1)
 
@@ -130,31 +134,98 @@ def _tokens_and_topic(texts: pa.Array, n_topics: int) -> pa.StructArray:
     return as_struct(n_tokens=words.counts, topic=topic)
 
 
-def _shares(counted: DataFrame, key: str, target: Target) -> dict[str, float]:
-    """The share of each value that has a target of its own."""
-    if not isinstance(target, Tempered):
-        if min(target.values(), default=0) < 0 or sum(target.values()) > 1 + TOLERANCE:
-            raise ValueError(f"Shares must not be negative or add up to more than 1: {target}")
-        return {str(value): share for value, share in target.items()}
-    totals = counted.where(F.col("tokens") > 0).groupBy(key)
-    weights = totals.agg(F.pow(F.sum("tokens"), target.exponent).alias("weight"))
-    largest = weights.dropna().orderBy(F.desc("weight"), key).limit(target.max_values).collect()
-    whole = weights.agg(F.sum("weight")).first()[0]
-    return {value: weight / whole for value, weight in largest}
+def _by_level(target: Target) -> Target:
+    """The target with its shares, if it lists any, under their levels."""
+    if isinstance(target, Tempered):
+        return target
+    rest = 1.0 - sum(target.values())
+    if min(target.values(), default=0) < 0 or rest < -TOLERANCE:
+        raise ValueError(f"Shares must not be negative or add up to more than 1: {target}")
+    named = {f"{MARK}{value}": float(share) for value, share in target.items()}
+    return named | {"": rest if rest > TOLERANCE else 0.0}
+
+
+def _level(name: str, target: Target) -> Column:
+    """A column's level. It is never null, so that rows join on it."""
+    level = F.concat(F.lit(MARK), F.col(name).cast("string"))
+    has_target = level.isNotNull() if isinstance(target, Tempered) else level.isin(list(target))
+    return F.when(has_target, level).otherwise("")
+
+
+def _rake_in_one_task(
+    cells: DataFrame, targets: Mapping[str, Target], keep_share: float
+) -> DataFrame:
+    """Each cell's levels and ``probability``."""
+    keys = list(targets)
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(key, "ascending") for key in keys])
+        tokens, levels, shares = table["tokens"].to_numpy(), [], []
+        for key, target in targets.items():
+            encoded = table[key].combine_chunks().dictionary_encode()
+            levels.append(np.array(encoded.indices, np.int64))
+            if isinstance(target, Tempered):
+                sums = np.bincount(levels[-1], tokens)
+                shares.append(np.power(sums, target.exponent, out=sums, where=sums > 0))
+            else:
+                shares.append(np.array([target[level] for level in encoded.dictionary.to_pylist()]))
+        probabilities = pa.array(rake(tokens, levels, shares, keep_share))
+        return table.select(keys).append_column("probability", probabilities)
+
+    schema = ", ".join([*(f"{key} string" for key in keys), "probability double"])
+    return materialize(cells.groupBy().applyInArrow(fit, schema))
+
+
+def _rake_by_joins(cells: DataFrame, targets: Mapping[str, Target], keep_share: float) -> DataFrame:
+    """The same for any number of cells: the steps of :func:`rake`, with no table in one place."""
+    spark = cells.sparkSession
+    budget = keep_share * cells.agg(F.sum("tokens")).first()[0]
+    margins = {key: _wanted(cells, key, target, budget) for key, target in targets.items()}
+    probability = F.least("weight", F.lit(1.0))
+    factor = F.when(F.col("expected") > 0, F.col("wanted") / F.col("expected")).otherwise(1.0)
+    weight = F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT)).alias("weight")
+    error = F.greatest("error", F.abs(factor - 1)).alias("error")
+
+    # Two new folders take turns. Checkpoints would pile up, and would hand on the optimizer's
+    # estimate of their size, which every join squares.
+    folders = cycle([new_folder(spark), new_folder(spark)])
+    cells = cells.withColumn("weight", F.lit(float(keep_share)))
+    for _ in range(MAX_ROUNDS):
+        cells = cells.withColumn("error", F.lit(0.0))
+        for (key, margin), folder in zip(margins.items(), folders):
+            sums = cells.groupBy(key).agg(F.sum(F.col("tokens") * probability).alias("expected"))
+            scaled = join_summary(cells, sums.join(margin, key), [key])
+            scaled = scaled.select(*targets, "tokens", weight, error)
+            scaled.write.parquet(folder, mode="overwrite")
+            cells = spark.read.schema(scaled.schema).parquet(folder)
+        if cells.agg(F.max("error")).first()[0] <= TOLERANCE:
+            break
+    return cells.select(*targets, probability.alias("probability"))
+
 
+def _wanted(cells: DataFrame, key: str, target: Target, budget: float) -> DataFrame:
+    """The tokens ``wanted`` of each level of a column, as :func:`_attainable` divides them."""
+    available, share = F.col("available"), F.col("share")
+    if isinstance(target, Tempered):
+        shares = F.when(available > 0, F.pow(available, float(target.exponent))).otherwise(0.0)
+    else:
+        shares = F.map_from_arrays(F.lit(list(target)), F.lit(list(target.values())))[F.col(key)]
+    margin = cells.groupBy(key).agg(F.sum("tokens").alias("available"))
+    margin = materialize(margin.withColumn("share", shares))
 
-def _cell(values: Sequence[Column], shares: Sequence[Mapping[str, float]]) -> Column:
-    """One number for a combination of levels. Level 0 pools the values without a target."""
-    cell = F.lit(0).cast("long")
-    for value, named in zip(values, shares):
-        level = F.array_position(F.lit(list(named)).cast("array<string>"), value)
-        cell = cell * (len(named) + 1) + F.zeroifnull(level)
-    return cell
+    scale = 0.0
+    while True:
+        is_short = share * scale > available
+        sums = F.sum(F.when(is_short, available).otherwise(0.0)), F.sum(F.when(~is_short, share))
+        taken, open_share = margin.agg(*sums).first()
+        if not open_share or (budget - taken) / open_share <= scale:
+            return margin.select(key, F.least(share * scale, available).alias("wanted"))
+        scale = (budget - taken) / open_share
 
 
 def _attainable(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
     """Divide a budget by shares. What a level cannot supply goes to the others in proportion."""
-    wanted, is_open = np.zeros(len(shares)), shares > TOLERANCE
+    wanted, is_open = np.zeros(len(shares)), shares > 0
     while is_open.any():
         rest = budget - wanted[~is_open].sum()
         wanted[is_open] = rest * shares[is_open] / shares[is_open].sum()

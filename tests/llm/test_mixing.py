@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from ratebook.llm import mixing
 from ratebook.llm.mixing import Tempered, mix, rake, with_tokens_and_topic
 from ratebook.llm.queries import MIX_TARGETS, corpus_mix
 from tests.helpers import frame, rows_of
@@ -12,6 +13,21 @@ from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents_of, with_
 DESCRIBED = "doc_id long, n_tokens long, source string, lang string, topic int"
 
 
+@pytest.fixture(params=["in one task", "by joins"])
+def either_way(request, monkeypatch):
+    if request.param == "by joins":
+        rake_by_joins(monkeypatch)
+
+
+def rake_by_joins(monkeypatch):
+    monkeypatch.setattr(mixing, "ONE_TASK_CELLS", 0)
+    monkeypatch.setattr(mixing, "BROADCAST_CELLS", 0)
+
+
+def probabilities(documents, targets, keep_share):
+    return [one for _, one in rows_of(mix(documents, targets, keep_share), "doc_id", "probability")]
+
+
 def shares(mixed, column, weight):
     tokens = (mixed.n_tokens * mixed[weight]).groupby(mixed[column].fillna("null")).sum()
     return (tokens / tokens.sum()).to_dict()
@@ -55,13 +71,60 @@ def test_odd_rows_each_get_a_probability(spark):
     assert all(0 <= row.probability <= 1 and row.sampled is not None for row in mixed)
 
 
-def test_values_beyond_the_largest_share_one_target(spark):
+def test_tempering_lifts_the_small_values(spark):
     rows = [(number, 100 if number == 0 else 1, f"s{number}") for number in range(101)]
-    mixed = mix(frame(spark, DESCRIBED, rows), {"source": Tempered(0.5, max_values=1)}, 0.11)
+    mixed = mix(frame(spark, DESCRIBED, rows), {"source": Tempered(0.5)}, 0.11)
     found = [probability for _, probability in rows_of(mixed, "doc_id", "probability")]
     assert found == pytest.approx([0.02] + [0.2] * 100)
 
 
+def test_each_of_many_sources_has_its_own_target(spark, either_way):
+    sizes = np.array([1_000_000] * 100 + [900_000, 100])
+    rows = [(number, size, f"s{number}", "en", 0) for number, size in enumerate(sizes.tolist())]
+    roots = np.sqrt(sizes[:-1])
+    wanted = (0.6 * sizes.sum() - 100) * roots / roots.sum()
+    found = probabilities(frame(spark, DESCRIBED, rows), MIX_TARGETS, 0.6)
+    assert found == pytest.approx([*(wanted / sizes[:-1]), 1])
+
+
+def test_null_has_a_target_apart_from_the_small_values(spark, either_way):
+    sizes = {f"s{number}": 400 for number in range(100)} | {None: 100, "": 25, "null": 4}
+    rows = [(number, size, source) for number, (source, size) in enumerate(sizes.items())]
+    roots = np.sqrt(list(sizes.values()))
+    found = probabilities(frame(spark, DESCRIBED, rows), {"source": Tempered(0.5)}, 0.05)
+    assert found == pytest.approx(0.05 * sum(sizes.values()) / roots.sum() / roots)
+
+
+def test_a_tiny_share_is_still_a_target(spark, either_way):
+    documents = frame(spark, DESCRIBED, [(0, 10**12, "large"), (1, 10, "tiny")])
+    assert probabilities(documents, {"source": Tempered(1)}, 0.5) == pytest.approx([0.5, 0.5])
+
+
+def test_raking_goes_on_until_tiny_values_meet_their_targets():
+    tokens = np.array([1e12, 800, 100, 200, 300])
+    levels = [np.array([0, 1, 1, 2, 2]), np.array([0, 1, 2, 1, 2])]
+    margin = np.array([1e12, 700, 700]) / tokens.sum()
+    expected = tokens * rake(tokens, levels, [margin, margin], 0.1)
+    for level in levels:
+        assert np.bincount(level, expected) == pytest.approx([1e11, 70, 70])
+
+
+def test_joins_rake_as_one_task_does(spark, monkeypatch, many_partitions):
+    draw, rows = random.Random(0), [(0, 5, "scarce", "en", 0), (1, None, "blank", "fr", 1)]
+    for doc_id in range(2, 3_000):
+        source = draw.choice([None, f"s{draw.randrange(120)}"])
+        lang, topic = draw.choice(["en", "en", "fr", "de", None]), draw.choice([0, 0, 1, None])
+        rows.append((doc_id, draw.randint(1, 200), source, lang, topic))
+    documents = with_clashing_columns(frame(spark, DESCRIBED, rows))
+    targets = MIX_TARGETS | {"lang": {"en": 0.5, "de": 0, "absent": 0.1}}
+    in_one_task = probabilities(documents, targets, 0.1)
+    rake_by_joins(monkeypatch)
+    mixed = mix(documents, targets, 0.1).toPandas().sort_values("doc_id")
+    assert list(mixed.probability) == pytest.approx(in_one_task, rel=1e-9)
+    assert (mixed.probability.min(), mixed.probability.max()) == (0, 1)
+    assert_extras_kept(mixed.head().to_dict("records"))
+
+
 def test_an_empty_table(no_documents):
     assert mix(with_tokens_and_topic(no_documents), MIX_TARGETS, 0.5).collect() == []
 
