@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators.polls import POLL_SCHEMA
@@ -156,7 +157,12 @@ class Warehouse:
         try:
             yield self.table(target.name)
         except Exception as error:
-            failure = datetime.now(UTC).replace(tzinfo=None), type(error).__name__, str(error)
+            failure = {
+                "failed_at": [datetime.now(UTC).replace(tzinfo=None)],
+                "error_type": [type(error).__name__],
+                "error_text": [str(error).encode(errors="replace").decode()],
+            }
             failures = self.files(f"failed_{target.name}")
-            failures.append(self.spark.createDataFrame([failure], FAILURE))
+            # A list of rows would start a second pool of Python workers on every executor.
+            failures.append(self.spark.createDataFrame(pa.table(failure), FAILURE))
             raise

@@ -34,6 +34,7 @@ CELLS = "page_id bigint, table_idx int, cell_idx int, colspan string, cell_text
 
 # Small steps bound the memory in use and let the JVM work on one while the next is scanned.
 BYTES_PER_STEP = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a cell takes in a step besides its text.
 CELL_BYTES = 32
 # Tags are paired in bulk until a pass finds fewer pairs than this for each tag.
@@ -334,8 +335,16 @@ def _scans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[step], _Scan(batch["html"][step])
 
 
-def _well_formed(pages: DataFrame) -> DataFrame:
-    return spread(pages).withColumn("html", F.make_valid_utf8("html"))
+def _map_pages(pages: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """Hand well-formed pages to a function of Arrow batches, about a step in each batch.
+
+    Left alone, Spark sends up to 10,000 pages at once, and a worker holds two such batches. The
+    limit is read when the plan runs, so it stays set. A session's own limit is kept.
+    """
+    settings = pages.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BYTES_PER_STEP)
+    return spread(pages).withColumn("html", F.make_valid_utf8("html")).mapInArrow(function, schema)
 
 
 def find_tables(
@@ -373,7 +382,7 @@ def find_tables(
                 yield rows[step].append_column(TABLES.name, tables)
 
     added = [SPANS, TABLES] if records_of else [TABLES]
-    return _well_formed(pages).mapInArrow(add_tables, StructType([*kept, *added]))
+    return _map_pages(pages, add_tables, StructType([*kept, *added]))
 
 
 def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -385,4 +394,4 @@ def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_cells(pages: DataFrame) -> DataFrame:
     """The cells that :func:`find_tables` finds, one row each, however many a page has."""
     chosen = pages.select(F.col("page_id").cast("bigint"), "html")
-    return _well_formed(chosen).mapInArrow(list_cells, CELLS)
+    return _map_pages(chosen, list_cells, CELLS)
