reconcile_pages_with_store: drop periods that one side lacks before joining

Symptom: Comparing pages with the store shuffled 221 MB for 43 MB of input, to return 26,220 rows.
Evidence: All stored history was compacted (1,524,543 rows, 54 MB), joined, checkpointed and shuffled again before the months without a page were thrown away.
Fix: Filter the pages by the store's periods and the store by the remaining pages' periods. The calendar bounds both lists, and the second filter reaches the Parquet scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 667 s, shuffle 1.62 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3120 -> 2241 s, shuffle 10.04 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.60 GB, longest task 77 -> 72 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 772 -> 601 s, shuffle 1.41 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -117,17 +117,31 @@ def rate_revisions(extracted: DataFrame) -> DataFrame:
     )
 
 
+def _in_periods_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows whose period occurs in ``other``, by a filter that reaches the scan.
+
+    ``other`` must hold only real months, so that the calendar bounds what is collected.
+    """
+    periods = [period for [period] in other.select("periodo").distinct().collect()]
+    return rows.where(F.col("periodo").isin(periods))
+
+
 def reconcile_with_store(extracted: DataFrame, segments: DataFrame) -> DataFrame:
-    """Compare compacted segment rates with the newest page, for the months that both have."""
+    """Compare compacted segment rates with the newest page, for the months that both have.
+
+    A period that one side lacks altogether is dropped from the other first, so history that no
+    page shows is neither compacted nor joined.
+    """
     month = ["source_id", "periodo"]
-    newest = one_page_per_month(extracted, SEGMENT_RATES, F.max)
+    comparable = _in_periods_of(extracted, segments)
+    newest = materialize(one_page_per_month(comparable, SEGMENT_RATES, F.max))
     published = greatest_per_segment(newest).select(
         *month,
         F.col("segmento_credito").alias("segment"),
         F.col("tasa_efectiva_maxima").alias("page_maxima"),
         F.col("tasa_referencial").alias("page_referencial"),
     )
-    stored = segments.select(
+    stored = _in_periods_of(segments, newest).select(
         *month,
         F.col("label").alias("segment"),
         F.col("tasa_efectiva_maxima").alias("stored_maxima"),
