lending_margins: build each month's deposit curve in one shuffle

Symptom: Lending margins shuffled 138 MB for 18 MB of input.
Evidence: term_curves grouped by term and then by month. The first grouping merged next to nothing, and the second gathered every point although a margin reads only the longest term.
Fix: Group once by source and month, and take the long end as an aggregate of its own, so that Spark leaves out the list of points where nobody reads it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 412 s, shuffle 1.49 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1655 -> 1064 s, shuffle 9.14 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 489 -> 327 s, shuffle 1.26 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -156,23 +156,36 @@ def segment_benchmarks(segments: DataFrame) -> DataFrame:
 
 
 def term_curves(others: DataFrame) -> DataFrame:
-    """Each source's monthly curve of deposit rates by term, if it has at least two terms."""
+    """Each source's monthly curve of deposit rates by term, if it has at least two terms.
+
+    A repeated term counts with its greatest rate, which sorts last. The long end is an aggregate
+    of its own, so a caller that reads only ``long_rate`` does not pay for gathering the points.
+    """
+
+    def is_last_of_term(point: Column, at: Column) -> Column:
+        return ~point["days"].eqNullSafe(F.get("points", at + 1)["days"])
+
+    term = F.struct("days", F.col("tasa_porcentual").alias("rate"))
     short, long = F.col("short_rate"), F.col("long_rate")
     return (
         others.where(F.col("label").rlike(TERM_LABEL))
         .withColumn("days", F.regexp_extract("label", TERM_LABEL, 1).cast("int"))
-        .groupBy("source_id", "periodo", "days")
-        .agg(F.max("tasa_porcentual").alias("rate"))
         .groupBy("source_id", "periodo")
-        .agg(F.sort_array(F.collect_list(F.struct("days", "rate"))).alias("points"))
-        .where(F.array_size("points") >= 2)
+        .agg(
+            F.sort_array(F.collect_set(term)).alias("points"),
+            F.min("days").alias("fewest_days"),
+            F.max(term).alias("long_end"),
+        )
+        .where(F.col("fewest_days") < F.col("long_end.days"))
+        .withColumn("points", F.filter("points", is_last_of_term))
         .select(
             "source_id",
             "periodo",
             F.col("points.days").alias("term_days"),
             F.col("points.rate").alias("rates"),
+            F.get("points", 0)["rate"].alias("short_rate"),
+            F.col("long_end.rate").alias("long_rate"),
         )
-        .withColumns({"short_rate": F.get("rates", 0), "long_rate": F.element_at("rates", -1)})
         .withColumns(
             {
                 "slope": long - short,
