@@ -11,6 +11,11 @@ from ratebook.scratch import materialize
 SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 BYTES_PER_TASK = 128 * 1024 * 1024
 
+# Files count as even if none holds more than this many times one core's share of their bytes.
+EVEN_SHARES = 1.25
+# The most files whose sizes are looked up. Each takes a call to the file system.
+FILES_TO_MEASURE = 256
+
 # The most numeric keys that are broadcast. That many take some tens of megabytes.
 BROADCAST_KEYS = 500_000
 
@@ -24,14 +29,37 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_whole_scan(rows: DataFrame) -> bool:
+    """Whether these are all the rows of a table. A filter or join may leave few files any work."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def _has_even_files(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are known to give each core its share as they are."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not _cores(rows) <= len(files) <= FILES_TO_MEASURE:
+        return False
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    paths = [as_path(as_uri(file)) for file in files]
+    sizes = [path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths]
+    return max(sizes) <= EVEN_SHARES * sum(sizes) / _cores(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work on each row.
 
     Text compresses so well that a few megabytes of Parquet, which one task would read, hold many
-    seconds of parsing. Larger inputs already have enough splits and are not shuffled.
+    seconds of parsing. Larger inputs already have enough splits and are not shuffled, and neither
+    is a whole table that lies in even files, at least one for each core.
     """
     if rows.isStreaming or _estimated_bytes(rows) >= _cores(rows) * SMALL_BYTES_PER_CORE:
         return rows
+    if _is_whole_scan(rows) and _has_even_files(rows):
+        return rows
     return rows.repartition(_cores(rows))
 
 
